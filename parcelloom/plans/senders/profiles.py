@@ -1,0 +1,117 @@
+"""The weight, value and habits of each sender."""
+
+from datetime import date
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from parcelloom.functions.measures import ever
+from parcelloom.functions.periods import day_of, trailing_window
+from parcelloom.operators.joins import lookup_join
+from parcelloom.operators.locations import USAGE_FLAGS, location_type_lookup, usage_flags
+from parcelloom.operators.ordered import exact_quantiles, running_values, with_range_blocks
+from parcelloom.operators.records import keyed_by_email
+from parcelloom.plans.events import recent_activity
+from parcelloom.plans.senders.labels import private_senders
+from parcelloom.settings import DEFAULT_RUN_DATE
+from parcelloom.sources.tables import read_table
+from parcelloom.workspace import materialize
+
+SCORE_LEVELS = 5
+
+
+def sender_usage_flags(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, months: int = 36
+) -> DataFrame:
+    """Whether each sender recently dropped parcels at, or sent them to, lockers and staffed points."""
+    events = recent_activity(read_table(spark, data_dir, "parcel_events"), run_date, months)
+    routes = (
+        location_type_lookup(events, read_table(spark, data_dir, "pickup_locations"))
+        .groupBy("numero_colis")
+        .agg(*usage_flags())
+    )
+    return (
+        keyed_by_email(read_table(spark, data_dir, "parcels"), "email_expediteur")
+        .join(routes, "numero_colis")
+        .groupBy("email_key")
+        .agg(F.count("*").alias("parcel_count"), *[ever(flag).alias(flag) for flag in USAGE_FLAGS])
+    )
+
+
+def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All senders ranked by parcels, with the running share that rests on the largest ones."""
+    senders = (
+        keyed_by_email(read_table(spark, data_dir, "parcels"), "email_expediteur")
+        .groupBy("email_key")
+        .agg(F.count("*").alias("parcel_count"))
+    )
+    largest_first = [F.desc("parcel_count"), F.asc("email_key")]
+    ranked = running_values(
+        with_range_blocks(senders, largest_first),
+        [],
+        largest_first,
+        F.col("block"),
+        {"position": F.lit(1), "parcels": F.col("parcel_count")},
+    )
+    return ranked.select(
+        "email_key",
+        "parcel_count",
+        "position",
+        (F.col("parcel_count") / F.col("parcels_overall")).alias("share"),
+        (F.col("parcels") / F.col("parcels_overall")).alias("cumulative_share"),
+    )
+
+
+def _with_scores(df: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Score each measure from 1 up, by the share of rows that are strictly lower.
+
+    A row scores one more for every exact quintile that it exceeds, so nothing is ranked or joined:
+    four cut points per measure are all that is collected.
+    """
+    values = df.withColumns(measures).unpivot([], list(measures), "measure", "value")
+    levels = {f"cut_{n}": Fraction(n, SCORE_LEVELS) for n in range(1, SCORE_LEVELS)}
+    scores = dict.fromkeys(measures, F.lit(1))
+    for cuts in exact_quantiles(values, ["measure"], "value", levels).collect():
+        for level in levels:
+            scores[cuts.measure] += (measures[cuts.measure] > cuts[level]).cast("int")
+    return df.withColumns(scores)
+
+
+def sender_rfm_scores(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, months: int = 36
+) -> DataFrame:
+    """Private senders scored from 1 to 5 on recency, frequency and spending.
+
+    Reprinted labels and repeated invoice lines count once. Equal values get equal scores.
+    """
+    labels = (
+        read_table(spark, data_dir, "shipments")
+        .dropna(subset=["numero_colis"])
+        .where(trailing_window("date_creation", run_date, months, capped=True))
+        .groupBy("id_utilisateur", "numero_colis")
+        .agg(F.max("date_creation").alias("date_creation"))
+    )
+    amounts = (
+        read_table(spark, data_dir, "billing")
+        .distinct()
+        .groupBy("numero_colis")
+        .agg(F.sum("montant_centimes").alias("cents"))
+    )
+    senders = (
+        lookup_join(labels, amounts, "numero_colis")
+        .groupBy("id_utilisateur")
+        .agg(
+            F.datediff(F.lit(run_date), day_of(F.max("date_creation"))).alias("recency_days"),
+            F.count("*").alias("parcel_count"),
+            F.zeroifnull(F.sum("cents")).alias("amount_cents"),
+        )
+        .join(private_senders(read_table(spark, data_dir, "web_users")), "id_utilisateur")
+        .drop("email_expediteur")
+    )
+    measures = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("parcel_count"),
+        "m_score": F.col("amount_cents"),
+    }
+    return _with_scores(materialize(senders), measures)
