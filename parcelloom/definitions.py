@@ -17,8 +17,12 @@ def _files() -> dict[str, Path]:
 
 
 def _load(name: str) -> str:
-    text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{_load(match[1])}", text)
+    return expand_sql(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand_sql(sql: str) -> str:
+    """Replace each `{{name}}` with the query of that name."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{_load(match[1])}", sql)
 
 
 def sql_definition(job: Callable) -> str | None:

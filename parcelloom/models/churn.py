@@ -16,10 +16,11 @@ from parcelloom.workspace import materialize, output_folder
 FEATURES = ("past_orders", "orders_last_year", "recency_days", "tenure_days")
 
 
-def customer_snapshots(orders: DataFrame, cutoffs: Sequence[date], horizon_months: int) -> DataFrame:
-    """Each customer's history before each `cutoff`, and whether they `churned` after it."""
+def customer_snapshots(orders: DataFrame, cutoffs: Sequence[date], months: int) -> DataFrame:
+    """Each customer's history before each `cutoff`, and whether they `churned` in `months`."""
     day, cutoff = day_of("order_time"), F.col("cutoff")
     past_day = F.when(day < cutoff, day)
+    in_horizon = (day >= cutoff) & (day < F.add_months(cutoff, months))
     return (
         orders.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .groupBy("email_key", "cutoff")
@@ -28,7 +29,7 @@ def customer_snapshots(orders: DataFrame, cutoffs: Sequence[date], horizon_month
             F.count_if(past_day >= F.add_months(cutoff, -12)).alias("orders_last_year"),
             F.datediff(cutoff, F.max(past_day)).alias("recency_days"),
             F.datediff(cutoff, F.min(past_day)).alias("tenure_days"),
-            (~ever((day >= cutoff) & (day < F.add_months(cutoff, horizon_months)))).alias("churned"),
+            (~ever(in_horizon)).alias("churned"),
         )
         .where(F.col("past_orders") > 0)
     )
@@ -59,5 +60,6 @@ def churn_scores(
         output_folder(spark, output, "churn_scores"),
         model,
     )
-    scored = with_probability(fitted, snapshots.where(F.col("cutoff") == cutoff), "churn_probability")
+    customers = snapshots.where(F.col("cutoff") == cutoff)
+    scored = with_probability(fitted, customers, "churn_probability")
     return scored.select("email_key", "past_orders", "recency_days", "churned", "churn_probability")

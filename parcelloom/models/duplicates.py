@@ -1,25 +1,26 @@
 """Finding the web accounts that belong to one person.
 
-Accounts are compared on five traits, each reduced to a form that ignores the usual variations. A
+Accounts are compared on six traits, each reduced to a form that ignores the usual variations. A
 Fellegi-Sunter model learns, without labels, which combinations of agreeing traits make a match. It
 is fitted on all pairs of accounts, yet no pair is ever formed: the number of pairs that agree on
 some traits follows from the sizes of the groups that share them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.contacts import dialable_phone, is_valid_email
-from parcelloom.operators.graphs import connected_components, with_group_totals
-from parcelloom.operators.joins import lookup_join
+from parcelloom.operators.graphs import connected_components
+from parcelloom.operators.joins import lookup_join, with_group_totals
 from parcelloom.sources.sinks import write_parquet
 from parcelloom.sources.tables import read_table
 from parcelloom.workspace import materialize, output_folder
 
-TRAITS = ("last_name", "first_name", "email", "phone", "place")
+TRAITS = ("last_name", "first_name", "email", "phone", "postal_code", "billing_address_id")
+PERSONAL_TRAITS = ("first_name", "email")
 
 # A set of traits is a bit mask over TRAITS.
 _SETS = range(2 ** len(TRAITS))
@@ -43,37 +44,50 @@ def account_traits(users: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each account's `id` and comparable traits; null where a value is missing or a placeholder."""
     mailbox = F.regexp_replace(_folded("email"), r"\s|\+[^@]*(?=@)|[._-](?=[^@]*@)", "")
     digits = F.regexp_replace(F.regexp_replace("phone", r"^\s*(\+|00)33", "0"), r"\D", "")
-    postal_code = F.trim("postal_code").try_cast("int").cast("string")
     return lookup_join(users, addresses, {"billing_address_id": "id"}).select(
         "id",
         _name_trait("last_name").alias("last_name"),
         _name_trait("first_name").alias("first_name"),
         F.when(is_valid_email(mailbox), mailbox).alias("email"),
         dialable_phone(digits).alias("phone"),
-        F.coalesce(postal_code, F.concat(F.lit("address "), "billing_address_id")).alias("place"),
+        F.col("postal_code").try_cast("int").alias("postal_code"),
+        "billing_address_id",
     )
 
 
-def _shared_values(trait_sets: list[int]) -> Column:
-    """For each set of traits that a row has in full, a value that agreeing rows share."""
-    values = []
-    for traits in trait_sets:
-        names = _members(traits)
-        digests = [F.xxhash64(F.lit(half), *names).alias(f"digest_{half}") for half in (0, 1)]
-        complete = F.concat(*names).isNotNull()
-        values.append(F.when(complete, F.struct(F.lit(traits).alias("traits"), *digests)))
-    return F.explode(F.array(*values)).alias("shared")
+def without_fillers(accounts: DataFrame, max_names: int = 3) -> DataFrame:
+    """Blank out the addresses and phones that occur under more than `max_names` last names."""
+    cleaned = accounts
+    for trait in ("email", "phone"):
+        names = accounts.groupBy(trait).agg(F.count_distinct("last_name").alias("names"))
+        cleaned = lookup_join(cleaned, names.where(F.col("names") > max_names), trait)
+        cleaned = cleaned.withColumn(trait, F.when(F.isnull("names"), F.col(trait))).drop("names")
+    return cleaned
+
+
+def _shared_values(accounts: DataFrame, trait_sets: Sequence[int]) -> DataFrame:
+    """One row per account and set of `traits` that it has in full, with their `shared` values."""
+    chosen = {name: F.getbit("traits", F.lit(bit)) == 1 for bit, name in enumerate(TRAITS)}
+    rows = accounts.withColumn("traits", F.explode(F.lit(list(trait_sets))))
+    for name in TRAITS:
+        rows = rows.where(~chosen[name] | F.isnotnull(name))
+    values = [F.when(chosen[name], F.col(name)).alias(name) for name in TRAITS]
+    return rows.withColumn("shared", F.struct(*values))
 
 
 def count_agreements(accounts: DataFrame) -> dict[int, float]:
-    """For each set of traits, the pairs of different profiles that agree on at least those."""
+    """For each set of traits, the number of pairs of accounts that agree on at least those.
+
+    Accounts that are alike in every trait stand for two at most, so that thousands of copies of a
+    test or guest account do not teach the model what a typical duplicate looks like.
+    """
+    profiles = accounts.groupBy(*TRAITS).agg(F.least(F.count("*"), F.lit(2)).alias("size"))
     return dict(
-        accounts.select(_shared_values(list(_SETS)))
-        .dropna()
-        .groupBy("shared")
-        .count()
-        .groupBy("shared.traits")
-        .agg(F.sum(F.col("count") / 2 * (F.col("count") - 1)))
+        _shared_values(profiles, _SETS)
+        .groupBy("traits", F.xxhash64("shared"))
+        .agg(F.sum("size").alias("size"))
+        .groupBy("traits")
+        .agg(F.sum(F.col("size") / 2 * (F.col("size") - 1)))
         .collect()
     )
 
@@ -81,27 +95,28 @@ def count_agreements(accounts: DataFrame) -> dict[int, float]:
 def match_probabilities(agreements: Mapping[int, float], iterations: int = 200) -> np.ndarray:
     """For each set of traits, the probability that a pair agreeing on just those is one person.
 
-    Expectation maximisation over a mix of matches and non-matches, in each of which the traits
-    agree independently. A small prior keeps it sane when there are few accounts.
+    This is expectation maximisation over three kinds of pairs: one person, relatives and strangers.
+    Relatives share a name, a place and maybe a phone, and would otherwise pass for one person.
+    Within a kind the traits agree independently. A small prior keeps few accounts from misleading.
     """
     pairs = np.array([agreements.get(traits, 0.0) for traits in _SETS])
     agrees = np.array([[name in _members(traits) for name in TRAITS] for traits in _SETS])
     # Inclusion and exclusion: from "at least these traits" to "exactly these".
-    for bit in range(len(TRAITS)):
-        pairs[~agrees[:, bit]] -= pairs[agrees[:, bit]]
+    for has_trait in agrees.T:
+        pairs[~has_trait] -= pairs[has_trait]
     pairs = np.maximum(pairs, 0)
 
-    def expected(weights: np.ndarray, prior_rate: float) -> np.ndarray:
-        rates = (weights @ agrees + 2 * prior_rate) / (weights.sum() + 2)
-        return (weights.sum() + 1) * np.where(agrees, rates, 1 - rates).prod(axis=1)
-
-    probabilities = (agrees.sum(axis=1) >= 3).astype(float)
+    in_common = agrees.sum(axis=1)
+    personal = agrees[:, [TRAITS.index(name) for name in PERSONAL_TRAITS]].any(axis=1)
+    possible = np.array([personal & (in_common >= 2), ~personal & (in_common >= 1), in_common >= 0])
+    kinds = np.array([personal & (in_common >= 3), ~personal & (in_common >= 2), in_common < 2])
+    prior_rates = np.array([[0.8], [0.5], [0.1]])
     for _ in range(iterations):
-        matches = expected(pairs * probabilities, 0.8)
-        probabilities = matches / (matches + expected(pairs * (1 - probabilities), 0.1))
-        # One trait in common is what strangers with a filler value have, never proof.
-        probabilities[agrees.sum(axis=1) < 2] = 0
-    return probabilities
+        sizes = (kinds * pairs).sum(axis=1, keepdims=True)
+        rates = (((kinds * pairs) @ agrees + 2 * prior_rates) / (sizes + 2))[:, None, :]
+        expected = possible * (sizes + 1) * np.where(agrees, rates, 1 - rates).prod(axis=2)
+        kinds = expected / expected.sum(axis=0)
+    return kinds[0]
 
 
 def matching_rules(probabilities: np.ndarray, threshold: float) -> list[int]:
@@ -123,7 +138,7 @@ def duplicate_user_matching(
     rules: the traits that must agree, and how likely a match then is at least.
     """
     users, addresses = (read_table(spark, data_dir, name) for name in ("web_users", "addresses"))
-    accounts = materialize(account_traits(users, addresses))
+    accounts = materialize(without_fillers(materialize(account_traits(users, addresses))))
     probabilities = match_probabilities(count_agreements(accounts))
     rules = matching_rules(probabilities, threshold) or [_SETS[-1]]
     learned = [
@@ -137,9 +152,7 @@ def duplicate_user_matching(
         spark.range(1, numPartitions=1).select(F.inline(F.array(*learned))),
         output_folder(spark, output, "duplicate_user_matching"),
     )
-    duplicates = connected_components(
-        accounts.select("id", _shared_values(rules)).dropna(), "id", "shared"
-    )
+    duplicates = connected_components(_shared_values(accounts, rules), "id", "shared")
     people = accounts.join(duplicates, "id", "left").select(
         "id",
         F.coalesce("component", "id").alias("person_id"),

@@ -15,7 +15,7 @@ from parcelloom.workspace import materialize, output_folder
 
 
 def with_order_history(orders: DataFrame) -> DataFrame:
-    """Add each customer's `earlier_orders` and `earlier_lockers`. Simultaneous ones do not count."""
+    """Add each customer's `earlier_orders` and `earlier_lockers`, without simultaneous ones."""
     instant = ["email_key", "order_time"]
     instants = orders.groupBy(*instant).agg(
         F.count("*").alias("orders"), F.count_if("to_locker").alias("lockers")
@@ -67,6 +67,6 @@ def locker_propensity(
         output_folder(spark, output, "locker_propensity"),
         model,
     )
-    return with_probability(fitted, orders.where(~is_past), "locker_probability").select(
-        "shipping_id", "email_key", "order_time", "earlier_orders", "to_locker", "locker_probability"
-    )
+    scored = with_probability(fitted, orders.where(~is_past), "locker_probability")
+    order = ("shipping_id", "email_key", "order_time")
+    return scored.select(*order, "earlier_orders", "to_locker", "locker_probability")

@@ -69,7 +69,8 @@ def customer_personas(
     least. `output` receives each persona's size and mean traits.
     """
     events = read_table(spark, data_dir, "parcel_events")
-    customers = _with_personas(materialize(customer_traits(events, run_date, months)), personas, seed)
+    traits = materialize(customer_traits(events, run_date, months))
+    customers = _with_personas(traits, personas, seed)
     descriptions = customers.groupBy("persona").agg(
         F.count("*").alias("customers"), *[F.avg(name).alias(f"mean_{name}") for name in TRAITS]
     )

@@ -21,17 +21,16 @@ def _rankings(uses: DataFrame, customers: DataFrame) -> DataFrame:
     home point, or nothing for the network-wide ranking, whose scores lie below all others.
     """
     home, point = F.col("home"), F.col("point_code")
-    ties = F.array(
-        *[
-            F.struct(viewpoint.alias("viewpoint"), seen.alias("point_code"))
-            for viewpoint, seen in ((F.array(home), point), (F.array(point), home), (F.array(), point))
-        ]
-    )
+    sightings = [(F.array(home), point), (F.array(point), home), (F.array(), point)]
+    ties = F.array(*[F.struct(a.alias("viewpoint"), b.alias("point_code")) for a, b in sightings])
+    # Decimals add up to the same total in any order, so equal weights stay equal.
+    strength = (1 / F.col("points")).cast("decimal(8,7)")
     # A ranking has at most one row per point of the network.
     ranking = Window.partitionBy("viewpoint")
+    share = F.col("weight") / (F.sum("weight").over(ranking) + 1.0)
     return (
         lookup_join(uses, customers, "email_key")
-        .select(F.inline(ties), (1 / F.col("points")).cast("decimal(8,7)").alias("weight"))
+        .select(F.inline(ties), strength.alias("weight"))
         .where(~F.array_contains("viewpoint", point))
         .groupBy("viewpoint", "point_code")
         .agg(F.sum("weight").alias("weight"))
@@ -39,9 +38,7 @@ def _rankings(uses: DataFrame, customers: DataFrame) -> DataFrame:
             "viewpoint",
             "point_code",
             F.row_number().over(ranking.orderBy(F.desc("weight"), "point_code")).alias("rank"),
-            (F.size("viewpoint") + F.col("weight") / (F.sum("weight").over(ranking) + 1.0)).alias(
-                "score"
-            ),
+            (F.size("viewpoint") + share).alias("score"),
         )
     )
 
@@ -58,11 +55,11 @@ def point_recommendations(
     uses = materialize(
         keyed_by_email(deliveries.where(F.col("event_date") < moment(cutoff)), "recipient_email")
         .groupBy("email_key", F.col("delivery_point_code").alias("point_code"))
-        .agg(F.count_distinct("event_date").alias("visits"), F.max("event_date").alias("last_visit"))
+        .agg(F.count_distinct("event_date").alias("visits"), F.max("event_date").alias("latest"))
     )
     customers = materialize(
         uses.groupBy("email_key").agg(
-            F.max_by("point_code", F.struct("visits", "last_visit", "point_code")).alias("home"),
+            F.max_by("point_code", F.struct("visits", "latest", "point_code")).alias("home"),
             F.count("*").cast("int").alias("points"),
         )
     )

@@ -7,16 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import shift_months
-from parcelloom.operators.records import stack
+from parcelloom.operators.records import empty_groups, stack
 
 
 def _occurrences(df: DataFrame, places: Sequence[str], counted: Mapping[str, str]) -> DataFrame:
     """The distinct places of each counted value. Each row has exactly one counted column set."""
-    alone = [
-        F.struct(*[F.when(F.lit(name == kept), F.col(c)).alias(name) for name, c in counted.items()])
-        for kept in counted
-    ]
-    rows = df.select(*places, F.inline(F.array(*alone)))
+
+    def only(kept: str) -> Column:
+        return F.struct(*[F.when(F.lit(n == kept), F.col(c)).alias(n) for n, c in counted.items()])
+
+    rows = df.select(*places, F.inline(F.array(*map(only, counted))))
     return rows.dropna(how="all", subset=list(counted)).distinct()
 
 
@@ -49,9 +49,7 @@ def distinct_cube(
         .select(*counted, F.inline(_cube_cells(dimensions)))
         .distinct()
     )
-    grand_total = df.sparkSession.range(1, numPartitions=1).select(
-        F.lit(2 ** len(dimensions) - 1).alias("totalled")
-    )
+    grand_total = empty_groups(df.sparkSession, "totalled", [2 ** len(dimensions) - 1])
     return (
         stack(cells, grand_total)
         .groupBy("totalled", *dimensions)
@@ -60,15 +58,16 @@ def distinct_cube(
 
 
 def rolling_distinct(
-    df: DataFrame, month: str, counted: Mapping[str, str], first: date, last: date, months: int
+    df: DataFrame, month: str, counted: Mapping[str, str], reported: Sequence[date], months: int
 ) -> DataFrame:
-    """Distinct counts over the `months` that end with each month from `first` to `last`.
+    """Distinct counts over the `months` that end with each of the `reported` months.
 
-    The column `month` and both bounds are first days of months. An occurrence makes its value count
+    Months, also in the column `month`, are given by first days. An occurrence makes its value count
     until the window has passed or the value occurs again. These spans never overlap, so they can
     simply be added up.
     """
-    in_reach = df.where(F.col(month).between(shift_months(first, 1 - months), last))
+    first_needed = shift_months(min(reported), 1 - months)
+    in_reach = df.where(F.col(month).between(first_needed, max(reported)))
     next_month = F.lead(month).over(Window.partitionBy(*counted).orderBy(month))
     until = F.least(F.add_months(month, months - 1), F.add_months(next_month, -1))
     spans = (
@@ -77,14 +76,11 @@ def rolling_distinct(
         .groupBy(month, "until")
         .agg(*[F.count(name).alias(name) for name in counted])
     )
-    whole_range = df.sparkSession.range(1, numPartitions=1).select(
-        F.lit(first).alias(month), F.lit(last).alias("until")
-    )
     covered = F.sequence(month, "until", F.make_ym_interval(months=F.lit(1)))
+    every_month = empty_groups(df.sparkSession, month, reported)
     return (
-        stack(spans, whole_range)
-        .withColumn(month, F.explode(covered))
-        .where(F.col(month).between(first, last))
+        stack(spans.withColumn(month, F.explode(covered)), every_month)
+        .where(F.col(month).isin(*reported))
         .groupBy(month)
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in counted])
     )

@@ -17,13 +17,14 @@ _STRICT_JSON = {
 }
 
 
-def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column in such a way that later filters read it instead of recomputing it.
+def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns in such a way that later filters read them instead of recomputing them.
 
     Spark copies a projected expression into every filter that it pushes down, which would parse
-    each document several times. It pushes nothing through a generator.
+    each document several times. It pushes no such filter through a generator.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    row = F.struct(*[value.alias(name) for name, value in values.items()])
+    return df.select("*", F.inline(F.array(row)))
 
 
 def nested_schema(paths: Iterable[str], leaf_type: str) -> str:
@@ -39,8 +40,8 @@ def nested_schema(paths: Iterable[str], leaf_type: str) -> str:
     return f"struct<{', '.join(members)}>"
 
 
-def parse_json(df: DataFrame, column: str, schema: str) -> DataFrame:
-    """Add `body`, the document read by `schema`, and whether it is `well_formed` JSON.
+def parse_json(df: DataFrame, column: str, schema: str, values: Mapping[str, Column]) -> DataFrame:
+    """Add `values`, which refer to the document read by `schema` as `body`, and `well_formed`.
 
     Spark's parser stops after the first value and salvages what it can from a broken one. So the
     document is read inside an envelope whose last member is reached only past a complete value.
@@ -55,9 +56,8 @@ def parse_json(df: DataFrame, column: str, schema: str) -> DataFrame:
         & is_true("_parsed.complete")
         & (suspect.isNull() | F.json_object_keys(suspect).isNotNull())
     )
-    return compute_once(df, "_parsed", parsed).select(
-        *df.columns, "_parsed.body", well_formed.alias(WELL_FORMED)
-    )
+    documents = df.withColumn("_parsed", parsed).select("*", "_parsed.body")
+    return compute_once(documents, {**values, WELL_FORMED: well_formed}).drop("_parsed", "body")
 
 
 def flatten_json(
@@ -80,8 +80,7 @@ def flatten_json(
     for name, conversion in (convert or {}).items():
         if name in values:
             values[name] = conversion(values[name])
-    flat = parse_json(df, column, nested_schema(fields.values(), leaf_type))
-    flat = flat.withColumns(values).drop("body")
+    flat = parse_json(df, column, nested_schema(fields.values(), leaf_type), values)
     if not keep_malformed:
         flat = flat.where(WELL_FORMED).drop(WELL_FORMED)
     return flat.dropna(subset=list(required)) if required else flat

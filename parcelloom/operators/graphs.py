@@ -4,17 +4,14 @@ Each pass is stored in the shared folder, so plans stay short and a lost executo
 most. No node's neighbours are ever collected, and hubs go through `lookup_join`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelloom.operators.joins import lookup_join
+from parcelloom.operators.joins import lookup_join, with_group_totals
 from parcelloom.operators.records import stack
 from parcelloom.workspace import materialize
 
-
-def with_group_totals(df: DataFrame, key: str, *totals: Column) -> DataFrame:
-    """Add aggregates of each row's group, where a group is too large for a window."""
-    return lookup_join(df, df.groupBy(key).agg(*totals), key)
+_FLOOR_SLOT = -1
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -43,7 +40,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     tangled = (F.count("*") > 1) & F.bool_or(F.col("other") < F.col("node"))
-    return _both_ways(edges).groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    nodes = _both_ways(edges).groupBy("node").agg(tangled.alias("tangled"))
+    return nodes.where("tangled").isEmpty()
 
 
 def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
@@ -121,34 +119,24 @@ def roots_and_descendants(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return roots, counts
 
 
-def _slot(node: Column) -> Column:
-    """A node's place in the rank vector. A struct lets the null place be joined on as well."""
-    return F.struct(node.alias("node"))
-
-
 def _rank_transitions(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
-    """The `factor` by which each slot of the rank vector feeds each other one.
+    """The `factor` by which each `slot` of the rank vector feeds each `next_slot`.
 
-    A rank is a floor that all nodes share plus what the node receives over edges. The vector holds
-    the floor in the null slot and has a slot for each node with incoming edges. All nodes without
-    any, usually the great majority, act through the floor alone and cost nothing per iteration.
+    A rank is a floor that all nodes share plus what the node receives over edges. The vector has a
+    slot for the floor and one for each node with incoming edges. All nodes without any, usually the
+    great majority, act through the floor alone and cost nothing per iteration.
     """
-    has_edges = F.col("out_weight").isNotNull()
-    outflows = lookup_join(edges, nodes, {"source": "node"}).select(
-        F.col("source").alias("node"),
-        "in_edges",
-        "target",
-        (damping * F.col("weight") / F.col("out_weight")).alias("factor"),
-    )
-    to_floor = nodes.select(
-        "node", "in_edges", (F.when(has_edges, 1 - damping).otherwise(1.0) / size).alias("factor")
+    targets = nodes.select(F.col("node").alias("target"), F.col("slot").alias("next_slot")).dropna()
+    outflows = lookup_join(lookup_join(edges, targets, "target"), nodes, {"source": "node"}).select(
+        "slot", "next_slot", (damping * F.col("weight") / F.col("out_weight")).alias("factor")
     )
-    floor = F.lit(None)
-    origins = F.when(F.col("in_edges") > 0, F.array(floor, "node")).otherwise(F.array(floor))
+    spread = F.when(F.isnull("out_weight"), 1.0).otherwise(1 - damping)
+    to_floor = nodes.select("slot", F.lit(_FLOOR_SLOT), spread / size)
     return (
-        stack(outflows, to_floor)
-        .withColumn("origin", F.explode(origins))
-        .groupBy(_slot(F.col("origin")).alias("slot"), _slot(F.col("target")).alias("next_slot"))
+        outflows.union(to_floor)
+        .withColumn("slot", F.explode(F.array("slot", F.lit(_FLOOR_SLOT))))
+        .dropna()
+        .groupBy("slot", "next_slot")
         .agg(F.sum("factor").alias("factor"))
     )
 
@@ -167,26 +155,25 @@ def pagerank(
         edges.select(F.col("target").alias("node")),
     )
     nodes = materialize(
-        ends.groupBy("node").agg(
-            F.sum("weight").alias("out_weight"), F.count_if(F.isnull("weight")).alias("in_edges")
-        )
+        ends.groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.count_if(F.isnull("weight")).alias("in_edges"))
+        .withColumn("slot", F.when(F.col("in_edges") > 0, F.monotonically_increasing_id()))
     )
     size = max(nodes.count(), 1)
     transitions = materialize(_rank_transitions(edges, nodes, size, damping))
-    floor_slot = _slot(F.lit(None).cast(nodes.schema["node"].dataType))
     vector = edges.sparkSession.range(1, numPartitions=1).select(
-        floor_slot.alias("slot"), F.lit(1 / size).alias("value")
+        F.lit(_FLOOR_SLOT).alias("slot"), F.lit(1 / size).alias("value")
     )
-    for step in range(1, iterations + 1):
+    for step in range(iterations):
+        if step % store_every == 0:
+            vector = materialize(vector)
         vector = (
             lookup_join(transitions, vector, "slot", "inner")
             .groupBy(F.col("next_slot").alias("slot"))
             .agg(F.sum(F.col("factor") * F.col("value")).alias("value"))
         )
-        if step % store_every == 0 or step == iterations:
-            vector = materialize(vector)
-    vector = vector.select("slot.node", "value")
-    floor = vector.where(F.isnull("node")).select("value").scalar()
-    return nodes.join(vector, "node", "left").select(
+    vector = materialize(vector)
+    floor = vector.where(F.col("slot") == _FLOOR_SLOT).select("value").scalar()
+    return lookup_join(nodes, vector, "slot").select(
         "node", "in_edges", (floor + F.zeroifnull("value")).alias("rank")
     )

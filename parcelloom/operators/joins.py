@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelloom.functions.contacts import email_key, normalize_email
@@ -19,6 +19,12 @@ def _splits_skew_at_run_time(df: DataFrame) -> bool:
     return not df.isStreaming and all(conf.get(name).lower() == "true" for name in switches)
 
 
+def _fits_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's size for `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -28,8 +34,8 @@ def lookup_join(
     """Join `facts` to `lookup` without sending all the rows of a hot key to one task.
 
     `on` names the key columns, or maps those of `facts` to those of `lookup`. The result has the
-    columns of `facts` followed by the other columns of `lookup`. No broadcast is forced: Spark
-    chooses one only if it finds `lookup` below its size threshold.
+    columns of `facts` followed by the other columns of `lookup`, which is broadcast only if it is
+    below Spark's size threshold.
 
     Adaptive execution splits a skewed partition, but only in a join that has two shuffles of its
     own. It does nothing when `lookup` was just grouped by the key, or the result is about to be,
@@ -42,14 +48,22 @@ def lookup_join(
     lookup = lookup.withColumnsRenamed(hidden)
     matches = [F.col(left) == F.col(hidden[right]) for left, right in pairs.items()]
     if _splits_skew_at_run_time(facts):
-        matches.append(F.hash(*pairs) == F.hash(*hidden.values()))
-    else:
+        # Equal values hash alike only within one type.
+        types = [dtype for _, dtype in facts.select(*pairs).dtypes]
+        keys = [F.col(name).try_cast(dtype) for name, dtype in zip(hidden.values(), types)]
+        matches.append(F.hash(*pairs) == F.hash(*keys))
+    elif not _fits_broadcast(lookup):
         salts = int(facts.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
         lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         matches.append(F.pmod(F.hash(*facts.columns), F.lit(salts)) == F.col("_salt"))
     return facts.join(lookup, matches, how).drop("_salt", *hidden.values())
 
 
+def with_group_totals(df: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Add aggregates of each row's group, for groups that may be too large for a window."""
+    return lookup_join(df, df.groupBy(key).agg(*totals), key)
+
+
 def suppress(
     contacts: DataFrame,
     blocked: DataFrame,

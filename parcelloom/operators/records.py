@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions import ColumnOrName, as_column
@@ -26,6 +26,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def empty_groups(spark: SparkSession, key: str, values: Sequence) -> DataFrame:
+    """One row per value of `key`. Stacked under the data, it keeps empty groups in a report."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], count: int
 ) -> DataFrame:

@@ -104,6 +104,6 @@ def postal_area_counts(
 
 
 def distinct_ratio(df: DataFrame, numerator: str, denominator: str, scale: int = 1) -> DataFrame:
-    """One row with the exact distinct counts of two columns, under their names, and their `ratio`."""
+    """One row with two columns' exact distinct counts, under their names, and their `ratio`."""
     counts = df.agg(*[F.count_distinct(name).alias(name) for name in (numerator, denominator)])
     return counts.withColumn("ratio", rounded_ratio(numerator, denominator, scale))

@@ -22,8 +22,12 @@ def _signatures(texts: DataFrame, column: str, as_longer: int, as_shorter: int)
     signatures = F.when(position == 0, F.array(F.xxhash64(F.lit(as_shorter), text))).otherwise(
         F.array(F.xxhash64(position, shortened), F.xxhash64(F.lit(as_longer), shortened))
     )
-    return texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        f"{column}_id", F.explode(signatures).alias("signature")
+    # Each string becomes dozens of rows, so the strings are spread over all tasks first.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        texts.repartition(tasks, column)
+        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(f"{column}_id", F.explode(signatures).alias("signature"))
     )
 
 

@@ -21,6 +21,7 @@ from parcelloom.sources.feeds import (
     ANNOUNCEMENT_FIELDS,
     MANDATORY_FIELDS,
     PARTIES,
+    PARTY_PHONES,
     parse_announcements,
     pickup_scans,
     read_feed,
@@ -99,7 +100,7 @@ def current_shipments(
     """
     versions = recent_announcements(messages, list(ANNOUNCEMENT_FIELDS), run_date, months)
     shipments = latest_per_key(versions, ["idfast"], ["dateannonce", "message_id"])
-    phones = {f"{party}_telephone": [f"{party}_telephone{n}" for n in (1, 2)] for party in PARTIES}
+    phones = {f"{party}_telephone": pair for party, pair in PARTY_PHONES.items()}
     return (
         with_clean_delivery(shipments)
         .withColumns({name: normalize_phone(name) for pair in phones.values() for name in pair})
@@ -287,7 +288,7 @@ def customer_base_build(
 def account_flags_by_email(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """One set of flags per address over all its active accounts, and whether their opt-ins clash."""
+    """One set of flags per address over all its active accounts, and whether opt-ins clash."""
     accounts = read_table(spark, data_dir, "accounts", required=ACCOUNT_COLUMNS)
     opted_in = F.col("estabonneoptinmr")
     return (

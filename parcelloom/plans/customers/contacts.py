@@ -34,6 +34,7 @@ def golden_contact_record(
     )
     phone = F.col("phone")
     postal_code = F.col("code_postal_destinataire")
+    is_legible = (postal_code != "") & ~is_masked(postal_code)
     country = F.col("pays_livraison")
     records = (
         keyed_by_email(messages, "email_destinataire")
@@ -41,7 +42,7 @@ def golden_contact_record(
         .groupBy("email_key")
         .agg(
             _latest(phone, phone.isNotNull()).alias("phone"),
-            _latest(postal_code, (postal_code != "") & ~is_masked(postal_code)).alias("postal_code"),
+            _latest(postal_code, is_legible).alias("postal_code"),
             _latest(country, country != "").alias("country"),
             F.max("dateannonce").alias("last_announced"),
             F.count_distinct("idfast").alias("shipment_count"),

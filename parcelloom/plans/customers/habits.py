@@ -18,12 +18,13 @@ from parcelloom.plans.events import (
 )
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.tables import read_table
+from parcelloom.workspace import materialize
 
 
 def customer_dominant_type(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, months: int = 24
 ) -> DataFrame:
-    """The kind of point at which each customer collected the most parcels; a tie goes to lockers."""
+    """The kind of point at which each customer collected the most parcels; ties go to lockers."""
     rows = point_collections(read_table(spark, data_dir, "parcel_events"), run_date, months)
     staffed, lockers = F.col("rel_parcels"), F.col("apm_parcels")
     return (
@@ -78,7 +79,7 @@ def favorite_point_loyalty(
     )
     point = F.col("delivery_point_code")
     # The row with a null point is the customer's total, in which a diverted parcel counts once.
-    volumes = (
+    volumes = materialize(
         keyed_by_email(rows, "recipient_email")
         .groupingSets([["email_key", point], ["email_key"]], "email_key", point)
         .agg(F.count_distinct("numero_colis").alias("parcels"))
@@ -91,7 +92,8 @@ def favorite_point_loyalty(
     )
     users = keyed_by_email(read_table(spark, data_dir, "web_users"), "email")
     at_favorite = {"email_key": "email_key", "favorite_pickup_code": "delivery_point_code"}
-    return lookup_join(lookup_join(users, habits, "email_key", "inner"), volumes, at_favorite).select(
+    users = lookup_join(users, habits, "email_key", "inner")
+    return lookup_join(users, volumes, at_favorite).select(
         "id",
         "parcel_count",
         "most_used_code",

@@ -22,10 +22,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("email_key", month_of("order_time").alias("month"))
         .distinct()
     )
+    first_month = F.min("month").over(Window.partitionBy("email_key"))
     # Every member is active in the cohort's own month, so the largest count is its size.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("email_key")))
+        active_months.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", calendar_months("cohort_month", "month").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", cohort_size)
@@ -36,7 +37,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_intervals(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Each repeat customer's rhythm of ordering; `overdue` if silent for longer than ever before."""
+    """Each repeat customer's rhythm of ordering; `overdue` if silent for longer than ever."""
     # One row per customer and day, which bounds the window and the median by the calendar.
     order_days = (
         customer_orders(read_table(spark, data_dir, "parcel_events"))

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 
 from parcelloom.functions.contacts import dialable_phone, email_key
 from parcelloom.functions.measures import ever
-from parcelloom.operators.graphs import (
-    connected_components,
-    pagerank,
-    roots_and_descendants,
-    with_group_totals,
-)
-from parcelloom.operators.joins import lookup_join
+from parcelloom.operators.graphs import connected_components, pagerank, roots_and_descendants
+from parcelloom.operators.joins import lookup_join, with_group_totals
 from parcelloom.operators.records import keyed_by_email
 from parcelloom.plans.events import read_deliveries
 from parcelloom.sources.consent_files import OPTOUT, read_keyed_records
-from parcelloom.sources.feeds import parse_announcements, read_feed
+from parcelloom.sources.feeds import PARTY_PHONES, parse_announcements, read_feed
 from parcelloom.sources.tables import read_table
 from parcelloom.workspace import materialize
 
@@ -37,7 +32,7 @@ def contact_identity_clusters(
     An address with more than `max_links` phones, or a phone with more addresses than that, belongs
     to a marketplace or is a filler. It stays in the result but links nobody.
     """
-    phones = ["destinataire_telephone1", "destinataire_telephone2"]
+    phones = PARTY_PHONES["destinataire"]
     messages = parse_announcements(
         read_feed(spark, data_dir, "announcements"), ["email_destinataire", *phones]
     )
@@ -66,7 +61,7 @@ def contact_identity_clusters(
 
 
 def _first_contacts(parcels: DataFrame) -> DataFrame:
-    """Each address with the time it was `first_seen`, and the `recruiter` who brought it, if any."""
+    """Each address with the time it was `first_seen` and any `recruiter` who brought it."""
     people = materialize(
         parcels.select(F.explode(F.array("sender", "email_key")).alias("email_key"), "dateannonce")
         .dropna()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.operators.communities import modularity_communities
-from parcelloom.operators.graphs import with_group_totals
+from parcelloom.operators.joins import with_group_totals
 from parcelloom.operators.records import keyed_by_email, top_per_group
 from parcelloom.plans.events import read_deliveries
 from parcelloom.workspace import materialize

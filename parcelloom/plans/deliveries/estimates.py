@@ -1,4 +1,4 @@
-"""Dashboard figures from sketches, which shuffle kilobytes where exact answers shuffle every key."""
+"""Dashboard figures from sketches, which spare the shuffle of every key that exact ones need."""
 
 from datetime import date
 from math import ceil
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import hours_between, month_of, trailing_window
-from parcelloom.operators.records import keyed_by_email, stack
+from parcelloom.operators.records import empty_groups, keyed_by_email, stack
 from parcelloom.plans.events import HOME_MODE, POINT_MODES, read_deliveries
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.sinks import write_parquet
@@ -31,7 +31,7 @@ def _combined_estimate(sketches: Column) -> Column:
 def approx_purchase_frequency(
     spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, months: int = 12
 ) -> DataFrame:
-    """Estimated orders, customers and their ratio per country, and in total under a null country."""
+    """Estimated orders, customers and their ratio per country; a null country is the total."""
     sketches = (
         read_deliveries(spark, data_dir, "event_country")
         .where(trailing_window("first_event_date", run_date, months))
@@ -42,9 +42,8 @@ def approx_purchase_frequency(
         )
         .withColumn("event_country", F.explode(F.array("event_country", F.lit(None))))
     )
-    empty_total = spark.range(1, numPartitions=1)
     return (
-        stack(sketches, empty_total)
+        stack(sketches, empty_groups(spark, "event_country", [None]))
         .groupBy("event_country")
         .agg(
             _combined_estimate(F.col("orders")).alias("total_orders"),

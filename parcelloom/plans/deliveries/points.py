@@ -58,7 +58,9 @@ def point_stays(events: DataFrame, longest: timedelta) -> DataFrame:
         .groupBy("numero_colis", F.col("delivery_point_code").alias("point_code"))
         .agg(F.min("event_date").alias("start"))
     )
-    departures = dated.where(is_event(DELIVERED, RETURNED)).select("numero_colis", "event_date")
+    departures = (
+        dated.where(is_event(DELIVERED, RETURNED)).select("numero_colis", "event_date").distinct()
+    )
     return (
         as_of_join(arrivals, departures, ["numero_colis"], "start", "event_date", "forward")
         .withColumn("end", F.least("event_date", later_by("start", longest)))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.operators.graphs import find_roots, with_group_totals
+from parcelloom.operators.graphs import find_roots
+from parcelloom.operators.joins import with_group_totals
 from parcelloom.sources.feeds import parse_announcements, read_feed
 from parcelloom.workspace import materialize
 

@@ -104,13 +104,11 @@ def rolling_purchase_frequency(
     Unlike in `purchase_frequency`, all spellings of an address are one customer.
     """
     rows = read_deliveries(spark, data_dir, "shipping_id").where(F.col("event_country") == country)
-    last_month = run_date.replace(day=1)
     counts = rolling_distinct(
         keyed_by_email(rows, "recipient_email").withColumn("month", month_of("first_event_date")),
         "month",
         {"total_orders": "shipping_id", "unique_customers": "email_key"},
-        first=shift_months(last_month, 1 - history_months),
-        last=last_month,
+        reported=[shift_months(run_date.replace(day=1), -age) for age in range(history_months)],
         months=window_months,
     )
     return counts.withColumn(

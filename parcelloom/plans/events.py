@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import ever
 from parcelloom.functions.periods import day_of, trailing_window
+from parcelloom.operators.locations import location_type_lookup, usage_flags
 from parcelloom.operators.records import keyed_by_email
 from parcelloom.sources.tables import read_table
 
@@ -31,6 +32,9 @@ POINT_TYPES = (STAFFED_TYPE, LOCKER_TYPE)
 # The `status` of a parcel on its way.
 SHIPPED = "Shipped"
 
+# How long a parcel makes its customer count as active.
+ACTIVITY_MONTHS = 36
+
 
 def is_event(*types: str) -> Column:
     """Whether a row is of one of the given event types."""
@@ -78,6 +82,15 @@ def recent_activity(events: DataFrame, run_date: date, months: int) -> DataFrame
     return events.where(shipped | delivered)
 
 
+def recipient_usage(events: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each recipient's usage flags and last parcel date, from a table or a stream of events."""
+    return (
+        location_type_lookup(keyed_by_email(events, "recipient_email"), locations)
+        .groupBy("email_key")
+        .agg(*usage_flags(), last_parcel_date())
+    )
+
+
 def customer_orders(events: DataFrame, *measures: Column) -> DataFrame:
     """One row per order: a delivered `shipping_id` and its recipient's `email_key`.
 

@@ -1,14 +1,13 @@
 """Keyed tables that absorb one batch at a time.
 
 Each stored row is a summary that combines with others in any order, so late data needs no special
-care and the result does not depend on how the input is cut into batches. The `merge_*` functions
-take one new batch; the jobs feed a whole history through them.
+care and the result does not depend on how the input is cut into batches.
 """
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
@@ -16,12 +15,16 @@ from parcelloom.functions.periods import moment, readable_date
 from parcelloom.plans.customers.base import with_clean_delivery
 from parcelloom.plans.events import AVAILABLE, DELIVERED, PICKED_UP, is_event
 from parcelloom.sources.consent_files import OPTOUT, keyed_records, read_files
-from parcelloom.sources.feeds import MANDATORY_FIELDS, parse_announcements, read_feed
+from parcelloom.sources.feeds import (
+    DELIVERY_FIELDS,
+    MANDATORY_FIELDS,
+    parse_announcements,
+    read_feed,
+)
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import read_table
-from parcelloom.workspace import output_folder
+from parcelloom.workspace import materialize, output_folder
 
-DELIVERY_FIELDS = ("email_destinataire", "modelivraisoncode", "point_remise")
 MILESTONES = {"picked_up_at": PICKED_UP, "available_at": AVAILABLE, "delivered_at": DELIVERED}
 
 
@@ -29,39 +32,30 @@ def _batch_name(loaded_until: datetime) -> str:
     return loaded_until.isoformat().replace(":", "")
 
 
-def pending_batches(rows: DataFrame, table: StoredTable) -> Iterator[tuple[DataFrame, str]]:
-    """The rows that `table` has not seen yet, one batch per year of `loaded_at`, oldest first.
+def merge_arrivals(
+    rows: DataFrame, folder: str, key: str, summary: Mapping[str, Column]
+) -> DataFrame:
+    """Merge the rows that the table in `folder` has not seen yet, and return that table.
 
-    A batch is named after its last arrival, so the table's last batch tells where to go on, even
-    in the middle of a year. A table that does not exist yet gets at least an empty batch.
+    `summary` holds the aggregate of each stored column. Rows are merged in one batch per year of
+    `loaded_at`, oldest first; all batches are reduced beforehand, in one pass over the input. A
+    batch is named after its last arrival, so the next run goes on from there, even within a year.
     """
+    table = StoredTable(rows.sparkSession, folder, [key])
+    aggregates = [aggregate.alias(name) for name, aggregate in summary.items()]
     if table.last_batch:
         rows = rows.where(F.col("loaded_at") > moment(datetime.fromisoformat(table.last_batch)))
-    years = rows.groupBy(F.year("loaded_at")).agg(F.max("loaded_at")).collect()
-    if not years and not table.last_batch:
-        yield rows, _batch_name(datetime.min)
-    for year, until in sorted(years):
-        arrived = F.col("loaded_at").between(moment(date(year, 1, 1)), moment(until))
-        yield rows.where(arrived), _batch_name(until)
-
-
-def _combine_announcements(rows: DataFrame) -> DataFrame:
-    version = F.struct("message_id", "dateannonce", *DELIVERY_FIELDS)
-    return (
-        rows.groupBy("idfast")
-        .agg(
-            F.max_by(version, F.struct("dateannonce", "message_id")).alias("latest"),
-            F.sum("messages").alias("messages"),
+    batches = materialize(
+        rows.groupBy(F.year("loaded_at").alias("year"), key).agg(
+            *aggregates, F.max("loaded_at").alias("loaded_at")
         )
-        .select("idfast", "latest.*", "messages")
     )
-
-
-def merge_announcements(table: StoredTable, messages: DataFrame, batch: str) -> None:
-    """Merge raw announcement messages into a table keyed by `idfast`."""
-    parsed = parse_announcements(messages, DELIVERY_FIELDS, required=MANDATORY_FIELDS)
-    rows = with_clean_delivery(parsed).withColumn("messages", F.lit(1))
-    table.merge(rows, batch, _combine_announcements)
+    for year, until in sorted(batches.groupBy("year").agg(F.max("loaded_at")).collect()):
+        batch = batches.where(F.col("year") == year).select(key, *summary)
+        table.merge(batch, _batch_name(until), lambda both: both.groupBy(key).agg(*aggregates))
+    if table.last_batch is None:
+        table.replace(batches.select(key, *summary), _batch_name(datetime.min))
+    return table.read()
 
 
 def announcement_upsert(
@@ -71,30 +65,14 @@ def announcement_upsert(
 
     An older version that arrives late never replaces a newer one, but it is counted in `messages`.
     """
-    table = StoredTable(spark, output_folder(spark, output, "announcement_upsert"), ["idfast"])
-    for messages, batch in pending_batches(read_feed(spark, data_dir, "announcements"), table):
-        merge_announcements(table, messages, batch)
-    return table.read()
-
-
-def _combine_parcel_states(rows: DataFrame) -> DataFrame:
-    last_event = F.max(F.struct("last_event_date", "last_event_type"))
-    return rows.groupBy("numero_colis").agg(
-        last_event["last_event_type"].alias("last_event_type"),
-        last_event["last_event_date"].alias("last_event_date"),
-        *[F.min(milestone).alias(milestone) for milestone in MILESTONES],
-    )
-
-
-def merge_parcel_events(table: StoredTable, events: DataFrame, batch: str) -> None:
-    """Merge rows of the event log into a table keyed by `numero_colis`."""
-    rows = events.dropna(subset=["numero_colis", "event_type", "event_date"]).select(
-        "numero_colis",
-        F.col("event_type").alias("last_event_type"),
-        F.col("event_date").alias("last_event_date"),
-        *[F.when(is_event(kind), F.col("event_date")).alias(at) for at, kind in MILESTONES.items()],
+    parsed = parse_announcements(
+        read_feed(spark, data_dir, "announcements"), DELIVERY_FIELDS, required=MANDATORY_FIELDS
     )
-    table.merge(rows, batch, _combine_parcel_states)
+    rows = with_clean_delivery(parsed).withColumn("messages", F.lit(1))
+    latest = F.max(F.struct("dateannonce", "message_id", *DELIVERY_FIELDS))
+    summary = {name: latest[name] for name in ("message_id", "dateannonce", *DELIVERY_FIELDS)}
+    folder = output_folder(spark, output, "announcement_upsert")
+    return merge_arrivals(rows, folder, "idfast", summary | {"messages": F.sum("messages")})
 
 
 def parcel_state_merge(
@@ -104,10 +82,18 @@ def parcel_state_merge(
 
     A late event never sets the state back, but it may move a milestone earlier.
     """
-    table = StoredTable(spark, output_folder(spark, output, "parcel_state_merge"), ["numero_colis"])
-    for events, batch in pending_batches(read_table(spark, data_dir, "parcel_events"), table):
-        merge_parcel_events(table, events, batch)
-    return table.read()
+    time = F.col("event_date")
+    rows = (
+        read_table(spark, data_dir, "parcel_events")
+        .dropna(subset=["numero_colis", "event_type", "event_date"])
+        .withColumns({name: F.when(is_event(kind), time) for name, kind in MILESTONES.items()})
+        .withColumnsRenamed({"event_type": "last_event_type", "event_date": "last_event_date"})
+    )
+    last_event = F.max(F.struct("last_event_date", "last_event_type"))
+    summary = {name: last_event[name] for name in ("last_event_type", "last_event_date")}
+    summary |= {name: F.min(name) for name in MILESTONES}
+    folder = output_folder(spark, output, "parcel_state_merge")
+    return merge_arrivals(rows, folder, "numero_colis", summary)
 
 
 def _combine_optouts(rows: DataFrame) -> DataFrame:
@@ -133,7 +119,8 @@ def merge_optouts(register: StoredTable, records: DataFrame, delivery: str) -> N
         F.lit(1).alias("requests"),
         F.array("motif").alias("motifs"),
     )
-    register.merge(rows, delivery, _combine_optouts)
+    if not register.has_applied(delivery):
+        register.merge(materialize(_combine_optouts(rows)), delivery, _combine_optouts)
 
 
 def optout_register_merge(
@@ -142,17 +129,18 @@ def optout_register_merge(
     *,
     output: str | None = None,
     optout_path: str | None = None,
-    opened_on: date = date(2024, 1, 1),
+    delivery: str = "first",
+    split_on: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Build a lasting suppression register, which forgets no address when the files are replaced.
 
-    The register is opened with the requests dated before `opened_on`, and all others are merged in
-    as a second delivery. `merge_optouts` adds later deliveries.
+    The requests dated before `split_on` are merged first, then all the others. Each set of files
+    needs its own `delivery` name: under a name that is already known, nothing changes.
     """
     folder = output_folder(spark, output, "optout_register_merge")
     register = StoredTable(spark, folder, ["email_key"])
     records = read_files(spark, data_dir, OPTOUT, optout_path)
-    is_early = is_true(readable_date(OPTOUT.day) < opened_on)
-    merge_optouts(register, records.where(is_early), f"before-{opened_on}")
-    merge_optouts(register, records.where(~is_early), f"since-{opened_on}")
+    is_early = is_true(readable_date(OPTOUT.day) < split_on)
+    merge_optouts(register, records.where(is_early), f"{delivery}.early")
+    merge_optouts(register, records.where(~is_early), f"{delivery}.rest")
     return register.read()

@@ -54,7 +54,9 @@ def refresh_summary(deliveries: DataFrame, folder: str, loaded_since: date) -> N
     new_rows = deliveries.where(F.col("loaded_at") >= moment(loaded_since))
     months = [row[0] for row in new_rows.select(month).distinct().collect()]
     if months:
-        touched = deliveries.where((F.col("event_date") >= moment(min(months))) & month.isin(months))
+        # The plain bound is the part that can be pushed down to the storage.
+        recent = deliveries.where(F.col("event_date") >= moment(min(months)))
+        touched = recent.where(month.isin(months))
         _replace_months(_summarize(touched, loaded_since, refreshed=True), folder)
 
 

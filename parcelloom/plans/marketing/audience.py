@@ -17,7 +17,7 @@ from parcelloom.operators.locations import (
     usage_flags,
 )
 from parcelloom.operators.records import keyed_by_email, stack
-from parcelloom.plans.events import last_parcel_date, recent_activity
+from parcelloom.plans.events import ACTIVITY_MONTHS, last_parcel_date, recent_activity
 from parcelloom.plans.marketing.mailing import clean_optin_list, publish_optin
 from parcelloom.settings import DEFAULT_RUN_DATE, HOME_COUNTRY
 from parcelloom.sources.consent_files import OPTOUT, read_csv, read_keyed_records
@@ -26,8 +26,6 @@ from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.tables import read_table
 from parcelloom.workspace import materialize, output_folder
 
-ACTIVITY_MONTHS = 36
-
 
 def opted_in_users(users: DataFrame, addresses: DataFrame, country: str) -> DataFrame:
     """The opted-in web users of one market, with their billing address."""
@@ -39,7 +37,7 @@ def opted_in_users(users: DataFrame, addresses: DataFrame, country: str) -> Data
 def profile_audience(
     users: DataFrame, events: DataFrame, locations: DataFrame, run_date: date
 ) -> DataFrame:
-    """Profile the `users`, who carry their address, by the `events` of which they are the recipient.
+    """Profile the `users`, who carry their address, by the `events` of parcels sent to them.
 
     Users without events are left out, and a user whose favourite point is listed under both types
     gets two rows. Events are reduced to one row per address before they meet the users, so a shared

@@ -67,7 +67,7 @@ def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opted-out addresses that the opt-in files, web accounts or customer accounts still list as in.
+    """Opted-out addresses that the opt-in files, web users or accounts still list as opted in.
 
     `resubscribed` marks those whose latest opt-in record is newer than their latest opt-out.
     """
@@ -146,7 +146,7 @@ def audience_delta_export(
 
     `output` holds the stored `audience`, the stored `changes` and the dated CSV file in `export`.
     A first run starts from the audience of `first_run_months` earlier. The changes are stored
-    before they are applied, so a repeated run publishes the same file again instead of an empty one.
+    before they are applied, so a repeated run publishes the same file and not an empty one.
     """
     folder = output_folder(spark, output, "audience_delta_export")
     audience = StoredTable(spark, f"{folder}/audience", ["email_key"])

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from parcelloom.functions.contacts import email_key, pseudonym
 from parcelloom.functions.periods import month_of
 from parcelloom.operators.joins import lookup_join
-from parcelloom.operators.records import stack
+from parcelloom.operators.records import empty_groups, stack
 from parcelloom.plans.events import read_deliveries
 from parcelloom.sources.consent_files import OPTOUT, read_keyed_records
 from parcelloom.sources.sinks import write_parquet
-from parcelloom.sources.tables import read_table, table_path
+from parcelloom.sources.tables import is_data_folder, read_table, table_path
 from parcelloom.workspace import materialize, output_folder
 
 ERASURE_MOTIVE = "effacement"
@@ -24,6 +24,7 @@ SECRET_VARIABLE = "PARCELLOOM_PSEUDONYM_SECRET"
 DELETED_FROM = {"web_users": "email", "accounts": "email"}
 BLANKED_IN = {"parcels": "email_expediteur", "parcel_events": "recipient_email"}
 ADDRESS_COLUMNS = DELETED_FROM | BLANKED_IN
+CUSTOMER_TABLES = (*ADDRESS_COLUMNS, "addresses")
 
 
 def _mark_erased(df: DataFrame, address: str, erased_keys: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _erasure_report(originals: dict[str, DataFrame], copies: dict[str, DataFrame
     ]
     is_copy, blank = F.col("is_copy"), F.col("blank")
     return (
-        stack(*rows)
+        stack(*rows, empty_groups(rows[0].sparkSession, "table_name", list(copies)))
         .groupBy("table_name")
         .agg(
             F.count_if(~is_copy).alias("rows_before"),
@@ -97,10 +98,12 @@ def contact_erasure(spark: SparkSession, data_dir: str, *, output: str | None =
     Accounts and their billing addresses are deleted; parcels and events stay but lose the address.
     The copies are written to `output` as `<table>.parquet` and checked. The inputs are not changed.
     """
+    folder = output_folder(spark, output, "contact_erasure")
+    if is_data_folder(spark, data_dir, folder):
+        raise ValueError("the cleaned copies must not replace the input tables")
     requests = read_keyed_records(spark, data_dir, OPTOUT).where(F.col("motif") == ERASURE_MOTIVE)
     erased_keys = materialize(requests.select("email_key").distinct())
-    originals = {name: read_table(spark, data_dir, name) for name in (*ADDRESS_COLUMNS, "addresses")}
-    folder = output_folder(spark, output, "contact_erasure")
+    originals = {name: read_table(spark, data_dir, name) for name in CUSTOMER_TABLES}
     copies = {
         name: write_parquet(rows, table_path(folder, name))
         for name, rows in erase_contacts(originals, erased_keys).items()

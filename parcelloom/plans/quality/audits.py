@@ -8,7 +8,7 @@ from parcelloom.functions.measures import ever, is_true
 from parcelloom.functions.periods import month_of, seconds_between
 from parcelloom.functions.places import is_masked
 from parcelloom.operators.locations import point_types
-from parcelloom.operators.records import stack
+from parcelloom.operators.records import empty_groups, stack
 from parcelloom.plans.events import read_deliveries
 from parcelloom.sources.consent_files import OPTIN, OPTOUT, ConsentList, is_record, split_lines
 from parcelloom.sources.sinks import write_parquet
@@ -28,7 +28,7 @@ LINKS = {
 
 
 def _inspect_lines(lines: DataFrame, layout: ConsentList) -> DataFrame:
-    """The raw lines, each record with its address and how many fields it has too many or too few."""
+    """The raw lines, each record with its address and its surplus or lack of fields."""
     unquoted = F.regexp_replace("line", '"[^"]*"?', "")
     fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(layout.separator))) + 1
     return split_lines(lines, layout).select(
@@ -125,7 +125,7 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: read_table(spark, data_dir, name) for name in names}
     tables["pickup_locations"] = point_types(tables["pickup_locations"])
     ends = [_link_values(tables, link, end) for link in LINKS for end in (link, LINKS[link])]
-    every_link = spark.range(len(LINKS), numPartitions=1).select(F.col("id").alias("link"))
+    every_link = empty_groups(spark, "link", range(len(LINKS)))
     values = (
         stack(*ends, every_link)
         .groupBy("link", "string", "bigint")

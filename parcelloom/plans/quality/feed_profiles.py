@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.contacts import normalize_phone, resolve_phone
+from parcelloom.functions.contacts import resolve_phone
 from parcelloom.operators.documents import WELL_FORMED, flatten_json, json_members, parse_json
-from parcelloom.operators.records import stack
+from parcelloom.operators.records import empty_groups, stack
 from parcelloom.session import temporary_settings
 from parcelloom.sources.feeds import (
     ANNOUNCEMENT_FIELDS,
-    PARTIES,
     parse_announcements,
+    party_phones,
     pickup_scans,
     read_feed,
 )
@@ -21,29 +21,33 @@ FIELD_STATES = ("filled", "empty", "json_null", "missing")
 
 
 def _field_state(value: Column) -> Column:
+    """The place in `FIELD_STATES` of a variant's state."""
     return (
-        F.when(value.isNull(), "missing")
-        .when(F.is_variant_null(value), "json_null")
-        .when(value.cast("string") == "", "empty")
-        .otherwise("filled")
+        F.when(value.isNull(), FIELD_STATES.index("missing"))
+        .when(F.is_variant_null(value), FIELD_STATES.index("json_null"))
+        .when(value.cast("string") == "", FIELD_STATES.index("empty"))
+        .otherwise(FIELD_STATES.index("filled"))
     )
 
 
 def announcement_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of the customer base is filled, empty, an explicit null or missing."""
     fields = {name: path for name, path in ANNOUNCEMENT_FIELDS.items() if name != "id_origine"}
-    documents = flatten_json(
-        read_feed(spark, data_dir, "announcements"), "doc", fields, leaf_type="variant"
+    paths = list(fields.values())
+    messages = read_feed(spark, data_dir, "announcements")
+    # Documents fall into few combinations of states, and only those are spread out by field.
+    states = (
+        flatten_json(messages, "doc", fields, leaf_type="variant")
+        .groupBy(*[_field_state(F.col(name)).alias(name) for name in fields])
+        .count()
+        .select("count", F.explode(F.map_from_arrays(F.lit(paths), F.array(*fields))))
+        .toDF("documents", "path", "state")
     )
-    states = documents.select(*[_field_state(F.col(name)).alias(name) for name in fields])
     tallies = [
-        F.struct(
-            F.lit(path).alias("path"),
-            *[F.count_if(F.col(name) == state).alias(state) for state in FIELD_STATES],
-        )
-        for name, path in fields.items()
+        F.sum(F.when(F.col("state") == place, F.col("documents")).otherwise(0)).alias(state)
+        for place, state in enumerate(FIELD_STATES)
     ]
-    return states.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    return stack(states, empty_groups(spark, "path", paths)).groupBy("path").agg(*tallies)
 
 
 def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +61,14 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         shapes = materialize(
-            parse_json(messages, "doc", "variant")
+            parse_json(messages, "doc", "variant", {"content": F.col("body")})
             .where(WELL_FORMED)
-            .groupBy("feed", F.schema_of_variant("body").alias("shape"))
+            .groupBy("feed", F.schema_of_variant("content").alias("shape"))
             .agg(
                 F.count("*").alias("messages"),
                 F.min("loaded_at").alias("first_loaded"),
                 F.max("loaded_at").alias("last_loaded"),
-                F.to_json(F.any_value("body")).alias("example"),
+                F.to_json(F.any_value("content")).alias("example"),
             )
         )
     # A key with a dot in it can spell the same path as a nested key, and must not count twice.
@@ -82,21 +86,10 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per retailer and role, how many phones are accepted, rejected as placeholders, or absent."""
-    phones = {party: [f"{party}_telephone{n}" for n in (1, 2)] for party in PARTIES}
-    fields = ["codeenseigne", *[field for pair in phones.values() for field in pair]]
-    parties = [
-        F.struct(
-            F.lit(party).alias("role"),
-            normalize_phone(first).alias("first"),
-            normalize_phone(second).alias("second"),
-        )
-        for party, (first, second) in phones.items()
-    ]
-    given, accepted = F.count(F.coalesce("first", "second")), F.count("phone")
+    given, accepted = F.count(F.coalesce("telephone1", "telephone2")), F.count("phone")
     return (
-        parse_announcements(read_feed(spark, data_dir, "announcements"), fields)
-        .select("codeenseigne", F.inline(F.array(*parties)))
-        .withColumn("phone", resolve_phone("first", "second"))
+        party_phones(read_feed(spark, data_dir, "announcements"))
+        .withColumn("phone", resolve_phone("telephone1", "telephone2"))
         .groupBy("codeenseigne", "role")
         .agg(
             accepted.alias("accepted"),

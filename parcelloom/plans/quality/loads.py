@@ -1,15 +1,23 @@
 """Loading the raw JSON feeds into typed tables, with a quarantine for what cannot be used.
 
-Both outputs of a load are replaced as a whole, so a rerun adds no row twice.
+A load parses its feed once and writes two tables below its output folder: `outcome=accepted` and
+`outcome=quarantined`. They are replaced together, so a rerun adds no row twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.operators.documents import WELL_FORMED
-from parcelloom.operators.records import stack
-from parcelloom.sources.feeds import SCAN_FIELDS, parse_announcements, parse_scans, read_feed
-from parcelloom.sources.sinks import write_parquet
+from parcelloom.sources.feeds import (
+    ANNOUNCEMENT_FIELDS,
+    SCAN_FIELDS,
+    parse_announcements,
+    parse_scans,
+    read_feed,
+)
+from parcelloom.sources.sinks import write_split_parquet
 from parcelloom.workspace import output_folder
 
 # The fields that a message must have, in the order they are tested, and the reason given if not.
@@ -21,58 +29,65 @@ ANNOUNCEMENT_FAULTS = {
 }
 SCAN_FAULTS = {"id_expedition": "no_id", "code": "no_code", "scanned_at": "bad_date"}
 
+ACCEPTED = "accepted"
+QUARANTINED = "quarantined"
+QUARANTINE_COLUMNS = ("message_id", "reason", "doc", "loaded_at")
+
 
-def _rejected(parsed: DataFrame, faults: dict[str, str]) -> DataFrame:
-    """The faulty messages as they came, each with the first `reason` that applies."""
+def _judge(parsed: DataFrame, fields: Iterable[str], faults: dict[str, str]) -> DataFrame:
+    """Add the first `reason` to reject each message. It then keeps its fields or else its `doc`."""
     reason = F.when(~F.col(WELL_FORMED), "malformed")
     for field, fault in faults.items():
         reason = reason.when(F.col(field).isNull(), fault)
-    judged = parsed.select("message_id", reason.alias("reason"), "doc", "loaded_at")
-    return judged.dropna(subset=["reason"])
+    accepted = F.isnull("reason")
+    return parsed.withColumn("reason", reason).select(
+        "message_id",
+        *[F.when(accepted, F.col(field)).alias(field) for field in fields],
+        "reason",
+        F.when(~accepted, F.col("doc")).alias("doc"),
+        "loaded_at",
+    )
 
 
-def check_nothing_lost(messages: DataFrame, accepted: DataFrame, quarantine: DataFrame) -> None:
-    """Fail unless the `messages` column of `accepted` and the quarantined rows add up to the input."""
-    entries = stack(
-        messages.select(F.lit(-1).alias("messages")),
-        accepted.select("messages"),
-        quarantine.select(F.lit(1).alias("messages")),
-    )
-    surplus = entries.agg(F.zeroifnull(F.sum("messages"))).first()[0]
-    if surplus:
-        raise RuntimeError(f"accepted and rejected messages differ from the input by {surplus:+d}")
+def _store_load(
+    judged: DataFrame, messages_per_row: Column, expected: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the accepted and the quarantined rows, and check that no message was lost."""
+    outcome = F.when(F.isnull("reason"), ACCEPTED).otherwise(QUARANTINED)
+    stored = write_split_parquet(judged.withColumn("outcome", outcome), folder, "outcome")
+    found = stored.agg(F.zeroifnull(F.sum(messages_per_row))).first()[0]
+    if found != expected:
+        raise RuntimeError(f"{folder} accounts for {found} of {expected} messages")
+    return tuple(stored.where(F.col("outcome") == name) for name in (ACCEPTED, QUARANTINED))
 
 
 def announcement_load_quarantine(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load the announcement feed into the tables `accepted` and `quarantine`; return the latter."""
+    """Load the announcement feed into a typed table, and return the messages set aside."""
     messages = read_feed(spark, data_dir, "announcements")
+    parsed = parse_announcements(messages, keep_malformed=True)
+    judged = _judge(parsed, ANNOUNCEMENT_FIELDS, ANNOUNCEMENT_FAULTS)
     folder = output_folder(spark, output, "announcement_load_quarantine")
-    typed = parse_announcements(messages, required=ANNOUNCEMENT_FAULTS).drop("doc")
-    judged = parse_announcements(messages, ANNOUNCEMENT_FAULTS, keep_malformed=True)
-    accepted = write_parquet(typed, f"{folder}/accepted")
-    quarantine = write_parquet(_rejected(judged, ANNOUNCEMENT_FAULTS), f"{folder}/quarantine")
-    check_nothing_lost(messages, accepted.withColumn("messages", F.lit(1)), quarantine)
-    return quarantine
+    _, quarantine = _store_load(judged, F.lit(1), messages.count(), folder)
+    return quarantine.select(*QUARANTINE_COLUMNS)
 
 
 def tracking_events_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load the scan feed into the tables `scans` and `quarantine`; return the former.
+    """Load the scan feed into a typed table, setting unusable messages aside, and return the scans.
 
     A scan that was sent several times is stored once, with its number of `messages`.
     """
     messages = read_feed(spark, data_dir, "tracking_events")
-    folder = output_folder(spark, output, "tracking_events_load")
-    distinct_scans = (
-        parse_scans(messages)
-        .groupBy(*SCAN_FIELDS)
+    # A rejected message forms a group of its own.
+    identity = [F.when(F.isnotnull("reason"), F.col(c)).alias(c) for c in QUARANTINE_COLUMNS]
+    merged = (
+        _judge(parse_scans(messages, keep_unusable=True), SCAN_FIELDS, SCAN_FAULTS)
+        .groupBy(*SCAN_FIELDS, *identity)
         .agg(F.count("*").alias("messages"), F.min("loaded_at").alias("first_loaded"))
     )
-    judged = parse_scans(messages, keep_unusable=True)
-    scans = write_parquet(distinct_scans, f"{folder}/scans")
-    quarantine = write_parquet(_rejected(judged, SCAN_FAULTS), f"{folder}/quarantine")
-    check_nothing_lost(messages, scans, quarantine)
-    return scans
+    folder = output_folder(spark, output, "tracking_events_load")
+    scans, _ = _store_load(merged, F.col("messages"), messages.count(), folder)
+    return scans.select(*SCAN_FIELDS, "messages", "first_loaded")

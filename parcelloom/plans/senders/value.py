@@ -12,7 +12,7 @@ from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.locations import USAGE_FLAGS, location_type_lookup, usage_flags
 from parcelloom.operators.ordered import exact_quantiles, running_values, with_range_blocks
 from parcelloom.operators.records import keyed_by_email
-from parcelloom.plans.events import recent_activity
+from parcelloom.plans.events import ACTIVITY_MONTHS, recent_activity
 from parcelloom.plans.senders.labels import private_senders
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.tables import read_table
@@ -22,9 +22,13 @@ SCORE_LEVELS = 5
 
 
 def sender_usage_flags(
-    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, months: int = 36
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = DEFAULT_RUN_DATE,
+    months: int = ACTIVITY_MONTHS,
 ) -> DataFrame:
-    """Whether each sender recently dropped parcels at, or sent them to, lockers and staffed points."""
+    """Whether each sender recently used lockers and staffed points, to drop off and to send to."""
     events = recent_activity(read_table(spark, data_dir, "parcel_events"), run_date, months)
     routes = (
         location_type_lookup(events, read_table(spark, data_dir, "pickup_locations"))

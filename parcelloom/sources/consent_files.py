@@ -82,7 +82,8 @@ def is_record() -> Column:
 def split_lines(lines: DataFrame, layout: ConsentList) -> DataFrame:
     """Add the list's fields to every raw line, by the same rules as `read_csv`."""
     fields = F.from_csv("line", _text_schema(layout.fields), _csv_options(layout.separator))
-    return compute_once(lines, "_fields", fields).select(*lines.columns, "_fields.*")
+    values = {field: F.col("_fields")[field] for field in layout.fields}
+    return compute_once(lines.withColumn("_fields", fields), values).drop("_fields")
 
 
 def parse_records(lines: DataFrame, layout: ConsentList) -> DataFrame:

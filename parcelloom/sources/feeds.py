@@ -1,13 +1,16 @@
 """Typed views of the two JSON feeds: shipment announcements and tracking scans."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelloom.functions.contacts import normalize_phone
 from parcelloom.functions.periods import readable_time
 from parcelloom.operators.documents import flatten_json
-from parcelloom.sources.tables import read_table
+from parcelloom.sources.storage import StoragePath
+from parcelloom.sources.tables import CATALOG_PREFIX, read_table, table_path
 
 # Column name and document path of every announcement field that the jobs read.
 ANNOUNCEMENT_FIELDS = {
@@ -42,13 +45,26 @@ SCAN_FIELDS = {
 # An announcement without one of these cannot stand for a shipment.
 MANDATORY_FIELDS = ("idfast", "numeroexpedition", "marquetech", "dateannonce")
 
+# To whom, how and where a shipment goes.
+DELIVERY_FIELDS = ("email_destinataire", "modelivraisoncode", "point_remise")
+
 PARTIES = ("expediteur", "destinataire")
+PARTY_PHONES = {party: (f"{party}_telephone1", f"{party}_telephone2") for party in PARTIES}
 PICKUP_CODE = "PEC"
 
+# Documents compress so well that a file of this size, which Spark does not split, is slow to parse.
+_UNSPLIT_FILE_BYTES = range(2**20, 2**23)
+
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw messages of a feed."""
-    return read_table(spark, data_dir, name, required=("message_id", "doc"))
+    """The raw messages of a feed, spread over the cores if one task would parse them all."""
+    messages = read_table(spark, data_dir, name, required=("message_id", "doc"))
+    if data_dir.startswith(CATALOG_PREFIX):
+        return messages
+    path = StoragePath(spark, table_path(data_dir, name))
+    if path.is_file() and path.size() in _UNSPLIT_FILE_BYTES:
+        return messages.repartition(spark.sparkContext.defaultParallelism, "message_id")
+    return messages
 
 
 def parse_announcements(
@@ -72,6 +88,20 @@ def parse_announcements(
     )
 
 
+def party_phones(messages: DataFrame) -> DataFrame:
+    """Two rows per announcement: its retailer, a party's `role` and that party's cleaned phones."""
+    parties = [
+        F.struct(
+            F.lit(party).alias("role"),
+            normalize_phone(first).alias("telephone1"),
+            normalize_phone(second).alias("telephone2"),
+        )
+        for party, (first, second) in PARTY_PHONES.items()
+    ]
+    parsed = parse_announcements(messages, chain(["codeenseigne"], *PARTY_PHONES.values()))
+    return parsed.select("codeenseigne", F.inline(F.array(*parties)))
+
+
 def parse_scans(messages: DataFrame, *, keep_unusable: bool = False) -> DataFrame:
     """Add the scan fields as columns. A usable scan has a shipment, a code and a readable time."""
     return flatten_json(

@@ -1,26 +1,60 @@
 """Exports. Each one owns its folder and replaces what an earlier run left there."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from parcelloom.session import temporary_settings
 from parcelloom.sources.storage import StoragePath
+from parcelloom.workspace import materialize
 
+# What an export leaves in its folder, even an interrupted one.
+_EXPORT_ENTRY = re.compile(r"_temporary|part-.*|\..*\.crc|\w+_[0-9]{8}\.csv")
 
-def _writer(df: DataFrame, single_file: bool) -> DataFrameWriter:
+
+def _check_replaceable(folder: StoragePath) -> None:
+    """Fail unless the folder is new, empty or holds an export, so a wrong path destroys nothing."""
+    if not folder.exists() or (folder / "_SUCCESS").exists():
+        return
+    names = [uri.rpartition("/")[2] for uri in folder.glob("*")]
+    if folder.is_file() or not all(map(_EXPORT_ENTRY.fullmatch, names)):
+        raise FileExistsError(f"{folder} holds something other than an earlier export")
+
+
+def _writer(df: DataFrame, folder: str, single_file: bool = False) -> DataFrameWriter:
+    _check_replaceable(StoragePath(df.sparkSession, folder))
     # Unlike `coalesce`, the shuffle leaves everything but the final write parallel.
     return (df.repartition(1) if single_file else df).write.mode("overwrite")
 
 
+def temp_table(df: DataFrame, name: str) -> DataFrame:
+    """Create or replace a table that lasts for the session. Unlike a view it is computed once."""
+    materialize(df).createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
 def write_parquet(df: DataFrame, folder: str, *, single_file: bool = False) -> DataFrame:
     """Write `df` as a Parquet table and return the written table."""
-    _writer(df, single_file).parquet(folder)
+    _writer(df, folder, single_file).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_split_parquet(df: DataFrame, folder: str, column: str) -> DataFrame:
+    """Write one Parquet table per value of `column`, of which there are few, and return them all.
+
+    The tables lie in `<folder>/<column>=<value>`. They take one pass and are committed together.
+    """
+    spark = df.sparkSession
+    with temporary_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+        writer = _writer(df, folder).option("partitionOverwriteMode", "static")
+        writer.partitionBy(column).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def write_csv(df: DataFrame, folder: str, *, single_file: bool = False, trim: bool = False) -> None:
     """Write `df` as headered UTF-8 CSV, quoted as in RFC 4180. `trim` strips outer blanks."""
-    _writer(df, single_file).csv(
+    _writer(df, folder, single_file).csv(
         folder,
         header=True,
         encoding="UTF-8",

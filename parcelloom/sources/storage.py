@@ -24,11 +24,19 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def contains(self, other: "StoragePath") -> bool:
         """Whether `other` is this path or lies below it."""
-        return other._qualified().startswith(self._qualified())
+        return other.qualified().startswith(self.qualified())
 
-    def _qualified(self) -> str:
+    def qualified(self) -> str:
+        """The full URI with a closing slash."""
         return self._fs.makeQualified(self._path).toString().rstrip("/") + "/"
 
     def glob(self, pattern: str) -> list[str]:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from parcelloom.functions.measures import is_true
 from parcelloom.operators.records import latest_per_key
 from parcelloom.sources.storage import StoragePath
-from parcelloom.workspace import materialize
 
 _MARKER = "_COMPLETE"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -88,20 +87,16 @@ class StoredTable:
             self._commit(newest.where(~F.col("_deleted")), _SNAPSHOT, batch)
 
     def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold `rows` into the table.
+        """Fold `rows` into the table, leaving the stored rows of other keys alone.
 
-        `combine` reduces rows to one per key, and must accept its own results. It is applied to
-        the batch, and then to that together with the stored rows of the same keys. The reduced
-        batch is stored in between: with its size known, a small one filters the table in place.
+        `combine` gets them together with the stored rows of the same keys, and returns one row per
+        key. `rows` is read twice, so it should come from files; its size is then known as well,
+        and a small batch filters the table without shuffling it.
         """
-        if self.has_applied(batch):
-            return
-        changes = combine(rows)
         if self._versions:
-            changes = materialize(changes)
-            known = self._history().join(changes, self._keys, "left_semi")
-            changes = combine(changes.unionByName(self._current(known)))
-        self.upsert(changes, batch)
+            known = self._history().join(rows, self._keys, "left_semi")
+            rows = rows.unionByName(self._current(known))
+        self.upsert(combine(rows), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files are no longer read, for the storage's retention rules.

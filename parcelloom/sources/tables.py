@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelloom.sources.storage import StoragePath
+
 CATALOG_PREFIX = "catalog:"
 
 _FEED = {"message_id": "bigint", "doc": "string", "loaded_at": "timestamp_ntz"}
@@ -100,6 +102,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_data_folder(spark: SparkSession, data_dir: str, folder: str) -> bool:
+    """Whether `folder` is the one that holds the input tables, however it is spelled."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return False
+    return StoragePath(spark, folder).qualified() == StoragePath(spark, data_dir).qualified()
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
 ) -> DataFrame:

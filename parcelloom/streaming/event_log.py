@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
 from parcelloom.functions.periods import day_of, later_by, moment
-from parcelloom.operators.locations import ROUTE_POINTS, location_type_lookup, usage_flags
-from parcelloom.operators.records import keyed_by_email
+from parcelloom.operators.locations import ROUTE_POINTS
 from parcelloom.plans.events import (
+    ACTIVITY_MONTHS,
     AVAILABLE,
     DELIVERED,
     first_time_of,
     is_event,
-    last_parcel_date,
     recent_activity,
+    recipient_usage,
 )
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.tables import read_table
@@ -103,18 +103,14 @@ def stream_customer_usage(
     follow: str | None = None,
     batches: int = 3,
     run_date: date = DEFAULT_RUN_DATE,
-    months: int = 36,
+    months: int = ACTIVITY_MONTHS,
 ) -> DataFrame:
     """Keep each recipient's locker and staffed-point usage flags and last parcel date current."""
     run = StreamRun(spark, data_dir, "stream_customer_usage", output, follow, batches)
     columns = ["event_type", "event_date", "status", "creation_date", "recipient_email"]
     events = run.read("parcel_events", [*columns, *ROUTE_POINTS.values()])
-    activity = keyed_by_email(recent_activity(events, run_date, months), "recipient_email")
-    usage = (
-        location_type_lookup(activity, read_table(spark, data_dir, "pickup_locations"))
-        .groupBy("email_key")
-        .agg(*usage_flags(), last_parcel_date())
-    )
+    locations = read_table(spark, data_dir, "pickup_locations")
+    usage = recipient_usage(recent_activity(events, run_date, months), locations)
     profiles = run.upsert(usage, "profiles", ["email_key"])
     run.run()
     return profiles.read()

@@ -9,7 +9,7 @@ from parcelloom.functions.periods import later_by
 from parcelloom.operators.ordered import day_block
 from parcelloom.plans.customers.base import recent_announcements, with_clean_delivery
 from parcelloom.settings import DEFAULT_RUN_DATE
-from parcelloom.sources.feeds import parse_announcements, pickup_scans
+from parcelloom.sources.feeds import DELIVERY_FIELDS, parse_announcements, pickup_scans
 from parcelloom.streaming.runner import StreamRun
 
 _MESSAGE = ("message_id", "doc")
@@ -26,7 +26,7 @@ def stream_latest_announcements(
 ) -> DataFrame:
     """Keep the latest version of every shipment announced in the four years up to the run date."""
     run = StreamRun(spark, data_dir, "stream_latest_announcements", output, follow, batches)
-    fields = ["marquetech", "codeenseigne", "email_destinataire", "modelivraisoncode", "point_remise"]
+    fields = ["marquetech", "codeenseigne", *DELIVERY_FIELDS]
     versions = recent_announcements(run.read("announcements", _MESSAGE), fields, run_date)
     version = F.struct("message_id", "dateannonce", *fields)
     latest = (

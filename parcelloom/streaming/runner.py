@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.stored_table import StoredTable
-from parcelloom.sources.tables import TABLES, read_table, table_path
+from parcelloom.sources.tables import CATALOG_PREFIX, TABLES, read_table, table_path
 from parcelloom.workspace import output_folder
 
 _COPIED = "_COPIED"
@@ -45,19 +45,25 @@ class StreamRun:
         reader = self.spark.readStream.schema(schema)
         if self._follow:
             return reader.parquet(table_path(self._data_dir, table))
-        copy = self._replay_copy(table, columns)
-        files = len(copy.glob("*.parquet"))
-        return reader.option("maxFilesPerTrigger", ceil(files / self._batches)).parquet(str(copy))
+        folder, files = self._replay_source(table, columns)
+        return reader.option("maxFilesPerTrigger", ceil(files / self._batches)).parquet(folder)
 
-    def _replay_copy(self, table: str, columns: Sequence[str]) -> StoragePath:
-        """A fixed copy of the columns in enough files for all batches, made once per folder."""
+    def _replay_source(self, table: str, columns: Sequence[str]) -> tuple[str, int]:
+        """The folder to replay a table from, and its number of files.
+
+        A stream advances file by file. A table with a file per batch is read where it lies; any
+        other is first cut into such files, once per run folder.
+        """
         copy = StoragePath(self.spark, f"{self.folder}/replay/{table}")
         if not (copy / _COPIED).exists():
             rows = read_table(self.spark, self._data_dir, table, columns).select(*columns)
+            files = len(rows.inputFiles())
+            if files >= max(self._batches, 2) and not self._data_dir.startswith(CATALOG_PREFIX):
+                return table_path(self._data_dir, table), files
             rows_per_file = ceil(rows.count() / self._batches)
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(copy), "overwrite")
             (copy / _COPIED).touch()
-        return copy
+        return str(copy), len(copy.glob("*.parquet"))
 
     def table(self, name: str, keys: Sequence[str]) -> StoredTable:
         """Open the stored table `name` of this run."""
@@ -73,7 +79,7 @@ class StreamRun:
     def upsert(
         self, rows: DataFrame, name: str, keys: Sequence[str], delete_flag: str | None = None
     ) -> StoredTable:
-        """Keep the stored table `name` equal to a streaming aggregate, writing only what changes."""
+        """Keep the stored table `name` equal to a streaming aggregate, writing only changes."""
         table = self.table(name, keys)
 
         def apply(changes: DataFrame, batch: str) -> None:
