@@ -1,14 +1,21 @@
 """Helpers for building inputs and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
+from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from parcelloom.definitions import expand_sql, sql_definition
+from parcelloom.sources.consent_files import ConsentList
 from parcelloom.sources.tables import TABLES
 
 _ARROW_TYPES = {
@@ -47,7 +54,7 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(table)
-    return connection.sql(sql)
+    return connection.sql(expand_sql(sql))
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -84,3 +91,52 @@ def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     columns = list(zip(expected.columns, types))
     assert df.dtypes == columns, f"{df.dtypes} != {columns}"
     assert_same_rows(df, expected.fetchall())
+
+
+def assert_matches_definition(job: Callable, spark: SparkSession, data_dir: str, **options) -> None:
+    """Run a job and compare it with its SQL definition."""
+    assert_matches_sql(job(spark, data_dir, **options), data_dir, sql_definition(job))
+
+
+def executed_plan(df: DataFrame) -> str:
+    """Run `df` and return the plan that adaptive execution ended up with."""
+    df.collect()
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", text.getvalue())
+
+
+def delivery(**values) -> dict:
+    """A row of the event log for a French delivery to a staffed point in June 2024."""
+    defaults = {
+        "numero_colis": 1,
+        "shipping_id": 1,
+        "event_type": "ParcelDelivered",
+        "evenement": "ColisLivre",
+        "event_date": datetime(2024, 6, 5),
+        "event_country": "FR",
+        "creation_date": datetime(2024, 6, 1),
+        "first_event_date": datetime(2024, 6, 1),
+        "delivery_mode": "PUDO",
+        "type_point_retrait": "REL",
+        "recipient_email": "a@mail.example",
+        "recipient_country": "FR",
+        "loaded_at": datetime(2024, 6, 5),
+    }
+    return defaults | values
+
+
+def feed(*documents: dict) -> list[dict]:
+    """Rows of a JSON feed, numbered in the given order."""
+    return [
+        {"message_id": number, "doc": json.dumps(doc), "loaded_at": datetime(2024, 1, 1)}
+        for number, doc in enumerate(documents)
+    ]
+
+
+def file_lines(layout: ConsentList, *records: str) -> list[dict]:
+    """The raw lines of one opt-in or opt-out file, with its header."""
+    return [
+        {"file_name": "list.csv", "line_no": number, "line": line}
+        for number, line in enumerate([layout.header, *records], 1)
+    ]
