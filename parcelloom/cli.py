@@ -15,7 +15,8 @@ from parcelloom.sources.sinks import write_parquet
 _NOT_OFFERED = {"secret"}
 
 
-def _day(text: str) -> date:
+def day(text: str) -> date:
+    """An ISO date, or `today`."""
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
@@ -23,7 +24,7 @@ def _option_type(default: object) -> dict:
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
     if isinstance(default, date):
-        return {"type": _day, "metavar": "YYYY-MM-DD|today"}
+        return {"type": day, "metavar": "YYYY-MM-DD|today"}
     if isinstance(default, tuple):
         return {"nargs": "+"}
     return {"type": str if default is None else type(default)}

@@ -27,6 +27,14 @@ def compute_once(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(row)))
 
 
+def may_mention(column: str, word: str) -> Column:
+    """False only for documents that cannot hold `word`, not even spelled with escapes.
+
+    Searching the text is far cheaper than parsing it, so this pays where few documents qualify.
+    """
+    return F.col(column).contains(word) | F.col(column).contains("\\u")
+
+
 def nested_schema(paths: Iterable[str], leaf_type: str) -> str:
     """The struct type that holds exactly the given dotted paths."""
     children: dict[str, list[str]] = {}

@@ -5,6 +5,7 @@ each customer's first activity, and the customers with their account and cohort
 """
 
 import uuid
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,8 @@ from parcelloom.sources.tables import read_table
 from parcelloom.workspace import output_folder
 
 HISTORY_MONTHS = 48
+
+# The stand-in for a missing delivery point, the mode of a return, and the origin of a web account.
 NO_POINT = "N/A"
 RETURN_MODE = "RET"
 WEB_ORIGIN = "WEB"
@@ -38,6 +41,7 @@ WEB_ORIGIN = "WEB"
 ACCOUNT_COLUMNS = ("email", "origine", "estabonneoptinmr", "membreactif", "datepremiercolis")
 ACCOUNT_FLAGS = ("compte_cree_sur_site", "estabonneoptinmr")
 
+# The columns of the stored shipment table, in order.
 SHIPMENT_COLUMNS = (
     "marquetech",
     "numeroexpedition",
@@ -71,12 +75,10 @@ STAGE_KEYS = {
 }
 
 
-def recent_announcements(
-    messages: DataFrame, fields: list[str], run_date: date, months: int = HISTORY_MONTHS
-) -> DataFrame:
-    """The complete announcements dated in the `months` up to and including the run date."""
+def recent_announcements(messages: DataFrame, fields: Iterable[str], run_date: date) -> DataFrame:
+    """The complete announcements dated in the four years up to and including the run date."""
     in_window = trailing_window(
-        day_of("dateannonce"), run_date, months, lower_inclusive=False, capped=True
+        day_of("dateannonce"), run_date, HISTORY_MONTHS, lower_inclusive=False, capped=True
     )
     return parse_announcements(messages, fields, required=MANDATORY_FIELDS).where(in_window)
 
@@ -91,35 +93,37 @@ def with_clean_delivery(announcements: DataFrame) -> DataFrame:
     )
 
 
-def current_shipments(
-    messages: DataFrame, run_date: date, months: int = HISTORY_MONTHS
-) -> DataFrame:
-    """Each shipment as its latest announcement within the window describes it, with clean contacts.
+def latest_versions(messages: DataFrame, fields: Iterable[str], run_date: date) -> DataFrame:
+    """The `fields` of each shipment's latest announcement in the window, with its origin key.
 
     A correction dated after the run date is ignored, so a past run can be reproduced.
     """
-    versions = recent_announcements(messages, list(ANNOUNCEMENT_FIELDS), run_date, months)
-    shipments = latest_per_key(versions, ["idfast"], ["dateannonce", "message_id"])
+    versions = recent_announcements(messages, ["codeenseigne", *fields], run_date)
+    return latest_per_key(versions, ["idfast"], ["dateannonce", "message_id"]).withColumn(
+        "clientoriginetech", F.concat("marquetech", "codeenseigne")
+    )
+
+
+def current_shipments(messages: DataFrame, run_date: date) -> DataFrame:
+    """Each shipment as its latest announcement describes it, with cleaned contact details."""
+    shipments = latest_versions(messages, ANNOUNCEMENT_FIELDS, run_date)
     phones = {f"{party}_telephone": pair for party, pair in PARTY_PHONES.items()}
     return (
         with_clean_delivery(shipments)
         .withColumns({name: normalize_phone(name) for pair in phones.values() for name in pair})
         .withColumns({name: resolve_phone(*pair) for name, pair in phones.items()})
-        .withColumn("clientoriginetech", F.concat("marquetech", "codeenseigne"))
         .withColumn("date_dpc_fk", date_key("dateannonce"))
         .select(*SHIPMENT_COLUMNS)
     )
 
 
-def keep_picked_up(
-    shipments: DataFrame, scans: DataFrame, run_date: date, months: int = HISTORY_MONTHS
-) -> DataFrame:
-    """The shipments first picked up in the `months` before the run date's midnight."""
+def keep_picked_up(shipments: DataFrame, scans: DataFrame, run_date: date) -> DataFrame:
+    """The shipments first picked up in the four years before the run date's midnight."""
     pickups = first_event(
         pickup_scans(scans).withColumnRenamed("scanned_at", "date_premier_pec"),
         "id_expedition",
         "date_premier_pec",
-        after=shift_months(run_date, -months),
+        after=shift_months(run_date, -HISTORY_MONTHS),
         until=run_date,
     )
     return shipments.join(pickups, F.col("idfast") == F.col("id_expedition"))
@@ -179,9 +183,12 @@ def _store_stage(rows: DataFrame, output: str | None, stage: str, run_date: date
     return table.read()
 
 
-def _read_picked_up(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    shipments = current_shipments(read_feed(spark, data_dir, "announcements"), run_date)
-    return keep_picked_up(shipments, read_feed(spark, data_dir, "tracking_events"), run_date)
+def _read_first_activity(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
+    """The first three stages in one plan that parses only the fields that the third one uses."""
+    fields = ["email_expediteur", "email_destinataire", "modelivraisoncode"]
+    shipments = latest_versions(read_feed(spark, data_dir, "announcements"), fields, run_date)
+    scans = read_feed(spark, data_dir, "tracking_events")
+    return first_activity(keep_picked_up(shipments, scans, run_date))
 
 
 def latest_announcements(
@@ -204,7 +211,8 @@ def picked_up_shipments(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Store the announced shipments that the carrier first picked up within the four years."""
-    shipments = _read_picked_up(spark, data_dir, run_date)
+    announced = current_shipments(read_feed(spark, data_dir, "announcements"), run_date)
+    shipments = keep_picked_up(announced, read_feed(spark, data_dir, "tracking_events"), run_date)
     return _store_stage(shipments, output, "picked_up_shipments", run_date)
 
 
@@ -216,7 +224,7 @@ def customer_first_activity(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Store each customer's roles, first activity and the retailer that brought them."""
-    customers = first_activity(_read_picked_up(spark, data_dir, run_date))
+    customers = _read_first_activity(spark, data_dir, run_date)
     return _store_stage(customers, output, "customer_first_activity", run_date)
 
 
@@ -230,7 +238,7 @@ def customer_cohorts(
 ) -> DataFrame:
     """Store the customer e-mail base: first activity, account flags and acquisition cohorts."""
     accounts = read_table(spark, data_dir, "accounts", required=ACCOUNT_COLUMNS)
-    customers = first_activity(_read_picked_up(spark, data_dir, run_date))
+    customers = _read_first_activity(spark, data_dir, run_date)
     cohorts = assign_cohorts(customers, accounts, run_date, collapse_accounts)
     return _store_stage(cohorts, output, "customer_cohorts", run_date)
 

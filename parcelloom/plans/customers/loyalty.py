@@ -14,19 +14,20 @@ from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.tables import read_table
 
 
+def _order_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer and month with an order, so a customer's window is always small."""
+    orders = customer_orders(read_table(spark, data_dir, "parcel_events"))
+    return orders.select("email_key", month_of("order_time").alias("month")).distinct()
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each monthly acquisition cohort, how many of its customers order in each later month."""
-    # One row per customer and month, so the window below holds no more rows than there are months.
-    active_months = (
-        customer_orders(read_table(spark, data_dir, "parcel_events"))
-        .select("email_key", month_of("order_time").alias("month"))
-        .distinct()
-    )
     first_month = F.min("month").over(Window.partitionBy("email_key"))
     # Every member is active in the cohort's own month, so the largest count is its size.
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
     return (
-        active_months.withColumn("cohort_month", first_month)
+        _order_months(spark, data_dir)
+        .withColumn("cohort_month", first_month)
         .groupBy("cohort_month", calendar_months("cohort_month", "month").alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", cohort_size)
@@ -85,3 +86,34 @@ def recency_segment_migration(
         .agg(F.sum("count").alias("user_count"))
         .withColumn("percentage", percentage("user_count", starters))
     )
+
+
+def customer_growth(
+    spark: SparkSession, data_dir: str, *, run_date: date = DEFAULT_RUN_DATE, months: int = 12
+) -> DataFrame:
+    """What moves the active customer base in each month: `new`, `won_back` and `lost` customers.
+
+    A customer is active in the month of an order and the following ones, `months` in all. The sum
+    of `net_change` up to a month is the number of active customers then.
+    """
+    by_month = Window.partitionBy("email_key").orderBy("month")
+    previous, following = F.lag("month").over(by_month), F.lead("month").over(by_month)
+    arrival = F.when(previous.isNull(), "new").when(
+        F.add_months(previous, months) < F.col("month"), "won_back"
+    )
+    expiry = F.add_months("month", months)
+    departure = F.when(following.isNull() | (following > expiry), "lost")
+    moves = F.array(
+        F.struct("month", F.col("arrival").alias("move")),
+        F.struct(expiry.alias("month"), F.col("departure").alias("move")),
+    )
+    kinds = ("new", "won_back", "lost")
+    return (
+        _order_months(spark, data_dir)
+        .withColumns({"arrival": arrival, "departure": departure})
+        .select(F.inline(moves))
+        .where(F.isnotnull("move") & (F.col("month") <= run_date))
+        .groupBy("month")
+        .agg(*[F.count_if(F.col("move") == kind).alias(kind) for kind in kinds])
+        .withColumn("net_change", F.col("new") + F.col("won_back") - F.col("lost"))
+    )

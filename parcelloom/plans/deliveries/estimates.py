@@ -25,7 +25,10 @@ def _distinct_sketch(column: str) -> Column:
 
 
 def _combined_estimate(sketches: Column) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+    # A sketch that was never merged estimates from the order in which it saw its values. Merging
+    # it with itself makes the figure depend on the set of values alone.
+    combined = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(combined, combined))
 
 
 def approx_purchase_frequency(

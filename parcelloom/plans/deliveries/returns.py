@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelloom.operators.documents import may_mention
 from parcelloom.operators.graphs import find_roots
 from parcelloom.operators.joins import with_group_totals
-from parcelloom.sources.feeds import parse_announcements, read_feed
+from parcelloom.sources.feeds import ANNOUNCEMENT_FIELDS, parse_announcements, read_feed
 from parcelloom.workspace import materialize
 
 
@@ -15,9 +16,9 @@ def return_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     `chain_size` includes that first shipment. Shipments whose origins run in a circle keep their
     `parent_id` but have no root.
     """
-    messages = parse_announcements(
-        read_feed(spark, data_dir, "announcements"), [], required=["idfast", "id_origine"]
-    )
+    names_origin = may_mention("doc", ANNOUNCEMENT_FIELDS["id_origine"])
+    candidates = read_feed(spark, data_dir, "announcements").where(names_origin)
+    messages = parse_announcements(candidates, [], required=["idfast", "id_origine"])
     links = materialize(
         messages.groupBy(F.col("idfast").alias("node")).agg(F.min("id_origine").alias("parent"))
     )

@@ -74,12 +74,12 @@ def export_suppression_list(
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Publish each opted-out address once, as a dated CSV file for the campaign tool."""
+    """Publish each opted-out address once, in dated CSV files for the campaign tool."""
     optouts = materialize(
         read_keyed_records(spark, data_dir, OPTOUT)
         .groupBy("email_key")
         .agg(F.max("day").alias("last_optout"))
     )
     folder = output_folder(spark, output, "export_suppression_list")
-    write_dated_csv(optouts, folder, SUPPRESSION_FILE_PREFIX, run_date)
+    write_dated_csv(optouts, folder, SUPPRESSION_FILE_PREFIX, run_date, single_file=False)
     return optouts

@@ -40,16 +40,16 @@ def merge_arrivals(
     `summary` holds the aggregate of each stored column. Rows are merged in one batch per year of
     `loaded_at`, oldest first; all batches are reduced beforehand, in one pass over the input. A
     batch is named after its last arrival, so the next run goes on from there, even within a year.
+    All rows of one `loaded_at` must therefore become visible together.
     """
     table = StoredTable(rows.sparkSession, folder, [key])
     aggregates = [aggregate.alias(name) for name, aggregate in summary.items()]
     if table.last_batch:
         rows = rows.where(F.col("loaded_at") > moment(datetime.fromisoformat(table.last_batch)))
-    batches = materialize(
-        rows.groupBy(F.year("loaded_at").alias("year"), key).agg(
-            *aggregates, F.max("loaded_at").alias("loaded_at")
-        )
+    reduced = rows.groupBy(F.year("loaded_at").alias("year"), key).agg(
+        *aggregates, F.max("loaded_at").alias("loaded_at")
     )
+    batches = materialize(reduced, partition_by="year")
     for year, until in sorted(batches.groupBy("year").agg(F.max("loaded_at")).collect()):
         batch = batches.where(F.col("year") == year).select(key, *summary)
         table.merge(batch, _batch_name(until), lambda both: both.groupBy(key).agg(*aggregates))

@@ -166,6 +166,7 @@ def marketing_extract_run(
     run_date: date = DEFAULT_RUN_DATE,
     optin_path: str | None = None,
     optout_path: str | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """Publish the dated opt-in file and the web audience file, and describe both as published.
 
@@ -179,8 +180,8 @@ def marketing_extract_run(
 
     contacts = clean_optin_list(spark, data_dir, optin_path=optin_path, optout_path=optout_path)
     audience = _read_audience(spark, data_dir, run_date, ACTIVITY_MONTHS, HOME_COUNTRY)
-    publish_optin(contacts, optin_folder, run_date)
-    write_csv(audience, audience_folder, single_file=True)
+    publish_optin(contacts, optin_folder, run_date, single_file)
+    write_csv(audience, audience_folder, single_file=single_file)
     return stack(
         _describe_extract(spark, "optin", optin_folder, multiline=False),
         _describe_extract(spark, "web_audience", audience_folder, multiline=True),

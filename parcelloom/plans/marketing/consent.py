@@ -141,6 +141,7 @@ def audience_delta_export(
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     first_run_months: int = 12,
+    single_file: bool = True,
 ) -> DataFrame:
     """Export what changed in the mailing audience since the last run, and store the new audience.
 
@@ -161,7 +162,7 @@ def audience_delta_export(
 
     changes.replace(audience_changes(audience.read(), audience_on(decisions, run_date)), batch)
     delta = changes.read()
-    write_dated_csv(delta, f"{folder}/export", DELTA_FILE_PREFIX, run_date)
+    write_dated_csv(delta, f"{folder}/export", DELTA_FILE_PREFIX, run_date, single_file=single_file)
     updates = delta.withColumn("removed", F.col("action") == "remove").drop("action")
     audience.upsert(updates, batch, delete_flag="removed")
     return delta

@@ -5,13 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.contacts import is_valid_email
+from parcelloom.functions.contacts import email_key, is_valid_email
 from parcelloom.functions.places import department
-from parcelloom.operators.joins import suppress
+from parcelloom.operators.joins import lookup_join, suppress
 from parcelloom.operators.ordered import running_values
 from parcelloom.settings import DEFAULT_RUN_DATE
-from parcelloom.sources.consent_files import OPTIN, OPTOUT, read_csv, read_files, read_keyed_records
+from parcelloom.sources.consent_files import (
+    OPTIN,
+    OPTOUT,
+    parse_records,
+    read_csv,
+    read_files,
+    read_keyed_records,
+)
 from parcelloom.sources.sinks import write_csv, write_dated_csv
+from parcelloom.sources.tables import read_table
 from parcelloom.workspace import materialize, output_folder
 
 # The campaign tool picks up `Base_Optin_<yyyyMMdd>.csv`.
@@ -38,9 +46,11 @@ def clean_optin_list(
     return suppress(optin, optout, OPTIN.address, optout_column, nulls)
 
 
-def publish_optin(contacts: DataFrame, folder: str, run_date: date) -> str:
-    """Replace the content of `folder` with the campaign tool's dated file, and return its path."""
-    return write_dated_csv(contacts, folder, OPTIN_FILE_PREFIX, run_date, trim=True)
+def publish_optin(contacts: DataFrame, folder: str, run_date: date, single_file: bool) -> None:
+    """Replace the content of `folder` with the campaign tool's dated file, fields trimmed."""
+    write_dated_csv(
+        contacts, folder, OPTIN_FILE_PREFIX, run_date, single_file=single_file, trim=True
+    )
 
 
 def export_clean_optin(
@@ -51,11 +61,13 @@ def export_clean_optin(
     run_date: date = DEFAULT_RUN_DATE,
     optin_path: str | None = None,
     optout_path: str | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """Publish `clean_optin_list` as one dated CSV file, and return the records of that file."""
     contacts = clean_optin_list(spark, data_dir, optin_path=optin_path, optout_path=optout_path)
-    path = publish_optin(contacts, output_folder(spark, output, "export_clean_optin"), run_date)
-    return read_csv(spark, path, fields=contacts.columns).select("_metadata.file_name", "*")
+    folder = output_folder(spark, output, "export_clean_optin")
+    publish_optin(contacts, folder, run_date, single_file)
+    return read_csv(spark, folder, fields=contacts.columns).select("_metadata.file_name", "*")
 
 
 def _without_optouts(spark: SparkSession, data_dir: str, contacts: DataFrame) -> DataFrame:
@@ -91,6 +103,30 @@ def campaign_mailing_list(
     return mailing
 
 
+def optin_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each source's opt-in records end up as addresses that can be mailed.
+
+    Each record counts once, under the first that applies: `no_address`, `invalid`, `opted_out`,
+    `repeated` within its source, or `mailable`.
+    """
+    optins = parse_records(read_table(spark, data_dir, OPTIN.table), OPTIN)
+    addresses = optins.groupBy("source", email_key(OPTIN.address).alias("email_key")).count()
+    optouts = read_keyed_records(spark, data_dir, OPTOUT).select("email_key").distinct()
+    judged = lookup_join(addresses, optouts.withColumn("listed", F.lit(True)), "email_key")
+    valid, listed, records = is_valid_email("email_key"), F.isnotnull("listed"), F.col("count")
+    outcomes = {
+        "records": records,
+        "no_address": F.when(valid.isNull(), records),
+        "invalid": F.when(~valid, records),
+        "opted_out": F.when(valid & listed, records),
+        "repeated": F.when(valid & ~listed, records - 1),
+        "mailable": F.when(valid & ~listed, 1),
+    }
+    return judged.groupBy("source").agg(
+        *[F.zeroifnull(F.sum(count)).alias(name) for name, count in outcomes.items()]
+    )
+
+
 def assign_arms(audience: DataFrame, stratum: str, seed: int, one_in: int) -> DataFrame:
     """Put exactly one in `one_in` of each stratum, rounded down, into the `control` arm.
 

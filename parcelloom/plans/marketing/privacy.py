@@ -20,6 +20,9 @@ from parcelloom.workspace import materialize, output_folder
 ERASURE_MOTIVE = "effacement"
 SECRET_VARIABLE = "PARCELLOOM_PSEUDONYM_SECRET"
 
+# Above Spark's usual limit, because the alternative is to shuffle every column of the event log.
+MAX_BROADCAST_BYTES = 128 * 2**20
+
 # The address column of the tables that lose the whole row, and of those that lose just the address.
 DELETED_FROM = {"web_users": "email", "accounts": "email"}
 BLANKED_IN = {"parcels": "email_expediteur", "parcel_events": "recipient_email"}
@@ -27,6 +30,14 @@ ADDRESS_COLUMNS = DELETED_FROM | BLANKED_IN
 CUSTOMER_TABLES = (*ADDRESS_COLUMNS, "addresses")
 
 
+def _erased_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct addresses to erase, marked for broadcast if their measured size allows it."""
+    requests = read_keyed_records(spark, data_dir, OPTOUT).where(F.col("motif") == ERASURE_MOTIVE)
+    keys = materialize(requests.select("email_key").distinct())
+    size = keys.agg(F.zeroifnull(F.sum(F.octet_length("email_key")))).first()[0]
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+
+
 def _mark_erased(df: DataFrame, address: str, erased_keys: DataFrame) -> DataFrame:
     keyed = df.withColumn("email_key", email_key(address))
     marked = lookup_join(keyed, erased_keys.withColumn("erased", F.lit(True)), "email_key")
@@ -101,8 +112,7 @@ def contact_erasure(spark: SparkSession, data_dir: str, *, output: str | None =
     folder = output_folder(spark, output, "contact_erasure")
     if is_data_folder(spark, data_dir, folder):
         raise ValueError("the cleaned copies must not replace the input tables")
-    requests = read_keyed_records(spark, data_dir, OPTOUT).where(F.col("motif") == ERASURE_MOTIVE)
-    erased_keys = materialize(requests.select("email_key").distinct())
+    erased_keys = _erased_keys(spark, data_dir)
     originals = {name: read_table(spark, data_dir, name) for name in CUSTOMER_TABLES}
     copies = {
         name: write_parquet(rows, table_path(folder, name))

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.contacts import resolve_phone
+from parcelloom.functions.contacts import email_key, resolve_phone
 from parcelloom.operators.documents import WELL_FORMED, flatten_json, json_members, parse_json
 from parcelloom.operators.records import empty_groups, stack
 from parcelloom.session import temporary_settings
 from parcelloom.sources.feeds import (
     ANNOUNCEMENT_FIELDS,
+    DELIVERY_FIELDS,
     parse_announcements,
     party_phones,
     pickup_scans,
@@ -99,6 +100,30 @@ def phone_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def announcement_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per retailer, how many shipments changed recipient, mode or point after being announced.
+
+    It compares each shipment's first and latest announcement, and so shows what a report gets wrong
+    if it reads the feed without keeping the latest version. The retailer is that of the latest.
+    """
+    messages = parse_announcements(
+        read_feed(spark, data_dir, "announcements"),
+        ["codeenseigne", *DELIVERY_FIELDS],
+        required=["idfast", "dateannonce"],
+    ).withColumn("email_destinataire", email_key("email_destinataire"))
+    version = F.struct("dateannonce", "message_id", "codeenseigne", *DELIVERY_FIELDS)
+    changes = [
+        F.count_if(~F.col("first")[field].eqNullSafe(F.col("latest")[field])).alias(name)
+        for name, field in zip(("new_recipient", "new_mode", "new_point"), DELIVERY_FIELDS)
+    ]
+    return (
+        messages.groupBy("idfast")
+        .agg(F.min(version).alias("first"), F.max(version).alias("latest"))
+        .groupBy("latest.codeenseigne")
+        .agg(F.count("*").alias("shipment_count"), *changes)
+    )
+
+
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments that were never picked up, never announced, or picked up before announced."""
     announced = parse_announcements(

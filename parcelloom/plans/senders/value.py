@@ -44,7 +44,10 @@ def sender_usage_flags(
 
 
 def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All senders ranked by parcels, with the running share that rests on the largest ones."""
+    """All senders ranked by parcels, with the running share that rests on the largest ones.
+
+    Senders are ranked block by block. Only the totals of the blocks pass through a single task.
+    """
     senders = (
         keyed_by_email(read_table(spark, data_dir, "parcels"), "email_expediteur")
         .groupBy("email_key")

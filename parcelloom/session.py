@@ -24,12 +24,20 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `settings`, then fill in the recommended ones that are still unset."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    recommended = dict(RECOMMENDED_SETTINGS)
+    if is_local(spark):
+        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     configured = spark.sparkContext.getConf()
-    for name, value in RECOMMENDED_SETTINGS.items():
+    for name, value in recommended.items():
         if not configured.contains(name):
             spark.conf.set(name, value)
     return spark

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelloom.functions.contacts import normalize_phone
 from parcelloom.functions.periods import readable_time
-from parcelloom.operators.documents import flatten_json
+from parcelloom.operators.documents import flatten_json, may_mention
 from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.tables import CATALOG_PREFIX, read_table, table_path
 
@@ -116,6 +116,5 @@ def parse_scans(messages: DataFrame, *, keep_unusable: bool = False) -> DataFram
 
 def pickup_scans(messages: DataFrame) -> DataFrame:
     """The usable scans that record the carrier taking a shipment over."""
-    # Most scans are of other kinds, and a text search rules them out without parsing.
-    may_be_pickup = F.col("doc").contains(PICKUP_CODE) | F.col("doc").contains("\\u")
-    return parse_scans(messages.where(may_be_pickup)).where(F.col("code") == PICKUP_CODE)
+    candidates = messages.where(may_mention("doc", PICKUP_CODE))
+    return parse_scans(candidates).where(F.col("code") == PICKUP_CODE)

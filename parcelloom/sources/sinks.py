@@ -24,8 +24,10 @@ def _check_replaceable(folder: StoragePath) -> None:
 
 def _writer(df: DataFrame, folder: str, single_file: bool = False) -> DataFrameWriter:
     _check_replaceable(StoragePath(df.sparkSession, folder))
-    # Unlike `coalesce`, the shuffle leaves everything but the final write parallel.
-    return (df.repartition(1) if single_file else df).write.mode("overwrite")
+    if single_file:
+        # Unlike `coalesce`, the shuffle leaves everything but the final write parallel.
+        return df.repartition(1).write.option("maxRecordsPerFile", 0).mode("overwrite")
+    return df.write.mode("overwrite")
 
 
 def temp_table(df: DataFrame, name: str) -> DataFrame:
@@ -65,19 +67,25 @@ def write_csv(df: DataFrame, folder: str, *, single_file: bool = False, trim: bo
 
 
 def write_dated_csv(
-    df: DataFrame, folder: str, prefix: str, run_date: date, *, trim: bool = False
-) -> str:
-    """Publish `df` as the one file `<prefix>_<yyyyMMdd>.csv` and return its path.
-
-    The name appears only once the file is complete, so a tool that waits for it never reads half
-    an export. Use `write_csv` wherever the consumer can take a folder of parts.
+    df: DataFrame,
+    folder: str,
+    prefix: str,
+    run_date: date,
+    *,
+    single_file: bool = True,
+    trim: bool = False,
+) -> None:
+    """Publish `df` as `<prefix>_<yyyyMMdd>.csv`, or in parts as `<prefix>_<n>_<yyyyMMdd>.csv`.
+
+    The names appear only once all rows are written, so a tool that waits for one never reads half
+    a file.
     """
-    write_csv(df, folder, single_file=True, trim=trim)
+    write_csv(df, folder, single_file=single_file, trim=trim)
     spark = df.sparkSession
     target = StoragePath(spark, folder)
     parts = target.glob("part-*.csv")
-    if len(parts) != 1:
+    if single_file and len(parts) != 1:
         raise OSError(f"expected one CSV part in {folder}, found {len(parts)}")
-    published = target / f"{prefix}_{run_date:%Y%m%d}.csv"
-    StoragePath(spark, parts[0]).rename(published)
-    return str(published)
+    for number, part in enumerate(parts):
+        name = prefix if single_file else f"{prefix}_{number:05d}"
+        StoragePath(spark, part).rename(target / f"{name}_{run_date:%Y%m%d}.csv")

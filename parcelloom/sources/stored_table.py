@@ -38,8 +38,8 @@ class StoredTable:
     hides half-written folders, and it is named after its batch, which makes a repeat a no-op.
     After `compact_after` folders of changes the next batch writes a snapshot again.
 
-    A table has one writer at a time. An instance sees what was complete when it was opened, plus
-    its own writes.
+    A table has one writer at a time, who names its `keys`; readers find them in the stored schema.
+    An instance sees what was complete when it was opened, plus its own writes.
     """
 
     def __init__(
@@ -79,6 +79,8 @@ class StoredTable:
         """
         if self.has_applied(batch):
             return
+        if not self._keys:
+            raise ValueError("a table must be opened with its keys to be updated")
         changes = self._stamp(rows, delete_flag)
         if len(self._live_versions()) <= self._compact_after:
             self._commit(changes, _CHANGES, batch)
@@ -118,13 +120,14 @@ class StoredTable:
 
     def _current(self, history: DataFrame) -> DataFrame:
         if len(self._live_versions()) > 1:
-            history = latest_per_key(history, self._keys, ["_version"])
+            keys = history.schema["_version"].metadata["keys"]
+            history = latest_per_key(history, keys, ["_version"])
         return history.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def _stamp(self, rows: DataFrame, delete_flag: str | None = None) -> DataFrame:
         return rows.select(
             *[column for column in rows.columns if column != delete_flag],
-            F.lit(len(self._versions)).alias("_version"),
+            F.lit(len(self._versions)).alias("_version", metadata={"keys": self._keys}),
             (is_true(delete_flag) if delete_flag else F.lit(False)).alias("_deleted"),
         )
 

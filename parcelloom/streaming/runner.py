@@ -6,12 +6,14 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from parcelloom.session import temporary_settings
 from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import CATALOG_PREFIX, TABLES, read_table, table_path
 from parcelloom.workspace import output_folder
 
 _COPIED = "_COPIED"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamRun:
@@ -37,6 +39,7 @@ class StreamRun:
         self._data_dir = data_dir
         self._follow = follow
         self._batches = batches
+        self._replayed_files = 0
         self._writers: list[DataStreamWriter] = []
 
     def read(self, table: str, columns: Sequence[str]) -> DataFrame:
@@ -46,6 +49,7 @@ class StreamRun:
         if self._follow:
             return reader.parquet(table_path(self._data_dir, table))
         folder, files = self._replay_source(table, columns)
+        self._replayed_files += files
         return reader.option("maxFilesPerTrigger", ceil(files / self._batches)).parquet(folder)
 
     def _replay_source(self, table: str, columns: Sequence[str]) -> tuple[str, int]:
@@ -105,11 +109,21 @@ class StreamRun:
             writer = writer.trigger(processingTime=self._follow)
         self._writers.append(writer.option("checkpointLocation", f"{self.folder}/progress/{name}"))
 
+    def _state_partitions(self) -> int:
+        """The session's number, but for a replay no more than its files or the cores can fill.
+
+        Every partition is committed in every batch, and a stream cannot coalesce empty ones.
+        """
+        configured = int(self.spark.conf.get(_PARTITIONS))
+        useful = max(self._replayed_files, self.spark.sparkContext.defaultParallelism)
+        return configured if self._follow else min(configured, useful)
+
     def run(self) -> None:
         """Run all outputs side by side to their end. If one fails, the others are stopped."""
         queries = []
         try:
-            queries.extend(writer.start() for writer in self._writers)
+            with temporary_settings(self.spark, {_PARTITIONS: str(self._state_partitions())}):
+                queries.extend(writer.start() for writer in self._writers)
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]

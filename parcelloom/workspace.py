@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelloom.session import is_local
 from parcelloom.sources.storage import StoragePath
 
 
@@ -14,7 +15,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelloom-"))
     return context.getCheckpointDir()
@@ -36,7 +37,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return str(folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives lost executors. Unlike a cache or a checkpoint it
@@ -44,5 +45,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark)
-    df.write.mode("append").parquet(folder)
+    df.write.parquet(folder, mode="append", partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(folder)

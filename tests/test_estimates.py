@@ -49,6 +49,14 @@ def test_purchase_frequency(spark, folder):
     assert all(ratio == (orders / people if people else None) for _, orders, people, ratio in rows)
 
 
+def test_order_and_repeats_do_not_move_an_estimate(spark, data):
+    rows = [delivery(shipping_id=n, recipient_email=f"{n}@x") for n in range(30_000)]
+    once, twice = (data(parcel_events=events) for events in (rows, rows[::-1] + rows))
+    assert rows_of(estimates.approx_purchase_frequency(spark, once)) == rows_of(
+        estimates.approx_purchase_frequency(spark, twice)
+    )
+
+
 def test_rolling_reach(spark, folder, tmp_path):
     exact = run_sql(
         folder,

@@ -10,6 +10,7 @@ from parcelloom.plans.marketing import audience, consent, mailing
 from parcelloom.plans.quality import audits, loads
 from parcelloom.plans.senders import labels
 from parcelloom.sources.consent_files import OPTIN, OPTOUT
+from parcelloom.sources.sinks import write_dated_csv
 from parcelloom.sources.stored_table import StoredTable
 from tests.support import file_lines, rows_of
 
@@ -51,6 +52,13 @@ def test_each_dated_export_replaces_the_one_before(spark, data, tmp_path):
     assert read_only_csv(tmp_path) == ("Base_Optin_20241130.csv", [list(OPTIN.fields)])
 
 
+def test_a_dated_export_can_be_written_in_parallel_parts(spark, tmp_path):
+    rows = spark.range(10, numPartitions=2)
+    write_dated_csv(rows, str(tmp_path), "List", date(2024, 1, 2), single_file=False)
+    names = sorted(path.name for path in tmp_path.glob("*.csv"))
+    assert names == ["List_00000_20240102.csv", "List_00001_20240102.csv"]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -128,7 +136,7 @@ def test_audience_changes_lead_from_run_to_run(spark, data, tmp_path):
     def export(**options):
         consent.audience_delta_export(spark, folder, output=str(tmp_path), **options)
         name, (_, *records) = read_only_csv(tmp_path / "export")
-        stored = StoredTable(spark, str(tmp_path / "audience"), ["email_key"]).read()
+        stored = StoredTable(spark, str(tmp_path / "audience")).read()
         actions = sorted(record[:2] for record in records)
         return name, actions, rows_of(stored.select("first_name", "postal_code"))
 

@@ -6,9 +6,17 @@ from pathlib import Path
 import pytest
 
 from parcelloom.plans.marketing import privacy
+from parcelloom.session import temporary_settings
 from parcelloom.sources.consent_files import OPTOUT
 from parcelloom.sources.tables import read_table
-from tests.support import assert_same_rows, delivery, file_lines, rows_of, run_sql
+from tests.support import (
+    assert_matches_definition,
+    assert_same_rows,
+    delivery,
+    file_lines,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture
@@ -42,6 +50,12 @@ def test_the_copies_lack_the_erased_and_nothing_else(spark, folder, tmp_path):
     assert {path: path.read_bytes() for path in Path(folder).iterdir()} == inputs
 
 
+def test_more_requests_than_may_be_broadcast(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(privacy, "MAX_BROADCAST_BYTES", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_definition(privacy.contact_erasure, spark, awkward_dir)
+
+
 def test_the_copies_cannot_replace_the_inputs(spark, folder):
     with pytest.raises(ValueError, match="input"):
         privacy.contact_erasure(spark, folder, output=folder)

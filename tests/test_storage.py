@@ -90,7 +90,7 @@ def test_files_without_their_marker_are_ignored(open_table, counts, tmp_path):
     assert rows_of(open_table().read()) == [("a", 2)]
 
 
-def test_deletions_and_null_keys_survive_compaction(open_table, counts):
+def test_deletions_and_null_keys_survive_compaction(spark, open_table, counts, tmp_path):
     batches = [[("a", 1), (None, 1)], [("a", 0), ("b", 2)], [(None, 3)], [("b", 0), ("c", 4)]]
     for number, rows in enumerate(batches):
         changes = counts(*rows).withColumn("gone", F.col("n") == 0)
@@ -99,5 +99,5 @@ def test_deletions_and_null_keys_survive_compaction(open_table, counts):
     assert len(superseded) == 2
     for file in [file for folder in superseded for file in Path(folder).glob("*.parquet")]:
         file.unlink()
-    assert rows_of(open_table().read()) == [(None, 3), ("c", 4)]
+    assert rows_of(StoredTable(spark, str(tmp_path / "table")).read()) == [(None, 3), ("c", 4)]
     assert open_table().has_applied("0")
