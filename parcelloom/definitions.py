@@ -2,6 +2,7 @@
 
 A job whose result can be stated exactly has a DuckDB query in `<job name>.sql` beside its module.
 The query is written for reading rather than for scale, and the tests compare the job with it.
+Other files hold shared parts, and the exact figures by which estimates and models are measured.
 `{{name}}` in a query stands for the content of `name.sql`.
 """
 
@@ -16,15 +17,12 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _load(name: str) -> str:
-    return expand_sql(_files()[name].read_text(encoding="utf-8"))
-
-
-def expand_sql(sql: str) -> str:
-    """Replace each `{{name}}` with the query of that name."""
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{_load(match[1])}", sql)
+def load_sql(name: str) -> str:
+    """The query in `<name>.sql`, with the queries that it names filled in."""
+    text = _files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{load_sql(match[1])}", text)
 
 
 def sql_definition(job: Callable) -> str | None:
     """The query that states the job's result under its default arguments, if there is one."""
-    return _load(job.__name__) if job.__name__ in _files() else None
+    return load_sql(job.__name__) if job.__name__ in _files() else None

@@ -1,44 +1,60 @@
-"""Suggesting pickup points."""
+"""Suggesting pickup points from what similar customers use.
+
+Points are ranked within three ever wider circles of customers: those who use a customer's home
+point, which is the one they use most, those of their department, and everybody.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import moment
+from parcelloom.functions.places import department
 from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.records import keyed_by_email, stack, top_per_group
 from parcelloom.plans.events import read_deliveries
 from parcelloom.workspace import materialize
 
+_EVERYBODY, _SAME_DEPARTMENT, _SAME_POINT = range(3)
+
+
+def _circle(closeness: int, place: str | None = None) -> Column:
+    name = F.col(place) if place else F.lit("")
+    return F.struct(F.lit(closeness).alias("closeness"), name.alias("place"))
+
+
+def _own_circles() -> list[Column]:
+    return [_circle(_SAME_POINT, "home"), _circle(_SAME_DEPARTMENT, "area"), _circle(_EVERYBODY)]
+
 
 def _rankings(uses: DataFrame, customers: DataFrame) -> DataFrame:
-    """Points by `rank` and `score`, as seen from each `home` point and from nowhere in particular.
+    """The points of each `circle` by `rank`, with a `score`: its closeness plus their share of it.
 
-    A customer ties their home point to each of their other points, in both directions, with a
-    weight that dwindles for addresses used all over the network. That is one tie per use, where
-    tying all of a customer's points together would grow with the square. A `viewpoint` holds the
-    home point, or nothing for the network-wide ranking, whose scores lie below all others.
+    A customer votes for each of their points in their own circles, and for their home in the circle
+    of each other point. That is four votes per use, where relating all of a customer's points to
+    each other would grow with the square. Addresses used all over the network count for little.
     """
-    home, point = F.col("home"), F.col("point_code")
-    sightings = [(F.array(home), point), (F.array(point), home), (F.array(), point)]
-    ties = F.array(*[F.struct(a.alias("viewpoint"), b.alias("point_code")) for a, b in sightings])
+    point = F.col("point_code")
+    ballots = [(circle, point) for circle in _own_circles()]
+    ballots.append((_circle(_SAME_POINT, "point_code"), F.col("home")))
+    votes = F.array(*[F.struct(c.alias("circle"), p.alias("point_code")) for c, p in ballots])
     # Decimals add up to the same total in any order, so equal weights stay equal.
     strength = (1 / F.col("points")).cast("decimal(8,7)")
     # A ranking has at most one row per point of the network.
-    ranking = Window.partitionBy("viewpoint")
+    ranking = Window.partitionBy("circle")
     share = F.col("weight") / (F.sum("weight").over(ranking) + 1.0)
     return (
-        lookup_join(uses, customers, "email_key")
-        .select(F.inline(ties), strength.alias("weight"))
-        .where(~F.array_contains("viewpoint", point))
-        .groupBy("viewpoint", "point_code")
+        lookup_join(uses.drop("area"), customers, "email_key")
+        .select(F.inline(votes), strength.alias("weight"))
+        .where((F.col("circle.closeness") == _EVERYBODY) | (F.col("circle.place") != point))
+        .groupBy("circle", "point_code")
         .agg(F.sum("weight").alias("weight"))
         .select(
-            "viewpoint",
+            "circle",
             "point_code",
             F.row_number().over(ranking.orderBy(F.desc("weight"), "point_code")).alias("rank"),
-            (F.size("viewpoint") + share).alias("score"),
+            (F.col("circle.closeness") + share).alias("score"),
         )
     )
 
@@ -48,26 +64,32 @@ def point_recommendations(
 ) -> DataFrame:
     """Suggest to each customer points that they have not used, from deliveries before `cutoff`.
 
-    A customer's home point is the one they use most. First come the points that other customers use
-    along with it, scored from 1 to 2, then the most popular points of all, scored below 1.
+    A score from 2 up comes from users of the same point, and one from 1 up from the department.
     """
     deliveries = read_deliveries(spark, data_dir, "delivery_point_code")
+    area = F.concat(F.upper("recipient_country"), department("recipient_postal_code"))
     uses = materialize(
         keyed_by_email(deliveries.where(F.col("event_date") < moment(cutoff)), "recipient_email")
         .groupBy("email_key", F.col("delivery_point_code").alias("point_code"))
-        .agg(F.count_distinct("event_date").alias("visits"), F.max("event_date").alias("latest"))
+        .agg(
+            F.count_distinct("event_date").alias("visits"),
+            F.max("event_date").alias("latest"),
+            F.max(area).alias("area"),
+        )
     )
+    preference = F.struct("visits", "latest", "point_code")
     customers = materialize(
         uses.groupBy("email_key").agg(
-            F.max_by("point_code", F.struct("visits", "latest", "point_code")).alias("home"),
+            F.max_by("point_code", preference).alias("home"),
+            F.max_by("area", preference).alias("area"),
             F.count("*").cast("int").alias("points"),
         )
     )
-    # The best unused points of a ranking are among its first `points + suggestions`, always.
-    wanted = customers.withColumn(
-        "viewpoint", F.explode(F.array(F.array("home"), F.array()))
-    ).withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("points") + suggestions)))
-    candidates = lookup_join(wanted, _rankings(uses, customers), ["viewpoint", "rank"], "inner")
+    # The best unused points of a ranking are always among its first `points + suggestions`.
+    ranks = F.sequence(F.lit(1), F.col("points") + suggestions)
+    wanted = customers.withColumn("circle", F.explode(F.array(*_own_circles())))
+    wanted = wanted.select("email_key", "circle", F.explode(ranks).alias("rank"))
+    candidates = lookup_join(wanted, _rankings(uses, customers), ["circle", "rank"], "inner")
     unused = (
         stack(candidates, uses)
         .groupBy("email_key", "point_code")

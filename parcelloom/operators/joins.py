@@ -54,9 +54,11 @@ def lookup_join(
         matches.append(F.hash(*pairs) == F.hash(*keys))
     elif not _fits_broadcast(lookup):
         salts = int(facts.sparkSession.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-        lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        matches.append(F.pmod(F.hash(*facts.columns), F.lit(salts)) == F.col("_salt"))
-    return facts.join(lookup, matches, how).drop("_salt", *hidden.values())
+        # Salting by task spreads even identical rows, and a task that is run again salts alike.
+        facts = facts.withColumn("_salt", F.spark_partition_id() % salts)
+        lookup = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        matches.append(F.col("_salt") == F.col("_copy"))
+    return facts.join(lookup, matches, how).drop("_salt", "_copy", *hidden.values())
 
 
 def with_group_totals(df: DataFrame, key: str, *totals: Column) -> DataFrame:

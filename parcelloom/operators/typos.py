@@ -1,51 +1,42 @@
 """Finding strings that are one typo apart."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelloom.operators.joins import lookup_join
 
 
-def _without(text: Column, position: Column) -> Column:
-    return F.overlay(text, F.lit(""), position, 1)
-
-
-def _signatures(texts: DataFrame, column: str, as_longer: int, as_shorter: int) -> DataFrame:
-    """The hashes that a string shares with the strings one edit away on the other side.
-
-    Two strings differ by a replacement if they are equal without the same position, and by an
-    insertion if the longer one without some position equals the shorter one. The two tags keep the
-    directions apart, so that strings which merely share a deletion never meet.
-    """
-    text, position = F.col(column), F.col("position")
-    shortened = _without(text, position)
-    signatures = F.when(position == 0, F.array(F.xxhash64(F.lit(as_shorter), text))).otherwise(
-        F.array(F.xxhash64(position, shortened), F.xxhash64(F.lit(as_longer), shortened))
-    )
+def _signatures(texts: DataFrame, column: str) -> DataFrame:
+    """The hash of each string without its character at each `cut`, and whole under cut 0."""
+    text, cut = F.col(column), F.col(f"{column}_cut")
+    remainder = F.when(cut == 0, text).otherwise(F.overlay(text, F.lit(""), cut, 1))
     # Each string becomes dozens of rows, so the strings are spread over all tasks first.
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         texts.repartition(tasks, column)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select(f"{column}_id", F.explode(signatures).alias("signature"))
+        .withColumn(f"{column}_cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(f"{column}_id", cut, F.xxhash64(remainder).alias("signature"))
     )
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """All pairs from two single columns of distinct strings that are exactly one edit apart.
 
-    `edit` tells how the right string arises from the left: `insert`, `delete` or `replace`. Only
-    pairs of 64-bit hashes are shuffled, and a hash is shared by true neighbours alone, so common
-    domains or prefixes form no large groups. The strings are compared at the end, which rules out
-    any false match from a hash collision.
+    `edit` tells how the right string arises from the left: `insert`, `delete` or `replace`. Such
+    strings are equal once both lose the same position, or once one of them loses any. Only hashes
+    of these remainders are shuffled, and only near neighbours share one, so common domains or
+    prefixes form no large groups. Comparing the strings at the end rules out hash collisions.
     """
     (source,), (target,) = left.columns, right.columns
     left = left.withColumn(f"{source}_id", F.xxhash64(source))
     right = right.withColumn(f"{target}_id", F.xxhash64(target))
+    cuts = F.col(f"{source}_cut"), F.col(f"{target}_cut")
+    # The planner's sizes ignore the explosion, so it must not decide on a broadcast here.
     candidates = (
-        _signatures(left, source, as_longer=-1, as_shorter=-2)
-        .join(_signatures(right, target, as_longer=-2, as_shorter=-1).hint("merge"), "signature")
-        .drop("signature")
+        _signatures(left, source)
+        .join(_signatures(right, target).hint("merge"), "signature")
+        .where((F.least(*cuts) == 0) | (F.least(*cuts) == F.greatest(*cuts)))
+        .select(f"{source}_id", f"{target}_id")
         .distinct()
     )
     pairs = lookup_join(lookup_join(candidates, left, f"{source}_id"), right, f"{target}_id")

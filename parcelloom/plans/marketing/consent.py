@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
-from parcelloom.functions.periods import shift_months
-from parcelloom.operators.ordered import as_of_join
+from parcelloom.functions.periods import day_of, shift_months
+from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.records import keyed_by_email, latest_per_key, stack
 from parcelloom.operators.typos import one_edit_pairs
 from parcelloom.plans.events import customer_orders
@@ -32,7 +32,9 @@ def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_states(decisions: DataFrame) -> DataFrame:
-    state = F.when(F.bool_or("opted_out"), "out").otherwise("in")
+    """The `state` that each address chose on each `day`; null if no row of it is a decision."""
+    opted_out = F.bool_or("opted_out")
+    state = F.when(opted_out, "out").when(~opted_out, "in")
     return decisions.dropna(subset=["day"]).groupBy("email_key", "day").agg(state.alias("state"))
 
 
@@ -58,11 +60,20 @@ def consent_history(spark: SparkSession, data_dir: str, *, output: str | None =
 def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the consent that its recipient had on that day: `in`, `out` or `unknown`."""
     orders = customer_orders(read_table(spark, data_dir, "parcel_events"))
-    states = _daily_states(_decisions(spark, data_dir))
-    return as_of_join(orders, states, ["email_key"], "order_time", "day").select(
-        *orders.columns,
-        F.coalesce("state", F.lit("unknown")).alias("consent"),
-        F.col("day").alias("consent_date"),
+    orders = orders.withColumn("day", day_of("order_time"))
+    # Consent is worked out per address and day, which bounds the window, and then looked up.
+    decision = F.when(F.isnotnull("state"), F.struct("day", "state"))
+    standing = (
+        _daily_states(stack(_decisions(spark, data_dir), orders))
+        .withColumn("last", F.max(decision).over(Window.partitionBy("email_key").orderBy("day")))
+        .dropna(subset=["last"])
+    )
+    return lookup_join(orders, standing, ["email_key", "day"]).select(
+        "shipping_id",
+        "email_key",
+        "order_time",
+        F.coalesce("last.state", F.lit("unknown")).alias("consent"),
+        F.col("last.day").alias("consent_date"),
     )
 
 

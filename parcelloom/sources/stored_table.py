@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
+from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.records import latest_per_key
 from parcelloom.sources.storage import StoragePath
 
@@ -63,9 +64,15 @@ class StoredTable:
     def has_applied(self, batch: str) -> bool:
         return any(version.batch == batch for version in self._versions)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._history())
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those that match `only`, which holds some key columns."""
+        rows = self._history()
+        keys = rows.schema["_version"].metadata["keys"]
+        if only is not None:
+            rows = lookup_join(rows, only, only.columns, "left_semi")
+        if len(self._live_versions()) > 1:
+            rows = latest_per_key(rows, keys, ["_version"])
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole content of the table."""
@@ -89,15 +96,14 @@ class StoredTable:
             self._commit(newest.where(~F.col("_deleted")), _SNAPSHOT, batch)
 
     def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold `rows` into the table, leaving the stored rows of other keys alone.
+        """Fold `rows`, whose keys are not null, into the table. Other keys are left alone.
 
         `combine` gets them together with the stored rows of the same keys, and returns one row per
         key. `rows` is read twice, so it should come from files; its size is then known as well,
         and a small batch filters the table without shuffling it.
         """
         if self._versions:
-            known = self._history().join(rows, self._keys, "left_semi")
-            rows = rows.unionByName(self._current(known))
+            rows = rows.unionByName(self.read(only=rows.select(*self._keys)))
         self.upsert(combine(rows), batch)
 
     def superseded_folders(self) -> list[str]:
@@ -118,12 +124,6 @@ class StoredTable:
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*[f"{self._root}/{v.folder}" for v in self._live_versions()])
 
-    def _current(self, history: DataFrame) -> DataFrame:
-        if len(self._live_versions()) > 1:
-            keys = history.schema["_version"].metadata["keys"]
-            history = latest_per_key(history, keys, ["_version"])
-        return history.where(~F.col("_deleted")).drop("_version", "_deleted")
-
     def _stamp(self, rows: DataFrame, delete_flag: str | None = None) -> DataFrame:
         return rows.select(
             *[column for column in rows.columns if column != delete_flag],

@@ -47,7 +47,8 @@ def update_sessions(
         sessions.upsert(_session_changes(new_labels, gap), batch, delete_flag="absorbed")
         return
     earliest = new_labels.groupBy(_USER).agg(F.min(_TIME).alias("since"))
-    reachable = lookup_join(sessions.read(), earliest, _USER, "inner").where(
+    known = sessions.read(only=earliest.select(_USER))
+    reachable = lookup_join(known, earliest, _USER, "inner").where(
         later_by("last_label_at", gap) >= F.col("since")
     )
     # Every time at which a rebuilt session may start, or an old one did.

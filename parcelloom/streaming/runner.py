@@ -46,19 +46,23 @@ class StreamRun:
         """The given columns of an input table as a stream, by their declared types."""
         schema = ", ".join(f"{column} {TABLES[table][column]}" for column in columns)
         reader = self.spark.readStream.schema(schema)
+        copy = StoragePath(self.spark, f"{self.folder}/replay/{table}")
         if self._follow:
+            if copy.exists():
+                raise ValueError(f"{self.folder} holds a replay; following would read rows twice")
             return reader.parquet(table_path(self._data_dir, table))
-        folder, files = self._replay_source(table, columns)
+        folder, files = self._replay_source(table, columns, copy)
         self._replayed_files += files
         return reader.option("maxFilesPerTrigger", ceil(files / self._batches)).parquet(folder)
 
-    def _replay_source(self, table: str, columns: Sequence[str]) -> tuple[str, int]:
+    def _replay_source(
+        self, table: str, columns: Sequence[str], copy: StoragePath
+    ) -> tuple[str, int]:
         """The folder to replay a table from, and its number of files.
 
         A stream advances file by file. A table with a file per batch is read where it lies; any
-        other is first cut into such files, once per run folder.
+        other is first cut into such files, once, in `copy`.
         """
-        copy = StoragePath(self.spark, f"{self.folder}/replay/{table}")
         if not (copy / _COPIED).exists():
             rows = read_table(self.spark, self._data_dir, table, columns).select(*columns)
             files = len(rows.inputFiles())

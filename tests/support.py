@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelloom.definitions import expand_sql, sql_definition
+from parcelloom.definitions import load_sql, sql_definition
 from parcelloom.sources.consent_files import ConsentList
 from parcelloom.sources.tables import TABLES
 
@@ -54,7 +54,12 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
         path = Path(data_dir, f"{table}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.read_parquet(str(files)).create_view(table)
-    return connection.sql(expand_sql(sql))
+    return connection.sql(sql)
+
+
+def sql_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of one of the library's SQL files."""
+    return run_sql(data_dir, load_sql(name)).fetchall()
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

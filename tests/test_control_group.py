@@ -6,19 +6,12 @@ from pyspark.sql import functions as F
 
 from parcelloom.plans.marketing.mailing import assign_arms, campaign_control_group
 from parcelloom.sources.consent_files import read_csv
-from tests.support import assert_same_rows, rows_of, run_sql
-
-STRATA = """
-    SELECT email_key, min(postal_code) FILTER (postal_code[1] <> '@')[:2] AS department,
-           count(*) OVER (PARTITION BY department)
-    FROM ({{reachable_records}})
-    GROUP BY email_key
-"""
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def test_exactly_a_tenth_of_every_department_is_held_out(spark, large_dir, tmp_path):
     arms = campaign_control_group(spark, large_dir, output=str(tmp_path))
-    assert_same_rows(arms.drop("arm"), run_sql(large_dir, STRATA).fetchall())
+    assert_same_rows(arms.drop("arm"), sql_rows(large_dir, "campaign_strata"))
     rows = arms.collect()
     held_out = Counter(row.department for row in rows if row.arm == "control")
     assert all(held_out[row.department] == row.stratum_size // 10 for row in rows)
@@ -29,7 +22,7 @@ def test_exactly_a_tenth_of_every_department_is_held_out(spark, large_dir, tmp_p
 
 def test_strata_of_awkward_records(spark, awkward_dir):
     arms = campaign_control_group(spark, awkward_dir)
-    assert_same_rows(arms.drop("arm"), run_sql(awkward_dir, STRATA).fetchall())
+    assert_same_rows(arms.drop("arm"), sql_rows(awkward_dir, "campaign_strata"))
 
 
 def test_the_seed_alone_decides_the_draw(spark):

@@ -1,6 +1,7 @@
 """Reading JSON documents. The broken ones are made up for the test."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,28 @@ def test_only_one_whole_object_is_well_formed(documents):
     assert flatten_json(documents(*broken), "doc", FIELDS).collect() == []
 
 
+def test_randomly_damaged_documents_are_judged_as_by_a_strict_parser(documents):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    def damaged(text):
+        at = chance.randrange(len(text))
+        noise = chance.choice(["", "'y'", "NaN", *'{}[]",:\\ 0x\t'])
+        return text[:at] + noise + text[at + chance.randrange(4) :]
+
+    chance = random.Random(0)
+    whole = [
+        '{"a":"x\\n","z":[1,{"y":-2.5}],"b":{"c":10,"d":null}}',
+        '{"b":[{"c":"y"}],"a":{"k":1}}',
+    ]
+    texts = {damaged(text) for text in whole * 1500 for text in (text, damaged(text))}
+    rows = flatten_json(documents(*texts), "doc", FIELDS, keep_malformed=True).collect()
+    assert [row.doc for row in rows if row.well_formed != is_object(row.doc)] == []
+
+
 def test_odd_but_valid_objects_are_read(documents):
     expected = {
         "{}": (None, None),

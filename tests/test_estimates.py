@@ -8,7 +8,7 @@ import pytest
 
 from parcelloom.plans.customers.retailers import approx_retailer_overlap, overlap_from_summaries
 from parcelloom.plans.deliveries import estimates
-from tests.support import delivery, rows_of, run_sql, write_tables
+from tests.support import delivery, rows_of, sql_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -35,15 +35,7 @@ def about(exact, scale=None):
 
 
 def test_purchase_frequency(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT event_country, count(DISTINCT shipping_id), count(DISTINCT recipient_email)
-        FROM ({{delivery_rows}})
-        WHERE event_country IS NOT NULL AND first_event_date >= '2023-10-31'
-        GROUP BY ROLLUP (event_country)
-        """,
-    ).fetchall()
+    exact = sql_rows(folder, "exact_orders_and_customers")
     rows = estimates.approx_purchase_frequency(spark, folder).collect()
     assert {row[0]: row[1:3] for row in rows} == {c: (about(o), about(p)) for c, o, p in exact}
     assert all(ratio == (orders / people if people else None) for _, orders, people, ratio in rows)
@@ -58,26 +50,7 @@ def test_order_and_repeats_do_not_move_an_estimate(spark, data):
 
 
 def test_rolling_reach(spark, folder, tmp_path):
-    exact = run_sql(
-        folder,
-        """
-        WITH active AS (
-            SELECT DISTINCT date_trunc('month', first_event_date)::DATE AS month, delivery_mode,
-                   email_key
-            FROM ({{delivery_rows}})
-            WHERE delivery_mode IN ('PUDO', 'APM', 'HOME') AND month || email_key IS NOT NULL
-        ),
-        ages AS (
-            SELECT m.month, delivery_mode, min(date_diff('month', active.month, m.month)) AS age
-            FROM (SELECT DISTINCT month, delivery_mode FROM active) m
-            JOIN active USING (delivery_mode)
-            WHERE active.month <= m.month GROUP BY m.month, delivery_mode, email_key
-        )
-        SELECT month, delivery_mode, count_if(age < 1), count_if(age < 12), count_if(age < 24),
-               count_if(age < 36)
-        FROM ages GROUP BY ALL ORDER BY ALL
-        """,
-    ).fetchall()
+    exact = sql_rows(folder, "exact_rolling_reach")
     reach = estimates.approx_rolling_reach(spark, folder, output=str(tmp_path))
     assert rows_of(reach) == [(*row[:2], *map(about, row[2:])) for row in exact]
     assert all(str(tmp_path) in file for file in reach.inputFiles())
@@ -86,19 +59,7 @@ def test_rolling_reach(spark, folder, tmp_path):
 
 
 def test_delivery_time_quantiles(spark, folder):
-    exact = run_sql(
-        folder,
-        """
-        SELECT (recipient_country, delivery_mode), list(hours ORDER BY hours)
-        FROM (
-            SELECT recipient_country, delivery_mode, numero_colis,
-                   min(epoch_us(event_date) - epoch_us(first_event_date)) / 3600e6 AS hours
-            FROM ({{delivery_rows}})
-            WHERE numero_colis IS NOT NULL AND event_date >= first_event_date GROUP BY ALL
-        )
-        GROUP BY ALL
-        """,
-    ).fetchall()
+    exact = sql_rows(folder, "delivery_durations")
     rows = estimates.approx_delivery_time_quantiles(spark, folder).collect()
     assert {row[:2]: row.parcel_count for row in rows} == {key: len(hours) for key, hours in exact}
     for row in rows:
@@ -110,8 +71,7 @@ def test_delivery_time_quantiles(spark, folder):
 
 
 def test_heavy_recipients(spark, folder):
-    sql = "SELECT email_key, count(*) FROM ({{keyed_events}}) WHERE email_key NOT NULL GROUP BY 1"
-    exact = dict(run_sql(folder, sql).fetchall())
+    exact = dict(sql_rows(folder, "recipient_row_counts"))
     total = sum(exact.values())
     rows = estimates.approx_heavy_recipients(spark, folder).collect()
     assert {key for key, n in exact.items() if n >= 0.002 * total} <= {row[0] for row in rows}
@@ -121,14 +81,7 @@ def test_heavy_recipients(spark, folder):
 
 
 def test_retailer_overlap(spark, folder, tmp_path):
-    largest = run_sql(
-        folder,
-        """
-        SELECT codeenseigne, list(email_key) FROM ({{announcement_messages}})
-        WHERE codeenseigne IS NOT NULL AND email_key IS NOT NULL
-        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 20
-        """,
-    ).fetchall()
+    largest = sql_rows(folder, "largest_retailers_customers")
     expected = []
     for (a, of_a), (b, of_b) in combinations(sorted(largest), 2):
         either, both = len({*of_a, *of_b}), len({*of_a} & {*of_b})

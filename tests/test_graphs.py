@@ -10,7 +10,7 @@ from parcelloom.operators.communities import modularity_communities
 from parcelloom.operators.graphs import connected_components, find_roots, roots_and_descendants
 from parcelloom.plans.customers.networks import sender_influence_rank
 from parcelloom.plans.deliveries.catchments import point_catchment_areas
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def smallest_reachable(pairs):
@@ -71,15 +71,7 @@ def test_descendants_in_a_deep_forest(spark):
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir", "empty_dir"])
 def test_influence_equals_textbook_pagerank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    edges = run_sql(
-        data_dir,
-        """
-        SELECT email_key, upper(trim(email_expediteur, ' ')) AS sender, count(DISTINCT numero_colis)
-        FROM ({{delivery_rows}}) JOIN parcels USING (numero_colis)
-        WHERE sender NOT IN ('', email_key)
-        GROUP BY ALL
-        """,
-    ).fetchall()
+    edges = sql_rows(data_dir, "supply_edges")
     nodes = {node for edge in edges for node in edge[:2]}
     outgoing = Counter()
     for source, _, weight in edges:
@@ -111,22 +103,8 @@ def test_cliques_in_a_ring_become_communities(spark):
 
 
 def test_catchment_areas_are_as_tight_as_departments(spark, large_dir):
-    links = run_sql(
-        large_dir,
-        """
-        WITH uses AS (
-            SELECT email_key, delivery_point_code AS point FROM ({{delivery_rows}})
-            WHERE point IS NOT NULL GROUP BY email_key, point
-            QUALIFY count(*) OVER (PARTITION BY email_key) <= 20
-        )
-        SELECT a.point, b.point, count(*) FROM uses a JOIN uses b USING (email_key)
-        WHERE a.point <> b.point GROUP BY ALL
-        """,
-    ).fetchall()
-    departments = run_sql(
-        large_dir,
-        "SELECT delivery_point_code, mode(department) FROM ({{delivery_rows}}) GROUP BY 1",
-    ).fetchall()
+    links = sql_rows(large_dir, "point_links")
+    departments = sql_rows(large_dir, "point_departments")
     rows = point_catchment_areas(spark, large_dir).collect()
 
     weights, members = Counter(), defaultdict(list)

@@ -14,59 +14,15 @@ from parcelloom.models.lockers import locker_propensity
 from parcelloom.models.personas import customer_personas
 from parcelloom.models.recommendations import point_recommendations
 from parcelloom.models.transit import transit_time_model
-from tests.support import assert_same_rows, rows_of, run_sql
-
-POINT_ORDERS = """
-    SELECT shipping_id, email_key, min(first_event_date) AS order_time,
-           rank() OVER (PARTITION BY email_key ORDER BY order_time) - 1 AS earlier_orders,
-           bool_or(delivery_mode = 'APM') AS to_locker
-    FROM ({{delivery_rows}})
-    WHERE delivery_mode IN ('PUDO', 'APM') AND shipping_id || email_key || first_event_date NOT NULL
-    GROUP BY shipping_id, email_key
-"""
-JOURNEYS = """
-    SELECT numero_colis, min(event_date) FILTER (event_type = 'ParcelPickedUp') AS left_at,
-           min(event_date) FILTER (event_type = 'ParcelAvailable') AS arrived_at,
-           (epoch_us(arrived_at) - epoch_us(left_at)) / 3600e6 AS hours
-    FROM parcel_events WHERE numero_colis IS NOT NULL GROUP BY numero_colis HAVING hours > 0
-"""
-POINT_USES = """
-    SELECT DISTINCT email_key, delivery_point_code, event_date < '2024-01-01'
-    FROM ({{delivery_rows}}) WHERE email_key || delivery_point_code || event_date IS NOT NULL
-"""
-
-# What each job returns before its last column, which is the learned one.
+from tests.support import assert_same_rows, rows_of, sql_rows
+
+# The SQL for what each job returns before its last column, which is the learned one.
 FACTS = {
-    churn_scores: """
-        SELECT email_key, count_if(order_time < '2024-05-01')::BIGINT AS past,
-               DATE '2024-05-01' - max(order_time::DATE) FILTER (order_time < '2024-05-01'),
-               NOT bool_or(order_time >= '2024-05-01' AND order_time < '2024-11-01')
-        FROM ({{delivered_orders}}) GROUP BY email_key HAVING past > 0
-    """,
-    locker_propensity: f"FROM ({POINT_ORDERS}) WHERE order_time >= '2024-01-01'",
-    transit_time_model: f"""
-        SELECT numero_colis, left_at, hours FROM ({JOURNEYS}) WHERE left_at >= '2024-01-01'
-    """,
-    customer_personas: """
-        SELECT email_key, count(*), DATE '2024-10-31' - max(day), avg(locker), avg(home)
-        FROM (
-            SELECT email_key, min(first_event_date)::DATE AS day,
-                   max(if(delivery_mode = 'APM', 1, 0)) AS locker,
-                   max(if(delivery_mode = 'HOME', 1, 0)) AS home
-            FROM ({{delivery_rows}}) WHERE shipping_id || email_key || first_event_date IS NOT NULL
-            GROUP BY shipping_id, email_key
-        )
-        WHERE day BETWEEN '2022-10-31' AND '2024-10-31' GROUP BY email_key
-    """,
-    department_volume_forecast: """
-        SELECT department, start::DATE,
-               count(DISTINCT numero_colis) FILTER (date_diff('month', event_date, start) = 0),
-               count(DISTINCT numero_colis) FILTER (date_diff('month', event_date, start) = 12)
-        FROM ({{delivery_rows}}),
-             generate_series(DATE '2024-05-01', DATE '2024-10-01', INTERVAL 1 MONTH) months (start)
-        WHERE recipient_country = 'FR' AND department || numero_colis IS NOT NULL
-        GROUP BY ALL HAVING min(event_date) < '2024-05-01'
-    """,
+    churn_scores: "churn_outcomes",
+    locker_propensity: "locker_outcomes",
+    transit_time_model: "transit_outcomes",
+    customer_personas: "persona_traits",
+    department_volume_forecast: "department_volumes",
 }
 
 
@@ -81,7 +37,7 @@ def area_under_curve(scores, outcomes):
 
 def point_uses(data_dir):
     before, after = defaultdict(set), defaultdict(set)
-    for key, point, is_early in run_sql(data_dir, POINT_USES).fetchall():
+    for key, point, is_early in sql_rows(data_dir, "point_uses"):
         (before if is_early else after)[key].add(point)
     return before, after
 
@@ -89,7 +45,7 @@ def point_uses(data_dir):
 @pytest.mark.parametrize("job", FACTS)
 def test_exact_columns_and_a_finite_prediction_for_awkward_rows(spark, awkward_dir, job):
     result = job(spark, awkward_dir)
-    facts = run_sql(awkward_dir, FACTS[job]).fetchall()
+    facts = sql_rows(awkward_dir, FACTS[job])
     assert_same_rows(result.select(result.columns[:-1]), facts)
     (learned,) = columns(result, result.columns[-1])
     assert np.isfinite(learned).all() and (learned >= 0).all()
@@ -111,16 +67,14 @@ def test_churn_ranks_better_than_recency_and_the_saved_model_scores_alike(
 
 
 def test_locker_propensity_beats_the_overall_share(spark, large_dir):
-    sql = f"SELECT avg(to_locker::INT) FROM ({POINT_ORDERS}) WHERE order_time < '2024-01-01'"
-    [(share,)] = run_sql(large_dir, sql).fetchall()
+    [(share,)] = sql_rows(large_dir, "past_locker_share")
     orders = locker_propensity(spark, large_dir)
     actual, predicted = columns(orders, "to_locker", "locker_probability")
     assert np.mean((predicted - actual) ** 2) < 0.8 * np.mean((share - actual) ** 2)
 
 
 def test_transit_times_beat_the_overall_median(spark, large_dir):
-    sql = f"SELECT median(hours) FROM ({JOURNEYS}) WHERE arrived_at < '2024-01-01'"
-    [(median,)] = run_sql(large_dir, sql).fetchall()
+    [(median,)] = sql_rows(large_dir, "past_median_transit")
     parcels = transit_time_model(spark, large_dir)
     actual, predicted = columns(parcels, "actual_hours", "predicted_hours")
     assert np.abs(predicted - actual).mean() < 0.6 * np.abs(median - actual).mean()

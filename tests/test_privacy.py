@@ -15,7 +15,7 @@ from tests.support import (
     delivery,
     file_lines,
     rows_of,
-    run_sql,
+    sql_rows,
 )
 
 
@@ -74,15 +74,7 @@ def test_tokens_depend_on_the_address_and_the_secret_alone(spark, awkward_dir, t
     def token(key):
         return key and hmac.new(secret.encode(), key.encode(), "sha256").hexdigest()
 
-    in_clear = run_sql(
-        awkward_dir,
-        """
-        SELECT numero_colis, marque, date_trunc('month', min(event_date))::DATE,
-               nullif(upper(trim(email_expediteur, ' ')), ''), min(email_key)
-        FROM parcels JOIN ({{delivery_rows}}) USING (numero_colis)
-        WHERE event_date IS NOT NULL GROUP BY ALL
-        """,
-    ).fetchall()
+    in_clear = sql_rows(awkward_dir, "identified_activity")
     privacy.pseudonymous_activity_export(spark, awkward_dir, output=str(tmp_path), secret=secret)
     assert_same_rows(
         spark.read.parquet(str(tmp_path)), [(*row[:3], *map(token, row[3:])) for row in in_clear]

@@ -79,6 +79,8 @@ def test_a_replay_resumes_after_a_failed_batch(spark, awkward_dir, tmp_path, mon
         job(spark, awkward_dir, **options)
     assert_matches_definition(job, spark, awkward_dir, **options)
     assert StoredTable(spark, str(tmp_path / "pickups")).last_batch == "batch-3"
+    with pytest.raises(ValueError, match="twice"):
+        job(spark, awkward_dir, follow="once", **options)
 
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_tables, landing):
