@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelloom.sources.storage import StoragePath
+
 # Sums of doubles vary in their last digits with the partitioning; scores are rounded to hide that.
 SCORE_DECIMALS = 6
 
@@ -24,6 +26,9 @@ def fit_or_load(
         return PipelineModel.load(load_from)
     if training.isEmpty():
         return None
+    folder = StoragePath(training.sparkSession, save_to)
+    if (folder.is_file() or folder.glob("*")) and not (folder / "metadata").exists():
+        raise FileExistsError(f"{folder} holds something other than an earlier model")
     model = pipeline.fit(training)
     model.write().overwrite().save(save_to)
     return model

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from parcelloom.operators.joins import lookup_join
 from parcelloom.workspace import materialize
 
+# The baskets that hold a popular item are mined across the cluster once they exceed this size.
+_MAX_ITEMS_PER_TASK = 100_000
+
 
 def _frequent_sets(
     memberships: DataFrame, basket: str, item: str, min_baskets: int, max_items: int
@@ -30,7 +33,9 @@ def _frequent_sets(
     )
     # Half a basket below the threshold, so that rounding cannot move the count it stands for.
     support = (min_baskets - 0.5) / max(baskets.count(), min_baskets)
-    miner = PrefixSpan(minSupport=support, maxPatternLength=max_items)
+    miner = PrefixSpan(
+        minSupport=support, maxPatternLength=max_items, maxLocalProjDBSize=_MAX_ITEMS_PER_TASK
+    )
     return miner.findFrequentSequentialPatterns(baskets).select(
         F.sort_array(F.col("sequence")[0]).alias("items"), F.col("freq").alias("baskets")
     )

@@ -1,7 +1,7 @@
 """Graph algorithms as loops of joins and aggregations.
 
-Each pass is stored in the shared folder, so plans stay short and a lost executor costs one pass at
-most. No node's neighbours are ever collected, and hubs go through `lookup_join`.
+The loops store their state in the shared folder, so plans stay short and a lost executor costs
+little. No node's neighbours are ever collected, and hubs go through `lookup_join`.
 """
 
 from pyspark.sql import DataFrame

@@ -10,11 +10,11 @@ from parcelloom.sources.storage import StoragePath
 from parcelloom.workspace import materialize
 
 # What an export leaves in its folder, even an interrupted one.
-_EXPORT_ENTRY = re.compile(r"_temporary|part-.*|\..*\.crc|\w+_[0-9]{8}\.csv")
+_EXPORT_ENTRY = re.compile(r"_temporary|part-.*|\w+=.+|\..*\.crc|\w+_[0-9]{8}\.csv")
 
 
 def _check_replaceable(folder: StoragePath) -> None:
-    """Fail unless the folder is new, empty or holds an export, so a wrong path destroys nothing."""
+    """Fail unless the folder is new, empty or written by Spark, to guard against a wrong path."""
     if not folder.exists() or (folder / "_SUCCESS").exists():
         return
     names = [uri.rpartition("/")[2] for uri in folder.glob("*")]

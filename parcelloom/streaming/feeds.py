@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import later_by
 from parcelloom.operators.ordered import day_block
+from parcelloom.operators.records import stack
 from parcelloom.plans.customers.base import recent_announcements, with_clean_delivery
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.feeds import DELIVERY_FIELDS, parse_announcements, pickup_scans
@@ -50,20 +51,18 @@ def stream_first_pickups(
 ) -> DataFrame:
     """Keep each shipment's first carrier pickup, corrected when an earlier scan arrives late."""
     run = StreamRun(spark, data_dir, "stream_first_pickups", output, follow, batches)
-    # A stream cannot count distinct values. So each scan also yields a twin without message id,
-    # of which deduplication lets one through per pickup time.
-    message_id = F.col("message_id")
-    scans = (
-        pickup_scans(run.read("tracking_events", _MESSAGE))
-        .withColumn("message_id", F.explode(F.array(message_id, F.lit(None))))
-        .select("id_expedition", "scanned_at", "message_id", "site")
-        .dropDuplicates(["id_expedition", "scanned_at", "message_id"])
-    )
-    earliness = F.when(message_id.isNotNull(), F.struct("scanned_at", message_id))
-    first_pickups = scans.groupBy("id_expedition").agg(
-        F.min("scanned_at").alias("date_premier_pec"),
-        F.min_by("site", earliness).alias("site"),
-        F.count_if(message_id.isNull()).alias("pickup_scans"),
+    scans = pickup_scans(run.read("tracking_events", _MESSAGE)).drop("doc")
+    # A stream cannot count distinct values, so each new pickup time adds a row that is counted.
+    times = scans.select("id_expedition", F.col("scanned_at").alias("new_time")).dropDuplicates()
+    earliness = F.when(F.isnotnull("message_id"), F.struct("scanned_at", "message_id"))
+    first_pickups = (
+        stack(scans, times)
+        .groupBy("id_expedition")
+        .agg(
+            F.min("scanned_at").alias("date_premier_pec"),
+            F.min_by("site", earliness).alias("site"),
+            F.count("new_time").alias("pickup_scans"),
+        )
     )
     pickups = run.upsert(first_pickups, "pickups", ["id_expedition"])
     run.run()

@@ -14,7 +14,8 @@ from parcelloom.models.lockers import locker_propensity
 from parcelloom.models.personas import customer_personas
 from parcelloom.models.recommendations import point_recommendations
 from parcelloom.models.transit import transit_time_model
-from tests.support import assert_same_rows, rows_of, sql_rows
+from parcelloom.plans.events import AVAILABLE, DELIVERED, PICKED_UP
+from tests.support import assert_same_rows, delivery, rows_of, sql_rows
 
 # The SQL for what each job returns before its last column, which is the learned one.
 FACTS = {
@@ -56,14 +57,35 @@ def test_nothing_to_learn_from(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
-def test_churn_ranks_better_than_recency_and_the_saved_model_scores_alike(
-    spark, large_dir, tmp_path
-):
-    scores = churn_scores(spark, large_dir, output=str(tmp_path))
+@pytest.mark.parametrize("job", [churn_scores, locker_propensity, transit_time_model])
+def test_a_saved_model_scores_alike(spark, awkward_dir, tmp_path, job):
+    scores = job(spark, awkward_dir, output=str(tmp_path))
+    assert rows_of(job(spark, awkward_dir, model=str(tmp_path))) == rows_of(scores)
+
+
+@pytest.mark.parametrize("job", [churn_scores, locker_propensity, transit_time_model])
+@pytest.mark.parametrize("years", [[2024], [2022, 2024]], ids=["no history", "one example"])
+def test_hardly_anything_to_learn_from(spark, data, job, years):
+    events = [
+        delivery(
+            numero_colis=year,
+            shipping_id=year,
+            event_type=event_type,
+            event_date=datetime(year, 3, day),
+            first_event_date=datetime(year, 3, 1),
+        )
+        for year in years
+        for day, event_type in enumerate([PICKED_UP, AVAILABLE, DELIVERED], 1)
+    ]
+    [row] = job(spark, data(parcel_events=events)).collect()
+    assert 0 <= row[-1] < np.inf
+
+
+def test_churn_ranks_better_than_recency(spark, large_dir):
+    scores = churn_scores(spark, large_dir)
     churned, recency, probability = columns(scores, "churned", "recency_days", "churn_probability")
     assert area_under_curve(probability, churned) > area_under_curve(recency, churned)
     assert probability.mean() == pytest.approx(churned.mean(), abs=0.05)
-    assert rows_of(churn_scores(spark, large_dir, model=str(tmp_path))) == rows_of(scores)
 
 
 def test_locker_propensity_beats_the_overall_share(spark, large_dir):
@@ -110,6 +132,32 @@ def test_later_rows_do_not_affect_what_is_learned(
     assert_same_rows(job(spark, early).select(kept), rows_of(job(spark, awkward_dir).select(kept)))
 
 
+def test_an_order_does_not_see_its_own_mode(spark, awkward_tables, data):
+    def probabilities(mode):
+        last = delivery(
+            shipping_id=999,
+            recipient_email="zoe@mail.example",
+            first_event_date=datetime(2025, 1, 1),
+            delivery_mode=mode,
+        )
+        folder = data(parcel_events=[*awkward_tables["parcel_events"], last])
+        return rows_of(locker_propensity(spark, folder).drop("to_locker"))
+
+    assert probabilities("APM") == probabilities("PUDO")
+
+
+def test_a_parcel_does_not_see_its_own_arrival(spark, awkward_tables, data):
+    def predictions(arrival_day):
+        steps = [
+            delivery(numero_colis=999, event_type=kind, event_date=datetime(2024, 6, day))
+            for kind, day in [(PICKED_UP, 1), (AVAILABLE, arrival_day)]
+        ]
+        folder = data(parcel_events=awkward_tables["parcel_events"] + steps)
+        return rows_of(transit_time_model(spark, folder).drop("actual_hours"))
+
+    assert predictions(2) == predictions(30)
+
+
 def test_personas_are_tight_clusters(spark, large_dir, tmp_path):
     customers = customer_personas(spark, large_dir, output=str(tmp_path))
     orders, *traits, persona = columns(customers, *customers.columns[1:])
