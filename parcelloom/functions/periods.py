@@ -90,6 +90,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """The exact seconds since the start of 1970."""
+    return seconds_between(moment(date(1970, 1, 1)), time)
+
+
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The hours from `start` to `end`, with fractions."""
     return seconds_between(start, end).cast("double") / 3600

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.periods import moment
+from parcelloom.functions.periods import epoch_seconds, moment
 from parcelloom.models.training import as_label, classifier, fit_or_load, with_probability
-from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.ordered import day_block, running_values
 from parcelloom.plans.events import point_orders
 from parcelloom.sources.tables import read_table
@@ -16,20 +15,14 @@ from parcelloom.workspace import materialize, output_folder
 
 def with_order_history(orders: DataFrame) -> DataFrame:
     """Add each customer's `earlier_orders` and `earlier_lockers`, without simultaneous ones."""
-    instant = ["email_key", "order_time"]
-    instants = orders.groupBy(*instant).agg(
-        F.count("*").alias("orders"), F.count_if("to_locker").alias("lockers")
-    )
-    counts = ("orders", "lockers")
-    history = running_values(
-        instants,
+    return running_values(
+        orders,
         ["email_key"],
-        ["order_time"],
+        [(epoch_seconds("order_time") * 1_000_000).cast("long")],
         day_block("order_time"),
-        {f"{name}_so_far": F.col(name) for name in counts},
+        {"earlier_orders": F.lit(1), "earlier_lockers": F.col("to_locker").cast("int")},
+        exclusive=True,
     )
-    earlier = [(F.col(f"{name}_so_far") - F.col(name)).alias(f"earlier_{name}") for name in counts]
-    return lookup_join(orders, history.select(*instant, *earlier), instant)
 
 
 def _features() -> dict[str, Column]:

@@ -89,12 +89,12 @@ def point_recommendations(
     ranks = F.sequence(F.lit(1), F.col("points") + suggestions)
     wanted = customers.withColumn("circle", F.explode(F.array(*_own_circles())))
     wanted = wanted.select("email_key", "circle", F.explode(ranks).alias("rank"))
-    candidates = lookup_join(wanted, _rankings(uses, customers), ["circle", "rank"], "inner")
+    candidates = lookup_join(wanted, _rankings(uses, customers), ["circle", "rank"])
     unused = (
         stack(candidates, uses)
         .groupBy("email_key", "point_code")
         .agg(F.max("score").alias("score"), F.count("visits").alias("used"))
-        .where(F.col("used") == 0)
+        .where((F.col("used") == 0) & F.isnotnull("score"))
     )
     best = top_per_group(unused, ["email_key"], [F.desc("score"), "point_code"], suggestions)
     return best.select("email_key", "position", "point_code", "score")

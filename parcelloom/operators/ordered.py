@@ -6,7 +6,7 @@ is needed to carry the result from block to block.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 from fractions import Fraction
 from typing import Literal
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions import ColumnOrName
-from parcelloom.functions.periods import day_of, later_by, moment, seconds_between
+from parcelloom.functions.periods import day_of, epoch_seconds, later_by
 from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.records import stack
 from parcelloom.workspace import materialize
@@ -47,37 +47,41 @@ def running_values(
     block: Column,
     values: Mapping[str, Column],
     how: Literal["sum", "max", "min"] = "sum",
+    *,
+    overall: bool = False,
+    exclusive: bool = False,
 ) -> DataFrame:
-    """Add, for each of `values`, its running aggregate `<name>` and its group's `<name>_overall`.
+    """Add the running aggregate of each of `values`, and with `overall` also `<name>_overall`.
 
-    The running aggregate includes the current row. `block` must never decrease along `order_by`.
-    A null key is a group like any other.
+    The running aggregate includes the current row. If `exclusive`, it covers strictly earlier rows
+    only, and `order_by` must be one integer. The overall one is that of the whole group. `block`
+    must never decrease along `order_by`. A null key is a group like any other.
     """
     aggregate, combine = _RUNNING[how]
+    # As one struct, null keys join too, and the join and the window share their shuffle.
     rows = df.withColumns({"_slice": F.struct(*keys, block.alias("_block")), **values})
 
     group = Window.partitionBy(*[f"_slice.{key}" for key in keys])
     earlier_blocks = group.orderBy("_slice._block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carried = {f"_carried_{name}": aggregate(name).over(earlier_blocks) for name in values}
+    totals = {f"{name}_overall": aggregate(name).over(group) for name in values if overall}
+    summaries = (
         rows.groupBy("_slice")
         .agg(*[aggregate(name).alias(name) for name in values])
-        .select(
-            "_slice",
-            *[aggregate(name).over(earlier_blocks).alias(f"_carried_{name}") for name in values],
-            *[aggregate(name).over(group).alias(f"{name}_overall") for name in values],
-        )
+        .withColumns(carried | totals)
+        .drop(*values)
+        .dropna(how="all", subset=[*carried, *totals])
     )
 
-    so_far = Window.partitionBy("_slice").orderBy(*order_by)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy("_slice").orderBy(*order_by)
+    if exclusive:
+        so_far = in_block.rangeBetween(Window.unboundedPreceding, -1)
+    else:
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         name: combine(F.col(f"_carried_{name}"), aggregate(name).over(so_far)) for name in values
     }
-    return (
-        rows.join(carried, "_slice", "left")
-        .withColumns(running)
-        .drop("_slice", *[f"_carried_{name}" for name in values])
-    )
+    return rows.join(summaries, "_slice", "left").withColumns(running).drop("_slice", *carried)
 
 
 def as_of_join(
@@ -126,7 +130,7 @@ def exact_quantiles(
     # Blocks about 1.5% wide: a few thousand cover every magnitude, whatever the unit.
     block = F.floor(F.signum(number) * F.log1p(F.abs(number.cast("double"))) * 64)
     reached = {"reached": F.when(number.isNotNull(), F.col("rows")).otherwise(0)}
-    cumulated = running_values(histogram, keys, [value], block, reached)
+    cumulated = running_values(histogram, keys, [value], block, reached, overall=True)
 
     def quantile(level: Fraction) -> Column:
         enough = F.col("reached") * level.denominator >= F.col("reached_overall") * level.numerator
@@ -146,7 +150,7 @@ def sessionize(df: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
     into slots as long as the gap. No session can end inside a slot, so only slots need ordering,
     and a key has no more of them than the calendar does. Rows need a key and a time.
     """
-    slot = F.floor(seconds_between(moment(date(1970, 1, 1)), time) / int(gap.total_seconds()))
+    slot = F.floor(epoch_seconds(time) / int(gap.total_seconds()))
     rows = df.withColumn("_slot", slot)
     in_order = Window.partitionBy(key).orderBy("_slot")
     continues = F.col("first") <= later_by(F.lag("last").over(in_order), gap)

@@ -60,7 +60,8 @@ def consent_history(spark: SparkSession, data_dir: str, *, output: str | None =
 def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the consent that its recipient had on that day: `in`, `out` or `unknown`."""
     orders = customer_orders(read_table(spark, data_dir, "parcel_events"))
-    orders = orders.withColumn("day", day_of("order_time"))
+    # With the filter that the join implies already in place, both uses share one scan of the log.
+    orders = orders.where(F.col("email_key").isNotNull()).withColumn("day", day_of("order_time"))
     # Consent is worked out per address and day, which bounds the window, and then looked up.
     decision = F.when(F.isnotnull("state"), F.struct("day", "state"))
     standing = (

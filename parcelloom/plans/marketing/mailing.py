@@ -134,8 +134,9 @@ def assign_arms(audience: DataFrame, stratum: str, seed: int, one_in: int) -> Da
     bits of the hash cut a stratum into even blocks that are ranked in parallel.
     """
     draw = F.xxhash64(F.lit(seed).cast("long"), "email_key")
+    block = F.shiftright(draw, 54)
     ranked = running_values(
-        audience, [stratum], [draw, "email_key"], F.shiftright(draw, 54), {"place": F.lit(1)}
+        audience, [stratum], [draw, "email_key"], block, {"place": F.lit(1)}, overall=True
     )
     drawn = F.col("place") * one_in <= F.col("place_overall")
     return ranked.select(

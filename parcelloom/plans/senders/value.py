@@ -60,6 +60,7 @@ def sender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
         largest_first,
         F.col("block"),
         {"position": F.lit(1), "parcels": F.col("parcel_count")},
+        overall=True,
     )
     return ranked.select(
         "email_key",

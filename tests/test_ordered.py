@@ -27,7 +27,8 @@ def test_running_sums_carry_across_range_blocks(spark):
     df = spark.createDataFrame([(value,) for value in values], "value long")
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         blocks = with_range_blocks(df, ["value"])
-    summed = running_values(blocks, [], ["value"], F.col("block"), {"sum": F.col("value")})
+    sums = {"sum": F.col("value")}
+    summed = running_values(blocks, [], ["value"], F.col("block"), sums, overall=True)
     assert blocks.select("block").distinct().count() > 1
     assert rows_of(summed.select("sum", "sum_overall")) == [
         (running, sum(values)) for running in accumulate(sorted(values))
