@@ -35,9 +35,9 @@ def _folded(text: str) -> Column:
 
 
 def _name_trait(name: str) -> Column:
-    """The first word after any particles, without accents or doubled letters."""
-    word = F.regexp_extract(_folded(name), r"(?:(?:d|l|de|du|des|la|le|van)[' ]+){0,2}(\p{L}+)", 1)
-    return F.nullif(F.regexp_replace(word, r"(.)\1+", "$1"), F.lit(""))
+    """The letters of a name, without particles, accents or doubled letters."""
+    letters = F.regexp_replace(_folded(name), r"\b(?:d|l|de|du|des|la|le|van)[' ]|\P{L}", "")
+    return F.nullif(F.regexp_replace(letters, r"(.)(?=\1)", ""), F.lit(""))
 
 
 def account_traits(users: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ def account_traits(users: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def without_fillers(accounts: DataFrame, max_names: int = 3) -> DataFrame:
-    """Blank out the addresses and phones that occur under more than `max_names` last names."""
+    """Blank out the contact details that occur under more than `max_names` last names."""
     cleaned = accounts
-    for trait in ("email", "phone"):
+    for trait in ("email", "phone", "billing_address_id"):
         names = accounts.groupBy(trait).agg(F.count_distinct("last_name").alias("names"))
         cleaned = lookup_join(cleaned, names.where(F.col("names") > max_names), trait)
         cleaned = cleaned.withColumn(trait, F.when(F.isnull("names"), F.col(trait))).drop("names")
@@ -106,6 +106,7 @@ def match_probabilities(agreements: Mapping[int, float], iterations: int = 200)
         pairs[~has_trait] -= pairs[has_trait]
     pairs = np.maximum(pairs, 0)
 
+    # Rows are the three kinds. One person must agree on a personal trait, and relatives must not.
     in_common = agrees.sum(axis=1)
     personal = agrees[:, [TRAITS.index(name) for name in PERSONAL_TRAITS]].any(axis=1)
     possible = np.array([personal & (in_common >= 2), ~personal & (in_common >= 1), in_common >= 0])

@@ -1,5 +1,6 @@
 WITH orders AS (
-    SELECT *, date_trunc('month', min(order_time) OVER (PARTITION BY email_key))::DATE AS cohort_month
+    SELECT *,
+           date_trunc('month', min(order_time) OVER (PARTITION BY email_key))::DATE AS cohort_month
     FROM ({{delivered_orders}})
 ),
 activity AS (

@@ -9,7 +9,8 @@ links AS (
     SELECT *
     FROM contacts
     WHERE regexp_full_match(phone, '\d{10}') AND phone[5:] <> '000000'
-    QUALIFY count(*) OVER (PARTITION BY email_key) <= 10 AND count(*) OVER (PARTITION BY phone) <= 10
+    QUALIFY count(*) OVER (PARTITION BY email_key) <= 10
+        AND count(*) OVER (PARTITION BY phone) <= 10
 ),
 reach AS (
     SELECT DISTINCT email_key, email_key AS other FROM contacts

@@ -1,4 +1,5 @@
-SELECT 'latest_announcements' AS stage, count(*) AS row_count, count(DISTINCT idfast) AS distinct_keys
+SELECT 'latest_announcements' AS stage, count(*) AS row_count,
+       count(DISTINCT idfast) AS distinct_keys
 FROM ({{latest_announcements}})
 UNION ALL
 SELECT 'picked_up_shipments', count(*), count(DISTINCT idfast) FROM ({{picked_up_shipments}})

@@ -2,8 +2,10 @@
 WITH segments AS ({{recency_segments}}),
 ages AS (
     SELECT
-        date_diff('month', max(order_time) FILTER (order_time < '2023-11-01'), DATE '2023-10-31') AS earlier,
-        date_diff('month', max(order_time) FILTER (order_time < '2024-11-01'), DATE '2024-10-31') AS later
+        date_diff('month', max(order_time) FILTER (order_time < '2023-11-01'), DATE '2023-10-31')
+            AS earlier,
+        date_diff('month', max(order_time) FILTER (order_time < '2024-11-01'), DATE '2024-10-31')
+            AS later
     FROM web_users
     LEFT JOIN ({{delivered_orders}}) ON email_key = upper(trim(email, ' '))
     GROUP BY id

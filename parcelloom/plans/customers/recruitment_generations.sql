@@ -24,7 +24,9 @@ lineage AS (
     FROM lineage
     JOIN people ON people.email_key = ancestor AND recruiter IS NOT NULL
 ),
-offspring AS (SELECT ancestor AS email_key, count(*) - 1 AS descendants FROM lineage GROUP BY ancestor)
+offspring AS (
+    SELECT ancestor AS email_key, count(*) - 1 AS descendants FROM lineage GROUP BY ancestor
+)
 SELECT email_key, first_seen, recruiter, arg_max(ancestor, distance) AS root_key,
        max(distance) AS generation, descendants
 FROM people

@@ -5,7 +5,8 @@ WITH active AS (
     WHERE delivery_mode IN ('PUDO', 'APM', 'HOME') AND month IS NOT NULL AND email_key IS NOT NULL
 ),
 ages AS (
-    SELECT reported.month, delivery_mode, min(date_diff('month', active.month, reported.month)) AS age
+    SELECT reported.month, delivery_mode,
+           min(date_diff('month', active.month, reported.month)) AS age
     FROM (SELECT DISTINCT month, delivery_mode FROM active) reported
     JOIN active USING (delivery_mode)
     WHERE active.month <= reported.month

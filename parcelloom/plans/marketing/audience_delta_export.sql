@@ -7,7 +7,8 @@ WITH latest_optins AS (
 audiences AS (
     SELECT *
     FROM latest_optins i
-    ANTI JOIN ({{optout_records}}) o ON o.email_key = i.email_key AND o.day BETWEEN i.day AND run_date
+    ANTI JOIN ({{optout_records}}) o
+        ON o.email_key = i.email_key AND o.day BETWEEN i.day AND run_date
 )
 SELECT
     email_key,

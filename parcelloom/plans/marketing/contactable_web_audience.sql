@@ -8,8 +8,10 @@ WITH users AS (
     WHERE address <> ''
     GROUP BY ALL
 )
-SELECT id, address AS email_key, parcel_count, if(parcel_count = 0, 'Prospect', 'Client') AS user_type,
+SELECT id, address AS email_key, parcel_count,
+       if(parcel_count = 0, 'Prospect', 'Client') AS user_type,
        last_parcel_date, coalesce(segment, 'Prospect') AS usage_recency_segment
 FROM users
 LEFT JOIN ({{recency_segments}}) segments
-    ON date_diff('month', last_parcel_date, DATE '2024-10-31') BETWEEN segments.least AND segments.most
+    ON date_diff('month', last_parcel_date, DATE '2024-10-31')
+        BETWEEN segments.least AND segments.most

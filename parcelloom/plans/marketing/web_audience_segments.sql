@@ -19,5 +19,6 @@ SELECT
     (age <= 12 AND NOT is_business_account) IS TRUE AS active_optin_12mo
 FROM users
 JOIN usage USING (id)
-LEFT JOIN ({{typed_points}}) ON point_code = favorite_pickup_code AND point_type IN ('PUDO', 'LOCKER')
+LEFT JOIN ({{typed_points}})
+    ON point_code = favorite_pickup_code AND point_type IN ('PUDO', 'LOCKER')
 LEFT JOIN ({{recency_segments}}) segments ON age BETWEEN segments.least AND segments.most

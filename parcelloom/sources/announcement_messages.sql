@@ -14,7 +14,8 @@ SELECT
     body ->> '$.livraison.mode' AS modelivraisoncode,
     coalesce(body ->> '$.lirem', 'N/A') AS point_remise,
     try_cast(left(regexp_extract(
-        body ->> '$.dateAnnonce', '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?)Z?$', 1
+        body ->> '$.dateAnnonce',
+        '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d:\d\d(\.\d{1,9})?)Z?$', 1
     ), 26) AS TIMESTAMP) AS dateannonce,
     (idfast || numeroexpedition || marquetech) IS NOT NULL AND dateannonce IS NOT NULL AS complete
 FROM documents

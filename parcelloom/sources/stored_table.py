@@ -40,6 +40,7 @@ class StoredTable:
     After `compact_after` folders of changes the next batch writes a snapshot again.
 
     A table has one writer at a time, who names its `keys`; readers find them in the stored schema.
+    A table without keys can only be replaced, and its folders hold nothing but its own columns.
     An instance sees what was complete when it was opened, plus its own writes.
     """
 
@@ -67,17 +68,19 @@ class StoredTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match `only`, which holds some key columns."""
         rows = self._history()
-        keys = rows.schema["_version"].metadata["keys"]
         if only is not None:
             rows = lookup_join(rows, only, only.columns, "left_semi")
+        if "_version" not in rows.columns:
+            return rows
         if len(self._live_versions()) > 1:
+            keys = rows.schema["_version"].metadata["keys"]
             rows = latest_per_key(rows, keys, ["_version"])
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted")
 
     def replace(self, rows: DataFrame, batch: str) -> None:
         """Make `rows` the whole content of the table."""
         if not self.has_applied(batch):
-            self._commit(self._stamp(rows), _SNAPSHOT, batch)
+            self._commit(self._stamp(rows) if self._keys else rows, _SNAPSHOT, batch)
 
     def upsert(self, rows: DataFrame, batch: str, delete_flag: str | None = None) -> None:
         """Insert or overwrite `rows`, one per key.

@@ -238,3 +238,11 @@ def test_second_accounts_are_found_but_not_relatives_or_namesakes(spark, data):
     assert all(account == person + 1000 for account, person in merged.items())
     assert len(merged) >= 58
     assert sum(row.account_count for row in rows if row.is_primary) == len(rows)
+
+
+def test_every_awkward_account_belongs_to_exactly_one_person(spark, awkward_dir, awkward_tables):
+    rows = duplicate_user_matching(spark, awkward_dir).collect()
+    assert sorted(row.id for row in rows) == [user["id"] for user in awkward_tables["web_users"]]
+    for row in rows:
+        accounts = [other.id for other in rows if other.person_id == row.person_id]
+        assert row[1:] == (min(accounts), row.id == min(accounts), len(accounts))
