@@ -66,12 +66,15 @@ def read_csv(
 ) -> DataFrame:
     """Read a headered CSV file or folder with every field as text, so leading zeros stay.
 
-    Columns are named by the header, or by position if `fields` is given. Absent fields are null
-    and extra ones are ignored. With `multiline`, quoted fields may hold line breaks, at the price
-    that a file is no longer split between tasks.
+    Columns are named by position if `fields` is given. Otherwise they are named by the header,
+    and a file whose header differs fails the read rather than have its columns mixed up. Absent
+    fields are null and extra ones are ignored. With `multiline`, quoted fields may hold line
+    breaks, at the price that a file is no longer split between tasks.
     """
     reader = spark.read.options(header=True, multiLine=multiline, **_csv_options(separator))
-    return reader.csv(path, schema=_text_schema(fields) if fields else None)
+    if fields:
+        return reader.csv(path, schema=_text_schema(fields))
+    return reader.csv(path, enforceSchema=False)
 
 
 def is_record() -> Column:

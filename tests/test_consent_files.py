@@ -4,6 +4,8 @@ import csv
 import random
 from io import StringIO
 
+import pytest
+
 from parcelloom.sources.consent_files import OPTOUT, parse_records, read_files
 from parcelloom.sources.sinks import write_csv
 from parcelloom.sources.tables import read_table
@@ -35,6 +37,14 @@ def test_lines_and_restored_files_give_the_same_fields(spark, data):
     assert_same_rows(read_files(spark, folder, OPTOUT), expected)
 
 
+def test_files_whose_headers_disagree_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "1.csv").write_text("email_optout;motif\na@x;plainte\n")
+    (tmp_path / "2.csv").write_text("motif;email_optout\nplainte;b@x\n")
+    addresses = read_files(spark, "", OPTOUT, str(tmp_path)).select("email_optout")
+    with pytest.raises(Exception, match="header does not conform"):
+        addresses.collect()
+
+
 def test_any_text_survives_an_export(spark, tmp_path):
     records = [(*record, "", "")[:3] for record in random_records('aé"", \t\\#\n\r')]
     write_csv(spark.createDataFrame(records, list("abc")), str(tmp_path), single_file=True)

@@ -83,6 +83,12 @@ def test_a_replay_resumes_after_a_failed_batch(spark, awkward_dir, tmp_path, mon
         job(spark, awkward_dir, follow="once", **options)
 
 
+def test_a_long_stream_compacts_its_table(spark, awkward_dir, tmp_path):
+    job = event_log.stream_uncollected_parcels
+    assert_matches_definition(job, spark, awkward_dir, output=str(tmp_path), batches=20)
+    assert StoredTable(spark, str(tmp_path / "alerts")).superseded_folders()
+
+
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_tables, landing):
     for part in range(4):
         landing.receive(parcel_events=awkward_tables["parcel_events"][part::4])
