@@ -48,6 +48,14 @@ class StoragePath:
         """Create an empty file, failing if it is already there."""
         self._fs.create(self._path, False).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, failing if it is already there."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def rename(self, target: "StoragePath") -> None:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")

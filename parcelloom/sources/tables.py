@@ -1,6 +1,6 @@
 """The carrier's input tables and their declared columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,10 +109,14 @@ def is_data_folder(spark: SparkSession, data_dir: str, folder: str) -> bool:
     return StoragePath(spark, folder).qualified() == StoragePath(spark, data_dir).qualified()
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
+def read_typed(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    types: Mapping[str, str],
+    required: Iterable[str] = (),
 ) -> DataFrame:
-    """Read one input table with its declared column types.
+    """Read the table `name` and give its columns the declared `types`.
 
     `data_dir` is a folder that holds `<name>.parquet`, or `catalog:<database>` for catalog tables.
     A column stored under another type, such as a zoned timestamp or a variant, is converted.
@@ -125,7 +129,14 @@ def read_table(
     stored = {column.lower(): dtype for column, dtype in table.dtypes}
     casts = {
         column: F.col(column).cast(dtype)
-        for column, dtype in TABLES[name].items()
+        for column, dtype in types.items()
         if stored.get(column, dtype) != dtype
     }
     return table.withColumns(casts) if casts else table
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()
+) -> DataFrame:
+    """Read one of the carrier's tables, as `read_typed` does."""
+    return read_typed(spark, data_dir, name, TABLES[name], required)
