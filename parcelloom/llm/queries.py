@@ -3,17 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.llm.corpus import read_corpus
+from parcelloom.llm.archive import archive_pages, read_pages
+from parcelloom.llm.corpus import labelled_sample, read_corpus
 from parcelloom.llm.decontamination import Benchmark, find_leaks
+from parcelloom.llm.extraction import extract_main_text
+from parcelloom.llm.licenses import scan_licenses, train_license_model
 from parcelloom.llm.packing import DEFAULT_LENGTHS, pack_documents, sequence_costs
+from parcelloom.llm.resampling import fit_log_ratios, importance_resample
+from parcelloom.llm.search import quantize, top_k_search
 from parcelloom.llm.secret_scan import BASE_RULES, find_secrets
 from parcelloom.llm.simhash import near_duplicate_groups
 from parcelloom.llm.tokens import token_count
 from parcelloom.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from parcelloom.workspace import scratch_folder
 
 
-def _span_list(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+def page_archive(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Archive `pages` as WARC files in `output`, and list what reading that folder back gives.
+
+    Size and SHA-1 are those of the payload as read; a revisit has those of the response that it
+    `refers_to`. Without `output` the archives last until the application ends.
+    """
+    folder = output or scratch_folder(spark)
+    archive_pages(read_corpus(spark, data_dir, "pages"), folder)
+    size = F.length("payload").cast("bigint").alias("payload_bytes")
+    pages = read_pages(spark, folder, size, F.sha1("payload").alias("payload_digest"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _span_list(spans: Column, label: str = "kind") -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span[label], span.start, span.end))
+    return F.array_join(each, ",")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +55,37 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_sample(
+    spark: SparkSession, data_dir: str, *, share: float = 0.85, target_rows: int = 50_000
+) -> DataFrame:
+    """Each document's importance weight, and whether a draw of `share` of the corpus selects it.
+
+    The target model is fitted to at most `target_rows` documents that are labelled as good, and the
+    raw model to all documents.
+    """
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    target = labelled_sample(docs, labels, "quality", target_rows, classes=[1])
+    return importance_resample(docs, fit_log_ratios(target, docs), share=share)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain a test item, with the item and how much of it they give away."""
     benchmark = Benchmark(read_corpus(spark, data_dir, "benchmark"))
     return find_leaks(read_corpus(spark, data_dir, "documents"), benchmark)
 
 
+def nearest_embeddings(
+    spark: SparkSession, data_dir: str, *, k: int = 5, query_step: int = 50
+) -> DataFrame:
+    """For each vector whose id is a multiple of `query_step`, the `k` best among all the others.
+
+    The score is the inner product after each component `x` is turned into `floor(256 * x)`.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize("embedding").alias("vector"))
+    return top_k_search(vectors.where(F.col("vec_id") % query_step == 0), vectors, k)
+
+
 def packed_sequences(
     spark: SparkSession,
     data_dir: str,
@@ -59,6 +104,29 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the `spans` of the paragraphs that state them.
+
+    `families` and `licenses` are comma-joined and empty if there is none. `probability` and
+    `similarity` are those of the least certain statement.
+    """
+
+    def listed(field: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"found.{field}")), ",")
+
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    scanned = scan_licenses(docs, train_license_model(docs)).withColumnRenamed("licenses", "found")
+    return scanned.select(
+        "doc_id",
+        F.size("found").alias("n_statements"),
+        listed("family").alias("families"),
+        listed("license").alias("licenses"),
+        F.array_min("found.probability").alias("probability"),
+        F.array_min("found.similarity").alias("similarity"),
+        _span_list(F.col("found"), "family").alias("spans"),
+    )
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -78,3 +146,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, with its number of characters."""
+    pages = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
