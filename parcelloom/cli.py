@@ -2,12 +2,12 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from parcelloom.jobs import all_jobs
+from parcelloom.jobs import Job, all_jobs
 from parcelloom.session import build_session
 from parcelloom.sources.sinks import write_parquet
 
@@ -20,21 +20,24 @@ def day(text: str) -> date:
     return date.today() if text == "today" else date.fromisoformat(text)
 
 
-def _option_type(default: object) -> dict:
+def _option_type(option: inspect.Parameter) -> dict:
+    default = option.default
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
-    if isinstance(default, date):
+    if option.annotation in (date, date | None):
         return {"type": day, "metavar": "YYYY-MM-DD|today"}
     if isinstance(default, tuple):
-        return {"nargs": "+"}
+        return {"nargs": "+", "type": type(default[0])}
     return {"type": str if default is None else type(default)}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("parcelloom", description="Run an analytics job on Spark.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, program: str = "parcelloom"
+) -> argparse.ArgumentParser:
+    """The parser for the given jobs, or for all. A run date that is not given is today."""
+    parser = argparse.ArgumentParser(program, description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -45,9 +48,9 @@ def build_parser() -> argparse.ArgumentParser:
             if option.kind is option.KEYWORD_ONLY and option.name not in _NOT_OFFERED:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    default=option.default,
+                    default="today" if option.name == "run_date" else option.default,
                     help=None if option.default is None else "default: %(default)s",
-                    **_option_type(option.default),
+                    **_option_type(option),
                 )
     return parser
 
@@ -63,8 +66,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line, then run its job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+def run_in_new_session(arguments: argparse.Namespace) -> None:
+    """`run`, in a session that lasts as long as the job."""
     with build_session(f"parcelloom {arguments.job.__name__}") as spark:
         run(spark, arguments)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
+    run_in_new_session(build_parser().parse_args(argv))

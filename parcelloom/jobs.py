@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,16 +19,20 @@ def _is_job(function: Callable) -> bool:
     return positional == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir)` and keyword options, by its name."""
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming, models)
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The module's public functions of `(spark, data_dir)` and keyword options, by name."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(function)
     }
+
+
+def all_jobs() -> dict[str, Job]:
+    """All jobs on the carrier's tables, by name."""
+    return {
+        name: job
+        for package in (plans, streaming, models)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        for name, job in jobs_of(importlib.import_module(module.name)).items()
+    }
