@@ -102,9 +102,8 @@ def _fused(path: TagPath) -> float:
 
 def _placed(paths: list[TagPath], blocks: list[Block]) -> Scores:
     """Fused scores, lowered for paths that lie outside the declared article or far from its head."""
-    declared = _within(paths, "article") or _within(paths, "main")
-    if not any(path.blocks for path in declared):
-        declared = set(paths)
+    used = {block.path for block in blocks}
+    declared = (used & _within(paths, "article")) or (used & _within(paths, "main")) or used
     headline = next((b for b in blocks if b.path.tag == "h1" and b.path in declared), None)
     scores, distance = {}, None
     for block in blocks:
@@ -149,8 +148,7 @@ def _is_link_list(path: TagPath) -> bool:
 def main_text(html: str, threshold: float = 0.55) -> str:
     """The blocks whose path scores at least `threshold` times the best one, joined by spaces."""
     paths, blocks = parse_blocks(html)
-    paths = _candidates(paths)
-    open_paths = {path for path in paths if not _is_link_list(path)}
+    open_paths = {path for path in _candidates(paths) if not _is_link_list(path)}
     blocks = [block for block in blocks if block.path in open_paths]
     scores = _smoothed(paths, blocks, _placed(paths, blocks))
     needed = threshold * max(scores.values())

@@ -42,7 +42,6 @@ class TagPath:
     parent: "TagPath | None"
     tag: str
     names: tuple[str, ...]  # classes, id and role
-    elements: int = 0
     blocks: list["Block"] = field(default_factory=list)
 
 
@@ -96,13 +95,12 @@ class _BlockParser(HTMLParser):
         is_block = tag in TEXT_TAGS or tag in _LAYOUT_TAGS
         if is_block and not any(self._depths[name] for name in ("template", "noscript", "button")):
             self.end_block()
-            while self._open[-1][1].tag in _ENDS_IMPLICITLY.get(tag, ("p",)):
+            while _ENDS_IMPLICITLY.get(tag, {"p"}) & {self._open[-1][0], self._open[-1][1].tag}:
                 self._leave()
         _, path, unseen = self._open[-1]
         if is_block and not unseen:
             step = (path, tag, _names(*(given.get(name, "") for name in ("class", "id", "role"))))
             path = self.paths.get(step) or self.paths.setdefault(step, TagPath(*step))
-            path.elements += 1
         hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
         self._open.append((tag, path, unseen or tag in _UNSEEN_TAGS or bool(hidden)))
         self._depths[tag] += 1

@@ -2,9 +2,10 @@
 
 Spark counts the word pairs of each class. Most words are as likely in one class as in the other,
 or too rare to tell, and counts of their own would add nothing but noise to a comparison. So only
-telling words are symbols of the models. A rarer word adds its counts to those of its longest
-telling stem, and all remaining words to one common symbol. Discounts and continuation counts are
-still taken per word, so each model is a word model's counts summed over symbols.
+telling words and stems are symbols of the models. A word adds its counts to the most telling of its
+forms, which lets rare and unseen words share those of their stem, and all remaining words have one
+common symbol. Discounts and continuation counts are still taken per word, so each model is a word
+model's counts summed over symbols.
 """
 
 from dataclasses import dataclass
@@ -21,9 +22,10 @@ from parcelloom.workspace import materialize
 
 CLASSES = ("negative", "positive")
 
-# A word's key is its first six bytes below a hash of all of them, so that masks give its stems.
-_STEM_MASKS = [(1 << 8 * size) - 1 for size in (4, 5, 6)]
-_WHOLE_WORD = np.uint64(1 << 48)
+# A word's key holds six bits of each of its first eight bytes, a flag, and a hash of the whole word.
+# Masks thus give the keys of its stems, which are its first four to eight bytes.
+_STEM_MASKS = [(1 << 6 * size) - 1 for size in range(4, 9)]
+_WHOLE_WORD = 1 << 48
 _START_KEY = 0
 
 # The chi-squared value that chance exceeds once in a thousand times.
@@ -31,7 +33,7 @@ _SIGNIFICANT = 10.83
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    stems = words.heads & np.uint64(_STEM_MASKS[-1])
+    stems = sum((words.heads >> 8 * byte & 63) << 6 * byte for byte in range(8))
     return (stems | _WHOLE_WORD | words.hashes << 49).view(np.int64)
 
 
@@ -43,11 +45,11 @@ def _previous(values: np.ndarray, words: Words, first: int) -> np.ndarray:
 
 
 def _symbols(keys: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """The place of each word, or else of its longest stem, in the vocabulary; else the next one."""
+    """The first place that any form of each word has in the vocabulary, or else the one past it."""
     symbols = np.full(len(keys), len(vocabulary))
     for mask in [*_STEM_MASKS, -1]:
         found = positions_in(keys & mask, vocabulary)
-        np.copyto(symbols, found, where=found >= 0)
+        np.minimum(symbols, found, out=symbols, where=found >= 0)
     return symbols
 
 
@@ -101,7 +103,7 @@ def _excess(own: str, other: str, odds: float) -> Column:
 
 
 def _vocabulary(words: DataFrame, min_ratio: float, max_symbols: int) -> np.ndarray:
-    """The words and stems that are clearly over `min_ratio` times as common in one class.
+    """The words and stems clearly over `min_ratio` times as common in one class, best first.
 
     The counts are of distinct preceding words, which copies of a document do not raise. If the
     examples are too few to show that of any word, all words count as telling.
@@ -117,12 +119,12 @@ def _vocabulary(words: DataFrame, min_ratio: float, max_symbols: int) -> np.ndar
         .groupBy("key")
         .agg(*_sums())
         .select("key", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "key")
+        .orderBy(F.desc("evidence"), F.col("key").bitwiseAND(_WHOLE_WORD), F.desc("key"))
         .limit(max_symbols)
         .toArrow()
     )
     keys, telling = best["key"].to_numpy(), best["evidence"].to_numpy() >= _SIGNIFICANT
-    return np.concatenate([[_START_KEY], keys[telling] if telling.any() else keys])
+    return np.concatenate([[_START_KEY], keys[telling if telling.any() else keys & _WHOLE_WORD != 0]])
 
 
 def _by_class(table: pa.Table, suffix: str = "") -> np.ndarray:

@@ -136,7 +136,7 @@ def _examples(templates: Sequence[Template], prose: Sequence[str]) -> list[tuple
     }
     for template in templates:
         wordings.setdefault(template.family, []).append(template.text)
-    examples = [(text, ORDINARY) for text in (*prose, *[""] * 50)] + [
+    examples = [(text, ORDINARY) for text in (*prose, *[""] * _EXAMPLES_PER_CLASS)] + [
         (text, name) for name, own in wordings.items() for text in _varied(own, prose or [""], chance)
     ]
     chance.shuffle(examples)
@@ -182,7 +182,7 @@ class LicenseModel:
         rows, columns = features = self.vocabulary.features(paragraphs)
         probabilities = _softmax(self.regression.logits(features, len(paragraphs)))
         any_license = 1 - probabilities[0]
-        for row in np.flatnonzero(any_license >= self.min_probability):
+        for row in np.unique(rows[any_license[rows] >= self.min_probability]):
             best = probabilities[2:, row].argmax() + 2
             ngrams = columns[slice(*np.searchsorted(rows, [row, row + 1]))]
             guesses = {self.classes[best]: probabilities[best, row], UNKNOWN: any_license[row]}

@@ -5,6 +5,7 @@ of which rule ends. Only around those rare places do small automata of that rule
 match and its secret begin.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,7 +23,7 @@ from parcelloom.llm.workers import map_texts
 
 @dataclass(frozen=True)
 class Rule:
-    """A `secret` pattern that follows a `context` pattern. Only the secret is reported.
+    """A `secret` pattern between a `context` pattern and a literal `ending`, reported without them.
 
     Matches of one rule are leftmost, longest and do not overlap. One whose secret has fewer than
     `min_length` characters is dropped, and the search goes on after it.
@@ -32,6 +33,11 @@ class Rule:
     secret: str
     context: str = ""
     min_length: int = 1
+    ending: str = ""
+
+    @property
+    def pattern(self) -> str:
+        return f"(?:{self.context})(?:{self.secret}){re.escape(self.ending)}"
 
 
 # Assigned values, cloud access key ids and long hexadecimal strings.
@@ -57,7 +63,7 @@ DEFAULT_RULES = (
     ),
     Rule("service_token", r"(gh[pousr]_|xox[abprs]-|[rs]k_live_|AIza)[\w-]+", min_length=24),
     Rule("web_token", r"eyJ[\w-]+\.[\w-]+\.[\w-]+", min_length=32),
-    Rule("url_password", r"[\w.~%!$&*+=-]+@", context=r"://[\w.%-]+:", min_length=4),
+    Rule("url_password", r"[\w.~%!$&*+=-]+", context=r"://[\w.%-]+:", ending="@"),
 )
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -67,9 +73,9 @@ class _Locator:
     """Turns the match ends of one rule in one text into the byte spans of its secrets."""
 
     def __init__(self, rule: Rule):
-        whole = f"(?:{rule.context})(?:{rule.secret})"
-        self.whole = compile_automaton([whole])
-        self.beginnings = compile_automaton([whole], anywhere=True, backwards=True)
+        self.ending_bytes = len(rule.ending.encode())
+        self.whole = compile_automaton([rule.pattern])
+        self.beginnings = compile_automaton([rule.pattern], anywhere=True, backwards=True)
         self.context = compile_automaton([rule.context])
         self.secret = compile_automaton([rule.secret], backwards=True)
         if self.secret.accepts[self.secret.start]:
@@ -91,10 +97,11 @@ class _Locator:
         return starts[::-1]
 
     def spans(self, text: memoryview, ends: list[int]) -> Iterator[tuple[int, int]]:
-        end = 0
+        reached = 0
         for start in self._starts(text, ends):
-            if start >= end:
-                end = start + max(self.whole.match_lengths(text[start:]))
+            if start >= reached:
+                reached = start + max(self.whole.match_lengths(text[start:]))
+                end = reached - self.ending_bytes
                 match = text[start:end]
                 contexts = set(self.context.match_lengths(match))
                 lengths = self.secret.match_lengths(match[::-1])
@@ -107,8 +114,7 @@ class SecretScanner:
     def __init__(self, rules: Sequence[Rule]):
         self.rules = rules
         self.locators = [_Locator(rule) for rule in rules]
-        patterns = [f"(?:{rule.context})(?:{rule.secret})" for rule in rules]
-        self.automaton = compile_automaton(patterns, anywhere=True)
+        self.automaton = compile_automaton([rule.pattern for rule in rules], anywhere=True)
 
     def _locate(self, text: np.ndarray, accepted: np.ndarray) -> list[tuple[str, int, int]]:
         characters = np.concatenate([[0], np.cumsum(text & 0xC0 != 0x80)])

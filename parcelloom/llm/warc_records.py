@@ -59,26 +59,26 @@ class Record:
         self.headers = read_fields(stream)
         if not self.headers.get("content-length", "").isdecimal():
             raise WarcError(f"the record at byte {offset} has no length")
-        self._stream, self._unread = stream, int(self.headers["content-length"])
+        self._stream, self.unread = stream, int(self.headers["content-length"])
 
     def _read(self, size: int) -> bytes:
         part = self._stream.read(size)
         if len(part) < size:
             raise WarcError(f"the record at byte {self.offset} is cut off")
-        self._unread -= size
+        self.unread -= size
         return part
 
     def block(self) -> bytes:
         """Read the block. This works once, and only before the next record is asked for."""
-        return self._read(self._unread)
+        return self._read(self.unread)
 
     def skip(self) -> None:
-        if self._unread and self._stream.seekable():
+        if self.unread and self._stream.seekable():
             # The last byte is read, to notice a file that ends early.
-            self._stream.seek(self._unread - 1, io.SEEK_CUR)
-            self._unread = 1
-        while self._unread:
-            self._read(min(self._unread, _CHUNK_BYTES))
+            self._stream.seek(self.unread - 1, io.SEEK_CUR)
+            self.unread = 1
+        while self.unread:
+            self._read(min(self.unread, _CHUNK_BYTES))
 
 
 class _Member(io.RawIOBase):
@@ -115,9 +115,12 @@ def _member_records(file: io.BufferedReader, offset: int, lead: bytes) -> Iterat
     sized = len(lead) == 24 and lead[3] & 4 and lead[12:16] == _SIZED_MEMBER[12:]
     while _has_more(inflated):
         yield (record := Record(inflated, offset))
-        if sized:
-            file.seek(offset + max(_TWO_NUMBERS.unpack(lead[16:])[0], len(lead)))
+        if sized and record.unread:
+            file.seek(offset + max(_TWO_NUMBERS.unpack(lead[16:])[0], len(lead)) - 1)
+            if not file.read(1):
+                raise WarcError("the last gzip member is cut off")
             return
+        # Reading a member to its end also verifies its checksum.
         record.skip()
 
 
