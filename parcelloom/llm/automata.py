@@ -162,7 +162,7 @@ def _subsets(
                 numbers[target] = len(subsets)
                 subsets.append(target)
         if len(subsets) > MAX_STATES:
-            raise ValueError(f"the patterns need over {MAX_STATES} states; use fewer counted repeats")
+            raise ValueError(f"over {MAX_STATES} states are needed; use fewer counted repeats")
         table.append([numbers[target] for target in targets])
     return subsets, np.array(table, np.int32)
 

@@ -101,14 +101,17 @@ def _fused(path: TagPath) -> float:
 
 
 def _placed(paths: list[TagPath], blocks: list[Block]) -> Scores:
-    """Fused scores, lowered for paths that lie outside the declared article or far from its head."""
+    """Fused scores, lowered for paths outside the declared article or far from its headline."""
     used = {block.path for block in blocks}
     declared = (used & _within(paths, "article")) or (used & _within(paths, "main")) or used
     headline = next((b for b in blocks if b.path.tag == "h1" and b.path in declared), None)
     scores, distance = {}, None
     for block in blocks:
         if block.path not in scores:
-            nearness = _BEFORE_HEADLINE if distance is None else 1 / (1 + distance / _HALVING_CHARACTERS)
+            if distance is None:
+                nearness = _BEFORE_HEADLINE
+            else:
+                nearness = 1 / (1 + distance / _HALVING_CHARACTERS)
             place = 1 if block.path in declared else _OUTSIDE_ARTICLE
             scores[block.path] = _fused(block.path) * nearness * place
         if distance is not None:
@@ -155,7 +158,9 @@ def main_text(html: str, threshold: float = 0.55) -> str:
     return " ".join(block.text for block in blocks if scores[block.path] >= needed > 0)
 
 
-def extract_main_text(pages: DataFrame, *, html: str = "html", threshold: float = 0.55) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, *, html: str = "html", threshold: float = 0.55
+) -> DataFrame:
     """Add `text`, the `main_text` of the whole page.
 
     It is empty if the html is null, empty or has no article. Paths that tie are all taken, broken
@@ -163,6 +168,6 @@ def extract_main_text(pages: DataFrame, *, html: str = "html", threshold: float
     """
 
     def texts(sources: pa.Array) -> pa.Array:
-        return pa.array([main_text(source, threshold) for source in sources.to_pylist()], pa.string())
+        return pa.array([main_text(page, threshold) for page in sources.to_pylist()], pa.string())
 
     return pages.withColumn("text", map_texts(texts, "string", html))

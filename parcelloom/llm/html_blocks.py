@@ -13,14 +13,17 @@ TEXT_TAGS = HEADINGS | frozenset(
     "hgroup details summary".split()
 )
 _LAYOUT_TAGS = frozenset(
-    "div section article main center header footer nav aside menu form fieldset dialog address".split()
+    "div section article main center header footer nav aside menu form fieldset dialog "
+    "address".split()
 )
 # Elements whose content a reader never sees as text, and elements that have no content.
 _UNSEEN_TAGS = frozenset(
     "title script style template noscript iframe object svg canvas audio video select textarea "
     "button".split()
 )
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # A start tag ends an open element of these kinds if it is the innermost one.
 _ENDS_IMPLICITLY = {
     "li": {"p", "li"},

@@ -22,7 +22,7 @@ from parcelloom.workspace import materialize
 
 CLASSES = ("negative", "positive")
 
-# A word's key holds six bits of each of its first eight bytes, a flag, and a hash of the whole word.
+# A word's key holds six bits of each of its first eight bytes, a flag, and a hash of all its bytes.
 # Masks thus give the keys of its stems, which are its first four to eight bytes.
 _STEM_MASKS = [(1 << 6 * size) - 1 for size in range(4, 9)]
 _WHOLE_WORD = 1 << 48
@@ -124,7 +124,8 @@ def _vocabulary(words: DataFrame, min_ratio: float, max_symbols: int) -> np.ndar
         .toArrow()
     )
     keys, telling = best["key"].to_numpy(), best["evidence"].to_numpy() >= _SIGNIFICANT
-    return np.concatenate([[_START_KEY], keys[telling if telling.any() else keys & _WHOLE_WORD != 0]])
+    chosen = telling if telling.any() else keys & _WHOLE_WORD != 0
+    return np.concatenate([[_START_KEY], keys[chosen]])
 
 
 def _by_class(table: pa.Table, suffix: str = "") -> np.ndarray:

@@ -86,7 +86,9 @@ class SoftmaxRegression:
     def logits(self, features: Features, count: int) -> np.ndarray:
         return _product(*features, self.weights, count) + self.bias
 
-    def fit(self, features: Features, labels: np.ndarray, steps: int = 120, l2: float = 1e-4) -> None:
+    def fit(
+        self, features: Features, labels: np.ndarray, steps: int = 120, l2: float = 1e-4
+    ) -> None:
         """Minimise the log loss by gradient descent with momentum."""
         rows, columns = features
         truth = np.eye(len(self.bias))[:, labels]
@@ -136,9 +138,9 @@ def _examples(templates: Sequence[Template], prose: Sequence[str]) -> list[tuple
     }
     for template in templates:
         wordings.setdefault(template.family, []).append(template.text)
-    examples = [(text, ORDINARY) for text in (*prose, *[""] * _EXAMPLES_PER_CLASS)] + [
-        (text, name) for name, own in wordings.items() for text in _varied(own, prose or [""], chance)
-    ]
+    examples = [(text, ORDINARY) for text in (*prose, *[""] * _EXAMPLES_PER_CLASS)]
+    for name, own in wordings.items():
+        examples += [(text, name) for text in _varied(own, prose or [""], chance)]
     chance.shuffle(examples)
     return examples
 
@@ -165,7 +167,8 @@ class LicenseModel:
         self.matcher = TemplateMatcher([*templates, *UNKNOWN_TEMPLATES], self.vocabulary)
         rows, columns = self.vocabulary.features([*prose, ""])
         ngrams = np.split(columns, np.searchsorted(rows, range(1, len(prose))))
-        prose = [p for p, own in zip(prose, ngrams) if self.matcher.closest(own)[1] < min_similarity]
+        similarities = (self.matcher.closest(own)[1] for own in ngrams)
+        prose = [text for text, found in zip(prose, similarities) if found < min_similarity]
 
         texts, names = zip(*_examples(templates, prose))
         labels, cut = np.array([self.classes.index(name) for name in names]), len(texts) // 5

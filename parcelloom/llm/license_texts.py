@@ -118,9 +118,9 @@ _PARAGRAPHS = (
 def _named_licenses() -> list[tuple[str, str, tuple[str, ...]]]:
     listed = [(family, *entry) for family, entries in _NAMES.items() for entry in entries.items()]
     return listed + [
-        (family, f"CC-{code}-{number}", (f"CC {code} {number}", f"Creative Commons {name} {number}"))
+        (family, f"CC-{code}-{n}.0", (f"CC {code} {n}.0", f"Creative Commons {name} {n}.0"))
         for code, (family, name) in _COMMONS.items()
-        for number in ("3.0", "4.0")
+        for n in (3, 4)
     ]
 
 

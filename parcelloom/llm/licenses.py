@@ -78,7 +78,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, text: str = "text") -
         texts = texts.to_pylist()
         spans = [(row, *span) for row, one in enumerate(texts) for span in paragraph_spans(one)]
         found = [[] for _ in texts]
-        for number, verdict in shared.value.classify([texts[r][start:end] for r, start, end in spans]):
+        paragraphs = [texts[row][start:end] for row, start, end in spans]
+        for number, verdict in shared.value.classify(paragraphs):
             row, start, end = spans[number]
             found[row].append((start, end, *verdict))
         return pa.array(found, pa.list_(pa.struct({n: types[1] for n, types in _FINDINGS.items()})))

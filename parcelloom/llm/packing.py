@@ -61,8 +61,8 @@ def best_fit(
 
 
 def _pack_group(pieces: pa.Table, costs: Mapping[int, float], groups: int) -> pa.Table:
-    order = [("n_tokens", "descending"), *((name, "ascending") for name in ("key", "size", "start"))]
-    pieces = pieces.sort_by(order)
+    ties = [(name, "ascending") for name in ("key", "size", "start")]
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
     pieces = pieces.take(owners(pieces["copies"].to_numpy()))
     bins, offsets, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
     return pa.table(
@@ -126,8 +126,11 @@ def pack_documents(
         f"sequence_id bigint, capacity bigint, offset bigint, key {dict(sizes.dtypes)['key']}, "
         "doc_tokens bigint, start bigint, n_tokens bigint"
     )
-    plan = pieces.groupBy("group").applyInArrow(lambda rows: _pack_group(rows, costs, groups), schema)
-    return plan.withColumnRenamed("key", key)
+    return (
+        pieces.groupBy("group")
+        .applyInArrow(lambda rows: _pack_group(rows, costs, groups), schema)
+        .withColumnRenamed("key", key)
+    )
 
 
 def fill_sequences(

@@ -138,7 +138,7 @@ def corpus_toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being toxic. Labels of `held_out` ones were not learned from."""
+    """Each document's probability of being toxic. No `held_out` one's label was learned from."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     return score_toxicity(docs, corpus_toxicity_model(spark, data_dir)).select(
         "doc_id",
@@ -150,5 +150,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page as plain text, with its number of characters."""
-    pages = extract_main_text(read_corpus(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = read_corpus(spark, data_dir, "pages").select("page_id", "url", "html")
+    pages = extract_main_text(pages)
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

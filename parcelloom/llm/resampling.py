@@ -42,7 +42,8 @@ def bucket_counts(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    tallies = docs.select(whole_text(text).alias("text")).mapInArrow(tally, "bucket long, count long")
+    texts = docs.select(whole_text(text).alias("text"))
+    tallies = texts.mapInArrow(tally, "bucket bigint, count bigint")
     bucket, count = tallies.groupBy("bucket").sum("count").toArrow().columns
     return np.bincount(bucket.to_numpy(), count.to_numpy(), buckets)
 
@@ -55,7 +56,7 @@ def fit_log_ratios(
     buckets: int = 10_000,
     smoothing: float = 1.0,
 ) -> np.ndarray:
-    """For each bucket, the log of its probability in all `target` texts over that in all `raw` ones.
+    """Per bucket, the log of its probability in all `target` texts over that in all `raw` ones.
 
     The target model is smoothed towards the raw one, with `smoothing` counts per bucket. So without
     any target text all ratios are 0 and sampling is uniform, which is warned of.

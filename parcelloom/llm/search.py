@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, of a set of queries against all rows of a table.
 
 Candidates are dealt into shards and queries into blocks, and a task searches one shard's ball tree
-for one block, so neither side has to fit anywhere. Shards are searched in waves that grow eightfold.
+for one block, so neither side has to fit anywhere. Shards are taken in waves that grow eightfold.
 After each wave every query's kth result is shared with all later shards, which prune by it and
 return only what beats it: about 7k rows per query and wave, however many shards there are.
 """

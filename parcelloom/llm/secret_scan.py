@@ -185,8 +185,10 @@ def redact_secrets(
     scanner = docs.sparkSession.sparkContext.broadcast(_scanner(tuple(rules)))
 
     def changed_texts(texts: pa.Array) -> pa.Array:
-        found = zip(texts, scanner.value.scan(texts))
-        changed = [_masked(one.as_py(), spans, placeholder) if spans else None for one, spans in found]
+        changed = [
+            _masked(one.as_py(), spans, placeholder) if spans else None
+            for one, spans in zip(texts, scanner.value.scan(texts))
+        ]
         return pa.array(changed, pa.string())
 
     changed = unused_name(docs, "changed")

@@ -138,7 +138,7 @@ def near_links(
 
 
 def _groups(rows: DataFrame, max_distance: int) -> DataFrame:
-    """For each `fingerprint` of `rows`, its smallest `member` and the `group` that it links into."""
+    """For each `fingerprint` of `rows`, its smallest `member` and the `group` it links into."""
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("member")))
     ends = materialize(near_links(distinct, max_distance)).select(
         F.explode(F.array("high", "low")).alias("fingerprint"), "high"

@@ -78,7 +78,11 @@ def token_ids(text: str = "text", tokenizer: str | None = None) -> Column:
     `tokenizer` is a `.tiktoken` file on the submitting machine, or the folder that holds
     `DEFAULT_VOCABULARY`; it defaults to the folder in `TOKENIZER_DIR`. A null text is empty.
     """
-    return _map_tokens(lambda ids: pa.array(ids).cast(pa.list_(pa.int32())), "array<int>", text, tokenizer)
+
+    def as_lists(ids: list[np.ndarray]) -> pa.Array:
+        return pa.array(ids).cast(pa.list_(pa.int32()))
+
+    return _map_tokens(as_lists, "array<int>", text, tokenizer)
 
 
 def token_count(text: str = "text", tokenizer: str | None = None) -> Column:

@@ -31,7 +31,7 @@ def _margin(models: ClassModels, text: str) -> Column:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the logistic curve that turns their margin into a probability."""
+    """The two language models, and the logistic curve that makes a probability of their margin."""
 
     models: ClassModels
     slope: float

@@ -187,7 +187,8 @@ class WarcReader(source.DataSourceReader):
                 row[column] = int(value) if numeric and value is not None else value
             if not all(_holds(condition, row) for condition in self.filters):
                 continue
-            if wants_block and record.headers.get("content-type", "").startswith("application/http"):
+            is_http = record.headers.get("content-type", "").startswith("application/http")
+            if wants_block and is_http:
                 row["http_head"], row["payload"] = split_http(record.block())
             elif wants_block:
                 row["payload"] = record.block()
@@ -318,7 +319,7 @@ def read_warc(
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:
-    """Add the rows to `folder` as records. A null header is left out and a null payload is empty."""
+    """Add the rows to `folder` as records. A null header is left out; a null payload is empty."""
     register_warc(records.sparkSession)
     uri = StoragePath(records.sparkSession, folder).qualified().rstrip("/")
     records.write.save(uri, "warc", "append", **options)

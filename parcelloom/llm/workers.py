@@ -22,7 +22,7 @@ _ARCHIVE = "parcelloom-workers.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's modules to the executors, once, so that they need not have it installed."""
+    """Send the library's modules to the executors, once, so they need not have it installed."""
     root = Path(parcelloom.__file__).parent
     context = spark.sparkContext
     came_as_archive = not root.is_dir()

@@ -44,7 +44,8 @@ LAYOUTS = {
         <div class="k6">{paragraphs(*REMARKS, tag='div class="k7"')}</div>
         <div class="k8"><h3>More</h3><p>{BLURB}</p></div></div>""",
     "divisions as paragraphs": f"""
-        <div class="k1">{BLURB}</div><div class="k2">{TITLE}{paragraphs(*STORY, tag="div")}</div>""",
+        <div class="k1">{BLURB}</div>
+        <div class="k2">{TITLE}{paragraphs(*STORY, tag="div")}</div>""",
     "layout table": f"""
         <table><tr><td class="a">{MENU}{BLURB}<td class="b">{TITLE}{"<br><br>".join(STORY)}
         <tr><td class="c">{BLURB}</table>""",
@@ -64,12 +65,12 @@ def test_the_article_and_nothing_else(layout):
 
 def test_short_parts_of_an_article_are_kept():
     parts = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>Said</p></blockquote><p>End"
-    page = f"<div class=a>{BLURB}</div><div class=b>{BODY}<table><tr><td>x<td>y</table>{parts}</div>"
+    page = f"<div class=a>{BLURB}</div><div class=b>{BODY}<table><tr><td>x<td>y</table>{parts}"
     assert main_text(page) == " ".join([*STORY, "x y Part one two Said End"])
 
 
 def test_references_white_space_and_inline_markup():
-    page = "<p>\n Caf&eacute; &amp;amp;\t&#x1F600;&nbsp;un<b>bro</b>ken, <a href=x>a&lt;b</a><br>c </p>"
+    page = "<p>\n Caf&eacute; &amp;amp;\t&#x1F600;&nbsp;un<b>bro</b>ken, <a href=x>a&lt;b</a><br>c "
     assert main_text(page) == "Café &amp; 😀 unbroken, a<b c"
 
 
@@ -79,7 +80,8 @@ def test_a_page_without_an_article_and_a_page_without_markup():
 
 
 def test_paths_that_tie_are_both_taken():
-    assert main_text("<div class=a>One, two.</div><div class=b>Six, ten.</div>") == "One, two. Six, ten."
+    page = "<div class=a>One, two.</div><div class=b>Six, ten.</div>"
+    assert main_text(page) == "One, two. Six, ten."
 
 
 def test_deep_and_unbalanced_markup():
@@ -104,7 +106,8 @@ def test_the_job_returns_the_article_elements_of_the_sample(spark, sample_dir):
 
 
 def test_odd_rows(spark, tmp_path):
-    rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>Go on.</p>" * 50_000), *[(None, "u", "😀")] * 2]
+    rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>Go on.</p>" * 50_000)]
+    rows += [(None, "u", "😀")] * 2
     folder = write_corpus(tmp_path, pages=rows)
     assert rows_of(page_texts(spark, folder).drop("text")) == [
         *[(None, "u", 1)] * 2,
@@ -114,5 +117,6 @@ def test_odd_rows(spark, tmp_path):
     ]
     pages = with_clashing_columns(spark.read.parquet(f"{folder}/pages.parquet"))
     pages = pages.withColumn("text", F.lit(0))
-    assert rows_of(extract_main_text(pages.where("page_id = 1")).select("text", "key")) == [("", "kept")]
+    blank = extract_main_text(pages.where("page_id = 1"))
+    assert rows_of(blank.select("text", "key")) == [("", "kept")]
     assert extract_main_text(pages.where("page_id = 9")).collect() == []

@@ -35,7 +35,8 @@ ORDINARY = [
 
 @pytest.fixture(scope="module")
 def model():
-    return LicenseModel(TEMPLATES, [prose(n, n % 60) for n in range(300)] + ["All rights reserved."])
+    lines = [prose(n, n % 60) for n in range(300)]
+    return LicenseModel(TEMPLATES, [*lines, "All rights reserved."])
 
 
 def verdicts(model, paragraphs):
@@ -79,10 +80,11 @@ def test_wrapped_lines_stay_one_paragraph():
 def test_odd_rows(spark):
     notice = "Released under\nthe MIT License."
     texts = [None, "", f"É😀.\n{notice}\nAll rights reserved.", "Word.\n" * 200_000 + notice]
-    docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, notice), (None, notice)]))
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *[(None, notice)] * 2]))
     scanned = scan_licenses(docs, train_license_model(docs))
     assert scanned.columns == docs.columns
-    assert [[entry[:3] for entry in row.licenses] for row in scanned.orderBy("doc_id").collect()] == [
+    rows = scanned.orderBy("doc_id").collect()
+    assert [[entry[:3] for entry in row.licenses] for row in rows] == [
         [(0, 31, "MIT")],
         [(0, 31, "MIT")],
         [],
@@ -104,7 +106,8 @@ def test_the_job_finds_the_notices_of_the_sample_and_nothing_else(spark, large_d
         key: ",".join(family for family, cue in cues.items() if cue in text)
         for key, text in query(large_dir, "SELECT doc_id, text FROM documents")
     }
-    assert dict(document_licenses(spark, large_dir).select("doc_id", "families").collect()) == expected
+    found = document_licenses(spark, large_dir).select("doc_id", "families")
+    assert dict(found.collect()) == expected
     assert set(expected.values()) >= cues.keys()
 
 

@@ -74,7 +74,8 @@ def test_the_cheapest_length_per_token_is_opened_and_then_downsized():
 
 def test_several_lengths_cost_less_than_the_longest_alone():
     chance, costs = random.Random(0), sequence_costs()
-    sizes = sorted((min(8192, int(chance.lognormvariate(6, 1)) + 1) for _ in range(3000)), reverse=True)
+    sizes = [min(8192, int(chance.lognormvariate(6, 1)) + 1) for _ in range(3000)]
+    sizes.sort(reverse=True)
     joint, single = (best_fit(sizes, offered)[2] for offered in (costs, {8192: costs[8192]}))
     assert sum(map(costs.get, joint)) < 0.95 * sum(map(costs.get, single))
 
@@ -100,7 +101,9 @@ def test_nulls_ties_and_a_hot_repeated_row_over_many_groups(spark):
     plan = packed(docs).collect()
     assert_sound(plan, COSTS)
     assert Counter((row.doc_id, row.start, row.n_tokens) for row in plan) == Counter(
-        (key, start, min(16, size - start)) for key, size in rows for start in range(0, size or 0, 16)
+        (key, start, min(16, size - start))
+        for key, size in rows
+        for start in range(0, size or 0, 16)
     )
     assert Counter(packed(docs.repartition(7)).collect()) == Counter(plan)
 

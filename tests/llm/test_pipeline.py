@@ -20,7 +20,8 @@ SECRETS = {600: f"{prose(600)} password=made-up-for-a-test"}
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
-    texts = [*(CLEAN | TOXIC | COPIES | LEAKS | SECRETS).items(), (5, CLEAN[5]), (None, prose("no id"))]
+    texts = list((CLEAN | TOXIC | COPIES | LEAKS | SECRETS).items())
+    texts += [(5, CLEAN[5]), (None, prose("no id"))]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=[(key, text, None, "web", len(text or "")) for key, text in texts],

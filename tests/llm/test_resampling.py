@@ -81,7 +81,8 @@ def test_unseen_good_documents_are_kept_and_junk_is_not(spark, large_dir):
 
 def test_the_job_selects_its_share_of_the_sample(spark, sample_dir):
     [(total,)] = query(sample_dir, "SELECT count(*) FROM documents")
-    outcomes = Counter(row.selected for row in quality_sample(spark, sample_dir, share=0.5).collect())
+    sample = quality_sample(spark, sample_dir, share=0.5)
+    outcomes = Counter(row.selected for row in sample.collect())
     assert outcomes == {True: total - total // 2, False: total // 2}
 
 

@@ -46,7 +46,8 @@ def test_many_shards_blocks_and_ties(spark):
 
 def test_bounds_prune_and_a_shared_floor_prunes_more():
     chance = np.random.default_rng(0)
-    points = np.repeat(chance.integers(-999, 999, (32, 8)), 64, 0) + chance.integers(-9, 9, (2048, 8))
+    centres = chance.integers(-999, 999, (32, 8))
+    points = np.repeat(centres, 64, 0) + chance.integers(-9, 9, (2048, 8))
     ids = np.arange(len(points))
 
     def searched(floor):

@@ -83,7 +83,7 @@ def test_an_automaton_accepts_what_its_pattern_matches(pattern, text):
 def test_any_rule_finds_leftmost_longest_matches(pattern, text):
     expected, reached = [], 0
     for start in range(len(text)):
-        ends = [end for end in range(len(text), start, -1) if re.fullmatch(pattern, text[start:end])]
+        ends = [n for n in range(len(text), start, -1) if re.fullmatch(pattern, text[start:n])]
         if ends and start >= reached:
             expected.append(("any", start, reached := ends[0]))
     assert SecretScanner([Rule("any", pattern)]).scan(pa.array([text, text])) == [expected] * 2
@@ -108,11 +108,12 @@ def test_unsuitable_rules_are_refused(pattern):
 
 
 def test_base_spans_of_tangled_texts(scanner):
-    parts = ["token", "PassWord", "passwd", "ſecret", "secret", "api_key", "APIKEY", "AKIA", "Q7" * 4]
+    parts = "token PassWord passwd ſecret secret api_key APIKEY AKIA Q7Q7Q7Q7".split()
     parts += ["=", "=", ":", " ", '"', "'", "\n", "é", "😀", "-", "0123abcd", "deadbeef", "f", "xyz"]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(4000)]
-    found = [[span for span in own if span[0] in PLAIN_RULES] for own in scanner.scan(pa.array(texts))]
+    scanned = scanner.scan(pa.array(texts))
+    found = [[span for span in own if span[0] in PLAIN_RULES] for own in scanned]
     assert found == list(map(plain_spans, texts))
     assert {span[0] for own in found for span in own} == PLAIN_RULES.keys()
 
@@ -128,7 +129,7 @@ def test_a_match_that_is_too_short_still_uses_up_its_text(scanner):
         ("private_key", "-----BEGIN RSA PRIVATE KEY-----\n", "MadeUp+\n" * 6 + "x==", "\n-----END"),
         ("service_token", "use ", "ghp_" + "MadeUp" * 6, " here"),
         ("web_token", "Bearer ", "eyJMadeUpHeader.MadeUpClaims.MadeUpSignature", ","),
-        ("url_password", "db://ann:", "made-up", "@host.example:5432/x or http://host.example:8080/"),
+        ("url_password", "db://ann:", "made-up", "@db.example:5432/x or http://db.example:8080/"),
     ],
 )
 def test_further_kinds(scanner, kind, before, secret, after):

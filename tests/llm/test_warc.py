@@ -1,4 +1,4 @@
-"""Web archives: round trips, files of other writers, planning and pushdown. All pages are made up."""
+"""Web archives: round trips, other writers' files, planning and pushdown. All pages are made up."""
 
 import gzip
 from datetime import UTC, datetime
@@ -66,15 +66,16 @@ def test_the_job_equals_its_sql(spark, sample_dir, tmp_path):
 
 def test_odd_pages_come_back_whole_and_copies_are_stored_once(spark, tmp_path):
     large, huge = prose("large", 300), "😀 " * 2_000_000
-    rows = [(1, "u1", large), (2, "ü2", large), (2, "ü2", large), (None, None, large), (3, "u", huge)]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    rows = [(1, "u1", large), *[(2, "ü2", large)] * 2, (None, None, large), (3, "u", huge)]
+    pages = with_clashing_columns(spark.createDataFrame(rows, ["page_id", "url", "html"]))
     folder = tmp_path / "a folder"
     archive_pages(pages, str(folder), captured_at=datetime(2024, 5, 6, tzinfo=UTC))
     restored = read_pages(spark, str(folder))
     assert_same_rows(restored.select("page_id", "url", "html"), rows)
     assert rows_of(restored.where("refers_to = 2").select("page_id")) == [(None,), (1,)]
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
-    assert (stored.count(large.encode()), stored.count(b"WARC-Date: 2024-05-06T00:00:00Z")) == (2, 5)
+    assert stored.count(large.encode()) == 2
+    assert stored.count(b"WARC-Date: 2024-05-06T00:00:00Z") == 5
 
 
 def test_an_empty_table(spark, tmp_path):
@@ -88,7 +89,7 @@ def test_files_of_other_writers(reader, tmp_path, packing):
     chunks = b"5\r\n%b\r\n%x;x\r\n%b\r\n0\r\n\r\n" % (body[:5], len(body) - 5, body[5:])
     http, nested = "Content-Type: application/http\r\n", foreign_record("resource", b"x" * 200_000)
     records = [
-        foreign_record("warcinfo", b"", "WARC-IP-Address: one\r\n two\r\nWARC-IP-Address: three\r\n"),
+        foreign_record("warcinfo", b"", "WARC-IP-Address: one\r\n two\r\nWARC-IP-Address:three\n"),
         foreign_record("response", head + chunks, http),
         foreign_record("resource", nested),
         foreign_record("response", head + b"stored as decoded", http),
@@ -181,8 +182,10 @@ def test_later_filters_do_not_disturb_one_another(spark, tmp_path):
 
 
 def test_records_that_were_read_can_be_written_again(spark, tmp_path):
-    more = "WARC-Record-ID: <a>\r\nWARC-Date: 2024\r\nX-Note: kept\r\nContent-Type: application/http\r\n"
-    (tmp_path / "in.warc").write_bytes(foreign_record("response", b"HTTP/1.1 200\r\n\r\nbody", more))
+    more = "WARC-Record-ID: <a>\r\nWARC-Date: 2024\r\nX-Note: kept\r\n"
+    more += "Content-Type: application/http\r\n"
+    record = foreign_record("response", b"HTTP/1.1 200\r\n\r\nbody", more)
+    (tmp_path / "in.warc").write_bytes(record)
     records = read_warc(spark, str(tmp_path / "in.warc"))
     write_warc(records, str(tmp_path / "out"))
     copy = read_warc(spark, str(tmp_path / "out"))
