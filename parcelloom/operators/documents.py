@@ -1,5 +1,6 @@
 """Turning columns of JSON documents into columns of values."""
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
@@ -10,6 +11,12 @@ from parcelloom.functions.measures import is_true
 
 WELL_FORMED = "well_formed"
 
+# The setting under which a variant reads a repeated key as a struct does.
+LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Member names that no sender can foresee.
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,19 +59,21 @@ def parse_json(df: DataFrame, column: str, schema: str, values: Mapping[str, Col
     """Add `values`, which refer to the document read by `schema` as `body`, and `well_formed`.
 
     Spark's parser stops after the first value and salvages what it can from a broken one. So the
-    document is read inside an envelope whose last member is reached only past a complete value.
+    document is read as the first member of an envelope, which must come out with exactly its own
+    two members: anything after the document adds to them or keeps the second from being reached.
     The parser also objects to a member of an unexpected type, which is no fault of syntax; those
     few documents get a second look.
     """
-    envelope = F.concat(F.lit('{"body":'), F.col(column), F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {schema}, complete boolean, suspect string", _STRICT_JSON)
-    suspect = F.col("_parsed.suspect")
+    before, after = '{"members":{"%s":' % _OPENING, ',"%s":null}}' % _CLOSING
+    envelope = F.concat(F.lit(before), F.col(column), F.lit(after))
+    parsed = F.from_json(envelope, f"members map<string, {schema}>, suspect string", _STRICT_JSON)
+    members, suspect = F.col("_parsed.members"), F.col("_parsed.suspect")
     well_formed = (
-        F.col("_parsed.body").isNotNull()
-        & is_true("_parsed.complete")
+        F.col("body").isNotNull()
+        & is_true(F.map_keys(members) == F.lit([_OPENING, _CLOSING]))
         & (suspect.isNull() | F.json_object_keys(suspect).isNotNull())
     )
-    documents = df.withColumn("_parsed", parsed).select("*", "_parsed.body")
+    documents = df.withColumn("_parsed", parsed).withColumn("body", F.get(F.map_values(members), 0))
     return compute_once(documents, {**values, WELL_FORMED: well_formed}).drop("_parsed", "body")
 
 

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.contacts import email_key, resolve_phone
-from parcelloom.operators.documents import WELL_FORMED, flatten_json, json_members, parse_json
+from parcelloom.operators.documents import (
+    LAST_KEY_WINS,
+    WELL_FORMED,
+    flatten_json,
+    json_members,
+    parse_json,
+)
 from parcelloom.operators.records import empty_groups, stack
 from parcelloom.session import temporary_settings
 from parcelloom.sources.feeds import (
@@ -60,7 +66,7 @@ def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = stack(
         *[read_feed(spark, data_dir, feed).withColumn("feed", F.lit(feed)) for feed in FEEDS]
     )
-    with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with temporary_settings(spark, LAST_KEY_WINS):
         shapes = materialize(
             parse_json(messages, "doc", "variant", {"content": F.col("body")})
             .where(WELL_FORMED)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelloom.operators.documents import flatten_json, json_members
+from parcelloom.plans.quality import loads
 from parcelloom.sources.feeds import pickup_scans
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, feed, rows_of
 
 FIELDS = {"a": "a", "c": "b.c"}
 
@@ -21,7 +22,8 @@ def documents(spark):
 def test_only_one_whole_object_is_well_formed(documents):
     broken = [None, "", "null", "5", '[{"a":1}]', '{"a":1', '{"a":1,"b":{"c":2}', '{"a":1}}']
     broken += ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', "{'a':1}", '{"a":NaN}']
-    broken += ['{"b":{"c":1,},"a":1}']
+    broken += ['{"b":{"c":1,},"a":1}', '{"a":1},"b":2', '{"a":1},"b":{}', '{"a":1},"b":null}} x']
+    broken += ['{"a":1},"complete":true} x', '{"a":1}},"x":{"y":1', '{}},"members":{"x":{"a":1}']
     assert flatten_json(documents(*broken), "doc", FIELDS).collect() == []
 
 
@@ -79,3 +81,18 @@ def test_members_at_any_depth_but_not_inside_arrays(documents):
 def test_an_escaped_pickup_code_is_not_overlooked(documents):
     scan = '{"code":"P\\u0045C","date":"2024-01-01 10:00:00","expedition":{"idExpedition":7}}'
     assert [row.id_expedition for row in pickup_scans(documents(scan)).collect()] == ["7"]
+
+
+@pytest.mark.parametrize("load", [loads.announcement_load_quarantine, loads.tracking_events_load])
+def test_both_loads_set_aside_a_document_that_closes_early(spark, data, tmp_path, load):
+    time = "2024-01-01 10:00:00"
+    announcement = {"idExpedition": 1, "numeroExpedition": 1, "codeMarque": 1, "dateAnnonce": time}
+    messages = feed(*[announcement | {"code": "PEC", "date": time, "expedition": announcement}] * 3)
+    messages[1]["doc"] += ',"lirem":"FR-1"'
+    messages[2]["doc"] += ',"complete":true} junk'
+    load(spark, data(announcements=messages, tracking_events=messages), output=str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "outcome=quarantined"))
+    assert {(row.message_id, row.reason) for row in quarantine.collect()} == {
+        (1, "malformed"),
+        (2, "malformed"),
+    }
