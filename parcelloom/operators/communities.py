@@ -16,7 +16,7 @@ def _precedence(volume: str, community: str) -> Column:
 
 
 def _best_moves(links: DataFrame, total: float) -> DataFrame:
-    """Each `community` whose most rewarding merger is `into` a heavier one, with its `gain`.
+    """Each `community` whose most rewarding merger is `into` a heavier one.
 
     Moving only towards the heavier side keeps two communities from just swapping names.
     """
@@ -32,30 +32,30 @@ def _best_moves(links: DataFrame, total: float) -> DataFrame:
         between.groupBy("a", "volume_a")
         .agg(F.max(offer).alias("best"))
         .where((F.col("best.gain") > 0) & (F.col("best.partner") > _precedence("volume_a", "a")))
-        .select("a", "best.partner.community", "best.gain")
-        .toDF("community", "into", "gain")
+        .select("a", "best.partner.community")
+        .toDF("community", "into")
     )
 
 
 def _relabel(df: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moved = lookup_join(df, moves.select("community", "into"), {column: "community"})
+    moved = lookup_join(df, moves, {column: "community"})
     return moved.withColumn(column, F.coalesce("into", column)).drop("into")
 
 
-def modularity_communities(links: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def modularity_communities(links: DataFrame) -> DataFrame:
     """Assign each `node` a `community` by merging neighbours while that raises modularity.
 
     `links` is a stored table of `a`, `b` and `weight` that lists every link in both directions. In
     a pass all communities choose at once, and the graph is contracted, so it shrinks by about half.
-    It ends after the first pass that gains less than `min_gain`. Only linked nodes ever merge.
+    It ends when no merger gains anything. Only linked nodes ever merge.
     """
     total = links.agg(F.sum("weight")).first()[0]
     members = links.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct()
     while total:
         moves = materialize(_best_moves(links, total))
-        members = _relabel(members, "community", moves)
-        if moves.agg(F.zeroifnull(F.sum("gain"))).first()[0] <= min_gain:
+        if moves.isEmpty():
             break
+        members = materialize(_relabel(members, "community", moves))
         contracted = _relabel(_relabel(links, "a", moves), "b", moves)
         links = materialize(contracted.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
     return members

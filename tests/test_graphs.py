@@ -10,7 +10,7 @@ from parcelloom.operators.communities import modularity_communities
 from parcelloom.operators.graphs import connected_components, find_roots, roots_and_descendants
 from parcelloom.plans.customers.networks import sender_influence_rank
 from parcelloom.plans.deliveries.catchments import point_catchment_areas
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, delivery, rows_of, sql_rows
 
 
 def smallest_reachable(pairs):
@@ -123,3 +123,16 @@ def test_catchment_areas_are_as_tight_as_departments(spark, large_dir):
 
 def test_no_areas_without_deliveries(spark, empty_dir):
     assert point_catchment_areas(spark, empty_dir).collect() == []
+
+
+def test_dense_departments_are_found_although_early_passes_gain_little(spark, data):
+    chance = random.Random(0)
+    events = [
+        delivery(recipient_email=f"{customer}@x", delivery_point_code=f"{customer % 4}-{point:03d}")
+        for customer in range(12_000)
+        for point in chance.sample(range(500), 20)
+    ]
+    areas = point_catchment_areas(spark, data(parcel_events=events))
+    assert {(row.point_code[0], row.area, row.area_size) for row in areas.collect()} == {
+        (department, f"{department}-000", 500) for department in "0123"
+    }
