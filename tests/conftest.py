@@ -7,7 +7,7 @@ import pytest
 
 from parcelloom.session import build_session
 from tests.awkward import AwkwardTables
-from tests.support import write_tables
+from tests.support import EventLog, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,15 +29,21 @@ def spark(tmp_path_factory):
         yield session
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Enough rows to judge estimates and models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +65,9 @@ def empty_dir(tmp_path_factory):
 def data(tmp_path_factory):
     """Makes a new data folder from rows given by table name."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def event_log(spark, tmp_path_factory):
+    """Records what Spark does inside a `with` block."""
+    return EventLog(spark, tmp_path_factory.mktemp("events"))

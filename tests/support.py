@@ -111,6 +111,38 @@ def executed_plan(df: DataFrame) -> str:
     return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", text.getvalue())
 
 
+class EventLog:
+    """Spark's event log of a `with` block, which also has the plans of writes and stored steps."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        jvm, self._context, self._folder = spark._jvm, spark._jsc.sc(), folder
+        plain = self._context.getConf().set("spark.eventLog.compress", "false")
+        self._listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events",
+            jvm.scala.Option.empty(),
+            jvm.java.net.URI(folder.as_uri()),
+            plain.set("spark.eventLog.rolling.enabled", "false"),
+        )
+        self.text = ""
+
+    def __enter__(self) -> None:
+        self._context.listenerBus().waitUntilEmpty()
+        self._listener.start()
+        self._context.addSparkListener(self._listener)
+
+    def __exit__(self, *_) -> None:
+        self._context.listenerBus().waitUntilEmpty()
+        self._context.removeSparkListener(self._listener)
+        self._listener.stop()
+        self.text = (self._folder / "events").read_text(encoding="utf-8")
+
+    @property
+    def rows_read(self) -> int:
+        """The rows that all tasks together read from files."""
+        counts = re.findall(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)', self.text)
+        return sum(map(int, counts))
+
+
 def delivery(**values) -> dict:
     """A row of the event log for a French delivery to a staffed point in June 2024."""
     defaults = {
