@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions import ColumnOrName, as_column
@@ -67,7 +67,10 @@ def _cancel_out(left: Column, right: Column) -> Column:
 
 
 def pseudonym(value: ColumnOrName, secret: str) -> Column:
-    """HMAC-SHA256 (RFC 2104) of the value under `secret`, in hexadecimal. Null stays null."""
+    """HMAC-SHA256 (RFC 2104) of the value under `secret`, in hexadecimal. Null stays null.
+
+    The key enters the query as a row of data, since a literal would show in plans and event logs.
+    """
     if not secret:
         raise ValueError("the pseudonym secret must not be empty")
     block_size = hashlib.sha256().block_size
@@ -75,6 +78,8 @@ def pseudonym(value: ColumnOrName, secret: str) -> Column:
     if len(key) > block_size:
         key = hashlib.sha256(key).digest()
     key = key.ljust(block_size, b"\0")
-    inner_pad, outer_pad = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    padded = [bytes(byte ^ pad for byte in key) for pad in (0x36, 0x5C)]
+    pads = SparkSession.active().createDataFrame([padded], "inner_pad binary, outer_pad binary")
+    inner_pad, outer_pad = (pads.agg(F.first(name)).scalar() for name in pads.columns)
     inner = F.sha2(F.concat(inner_pad, as_column(value).cast("binary")), 256)
     return F.sha2(F.concat(outer_pad, F.unhex(inner)), 256)

@@ -91,3 +91,13 @@ def test_the_secret_comes_from_the_environment_or_is_used_once(spark, folder, mo
     monkeypatch.delenv(privacy.SECRET_VARIABLE)
     with pytest.warns(UserWarning, match="unset"):
         assert tokens() != tokens()
+
+
+def test_no_form_of_the_secret_reaches_the_event_log(spark, folder, event_log):
+    secret = "made up for the test"
+    with event_log:
+        privacy.pseudonymous_activity_export(spark, folder, secret=secret).collect()
+    masked = [bytes(byte ^ pad for byte in secret.encode()) for pad in (0, 0x36, 0x5C)]
+    logged = event_log.text.lower()
+    assert "sha2(" in logged
+    assert not [form for form in (secret, *map(bytes.hex, masked)) if form in logged]
