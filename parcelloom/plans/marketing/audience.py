@@ -122,9 +122,10 @@ def contactable_web_audience(
     run_date: date = DEFAULT_RUN_DATE,
     months: int = ACTIVITY_MONTHS,
     country: str = HOME_COUNTRY,
+    optout_path: str | None = None,
 ) -> DataFrame:
     """Export as CSV every web user who may be e-mailed, as a client or prospect, by recency."""
-    optouts = read_keyed_records(spark, data_dir, OPTOUT)
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path)
     users = keyed_by_email(_read_users(spark, data_dir, country), "email").select("id", "email_key")
     events = recent_activity(read_table(spark, data_dir, "parcel_events"), run_date, months)
     activity = (
@@ -147,11 +148,10 @@ def contactable_web_audience(
     return audience
 
 
-def _describe_extract(spark: SparkSession, extract: str, folder: str, multiline: bool) -> DataFrame:
-    published = read_csv(spark, folder, multiline=multiline)
+def _describe_extract(extract: str, published: DataFrame, folder: StoragePath) -> DataFrame:
     return published.agg(
         F.lit(extract).alias("extract"),
-        F.lit(len(StoragePath(spark, folder).glob("*.csv"))).alias("file_count"),
+        F.lit(len(folder.glob("*.csv"))).alias("file_count"),
         F.lit(len(published.columns)).alias("column_count"),
         F.count("*").alias("row_count"),
     )
@@ -166,6 +166,8 @@ def marketing_extract_run(
     run_date: date = DEFAULT_RUN_DATE,
     optin_path: str | None = None,
     optout_path: str | None = None,
+    optout_column: str | None = None,
+    nulls: str = "strict",
     single_file: bool = True,
 ) -> DataFrame:
     """Publish the dated opt-in file and the web audience file, and describe both as published.
@@ -178,11 +180,19 @@ def marketing_extract_run(
     if first.contains(second) or second.contains(first):
         raise ValueError("the two extracts need separate output folders")
 
-    contacts = clean_optin_list(spark, data_dir, optin_path=optin_path, optout_path=optout_path)
-    audience = _read_audience(spark, data_dir, run_date, ACTIVITY_MONTHS, HOME_COUNTRY)
+    contacts = clean_optin_list(
+        spark,
+        data_dir,
+        optin_path=optin_path,
+        optout_path=optout_path,
+        optout_column=optout_column,
+        nulls=nulls,
+    )
+    # Its names may hold line breaks, so only one task could count the audience in the file itself.
+    audience = materialize(_read_audience(spark, data_dir, run_date, ACTIVITY_MONTHS, HOME_COUNTRY))
     publish_optin(contacts, optin_folder, run_date, single_file)
     write_csv(audience, audience_folder, single_file=single_file)
     return stack(
-        _describe_extract(spark, "optin", optin_folder, multiline=False),
-        _describe_extract(spark, "web_audience", audience_folder, multiline=True),
+        _describe_extract("optin", read_csv(spark, optin_folder), first),
+        _describe_extract("web_audience", audience, second),
     )

@@ -22,13 +22,13 @@ AUDIENCE_FIELDS = ("first_name", "postal_code", "source")
 DELTA_FILE_PREFIX = "Audience_Delta"
 
 
-def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _decisions(
+    spark: SparkSession, data_dir: str, optin_path: str | None, optout_path: str | None
+) -> DataFrame:
     """The records of both lists, told apart by `opted_out`."""
-    lists = [
-        read_keyed_records(spark, data_dir, layout).withColumn("opted_out", F.lit(layout is OPTOUT))
-        for layout in (OPTIN, OPTOUT)
-    ]
-    return stack(*lists)
+    optins = read_keyed_records(spark, data_dir, OPTIN, optin_path)
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path)
+    return stack(optins, optouts.withColumn("opted_out", F.lit(True))).fillna(False, ["opted_out"])
 
 
 def _daily_states(decisions: DataFrame) -> DataFrame:
@@ -38,7 +38,14 @@ def _daily_states(decisions: DataFrame) -> DataFrame:
     return decisions.dropna(subset=["day"]).groupBy("email_key", "day").agg(state.alias("state"))
 
 
-def consent_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def consent_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
     """Store the periods during which each address was opted in or out, as proof of consent.
 
     A period runs from `valid_from` until the day before `valid_to`, which is null while it lasts.
@@ -46,7 +53,7 @@ def consent_history(spark: SparkSession, data_dir: str, *, output: str | None =
     # An address has at most one state per day, which bounds this window.
     by_day = Window.partitionBy("email_key").orderBy("valid_from")
     periods = (
-        _daily_states(_decisions(spark, data_dir))
+        _daily_states(_decisions(spark, data_dir, optin_path, optout_path))
         .withColumnRenamed("day", "valid_from")
         .withColumn("previous", F.lag("state").over(by_day))
         .where(~F.col("state").eqNullSafe(F.col("previous")))
@@ -57,7 +64,13 @@ def consent_history(spark: SparkSession, data_dir: str, *, output: str | None =
     return write_parquet(periods, output_folder(spark, output, "consent_history"))
 
 
-def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_at_order_time(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
     """Every order with the consent that its recipient had on that day: `in`, `out` or `unknown`."""
     orders = customer_orders(read_table(spark, data_dir, "parcel_events"))
     # With the filter that the join implies already in place, both uses share one scan of the log.
@@ -65,7 +78,7 @@ def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     # Consent is worked out per address and day, which bounds the window, and then looked up.
     decision = F.when(F.isnotnull("state"), F.struct("day", "state"))
     standing = (
-        _daily_states(stack(_decisions(spark, data_dir), orders))
+        _daily_states(stack(_decisions(spark, data_dir, optin_path, optout_path), orders))
         .withColumn("last", F.max(decision).over(Window.partitionBy("email_key").orderBy("day")))
         .dropna(subset=["last"])
     )
@@ -78,19 +91,26 @@ def consent_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def consent_conflicts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
     """Opted-out addresses that the opt-in files, web users or accounts still list as opted in.
 
     `resubscribed` marks those whose latest opt-in record is newer than their latest opt-out.
     """
     users = read_table(spark, data_dir, "web_users").where("is_email_optin")
     accounts = read_table(spark, data_dir, "accounts").where("estabonneoptinmr AND membreactif")
+    records = read_keyed_records(spark, data_dir, OPTIN, optin_path)
     optins = {
-        "optin_records": read_keyed_records(spark, data_dir, OPTIN).select("email_key", "day"),
+        "optin_records": records.select("email_key", "day"),
         "optin_web_users": keyed_by_email(users, "email").select("email_key"),
         "optin_accounts": keyed_by_email(accounts, "email").select("email_key"),
     }
-    optouts = read_keyed_records(spark, data_dir, OPTOUT).select("email_key", "day")
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path).select("email_key", "day")
     origins = {**optins, "optouts": optouts}
     origin, day = F.col("origin"), F.col("day")
     return (
@@ -107,14 +127,19 @@ def consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def optout_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def optout_near_matches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
     """Opt-in addresses that are one typo away from an opt-out, and so escape its suppression.
 
     `edit` tells how the opt-out address arises from the opt-in one.
     """
-    addresses = materialize(
-        _decisions(spark, data_dir).groupBy("email_key").agg(F.bool_or("opted_out").alias("out"))
-    )
+    decisions = _decisions(spark, data_dir, optin_path, optout_path)
+    addresses = materialize(decisions.groupBy("email_key").agg(F.bool_or("opted_out").alias("out")))
     optins = addresses.where(~F.col("out")).select(F.col("email_key").alias("optin_key"))
     optouts = addresses.where("out").select(F.col("email_key").alias("optout_key"))
     return one_edit_pairs(optins, optouts)
@@ -153,6 +178,8 @@ def audience_delta_export(
     output: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     first_run_months: int = 12,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
     single_file: bool = True,
 ) -> DataFrame:
     """Export what changed in the mailing audience since the last run, and store the new audience.
@@ -164,7 +191,7 @@ def audience_delta_export(
     folder = output_folder(spark, output, "audience_delta_export")
     audience = StoredTable(spark, f"{folder}/audience", ["email_key"])
     changes = StoredTable(spark, f"{folder}/changes")
-    decisions = _decisions(spark, data_dir)
+    decisions = _decisions(spark, data_dir, optin_path, optout_path)
     batch = run_date.isoformat()
     if audience.last_batch is None:
         start = shift_months(run_date, -first_run_months)

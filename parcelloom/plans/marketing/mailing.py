@@ -11,15 +11,15 @@ from parcelloom.operators.joins import lookup_join, suppress
 from parcelloom.operators.ordered import running_values
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.consent_files import (
+    ADDRESS_HEADERS,
     OPTIN,
     OPTOUT,
-    parse_records,
     read_csv,
     read_files,
     read_keyed_records,
+    read_records,
 )
 from parcelloom.sources.sinks import write_csv, write_dated_csv
-from parcelloom.sources.tables import read_table
 from parcelloom.workspace import materialize, output_folder
 
 # The campaign tool picks up `Base_Optin_<yyyyMMdd>.csv`.
@@ -32,18 +32,21 @@ def clean_optin_list(
     *,
     optin_path: str | None = None,
     optout_path: str | None = None,
-    optout_column: str = OPTOUT.address,
+    optout_column: str | None = None,
     nulls: str = "strict",
 ) -> DataFrame:
     """The opt-in records, unchanged and repeats included, whose address has not opted out.
 
     The lists are read from the CSV files at the two paths, or else from their tables of lines.
+    The opt-out addresses are in `optout_column`, by default `email` or `email_optout`.
     With `strict` nulls, one opt-out record without an address empties the result, since it might
     be anyone's; `ignore` skips such records.
     """
     optin = read_files(spark, data_dir, OPTIN, optin_path)
     optout = read_files(spark, data_dir, OPTOUT, optout_path)
-    return suppress(optin, optout, OPTIN.address, optout_column, nulls)
+    headed = (column for column in optout.columns if column in ADDRESS_HEADERS)
+    column = optout_column or next(headed, OPTOUT.address)
+    return suppress(optin, optout, OPTIN.address, column, nulls)
 
 
 def publish_optin(contacts: DataFrame, folder: str, run_date: date, single_file: bool) -> None:
@@ -61,58 +64,83 @@ def export_clean_optin(
     run_date: date = DEFAULT_RUN_DATE,
     optin_path: str | None = None,
     optout_path: str | None = None,
+    optout_column: str | None = None,
+    nulls: str = "strict",
     single_file: bool = True,
 ) -> DataFrame:
     """Publish `clean_optin_list` as one dated CSV file, and return the records of that file."""
-    contacts = clean_optin_list(spark, data_dir, optin_path=optin_path, optout_path=optout_path)
+    contacts = clean_optin_list(
+        spark,
+        data_dir,
+        optin_path=optin_path,
+        optout_path=optout_path,
+        optout_column=optout_column,
+        nulls=nulls,
+    )
     folder = output_folder(spark, output, "export_clean_optin")
     publish_optin(contacts, folder, run_date, single_file)
     return read_csv(spark, folder, fields=contacts.columns).select("_metadata.file_name", "*")
 
 
-def _without_optouts(spark: SparkSession, data_dir: str, contacts: DataFrame) -> DataFrame:
+def _without_optouts(contacts: DataFrame, optouts: DataFrame) -> DataFrame:
     """The contacts, which have one row per `email_key`, that never opted out.
 
     Spark would move an anti join below the caller's grouping, where a repeated address is still a
     hot key. An outer join stays above it and reuses its partitioning.
     """
-    optouts = read_keyed_records(spark, data_dir, OPTOUT).groupBy("email_key").count()
+    optouts = optouts.groupBy("email_key").count()
     return contacts.join(optouts, "email_key", "left").where(F.col("count").isNull()).drop("count")
 
 
-def campaign_mailing_list(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
-) -> DataFrame:
-    """Export a CSV list that is ready to send: valid addresses, each once, none opted out.
-
-    An address's details come from its latest opt-in record.
-    """
+def latest_contacts(records: DataFrame) -> DataFrame:
+    """Each `email_key` with the details of its latest opt-in, and its number of `records`."""
     details = F.struct("contact_id", "first_name", "postal_code", F.col("day").alias("date_optin"))
-    contacts = (
-        read_keyed_records(spark, data_dir, OPTIN)
-        .where(is_valid_email("email_key"))
-        .groupBy("email_key")
+    return (
+        records.groupBy("email_key")
         .agg(
             F.max_by(details, F.struct("day", "file_name", "line_no")).alias("details"),
             F.count("*").alias("records"),
         )
         .select("email_key", "details.*", "records")
     )
-    mailing = materialize(_without_optouts(spark, data_dir, contacts))
+
+
+def campaign_mailing_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
+    """Export a CSV list that is ready to send: valid addresses, each once, none opted out.
+
+    An address's details come from its latest opt-in record.
+    """
+    optins = read_keyed_records(spark, data_dir, OPTIN, optin_path)
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path)
+    contacts = latest_contacts(optins.where(is_valid_email("email_key")))
+    mailing = materialize(_without_optouts(contacts, optouts))
     write_csv(mailing, output_folder(spark, output, "campaign_mailing_list"))
     return mailing
 
 
-def optin_source_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def optin_source_yield(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
     """How many of each source's opt-in records end up as addresses that can be mailed.
 
     Each record counts once, under the first that applies: `no_address`, `invalid`, `opted_out`,
     `repeated` within its source, or `mailable`.
     """
-    optins = parse_records(read_table(spark, data_dir, OPTIN.table), OPTIN)
+    optins = read_records(spark, data_dir, OPTIN, optin_path)
     addresses = optins.groupBy("source", email_key(OPTIN.address).alias("email_key")).count()
-    optouts = read_keyed_records(spark, data_dir, OPTOUT).select("email_key").distinct()
-    judged = lookup_join(addresses, optouts.withColumn("listed", F.lit(True)), "email_key")
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path).select("email_key")
+    judged = lookup_join(addresses, optouts.distinct().withColumn("listed", F.lit(1)), "email_key")
     valid, listed, records = is_valid_email("email_key"), F.isnotnull("listed"), F.col("count")
     outcomes = {
         "records": records,
@@ -153,17 +181,19 @@ def campaign_control_group(
     output: str | None = None,
     seed: int = 0,
     one_in: int = 10,
+    optin_path: str | None = None,
+    optout_path: str | None = None,
 ) -> DataFrame:
     """Hold out a random tenth of the audience in every department, to measure a campaign's effect.
 
     The two lists are written as CSV to the subfolders `target` and `control`.
     """
     contacts = (
-        read_keyed_records(spark, data_dir, OPTIN)
+        read_keyed_records(spark, data_dir, OPTIN, optin_path)
         .groupBy("email_key")
         .agg(F.min(department("postal_code")).alias("department"))
     )
-    audience = _without_optouts(spark, data_dir, contacts)
+    audience = _without_optouts(contacts, read_keyed_records(spark, data_dir, OPTOUT, optout_path))
     arms = materialize(assign_arms(audience, "department", seed, one_in))
     folder = output_folder(spark, output, "campaign_control_group")
     for arm in ("target", "control"):

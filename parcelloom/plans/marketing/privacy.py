@@ -30,9 +30,10 @@ ADDRESS_COLUMNS = DELETED_FROM | BLANKED_IN
 CUSTOMER_TABLES = (*ADDRESS_COLUMNS, "addresses")
 
 
-def _erased_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_erased_keys(spark: SparkSession, data_dir: str, optout_path: str | None) -> DataFrame:
     """The distinct addresses to erase, marked for broadcast if their measured size allows it."""
-    requests = read_keyed_records(spark, data_dir, OPTOUT).where(F.col("motif") == ERASURE_MOTIVE)
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path)
+    requests = optouts.where(F.col("motif") == ERASURE_MOTIVE)
     keys = materialize(requests.select("email_key").distinct())
     size = keys.agg(F.zeroifnull(F.sum(F.octet_length("email_key")))).first()[0]
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
@@ -103,7 +104,13 @@ def _erasure_report(originals: dict[str, DataFrame], copies: dict[str, DataFrame
     )
 
 
-def contact_erasure(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def contact_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    optout_path: str | None = None,
+) -> DataFrame:
     """Carry out the erasure requests on copies of the customer tables, and report what was touched.
 
     Accounts and their billing addresses are deleted; parcels and events stay but lose the address.
@@ -112,7 +119,7 @@ def contact_erasure(spark: SparkSession, data_dir: str, *, output: str | None =
     folder = output_folder(spark, output, "contact_erasure")
     if is_data_folder(spark, data_dir, folder):
         raise ValueError("the cleaned copies must not replace the input tables")
-    erased_keys = _erased_keys(spark, data_dir)
+    erased_keys = read_erased_keys(spark, data_dir, optout_path)
     originals = {name: read_table(spark, data_dir, name) for name in CUSTOMER_TABLES}
     copies = {
         name: write_parquet(rows, table_path(folder, name))

@@ -3,14 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelloom.functions.contacts import email_key
 from parcelloom.functions.periods import readable_date
 from parcelloom.operators.documents import compute_once
-from parcelloom.operators.records import keyed_by_email
+from parcelloom.operators.joins import lookup_join
 from parcelloom.sources.tables import read_table
-from parcelloom.workspace import scratch_folder
+from parcelloom.workspace import materialize, scratch_folder
+
+# Either list may head its address column by either name.
+ADDRESS_HEADERS = ("email", "email_optout")
 
 
 @dataclass(frozen=True)
@@ -94,14 +98,92 @@ def parse_records(lines: DataFrame, layout: ConsentList) -> DataFrame:
     return split_lines(lines.where(is_record()), layout).drop("line")
 
 
+def with_key_and_day(records: DataFrame, layout: ConsentList) -> DataFrame:
+    """Add each record's `email_key` and readable `day`, or nulls."""
+    return records.withColumns(
+        {"email_key": email_key(layout.address), "day": readable_date(layout.day)}
+    )
+
+
 def keyed_records(records: DataFrame, layout: ConsentList) -> DataFrame:
-    """The records that have an address, with its `email_key` and their readable `day` or null."""
-    return keyed_by_email(records, layout.address).withColumn("day", readable_date(layout.day))
+    """`with_key_and_day`, of the records that have an address."""
+    return with_key_and_day(records, layout).where(F.isnotnull("email_key"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name`, `line_no` and `line` of each line of a UTF-8 file, or of a folder of them.
+
+    Lines end in LF or CRLF. A large file is read by many tasks, whose line counts are added up.
+    """
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    pieces = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            name.alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = (
+        pieces.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .select("file_name", "block", (so_far - F.col("last")).alias("shift"))
+    )
+    numbered = lookup_join(pieces, shifts, ["file_name", "block"], "inner")
+    return materialize(numbered.selectExpr("file_name", "serial + shift AS line_no", "line"))
+
+
+def split_by_header(lines: DataFrame, layout: ConsentList) -> DataFrame:
+    """Add the list's fields to every raw line, each from where the file's own header puts it.
+
+    A field is null in the header itself and if the header lacks it. `has_address` tells whether the
+    header has one of `ADDRESS_HEADERS`; the first of them is the address.
+    """
+    headers = lines.where(F.col("line_no") == 1)
+    widest = headers.agg(F.max(F.size(F.split("line", layout.separator)))).first()[0] or 1
+    positions = [f"field{number}" for number in range(widest)]
+    parsed = F.from_csv("line", _text_schema(positions), _csv_options(layout.separator))
+    values = F.array(*[F.col("_fields")[position] for position in positions])
+
+    def place(*names: str) -> Column:
+        places = F.array(*[F.nullifzero(F.array_position(values, name)) for name in names])
+        return (F.array_min(places) - 1).cast("int")
+
+    places = headers.withColumn("_fields", parsed).select(
+        "file_name",
+        *[place(*ADDRESS_HEADERS if f == layout.address else [f]).alias(f) for f in layout.fields],
+    )
+    located = lookup_join(lines, materialize(places.distinct()), "file_name")
+    return (
+        compute_once(located, {"_fields": parsed})
+        .withColumn("has_address", F.isnotnull(layout.address))
+        .withColumns({f: F.when(is_record(), F.get(values, F.col(f))) for f in layout.fields})
+        .drop("_fields")
+    )
+
+
+def read_records(
+    spark: SparkSession, data_dir: str, layout: ConsentList, path: str | None = None
+) -> DataFrame:
+    """A list's records with `file_name` and `line_no`, from the CSV files at `path` or its table.
 
+    Files may order their columns freely. One without an address column fails the job, since its
+    records would otherwise be ignored.
+    """
+    if not path:
+        return parse_records(read_table(spark, data_dir, layout.table), layout)
+    fault = F.raise_error(F.format_string("%s has no address column", "file_name"))
+    records = split_by_header(read_lines(spark, path), layout).where(is_record())
+    address = F.when(F.col("has_address"), F.col(layout.address)).otherwise(fault)
+    return records.withColumn(layout.address, address).drop("line", "has_address")
 
-def read_keyed_records(spark: SparkSession, data_dir: str, layout: ConsentList) -> DataFrame:
-    """`keyed_records` of a list's table of lines."""
-    return keyed_records(parse_records(read_table(spark, data_dir, layout.table), layout), layout)
+
+def read_keyed_records(
+    spark: SparkSession, data_dir: str, layout: ConsentList, path: str | None = None
+) -> DataFrame:
+    """`keyed_records` of `read_records`."""
+    return keyed_records(read_records(spark, data_dir, layout, path), layout)
 
 
 def restore_files(lines: DataFrame, layout: ConsentList) -> str:

@@ -15,15 +15,17 @@ def stream_optin_suppression(
     output: str | None = None,
     follow: str | None = None,
     batches: int = 3,
+    optout_path: str | None = None,
 ) -> DataFrame:
     """Append arriving opt-in records to the folder `mailing`, unless their address has opted out.
 
     The opt-out list is read once, when the run starts.
     """
     run = StreamRun(spark, data_dir, "stream_optin_suppression", output, follow, batches)
-    optouts = read_keyed_records(spark, data_dir, OPTOUT).select("email_key").distinct()
+    optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path)
+    blocked = materialize(optouts.select("email_key").distinct())
     records = parse_records(run.read(OPTIN.table, ["file_name", "line_no", "line"]), OPTIN)
-    passed = suppress(records, materialize(optouts), OPTIN.address, "email_key", nulls="ignore")
+    passed = suppress(records, blocked, OPTIN.address, "email_key", nulls="ignore")
     read_mailing = run.append(passed, "mailing")
     run.run()
     return read_mailing()

@@ -32,3 +32,8 @@ def test_a_job_prints_and_saves_its_rows(spark, data, tmp_path, capsys):
     run(spark, build_parser().parse_args(line))
     assert "PUDO" in capsys.readouterr().out
     assert pq.read_table(tmp_path).to_pylist() == [{"mode_usage": "PUDO", "percentage": 100.0}]
+
+
+@pytest.mark.parametrize("job", ["export_clean_optin", "campaign_consent_run"])
+def test_the_run_date_is_today_unless_it_is_given(job):
+    assert build_parser().parse_args([job, "in"]).run_date == date.today()
