@@ -61,6 +61,15 @@ def lookup_join(
     return facts.join(lookup, matches, how).drop("_salt", "_copy", *hidden.values())
 
 
+def within_range_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose `key`, a text or number, lies within the least and greatest wanted one.
+
+    As constants, these bounds reach the scan, which skips the files and pages that lie outside.
+    """
+    low, high = wanted.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+
+
 def with_group_totals(df: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, for groups that may be too large for a window."""
     return lookup_join(df, df.groupBy(key).agg(*totals), key)

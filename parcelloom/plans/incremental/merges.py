@@ -4,17 +4,19 @@ Each stored row is a summary that combines with others in any order, so late dat
 care and the result does not depend on how the input is cut into batches.
 """
 
-from collections.abc import Mapping
-from datetime import date, datetime
+import uuid
+from collections.abc import Callable, Mapping
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
-from parcelloom.functions.periods import moment, readable_date
+from parcelloom.operators.joins import with_group_totals
 from parcelloom.plans.customers.base import with_clean_delivery
 from parcelloom.plans.events import AVAILABLE, DELIVERED, PICKED_UP, is_event
-from parcelloom.sources.consent_files import OPTOUT, keyed_records, read_files
+from parcelloom.sources.consent_files import OPTOUT, keyed_records, read_records
 from parcelloom.sources.feeds import (
     DELIVERY_FIELDS,
     MANDATORY_FIELDS,
@@ -23,38 +25,62 @@ from parcelloom.sources.feeds import (
 )
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import read_table
-from parcelloom.workspace import materialize, output_folder
+from parcelloom.workspace import materialize, output_folder, scratch_scope
 
 MILESTONES = {"picked_up_at": PICKED_UP, "available_at": AVAILABLE, "delivered_at": DELIVERED}
 
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
-def _batch_name(loaded_until: datetime) -> str:
-    return loaded_until.isoformat().replace(":", "")
+
+def _unread_files(table: StoredTable, source: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The rows of the files that are new or changed since the last run, and receipts for those."""
+    try:
+        source.metadataColumn("_metadata")
+    except AnalysisException:
+        return source, {}
+    known = table.receipts("files")
+    if known is not None and (listed := ", ".join(f"{row.file}L" for row in known.collect())):
+        # Spark applies this filter to its list of files, and opens only those that are left.
+        source = source.where(f"{_FILE_ID} NOT IN ({listed})")
+    return source, {"files": source.selectExpr(f"{_FILE_ID} AS file").distinct()}
 
 
 def merge_arrivals(
-    rows: DataFrame, folder: str, key: str, summary: Mapping[str, Column]
+    source: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    folder: str,
+    key: str,
+    summary: Mapping[str, Column],
+    identity: str | None = None,
 ) -> DataFrame:
-    """Merge the rows that the table in `folder` has not seen yet, and return that table.
+    """Merge what the table in `folder` has not seen of `source`, and return that table.
 
-    `summary` holds the aggregate of each stored column. Rows are merged in one batch per year of
-    `loaded_at`, oldest first; all batches are reduced beforehand, in one pass over the input. A
-    batch is named after its last arrival, so the next run goes on from there, even within a year.
-    All rows of one `loaded_at` must therefore become visible together.
+    `prepare` turns source rows into rows to merge, and `summary` holds the aggregate of each stored
+    column. Rows are merged in one batch per year of `loaded_at`, oldest first. No time decides what
+    is new: files that were merged before are not read again, and all others are. Since a file may
+    be rewritten, a summary that counts needs the unique column `identity` to recognise its rows.
     """
-    table = StoredTable(rows.sparkSession, folder, [key])
+    table = StoredTable(source.sparkSession, folder, [key])
     aggregates = [aggregate.alias(name) for name, aggregate in summary.items()]
-    if table.last_batch:
-        rows = rows.where(F.col("loaded_at") > moment(datetime.fromisoformat(table.last_batch)))
-    reduced = rows.groupBy(F.year("loaded_at").alias("year"), key).agg(
-        *aggregates, F.max("loaded_at").alias("loaded_at")
-    )
-    batches = materialize(reduced, partition_by="year")
-    for year, until in sorted(batches.groupBy("year").agg(F.max("loaded_at")).collect()):
-        batch = batches.where(F.col("year") == year).select(key, *summary)
-        table.merge(batch, _batch_name(until), lambda both: both.groupBy(key).agg(*aggregates))
-    if table.last_batch is None:
-        table.replace(batches.select(key, *summary), _batch_name(datetime.min))
+    with scratch_scope():
+        unread, files = _unread_files(table, source)
+        columns = dict.fromkeys([key, *summary, identity or key])
+        rows = prepare(unread).select(*columns, F.year("loaded_at").alias("year"))
+        rows = materialize(rows, partition_by="year")
+        if identity:
+            rows = table.without_receipt(rows, "rows", identity)
+        years = sorted(year for (year,) in rows.select("year").distinct().collect())
+        if not years and (table.last_batch is None or not unread.isEmpty()):
+            years = [0]  # an empty batch, to create the table or to record the files
+        for year in years:
+            batch = rows.where(F.col("year") == year)
+            receipts = {"rows": batch.select(identity)} if identity else {}
+            table.merge(
+                batch.select(key, *summary),
+                f"{year}-{uuid.uuid4().hex}",
+                lambda both: both.groupBy(key).agg(*aggregates),
+                receipts | files if year == years[-1] else receipts,
+            )
     return table.read()
 
 
@@ -65,14 +91,17 @@ def announcement_upsert(
 
     An older version that arrives late never replaces a newer one, but it is counted in `messages`.
     """
-    parsed = parse_announcements(
-        read_feed(spark, data_dir, "announcements"), DELIVERY_FIELDS, required=MANDATORY_FIELDS
-    )
-    rows = with_clean_delivery(parsed).withColumn("messages", F.lit(1))
+
+    def counted_messages(messages: DataFrame) -> DataFrame:
+        parsed = parse_announcements(messages, DELIVERY_FIELDS, required=MANDATORY_FIELDS)
+        return with_clean_delivery(parsed).withColumn("messages", F.lit(1))
+
     latest = F.max(F.struct("dateannonce", "message_id", *DELIVERY_FIELDS))
     summary = {name: latest[name] for name in ("message_id", "dateannonce", *DELIVERY_FIELDS)}
+    summary["messages"] = F.sum("messages")
+    feed = read_feed(spark, data_dir, "announcements")
     folder = output_folder(spark, output, "announcement_upsert")
-    return merge_arrivals(rows, folder, "idfast", summary | {"messages": F.sum("messages")})
+    return merge_arrivals(feed, counted_messages, folder, "idfast", summary, identity="message_id")
 
 
 def parcel_state_merge(
@@ -82,18 +111,21 @@ def parcel_state_merge(
 
     A late event never sets the state back, but it may move a milestone earlier.
     """
-    time = F.col("event_date")
-    rows = (
-        read_table(spark, data_dir, "parcel_events")
-        .dropna(subset=["numero_colis", "event_type", "event_date"])
-        .withColumns({name: F.when(is_event(kind), time) for name, kind in MILESTONES.items()})
-        .withColumnsRenamed({"event_type": "last_event_type", "event_date": "last_event_date"})
-    )
+
+    def states(events: DataFrame) -> DataFrame:
+        time = F.col("event_date")
+        return (
+            events.dropna(subset=["numero_colis", "event_type", "event_date"])
+            .withColumns({name: F.when(is_event(kind), time) for name, kind in MILESTONES.items()})
+            .withColumnsRenamed({"event_type": "last_event_type", "event_date": "last_event_date"})
+        )
+
     last_event = F.max(F.struct("last_event_date", "last_event_type"))
     summary = {name: last_event[name] for name in ("last_event_type", "last_event_date")}
     summary |= {name: F.min(name) for name in MILESTONES}
     folder = output_folder(spark, output, "parcel_state_merge")
-    return merge_arrivals(rows, folder, "numero_colis", summary)
+    events = read_table(spark, data_dir, "parcel_events")
+    return merge_arrivals(events, states, folder, "numero_colis", summary)
 
 
 def _combine_optouts(rows: DataFrame) -> DataFrame:
@@ -110,17 +142,39 @@ def _combine_optouts(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_optouts(register: StoredTable, records: DataFrame, delivery: str) -> None:
-    """Merge a delivery of opt-out records into a register keyed by `email_key`."""
-    rows = keyed_records(records, OPTOUT).select(
-        "email_key",
-        F.col("day").alias("first_optout"),
-        F.col("day").alias("last_optout"),
-        F.lit(1).alias("requests"),
-        F.array("motif").alias("motifs"),
+def _with_receipts(records: DataFrame) -> DataFrame:
+    """Add a `receipt` that stands for a record's day and the whole content of its file."""
+    line = F.xxhash64(F.to_json(F.struct(*OPTOUT.fields))).cast("decimal(38,0)")
+    content = F.xxhash64(F.count("*"), F.sum(line)).alias("content")
+    return with_group_totals(records, "file_name", content).withColumn(
+        "receipt", F.xxhash64("content", "day")
     )
-    if not register.has_applied(delivery):
-        register.merge(materialize(_combine_optouts(rows)), delivery, _combine_optouts)
+
+
+def merge_optouts(register: StoredTable, records: DataFrame, split_on: date | None = None) -> None:
+    """Merge opt-out records, with their `file_name`, into a register keyed by `email_key`.
+
+    A file is known by its content alone: the same records change nothing under any name, and other
+    records under a known name are a new file. With `split_on`, the records dated earlier go first,
+    as a batch of their own.
+    """
+    with scratch_scope():
+        rows = materialize(
+            _with_receipts(keyed_records(records, OPTOUT)).select(
+                "receipt",
+                "email_key",
+                F.col("day").alias("first_optout"),
+                F.col("day").alias("last_optout"),
+                F.lit(1).alias("requests"),
+                F.array("motif").alias("motifs"),
+            )
+        )
+        new = register.without_receipt(rows, "files", "receipt")
+        is_early = is_true(F.col("first_optout") < F.lit(split_on))
+        for part in (new.where(is_early), new.where(~is_early)) if split_on else (new,):
+            if register.last_batch is None or not part.isEmpty():
+                receipts = {"files": part.select("receipt").distinct()}
+                register.merge(part.drop("receipt"), uuid.uuid4().hex, _combine_optouts, receipts)
 
 
 def optout_register_merge(
@@ -129,18 +183,14 @@ def optout_register_merge(
     *,
     output: str | None = None,
     optout_path: str | None = None,
-    delivery: str = "first",
     split_on: date = date(2024, 1, 1),
 ) -> DataFrame:
     """Build a lasting suppression register, which forgets no address when the files are replaced.
 
-    The requests dated before `split_on` are merged first, then all the others. Each set of files
-    needs its own `delivery` name: under a name that is already known, nothing changes.
+    The requests dated before `split_on` are merged first, then all the others. A file that was
+    merged before changes nothing. One that differs in any record is new, and all of it counts.
     """
     folder = output_folder(spark, output, "optout_register_merge")
     register = StoredTable(spark, folder, ["email_key"])
-    records = read_files(spark, data_dir, OPTOUT, optout_path)
-    is_early = is_true(readable_date(OPTOUT.day) < split_on)
-    merge_optouts(register, records.where(is_early), f"{delivery}.early")
-    merge_optouts(register, records.where(~is_early), f"{delivery}.rest")
+    merge_optouts(register, read_records(spark, data_dir, OPTOUT, optout_path), split_on)
     return register.read()

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import moment, month_of
@@ -11,24 +11,30 @@ from parcelloom.sources.storage import StoragePath
 from parcelloom.workspace import output_folder
 
 _GROUP = ("month", "recipient_country", "delivery_mode")
-_INITIALIZED = "_INITIALIZED"
 
 
-def _summarize(deliveries: DataFrame, loaded_since: date, refreshed: bool) -> DataFrame:
-    """Distinct parcels per group, now and before `loaded_since`.
+def _fingerprint() -> Column:
+    """Aggregate: a number that changes with any row that is added, whatever its `loaded_at`."""
+    row = F.xxhash64(F.to_json(F.struct(*_GROUP, "numero_colis", "loaded_at")))
+    return F.sum(row.cast("decimal(28,0)")).alias("fingerprint")
+
+
+def _summarize(deliveries: DataFrame, loaded_since: date) -> DataFrame:
+    """Distinct parcels per group, now and before `loaded_since`, and which rows they stand for.
 
     The earlier count comes from the rows and not from the stored table, which is what makes a
     repeated or half-finished refresh harmless.
     """
     return (
-        deliveries.withColumn("month", month_of("event_date"))
-        .groupBy(*_GROUP, "numero_colis")
-        .agg(F.min("loaded_at").alias("loaded_at"))
+        deliveries.groupBy(*_GROUP, "numero_colis")
+        .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"), _fingerprint())
         .groupBy(*_GROUP)
         .agg(
             F.count("*").alias("parcel_count"),
-            F.count_if(F.col("loaded_at") < moment(loaded_since)).alias("previous_count"),
-            F.lit(refreshed).alias("refreshed"),
+            F.count_if(F.col("first") < moment(loaded_since)).alias("previous_count"),
+            F.lit(loaded_since).alias("previous_until"),
+            F.max("last").alias("last_loaded_at"),
+            F.sum("fingerprint").alias("fingerprint"),
         )
     )
 
@@ -39,25 +45,13 @@ def _replace_months(summary: DataFrame, folder: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
-def store_summary(deliveries: DataFrame, folder: str, loaded_before: date) -> None:
-    """Store the summary of the delivery rows loaded before a day, one partition per month."""
-    early = deliveries.where(F.col("loaded_at") < moment(loaded_before))
-    _replace_months(_summarize(early, loaded_before, refreshed=False), folder)
-
-
-def refresh_summary(deliveries: DataFrame, folder: str, loaded_since: date) -> None:
-    """Recount and replace the months in which rows were loaded since a day.
-
-    A distinct count cannot be topped up, so those months are recounted from all their rows.
-    """
-    month = month_of("event_date")
-    new_rows = deliveries.where(F.col("loaded_at") >= moment(loaded_since))
-    months = [row[0] for row in new_rows.select(month).distinct().collect()]
-    if months:
-        # The plain bound is the part that can be pushed down to the storage.
-        recent = deliveries.where(F.col("event_date") >= moment(min(months)))
-        touched = recent.where(month.isin(months))
-        _replace_months(_summarize(touched, loaded_since, refreshed=True), folder)
+def _stale_months(deliveries: DataFrame, stored: DataFrame, loaded_since: date) -> list[date]:
+    """The months whose stored rows stand for other delivery rows, or another `previous_count`."""
+    until = F.col("previous_until")
+    settled = F.col("last_loaded_at") < F.least(until, F.lit(loaded_since))
+    current = stored.where((until == loaded_since) | settled).groupBy("month").sum("fingerprint")
+    stale = deliveries.groupBy("month").agg(_fingerprint()).subtract(current)
+    return [row.month for row in stale.collect()]
 
 
 def monthly_delivery_refresh(
@@ -67,16 +61,26 @@ def monthly_delivery_refresh(
     output: str | None = None,
     loaded_since: date = date(2024, 11, 1),
 ) -> DataFrame:
-    """Refresh the stored parcels per month, country and mode with the rows loaded since a day.
+    """Bring the stored parcels per month, country and mode up to date, and show recent changes.
 
-    If `output` holds no summary yet, the summary of the earlier rows is stored first.
+    The summary remembers which rows each month was counted from. A distinct count cannot be topped
+    up, so a month whose rows differ is recounted whole. `loaded_since` only sets what the report
+    calls previous and refreshed: no row is missed because of it. If `output` holds no summary yet,
+    that of the earlier rows is stored first.
     """
     deliveries = read_deliveries(spark, data_dir, "numero_colis", "event_date")
+    deliveries = deliveries.withColumn("month", month_of("event_date"))
     folder = output_folder(spark, output, "monthly_delivery_refresh")
-    initialized = StoragePath(spark, folder) / _INITIALIZED
-    if not initialized.exists():
-        store_summary(deliveries, folder, loaded_since)
-        initialized.touch()
-    refresh_summary(deliveries, folder, loaded_since)
-    layout = _summarize(deliveries, loaded_since, refreshed=False)
-    return spark.read.schema(layout.schema).parquet(folder).select(*layout.columns)
+    early = _summarize(deliveries.where(F.col("loaded_at") < moment(loaded_since)), loaded_since)
+    if not StoragePath(spark, folder).glob("month=*"):
+        _replace_months(early, folder)
+    reader = spark.read.schema(early.schema)
+    if months := _stale_months(deliveries, reader.parquet(folder), loaded_since):
+        # The plain bound is the part that can be pushed down to the storage.
+        recent = deliveries.where(F.col("event_date") >= moment(min(months)))
+        _replace_months(_summarize(recent.where(F.col("month").isin(months)), loaded_since), folder)
+    # A month has one row per country and mode, which bounds this window.
+    refreshed = F.max("last_loaded_at").over(Window.partitionBy("month")) >= moment(loaded_since)
+    return reader.parquet(folder).select(
+        *_GROUP, "parcel_count", "previous_count", refreshed.alias("refreshed")
+    )

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, for any Hadoop file system."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -27,10 +29,6 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
-
     def contains(self, other: "StoragePath") -> bool:
         """Whether `other` is this path or lies below it."""
         return other.qualified().startswith(self.qualified())
@@ -60,9 +58,18 @@ class StoragePath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and have it removed when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._uri)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+        def release() -> None:
+            self._fs.delete(self._path, True)
+            self._fs.cancelDeleteOnExit(self._path)
+
+        return release

@@ -1,19 +1,27 @@
 """A Parquet table that jobs update batch by batch and that survives a stop at any point."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
-from parcelloom.operators.joins import lookup_join
+from parcelloom.operators.joins import lookup_join, within_range_of
 from parcelloom.operators.records import latest_per_key
 from parcelloom.sources.storage import StoragePath
+from parcelloom.workspace import materialize, scratch_scope
 
 _MARKER = "_COMPLETE"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _SINCE = "snapshot", "changes", "since"
+
+
+def _checked(batch: str) -> str:
+    if not re.fullmatch(r"\w[\w.-]*", batch):
+        raise ValueError(f"a batch name holds letters, digits, '_', '.' and '-': {batch!r}")
+    return batch
 
 
 class _Version(NamedTuple):
@@ -30,6 +38,13 @@ class _Version(NamedTuple):
     def folder(self) -> str:
         return f"{self.number:08d}.{self.kind}.{self.batch}"
 
+    @property
+    def covers(self) -> range:
+        """The numbers of the versions whose effect this folder holds."""
+        named = {_SNAPSHOT: 0, _CHANGES: self.number}
+        first = named[self.kind] if self.kind in named else int(self.kind.removeprefix(_SINCE))
+        return range(first, self.number + 1)
+
 
 class StoredTable:
     """A keyed table kept as one Parquet folder per applied batch.
@@ -37,7 +52,10 @@ class StoredTable:
     A folder holds a full snapshot or just the rows that its batch changed, so an update writes in
     proportion to the batch and not to the table. It counts only once its marker file exists, which
     hides half-written folders, and it is named after its batch, which makes a repeat a no-op.
-    After `compact_after` folders of changes the next batch writes a snapshot again.
+
+    After `compact_after` folders of a similar number of batches, the next batch folds them into its
+    own and leaves older ones alone, so a row is rewritten only a logarithmic number of times. Files
+    are sorted by key, which lets a lookup skip those outside its range of keys.
 
     A table has one writer at a time, who names its `keys`; readers find them in the stored schema.
     A table without keys can only be replaced, and its folders hold nothing but its own columns.
@@ -67,8 +85,9 @@ class StoredTable:
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those that match `only`, which holds some key columns."""
-        rows = self._history()
+        rows = self._history(self._live_versions())
         if only is not None:
+            rows = within_range_of(rows, only, only.columns[0])
             rows = lookup_join(rows, only, only.columns, "left_semi")
         if "_version" not in rows.columns:
             return rows
@@ -92,40 +111,88 @@ class StoredTable:
         if not self._keys:
             raise ValueError("a table must be opened with its keys to be updated")
         changes = self._stamp(rows, delete_flag)
-        if len(self._live_versions()) <= self._compact_after:
-            self._commit(changes, _CHANGES, batch)
+        if folded := self._due_for_folding():
+            self._fold(folded, changes, batch)
         else:
-            newest = latest_per_key(self._history().unionByName(changes), self._keys, ["_version"])
-            self._commit(newest.where(~F.col("_deleted")), _SNAPSHOT, batch)
+            self._commit(changes, _CHANGES, batch)
 
-    def merge(self, rows: DataFrame, batch: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        batch: str,
+        combine: Callable[[DataFrame], DataFrame],
+        receipts: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         """Fold `rows`, whose keys are not null, into the table. Other keys are left alone.
 
         `combine` gets them together with the stored rows of the same keys, and returns one row per
         key. `rows` is read twice, so it should come from files; its size is then known as well,
         and a small batch filters the table without shuffling it.
+
+        `receipts` name what the batch was made from, such as files or message ids. They count
+        together with the batch or not at all.
         """
+        if self.has_applied(batch):
+            return
+        for kind, inputs in (receipts or {}).items():
+            inputs.write.parquet(f"{self._root}/receipts/{kind}/{_checked(batch)}", "overwrite")
         if self._versions:
             rows = rows.unionByName(self.read(only=rows.select(*self._keys)))
         self.upsert(combine(rows), batch)
 
+    def receipts(self, kind: str) -> DataFrame | None:
+        """The receipts of one kind of all applied batches, if there are any."""
+        applied = {version.batch for version in self._versions}
+        written = self._root.glob(f"receipts/{kind}/*")
+        folders = [folder for folder in written if folder.rpartition("/")[2] in applied]
+        return self._spark.read.parquet(*folders) if folders else None
+
+    def without_receipt(self, rows: DataFrame, kind: str, key: str) -> DataFrame:
+        """The `rows` whose `key`, which is not null, is not among the `receipts`."""
+        if (known := self.receipts(kind)) is None:
+            return rows
+        return lookup_join(rows, within_range_of(known, rows, key), key, "left_anti")
+
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files are no longer read, for the storage's retention rules.
 
         Their marker files must stay: they record which batches were applied.
         """
-        superseded = self._versions[: len(self._versions) - len(self._live_versions())]
+        superseded = sorted(set(self._versions) - set(self._live_versions()))
         return [f"{self._root}/{version.folder}" for version in superseded]
 
     def _live_versions(self) -> list[_Version]:
-        snapshots = [i for i, version in enumerate(self._versions) if version.kind == _SNAPSHOT]
-        return self._versions[max(snapshots, default=0) :]
-
-    def _history(self) -> DataFrame:
-        if not self._versions:
+        live, end = [], len(self._versions)
+        while end:
+            live.insert(0, self._versions[end - 1])
+            end = live[0].covers.start
+        return live
+
+    def _due_for_folding(self) -> list[_Version]:
+        """The newest live versions, for as long as too many are no larger than the next one."""
+        older, folded = self._live_versions(), []
+        while True:
+            size = 1 + sum(len(version.covers) for version in folded)
+            peers = list(takewhile(lambda version: len(version.covers) <= size, reversed(older)))
+            if len(peers) <= self._compact_after:
+                return folded
+            older, folded = older[: -len(peers)], peers[::-1] + folded
+
+    def _fold(self, versions: list[_Version], changes: DataFrame, batch: str) -> None:
+        first = versions[0].covers.start
+        rows = self._history(versions).unionByName(changes)
+        rows = latest_per_key(rows, self._keys, ["_version"])
+        # A deletion must stay as long as an older folder may hold its key.
+        rows = rows if first else rows.where(~F.col("_deleted"))
+        with scratch_scope():
+            by_key = materialize(rows).repartitionByRange(*self._keys)
+            self._commit(by_key, f"{_SINCE}{first}" if first else _SNAPSHOT, batch)
+
+    def _history(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
             raise FileNotFoundError(f"{self._root} holds no complete version")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*[f"{self._root}/{v.folder}" for v in self._live_versions()])
+        return reader.parquet(*[f"{self._root}/{version.folder}" for version in versions])
 
     def _stamp(self, rows: DataFrame, delete_flag: str | None = None) -> DataFrame:
         return rows.select(
@@ -135,11 +202,10 @@ class StoredTable:
         )
 
     def _commit(self, rows: DataFrame, kind: str, batch: str) -> None:
-        if not re.fullmatch(r"[\w.-]+", batch):
-            raise ValueError(f"a batch name holds letters, digits, '_', '.' and '-': {batch!r}")
-        version = _Version(len(self._versions), kind, batch)
+        version = _Version(len(self._versions), kind, _checked(batch))
         folder = self._root / version.folder
-        rows.write.mode("overwrite").parquet(str(folder))
+        in_order = rows.sortWithinPartitions(*self._keys) if self._keys else rows
+        in_order.write.mode("overwrite").parquet(str(folder))
         (folder / _MARKER).touch()
         self._versions.append(version)
         self._schema = rows.schema

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelloom.session import is_local
 from parcelloom.sources.storage import StoragePath
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -30,10 +35,20 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return output or _new_folder(spark, job)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a `with` block, the scratch folders that this thread made inside it."""
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new shared folder that is removed when the application ends."""
+    """Make a new shared folder that ends with its `scratch_scope`, or else with the application."""
     folder = StoragePath(spark, _new_folder(spark, "scratch"))
-    folder.make_temporary_folder()
+    release = folder.make_temporary_folder()
+    if releases := _scope.get():
+        releases.callback(release)
     return str(folder)
 
 

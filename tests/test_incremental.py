@@ -1,13 +1,15 @@
 """Stored tables across several runs."""
 
+import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from parcelloom.plans.incremental import merges
 from parcelloom.plans.incremental.monthly_summary import monthly_delivery_refresh
-from parcelloom.sources.stored_table import StoredTable
-from tests.support import assert_matches_definition, delivery, rows_of
+from parcelloom.sources.tables import TABLES
+from tests.support import assert_matches_definition, delivery, rows_of, write_rows
 
 
 def files_in(folder):
@@ -37,19 +39,62 @@ def test_the_register_does_not_depend_on_the_split_or_on_repeats(spark, awkward_
         assert_matches_definition(merges.optout_register_merge, spark, awkward_dir, **options)
 
 
-def test_the_register_forgets_nobody_when_a_file_is_replaced(spark, tmp_path):
-    register = StoredTable(spark, str(tmp_path), ["email_key"])
-    deliveries = {
-        "march": [("a@x", "2024-03-01", "plainte"), ("b@x", None, None)],
-        "april": [(" A@X", "2024-04-01", "autre")],
-    }
-    for name, records in deliveries.items():
-        df = spark.createDataFrame(records, "email_optout string, date_optout string, motif string")
-        merges.merge_optouts(register, df, name)
-    assert rows_of(register.read()) == [
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (merges.announcement_upsert, "announcements"),
+        (merges.parcel_state_merge, "parcel_events"),
+        (monthly_delivery_refresh, "parcel_events"),
+    ],
+)
+def test_a_random_split_gives_the_rows_of_one_run(spark, awkward_tables, tmp_path, job, table):
+    rows, folder = list(awkward_tables[table]), tmp_path / "tables"
+    random.Random(0).shuffle(rows)
+    for part in range(3):
+        for name in TABLES:
+            arrivals = rows[part::3] if name == table else []
+            write_rows(folder / f"{name}.parquet/{part}.parquet", name, arrivals)
+        assert_matches_definition(job, spark, str(folder), output=str(tmp_path / "output"))
+
+
+def test_a_later_run_reads_neither_old_files_nor_distant_keys(spark, tmp_path, event_log):
+    def run_after(name, parcels):
+        events = [delivery(numero_colis=parcel) for parcel in parcels]
+        write_rows(tmp_path / f"parcel_events.parquet/{name}.parquet", "parcel_events", events)
+        return merges.parcel_state_merge(spark, str(tmp_path), output=str(tmp_path / "output"))
+
+    run_after("old", range(20_000))
+    with event_log:
+        states = run_after("new", range(20_000, 20_010))
+    assert 10 <= event_log.rows_read < 1000 and states.count() == 20_010
+
+
+def test_the_register_knows_files_by_their_content(spark, tmp_path):
+    def register_after(name, *lines):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+        options = {"optout_path": str(tmp_path / "in"), "output": str(tmp_path / "register")}
+        return rows_of(merges.optout_register_merge(spark, "", **options))
+
+    register_after("list.csv", "email_optout;date_optout;motif", "a@x;2024-03-01;plainte", "b@x")
+    april = ("motif;email;date_optout", "autre; A@X;2024-04-01")
+    expected = [
         ("A@X", date(2024, 3, 1), date(2024, 4, 1), 2, ["autre", "plainte"]),
         ("B@X", None, None, 1, []),
     ]
+    assert register_after("list.csv", *april) == expected
+    assert register_after("sent again.csv", *april) == expected
+    with pytest.raises(PySparkException, match="odd.csv has no address column"):
+        register_after("odd.csv", "adresse", "c@x")
+
+
+def test_a_refresh_misses_no_row_that_was_loaded_between_two_runs(spark, data, tmp_path):
+    events = [delivery(numero_colis=1, loaded_at=datetime(2024, 11, 2))]
+    monthly_delivery_refresh(spark, data(parcel_events=events), output=str(tmp_path))
+    events.append(delivery(numero_colis=2, loaded_at=datetime(2024, 11, 20)))
+    options = {"output": str(tmp_path), "loaded_since": date(2024, 12, 1)}
+    summary = monthly_delivery_refresh(spark, data(parcel_events=events), **options)
+    assert rows_of(summary) == [(date(2024, 6, 1), "FR", "PUDO", 2, 2, False)]
 
 
 def test_a_refresh_rewrites_only_the_months_with_new_rows(spark, data, tmp_path):

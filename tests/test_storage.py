@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcelloom.session import temporary_settings
 from parcelloom.sources.feeds import parse_announcements, read_feed
 from parcelloom.sources.stored_table import StoredTable
-from parcelloom.workspace import materialize, shared_root
+from parcelloom.workspace import materialize, scratch_scope, shared_root
 from tests.support import rows_of
 
 
@@ -101,3 +101,28 @@ def test_deletions_and_null_keys_survive_compaction(spark, open_table, counts, t
         file.unlink()
     assert rows_of(StoredTable(spark, str(tmp_path / "table")).read()) == [(None, 3), ("c", 4)]
     assert open_table().has_applied("0")
+
+
+def test_folding_leaves_older_folders_alone_and_keeps_deletions(open_table, counts, tmp_path):
+    batches = [[("a", 1)], [("b", 1)], [("c", 1)], [("a", 0)], [("b", 2)], [("d", 1)]]
+    for number, rows in enumerate(batches):
+        changes = counts(*rows).withColumn("gone", F.col("n") == 0)
+        open_table(compact_after=1).upsert(changes, str(number), delete_flag="gone")
+    assert [folder[-1] for folder in open_table().superseded_folders()] == list("0134")
+    assert rows_of(open_table().read()) == [("b", 2), ("c", 1), ("d", 1)]
+
+
+def test_receipts_count_only_with_their_batch(open_table, counts, tmp_path):
+    for name in ("a", "b"):
+        open_table().merge(counts((name, 1)), name, add_up, {"keys": counts((name, 1))})
+    next(tmp_path.glob("table/*.b/_COMPLETE")).unlink()
+    pending = open_table().without_receipt(counts(("a", 1), ("b", 1)), "keys", "key")
+    assert rows_of(pending) == [("b", 1)]
+
+
+def test_a_scope_releases_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+        assert inside.exists()
+    assert not inside.parent.exists() and outside.count() == 1
