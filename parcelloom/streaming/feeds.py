@@ -5,13 +5,18 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.periods import later_by
+from parcelloom.functions.periods import day_of, later_by
+from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.ordered import day_block
 from parcelloom.operators.records import stack
 from parcelloom.plans.customers.base import recent_announcements, with_clean_delivery
 from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.feeds import DELIVERY_FIELDS, parse_announcements, pickup_scans
+from parcelloom.sources.sinks import write_parquet
+from parcelloom.sources.storage import StoragePath
+from parcelloom.streaming.monthly_log import MonthlyLog, months_spanned
 from parcelloom.streaming.runner import StreamRun
+from parcelloom.workspace import materialize
 
 _MESSAGE = ("message_id", "doc")
 
@@ -69,29 +74,29 @@ def stream_first_pickups(
     return pickups.read()
 
 
-def match_pickups(messages: DataFrame, scans: DataFrame, within_days: int) -> DataFrame:
+def match_pickups(announced: DataFrame, pickups: DataFrame, within_days: int) -> DataFrame:
     """Pair each announcement with its shipment's pickup scans of the following days.
 
-    The join key includes a period of that many days, so a shipment id that recurs over the years
-    is spread over many tasks, and compared only with scans near in time.
+    Both have `message_id`, `id_expedition` and `time`. The join key includes a period of that many
+    days, so an id that recurs over the years meets only scans near in time, and the join splits an
+    id that is hot within one period.
     """
-    announced = parse_announcements(messages, [], required=["idfast", "dateannonce"])
-    period = F.floor(day_block("dateannonce") / within_days)
+    period = F.floor(day_block("time") / within_days)
     announced = announced.select(
         F.col("message_id").alias("announcement_id"),
-        F.col("idfast").alias("id_expedition"),
-        "dateannonce",
+        "id_expedition",
+        F.col("time").alias("dateannonce"),
         F.explode(F.array(period, period + 1)).alias("period"),
     )
-    pickups = pickup_scans(scans).select(
+    pickups = pickups.select(
         F.col("message_id").alias("scan_id"),
         "id_expedition",
-        F.col("scanned_at").alias("picked_up_at"),
-        F.floor(day_block("scanned_at") / within_days).alias("period"),
+        F.col("time").alias("picked_up_at"),
+        period.alias("period"),
     )
     deadline = later_by("dateannonce", timedelta(days=within_days))
     return (
-        announced.join(pickups, ["id_expedition", "period"])
+        lookup_join(announced, pickups, ["id_expedition", "period"], "inner")
         .where(F.col("picked_up_at").between(F.col("dateannonce"), deadline))
         .select("announcement_id", "scan_id", "id_expedition", "dateannonce", "picked_up_at")
     )
@@ -106,9 +111,35 @@ def stream_pickup_matching(
     batches: int = 3,
     within_days: int = 14,
 ) -> DataFrame:
-    """Match the two live feeds, appending each pair of announcement and pickup as it is found."""
+    """Match the two live feeds, appending each pair of announcement and pickup as it is found.
+
+    No pair may be lost for lateness, so both feeds are logged, and a batch is joined to the months
+    that it can reach. Its pairs go to a folder of their own below `pairs`.
+    """
     run = StreamRun(spark, data_dir, "stream_pickup_matching", output, follow, batches)
     messages, scans = run.read("announcements", _MESSAGE), run.read("tracking_events", _MESSAGE)
-    read_pairs = run.append(match_pickups(messages, scans, within_days), "pairs")
+    announced = parse_announcements(messages, [], required=["idfast", "dateannonce"])
+    both = (
+        announced.select("message_id", "idfast", "dateannonce", F.lit(False))
+        .union(pickup_scans(scans).select("message_id", "id_expedition", "scanned_at", F.lit(True)))
+        .toDF("message_id", "id_expedition", "time", "is_scan")
+    )
+    log = MonthlyLog(spark, f"{run.folder}/messages", both.schema, "time")
+    is_scan, day = F.col("is_scan"), day_of("time")
+    earliest = F.when(is_scan, day - within_days).otherwise(day)
+
+    def pairs(announcements: DataFrame, pickups: DataFrame) -> DataFrame:
+        return match_pickups(announcements.where(~is_scan), pickups.where(is_scan), within_days)
+
+    def apply(arrivals: DataFrame, batch: str) -> None:
+        new = materialize(arrivals)
+        log.add(new, batch)
+        old = log.read(months_spanned(new, earliest, earliest + within_days), except_batch=batch)
+        found = stack(pairs(new, stack(new, old)), pairs(old, new))
+        write_parquet(found, f"{run.folder}/pairs/batch={batch}")
+
+    run.for_each_batch(both, "pairs", apply)
     run.run()
-    return read_pairs()
+    layout = pairs(*[log.read([], except_batch="")] * 2)
+    written = StoragePath(spark, run.folder).glob("pairs")
+    return spark.read.schema(layout.schema).parquet(*written).select(*layout.columns)

@@ -13,8 +13,8 @@ from parcelloom.functions.periods import later_by
 from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.ordered import sessionize
 from parcelloom.operators.records import stack
-from parcelloom.sources.sinks import write_parquet
 from parcelloom.sources.stored_table import StoredTable
+from parcelloom.streaming.monthly_log import MonthlyLog, months_spanned
 from parcelloom.streaming.runner import StreamRun
 from parcelloom.workspace import materialize
 
@@ -37,27 +37,32 @@ def _session_changes(labels: DataFrame, gap: timedelta, *reopened: DataFrame) ->
 
 
 def update_sessions(
-    sessions: StoredTable, new_labels: DataFrame, all_labels: DataFrame, gap: timedelta, batch: str
+    sessions: StoredTable, new_labels: DataFrame, log: MonthlyLog, gap: timedelta, batch: str
 ) -> None:
-    """Bring `sessions` up to date with `new_labels`, which are already part of `all_labels`.
+    """Bring `sessions` up to date with the `new_labels` of a batch, given the log of the others.
 
-    A user's sessions that ended more than `gap` before their earliest new label stay as they are.
+    A user's sessions that lie more than `gap` outside the span of their new labels are left alone.
     """
     if sessions.last_batch is None:
         sessions.upsert(_session_changes(new_labels, gap), batch, delete_flag="absorbed")
         return
-    earliest = new_labels.groupBy(_USER).agg(F.min(_TIME).alias("since"))
-    known = sessions.read(only=earliest.select(_USER))
-    reachable = lookup_join(known, earliest, _USER, "inner").where(
-        later_by("last_label_at", gap) >= F.col("since")
+    spans = materialize(
+        new_labels.groupBy(_USER).agg(F.min(_TIME).alias("since"), F.max(_TIME).alias("until"))
     )
-    # Every time at which a rebuilt session may start, or an old one did.
-    reopened = materialize(
-        reachable.select(_USER, "first_label_at").union(earliest.select(_USER, "since"))
+    reachable = lookup_join(sessions.read(only=spans.select(_USER)), spans, _USER, "inner").where(
+        (later_by("last_label_at", gap) >= F.col("since"))
+        & (F.col("first_label_at") <= later_by("until", gap))
     )
-    horizons = reopened.groupBy(_USER).agg(F.min("first_label_at").alias("since"))
-    labels = lookup_join(all_labels, horizons, _USER, "inner").where(F.col(_TIME) >= F.col("since"))
-    sessions.upsert(_session_changes(labels, gap, reopened), batch, delete_flag="absorbed")
+    # `since` is now every time at which a rebuilt session may start, or an old one did.
+    reopened = materialize(spans.union(reachable.select(_USER, "first_label_at", "last_label_at")))
+    horizons = reopened.groupBy(_USER).agg(F.min("since"), F.max("until")).toDF(*spans.columns)
+    since, until = F.col("since"), F.col("until")
+    earlier = log.read(months_spanned(reopened, since, until), except_batch=batch)
+    reached = lookup_join(earlier, horizons, _USER, "inner")
+    reached = reached.where(F.col(_TIME).between(since, until))
+    starts = reopened.select(_USER, since.alias("first_label_at"))
+    changes = _session_changes(stack(new_labels, reached), gap, starts)
+    sessions.upsert(changes, batch, delete_flag="absorbed")
 
 
 def stream_label_sessions(
@@ -73,13 +78,13 @@ def stream_label_sessions(
     run = StreamRun(spark, data_dir, "stream_label_sessions", output, follow, batches)
     labels = run.read("shipments", [_USER, _TIME, _PARCEL]).dropna(subset=[_USER, _TIME])
     sessions = run.table("sessions", [_USER, "first_label_at"])
-    log = f"{run.folder}/labels"
+    log = MonthlyLog(spark, f"{run.folder}/labels", labels.schema, _TIME)
 
     def apply(arrivals: DataFrame, batch: str) -> None:
         if not sessions.has_applied(batch):
-            new_labels = write_parquet(arrivals, f"{log}/arrival={batch}")
-            all_labels = spark.read.schema(labels.schema).parquet(log)
-            update_sessions(sessions, new_labels, all_labels, timedelta(minutes=gap_minutes), batch)
+            new_labels = materialize(arrivals)
+            log.add(new_labels, batch)
+            update_sessions(sessions, new_labels, log, timedelta(minutes=gap_minutes), batch)
 
     run.for_each_batch(labels, "sessions", apply)
     run.run()

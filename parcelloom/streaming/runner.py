@@ -1,28 +1,24 @@
 """Sources, sinks and progress keeping shared by the streaming jobs."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from parcelloom.session import temporary_settings
 from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import CATALOG_PREFIX, TABLES, read_table, table_path
-from parcelloom.workspace import output_folder
-
-_COPIED = "_COPIED"
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from parcelloom.workspace import materialize, output_folder, scratch_scope
 
 
 class StreamRun:
     """One run of a streaming job, with its results and its progress in one folder.
 
-    By default the run replays the tables as they are, in about `batches` micro-batches, and ends.
-    With `follow` it watches the tables' folders for new files instead: `once` takes what has
-    arrived and ends, while an interval such as `1 minute` goes on until it is stopped. A later run
-    with the same folder, in the same of these two ways, resumes where the last one left off.
+    By default the run takes all rows that no earlier run with that folder has taken, in about
+    `batches` micro-batches, and ends. With `follow="once"` they make one batch, and with an
+    interval such as `1 minute` the run goes on watching the tables' folders until it is stopped.
     """
 
     def __init__(
@@ -39,39 +35,38 @@ class StreamRun:
         self._data_dir = data_dir
         self._follow = follow
         self._batches = batches
-        self._replayed_files = 0
         self._writers: list[DataStreamWriter] = []
 
     def read(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """The given columns of an input table as a stream, by their declared types."""
+        """The given columns of an input table as a stream, by their declared types.
+
+        A stream advances through a folder file by file, so a table that is a folder is read where
+        it lies. The new rows of a single file or a catalog table are first cut into such files.
+        """
         schema = ", ".join(f"{column} {TABLES[table][column]}" for column in columns)
-        reader = self.spark.readStream.schema(schema)
+        reader, source = self.spark.readStream.schema(schema), table_path(self._data_dir, table)
         copy = StoragePath(self.spark, f"{self.folder}/replay/{table}")
-        if self._follow:
-            if copy.exists():
-                raise ValueError(f"{self.folder} holds a replay; following would read rows twice")
-            return reader.parquet(table_path(self._data_dir, table))
-        folder, files = self._replay_source(table, columns, copy)
-        self._replayed_files += files
-        return reader.option("maxFilesPerTrigger", ceil(files / self._batches)).parquet(folder)
-
-    def _replay_source(
-        self, table: str, columns: Sequence[str], copy: StoragePath
-    ) -> tuple[str, int]:
-        """The folder to replay a table from, and its number of files.
-
-        A stream advances file by file. A table with a file per batch is read where it lies; any
-        other is first cut into such files, once, in `copy`.
-        """
-        if not (copy / _COPIED).exists():
+        in_catalog = self._data_dir.startswith(CATALOG_PREFIX)
+        if copy.exists() or in_catalog or StoragePath(self.spark, source).is_file():
+            if self._follow:
+                raise ValueError(f"only a folder can be followed; {table} would be read twice")
             rows = read_table(self.spark, self._data_dir, table, columns).select(*columns)
-            files = len(rows.inputFiles())
-            if files >= max(self._batches, 2) and not self._data_dir.startswith(CATALOG_PREFIX):
-                return table_path(self._data_dir, table), files
-            rows_per_file = ceil(rows.count() / self._batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(str(copy), "overwrite")
-            (copy / _COPIED).touch()
-        return str(copy), len(copy.glob("*.parquet"))
+            self._copy_new_rows(rows, copy)
+            source = f"{copy}/*"
+        if not self._follow:
+            files = self.spark.read.schema(schema).parquet(source).inputFiles()
+            reader = reader.option("maxFilesPerTrigger", max(len(files) // self._batches, 1))
+        return reader.parquet(source).select(*columns)
+
+    def _copy_new_rows(self, rows: DataFrame, copy: StoragePath) -> None:
+        """Add what `copy` lacks of `rows`, repeats included. This also completes a stopped copy."""
+        with scratch_scope():
+            if earlier := copy.glob("[^_.]*"):
+                copied = self.spark.read.schema(rows.schema).parquet(*earlier)
+                rows = materialize(rows.exceptAll(copied))
+            if (count := rows.count()) or not earlier:
+                writer = rows.write.option("maxRecordsPerFile", ceil(count / self._batches))
+                writer.parquet(str(copy / uuid.uuid4().hex))
 
     def table(self, name: str, keys: Sequence[str]) -> StoredTable:
         """Open the stored table `name` of this run."""
@@ -81,8 +76,12 @@ class StreamRun:
         self, rows: DataFrame, name: str, apply: Callable[[DataFrame, str], None]
     ) -> None:
         """Pass each micro-batch's new or changed rows, and the batch's name, to `apply`."""
-        writer = rows.writeStream.outputMode("update")
-        self._add(writer.foreachBatch(lambda df, number: apply(df, f"batch-{number}")), name)
+
+        def apply_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                apply(batch, f"batch-{number}")
+
+        self._add(rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy), name)
 
     def upsert(
         self, rows: DataFrame, name: str, keys: Sequence[str], delete_flag: str | None = None
@@ -113,21 +112,11 @@ class StreamRun:
             writer = writer.trigger(processingTime=self._follow)
         self._writers.append(writer.option("checkpointLocation", f"{self.folder}/progress/{name}"))
 
-    def _state_partitions(self) -> int:
-        """The session's number, but for a replay no more than its files or the cores can fill.
-
-        Every partition is committed in every batch, and a stream cannot coalesce empty ones.
-        """
-        configured = int(self.spark.conf.get(_PARTITIONS))
-        useful = max(self._replayed_files, self.spark.sparkContext.defaultParallelism)
-        return configured if self._follow else min(configured, useful)
-
     def run(self) -> None:
         """Run all outputs side by side to their end. If one fails, the others are stopped."""
         queries = []
         try:
-            with temporary_settings(self.spark, {_PARTITIONS: str(self._state_partitions())}):
-                queries.extend(writer.start() for writer in self._writers)
+            queries.extend(writer.start() for writer in self._writers)
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]

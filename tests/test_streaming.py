@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and fed out of order."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,18 +9,20 @@ from pyspark.errors import StreamingQueryException
 from parcelloom.session import temporary_settings
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import TABLES
-from parcelloom.streaming import event_log, feeds
+from parcelloom.streaming import event_log as events
+from parcelloom.streaming import feeds
 from parcelloom.streaming.label_sessions import stream_label_sessions
 from parcelloom.streaming.optins import stream_optin_suppression
-from tests.support import assert_matches_definition, delivery, rows_of, write_rows
+from parcelloom.workspace import shared_root
+from tests.support import assert_matches_definition, delivery, feed, rows_of, write_rows
 
 STREAMS = [
     feeds.stream_latest_announcements,
     feeds.stream_first_pickups,
     feeds.stream_pickup_matching,
-    event_log.stream_daily_deliveries,
-    event_log.stream_uncollected_parcels,
-    event_log.stream_customer_usage,
+    events.stream_daily_deliveries,
+    events.stream_uncollected_parcels,
+    events.stream_customer_usage,
     stream_label_sessions,
     stream_optin_suppression,
 ]
@@ -84,7 +87,7 @@ def test_a_replay_resumes_after_a_failed_batch(spark, awkward_dir, tmp_path, mon
 
 
 def test_a_long_stream_compacts_its_table(spark, awkward_dir, tmp_path):
-    job = event_log.stream_uncollected_parcels
+    job = events.stream_uncollected_parcels
     assert_matches_definition(job, spark, awkward_dir, output=str(tmp_path), batches=20)
     assert StoredTable(spark, str(tmp_path / "alerts")).superseded_folders()
 
@@ -92,7 +95,7 @@ def test_a_long_stream_compacts_its_table(spark, awkward_dir, tmp_path):
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, awkward_tables, landing):
     for part in range(4):
         landing.receive(parcel_events=awkward_tables["parcel_events"][part::4])
-    job, output = event_log.stream_uncollected_parcels, landing.options["output"]
+    job, output = events.stream_uncollected_parcels, landing.options["output"]
     assert_matches_definition(job, spark, landing.data_dir, output=output)
     assert not (landing.folder / "output/replay").exists()
 
@@ -119,7 +122,7 @@ def test_a_timely_delivery_reported_late_withdraws_the_alert(spark, landing):
     def alerts_after(event_type, days):
         event = delivery(event_type=event_type, event_date=NOON + timedelta(days=days))
         landing.receive(parcel_events=[event])
-        alerts = event_log.stream_uncollected_parcels(spark, landing.data_dir, **landing.options)
+        alerts = events.stream_uncollected_parcels(spark, landing.data_dir, **landing.options)
         return [row.delivered_at for row in alerts.collect()]
 
     assert alerts_after("ParcelAvailable", 0) == [None]
@@ -134,6 +137,43 @@ def test_rows_over_a_week_late_are_set_aside(spark, data, tmp_path):
         for parcel, delay in delays.items()
     ]
     folder = data(parcel_events=rows)
-    counts = event_log.stream_daily_deliveries(spark, folder, output=str(tmp_path))
+    counts = events.stream_daily_deliveries(spark, folder, output=str(tmp_path))
     assert rows_of(counts) == [(NOON.date(), "FR", "PUDO", 1)]
     assert rows_of(spark.read.parquet(str(tmp_path / "too_late")).select("numero_colis")) == [(2,)]
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_rerun_takes_in_a_new_file_however_many_there_were(spark, landing, files):
+    def count_after(*parcels):
+        for parcel in parcels:
+            landing.receive(parcel_events=[delivery(numero_colis=parcel)])
+        output = landing.options["output"]
+        return events.stream_daily_deliveries(spark, landing.data_dir, output=output).first()[-1]
+
+    assert (count_after(*range(files)), count_after(99)) == (files, files + 1)
+
+
+def test_a_rerun_takes_in_the_new_rows_of_a_rewritten_file_repeats_included(spark, data, tmp_path):
+    label = {"id_utilisateur": 1, "date_creation": NOON}
+    for labels in (2, 3, 3):
+        folder = data(shipments=[label] * labels)
+        sessions = stream_label_sessions(spark, folder, output=str(tmp_path))
+        assert sessions.first().labels == labels
+
+
+@pytest.mark.parametrize("job", [stream_label_sessions, feeds.stream_pickup_matching])
+def test_a_batch_reads_only_months_in_reach_and_leaves_no_scratch(spark, landing, event_log, job):
+    def run_after(count, time):
+        scan = {"code": "PEC", "date": str(time), "expedition": {"idExpedition": 1}}
+        label = {"id_utilisateur": 1, "date_creation": time}
+        landing.receive(shipments=[label] * count, tracking_events=feed(*[scan] * count))
+        job(spark, landing.data_dir, **landing.options)
+
+    scratch = Path(shared_root(spark).removeprefix("file:"))
+    before = set(scratch.glob("*/scratch-*"))
+    run_after(5000, NOON)
+    with event_log:
+        run_after(1, NOON - timedelta(days=90))
+        run_after(1, NOON + timedelta(days=90))
+    assert 2 <= event_log.rows_read < 500
+    assert set(scratch.glob("*/scratch-*")) == before
