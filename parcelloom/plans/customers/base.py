@@ -27,6 +27,7 @@ from parcelloom.sources.feeds import (
     pickup_scans,
     read_feed,
 )
+from parcelloom.sources.sinks import write_parquet
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import read_table
 from parcelloom.workspace import output_folder
@@ -176,11 +177,11 @@ def _new_build(run_date: date) -> str:
     return f"{run_date:%Y%m%d}-{uuid.uuid4().hex}"
 
 
-def _store_stage(rows: DataFrame, output: str | None, stage: str, run_date: date) -> DataFrame:
-    spark = rows.sparkSession
-    table = StoredTable(spark, output_folder(spark, output, stage))
-    table.replace(rows, _new_build(run_date))
-    return table.read()
+def _store_stage(rows: DataFrame, output: str | None, stage: str) -> DataFrame:
+    """Replace the Parquet table in `output`, and offer it to `spark.sql` under the stage's name."""
+    stored = write_parquet(rows, output_folder(rows.sparkSession, output, stage))
+    stored.createOrReplaceTempView(stage)
+    return stored
 
 
 def _read_first_activity(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
@@ -200,7 +201,7 @@ def latest_announcements(
 ) -> DataFrame:
     """Store one flat, cleaned row per shipment announced in the four years up to the run date."""
     shipments = current_shipments(read_feed(spark, data_dir, "announcements"), run_date)
-    return _store_stage(shipments, output, "latest_announcements", run_date)
+    return _store_stage(shipments, output, "latest_announcements")
 
 
 def picked_up_shipments(
@@ -213,7 +214,7 @@ def picked_up_shipments(
     """Store the announced shipments that the carrier first picked up within the four years."""
     announced = current_shipments(read_feed(spark, data_dir, "announcements"), run_date)
     shipments = keep_picked_up(announced, read_feed(spark, data_dir, "tracking_events"), run_date)
-    return _store_stage(shipments, output, "picked_up_shipments", run_date)
+    return _store_stage(shipments, output, "picked_up_shipments")
 
 
 def customer_first_activity(
@@ -225,7 +226,7 @@ def customer_first_activity(
 ) -> DataFrame:
     """Store each customer's roles, first activity and the retailer that brought them."""
     customers = _read_first_activity(spark, data_dir, run_date)
-    return _store_stage(customers, output, "customer_first_activity", run_date)
+    return _store_stage(customers, output, "customer_first_activity")
 
 
 def customer_cohorts(
@@ -240,7 +241,7 @@ def customer_cohorts(
     accounts = read_table(spark, data_dir, "accounts", required=ACCOUNT_COLUMNS)
     customers = _read_first_activity(spark, data_dir, run_date)
     cohorts = assign_cohorts(customers, accounts, run_date, collapse_accounts)
-    return _store_stage(cohorts, output, "customer_cohorts", run_date)
+    return _store_stage(cohorts, output, "customer_cohorts")
 
 
 def _unfinished_build(tables: list[StoredTable], run_date: date) -> str | None:

@@ -48,8 +48,9 @@ def test_only_the_very_first_pickup_is_tested_against_the_window(spark, data):
     assert rows_of(shipments) == [("a", datetime(2024, 10, 31))]
 
 
-def test_versions_are_thinned_out_before_the_shuffle(spark, sample_dir):
-    messages = read_feed(spark, sample_dir, "announcements")
+@pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
+def test_versions_are_thinned_out_before_the_only_shuffle_at_any_size(spark, request, tables):
+    messages = read_feed(spark, request.getfixturevalue(tables), "announcements")
     plan = executed_plan(base.current_shipments(messages, DEFAULT_RUN_DATE))
     assert "row_number(), 1, Partial" in plan
     assert (plan.count("from_json"), plan.count("Exchange hash")) == (1, 1)
@@ -92,3 +93,11 @@ def test_collapsed_accounts_give_one_row_per_customer(spark, awkward_dir):
 
     repeated = emails(False)
     assert emails(True) == sorted(set(repeated)) != repeated
+
+
+def test_a_single_stage_replaces_a_plain_table_and_is_offered_by_name(spark, data, tmp_path):
+    for shipment in ("first run", "second run"):
+        folder = data(announcements=feed(announcement(shipment, "2024-10-20T00:00:00")))
+        base.latest_announcements(spark, folder, output=str(tmp_path))
+    for stored in (spark.table("latest_announcements"), spark.read.parquet(str(tmp_path))):
+        assert rows_of(stored.select("idfast")) == [("second run",)]
