@@ -38,14 +38,16 @@ def share_of_total(
 
 
 def _category_sets(df: DataFrame, key: str, category: str, known: Sequence[str]) -> DataFrame:
-    """Each key's categories as the bits of `seen`: one per known value, and one for the rest.
+    """Each key's known categories as the bits of `seen`, and whether it has `several` of any kind.
 
-    A fixed-width set keeps this a hash aggregation; a minimum or a set of strings would sort.
+    Fixed-width values keep this a hash aggregation; a minimum or a set of strings would sort.
     """
     value = F.col(category)
-    bits = [F.when(value == name, 1 << i) for i, name in enumerate(known)]
-    bit = F.coalesce(*bits, F.when(value.isNotNull(), 1 << len(known)))
-    return df.groupBy(key).agg(F.bit_or(bit).alias("seen"))
+    bit = F.coalesce(*[F.when(value == name, 1 << i) for i, name in enumerate(known)])
+    digest = F.when(value.isNotNull(), F.xxhash64(value))
+    return df.groupBy(key).agg(
+        F.bit_or(bit).alias("seen"), (F.min(digest) != F.max(digest)).alias("several")
+    )
 
 
 def _first_seen(known: Sequence[str]) -> Column:
@@ -57,20 +59,27 @@ def dominant_category(
     df: DataFrame,
     key: str,
     category: str,
-    known: Sequence[str],
+    known: Sequence[str] | None = None,
     strategy: Literal["alphabetical", "most_frequent"] = "alphabetical",
 ) -> DataFrame:
-    """One row per key with one of its `known` categories, or null if it has none.
+    """One row per key with one of its categories, or null if it has none.
 
     `alphabetical` takes the first in alphabetical order, however rare. `most_frequent` takes the
-    one with the most rows, and the alphabetically first among equals.
+    one with the most rows, and the alphabetically first among equals. If a short list of `known`
+    categories is given, only those count, and the job runs faster.
     """
+    if strategy not in ("alphabetical", "most_frequent"):
+        raise ValueError(f"strategy must be 'alphabetical' or 'most_frequent', not {strategy!r}")
+    if known is None:
+        if strategy == "alphabetical":
+            return df.groupBy(key).agg(F.min(category).alias(category))
+        tallies = df.groupBy(key, category).agg(F.count(category).alias("_rows"))
+        commonest = F.min_by(category, F.struct(-F.col("_rows"), category))
+        return tallies.groupBy(key).agg(commonest.alias(category))
     known = sorted(known)
     if strategy == "alphabetical":
         sets = _category_sets(df, key, category, known)
         return sets.select(key, _first_seen(known).alias(category))
-    if strategy != "most_frequent":
-        raise ValueError(f"strategy must be 'alphabetical' or 'most_frequent', not {strategy!r}")
     counts = {name: F.count_if(F.col(category) == name) for name in known}
     highest = F.greatest(*counts.values(), F.lit(1))
     winner = F.coalesce(*[F.when(count == highest, name) for name, count in counts.items()])
@@ -80,10 +89,10 @@ def dominant_category(
 def category_mix(df: DataFrame, key: str, category: str, known: Sequence[str]) -> DataFrame:
     """One row per key with its only category, or `Mixed` if it has several.
 
-    All values outside `known` make up the one category `Other`.
+    A key whose only category is outside `known`, or that has none, gets `Other`.
     """
     known = sorted(known)
-    label = F.coalesce(F.when(F.bit_count("seen") > 1, MIXED), _first_seen(known), F.lit(OTHER))
+    label = F.coalesce(F.when(F.col("several"), MIXED), _first_seen(known), F.lit(OTHER))
     return _category_sets(df, key, category, known).select(key, label.alias(category))
 
 

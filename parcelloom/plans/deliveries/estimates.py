@@ -17,6 +17,7 @@ from parcelloom.workspace import output_folder
 # 2^15 HyperLogLog registers: 32 KiB per sketch, for a standard error of 0.6%.
 REGISTER_BITS = 15
 REACH_WINDOWS = (1, 12, 24, 36)
+SKETCH_BRANCHES = 1000
 
 
 def _distinct_sketch(column: str) -> Column:
@@ -119,16 +120,25 @@ def approx_heavy_recipients(
     """Shared and placeholder recipient addresses that hold a large part of the event log.
 
     Every address with at least `share` of the rows is reported, and none with less than half that.
+    The tasks' sketches are merged in two levels, so the last task gets a fixed number of them.
     """
     cutoff = 0.75 * share
     # A frequent-items sketch that tracks k items is off by less than 3.5 / k of all rows.
     tracked = ceil(3.5 / (share / 8))
-    heaviest = F.call_function(
-        "approx_top_k", F.col("email_key"), F.lit(ceil(2 / share)), F.lit(tracked)
-    )
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {ceil(2 / share)})")
     return (
         keyed_by_email(read_table(spark, data_dir, "parcel_events"), "recipient_email")
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_rows"))
-        .select(F.inline("heaviest").alias("email_key", "estimated_rows"), "total_rows")
+        .withColumn("branch", F.spark_partition_id() % SKETCH_BRANCHES)
+        .groupBy("branch")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(email_key, {tracked})").alias("sketch"),
+            F.count("*").alias("rows"),
+        )
+        .groupBy(F.lit(True))  # with a key, an empty log gives no row instead of an empty sketch
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
+            F.sum("rows").alias("total_rows"),
+        )
+        .select(F.inline(heaviest).alias("email_key", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= cutoff * F.col("total_rows"))
     )

@@ -6,13 +6,15 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.measures import percentage
+from parcelloom.functions.measures import ever, percentage
 from parcelloom.functions.periods import later_by, moment, month_of, seconds_between
 from parcelloom.operators.ordered import exact_quantiles
 from parcelloom.operators.records import stack
 from parcelloom.plans.events import (
     AVAILABLE,
+    CANCELLED,
     DELIVERED,
+    IN_TRANSIT,
     PICKED_UP,
     RETURNED,
     first_time_of,
@@ -80,22 +82,26 @@ def unused_labels(
 ) -> DataFrame:
     """Parcels last labelled at least `grace_days` ago and never handed in, with what was billed.
 
-    These senders are due a reminder or a refund. Any scan from pickup onwards counts as handed in,
-    since single steps are often missing from the log.
+    The user who made the last label is due a reminder, or a refund if the parcel is `cancelled`.
+    Any scan from pickup onwards counts as handed in, since single steps are often missing.
     """
-    labels = read_table(spark, data_dir, "shipments").select("numero_colis", "date_creation")
-    scans = read_table(spark, data_dir, "parcel_events").where(is_event(*STEPS.values()))
+    labels = read_table(spark, data_dir, "shipments").dropna(subset=["date_creation"])
+    handled = [IN_TRANSIT, *STEPS.values()]
+    events = read_table(spark, data_dir, "parcel_events").where(is_event(CANCELLED, *handled))
     invoice_lines = read_table(spark, data_dir, "billing").distinct()
+    lateness = F.struct("date_creation", "id_envoi")
     overdue = later_by("labelled_at", timedelta(days=grace_days)) <= moment(run_date)
     return (
-        stack(labels, scans.select("numero_colis", "event_type"), invoice_lines)
+        stack(labels, events.select("numero_colis", "event_type"), invoice_lines)
         .dropna(subset=["numero_colis"])
         .groupBy("numero_colis")
         .agg(
+            F.max_by("id_utilisateur", lateness).alias("id_utilisateur"),
             F.max("date_creation").alias("labelled_at"),
             F.zeroifnull(F.sum("montant_centimes")).alias("amount_cents"),
-            F.count("event_type").alias("scans"),
+            ever(is_event(CANCELLED)).alias("cancelled"),
+            ever(is_event(*handled)).alias("handed_in"),
         )
-        .where(overdue & (F.col("scans") == 0))
-        .drop("scans")
+        .where(overdue & ~F.col("handed_in"))
+        .drop("handed_in")
     )
