@@ -17,10 +17,14 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def fill_sql(text: str) -> str:
+    """The query with the queries that it names filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{load_sql(match[1])}", text)
+
+
 def load_sql(name: str) -> str:
     """The query in `<name>.sql`, with the queries that it names filled in."""
-    text = _files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{load_sql(match[1])}", text)
+    return fill_sql(_files()[name].read_text(encoding="utf-8"))
 
 
 def sql_definition(job: Callable) -> str | None:
