@@ -1,26 +1,34 @@
 """Finding the web accounts that belong to one person.
 
-Accounts are compared on six traits, each reduced to a form that ignores the usual variations. A
-Fellegi-Sunter model learns, without labels, which combinations of agreeing traits make a match. It
+Accounts are compared on six traits, each reduced to a form that ignores the usual variations and a
+wrong letter. A Fellegi-Sunter model learns, without labels, which combinations of agreeing traits
+make a match, and agreement on a common value, such as a filler phone, counts for little. The model
 is fitted on all pairs of accounts, yet no pair is ever formed: the number of pairs that agree on
 some traits follows from the sizes of the groups that share them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
+from math import prod
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.contacts import dialable_phone, is_valid_email
-from parcelloom.operators.graphs import connected_components
+from parcelloom.operators.graphs import connected_components, find_roots
 from parcelloom.operators.joins import lookup_join, with_group_totals
+from parcelloom.operators.typos import one_edit_pairs
 from parcelloom.sources.sinks import write_parquet
 from parcelloom.sources.tables import read_table
 from parcelloom.workspace import materialize, output_folder
 
 TRAITS = ("last_name", "first_name", "email", "phone", "postal_code", "billing_address_id")
 PERSONAL_TRAITS = ("first_name", "email")
+SPELLED_TRAITS = ("last_name", "first_name", "email")
+
+# A spelling that several accounts use is a typo only beside one that is this many times as common.
+TYPO_RATIO = 10
+MIN_TYPO_LENGTH = 4
 
 # A set of traits is a bit mask over TRAITS.
 _SETS = range(2 ** len(TRAITS))
@@ -55,45 +63,71 @@ def account_traits(users: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
-def without_fillers(accounts: DataFrame, max_names: int = 3) -> DataFrame:
-    """Blank out the contact details that occur under more than `max_names` last names."""
-    cleaned = accounts
-    for trait in ("email", "phone", "billing_address_id"):
-        names = accounts.groupBy(trait).agg(F.count_distinct("last_name").alias("names"))
-        cleaned = lookup_join(cleaned, names.where(F.col("names") > max_names), trait)
-        cleaned = cleaned.withColumn(trait, F.when(F.isnull("names"), F.col(trait))).drop("names")
-    return cleaned
+def _corrections(counts: DataFrame) -> DataFrame:
+    """Each `node` among the counted spellings that is probably a typo, with the intended `root`.
+
+    A typo is one letter away from a far commoner spelling, or is used once and one letter away from
+    any. So names that are merely alike, such as Louis and Louise, stay apart, as do other digits.
+    """
+    pairs = one_edit_pairs(*[counts.drop("count").toDF(name) for name in ("node", "parent")])
+    digits = [F.regexp_replace(side, r"\D", "") for side in ("node", "parent")]
+    pairs = pairs.where(digits[0] == digits[1])
+    for side in ("node", "parent"):
+        pairs = lookup_join(pairs, counts.toDF(side, f"{side}_uses"), side)
+    own, other = (
+        F.struct(F.col(f"{side}_uses").alias("uses"), F.col(side).alias("spelling"))
+        for side in ("node", "parent")
+    )
+    likely = (other > own) & ((own.uses == 1) | (own.uses * TYPO_RATIO <= other.uses))
+    best = pairs.where(likely).groupBy("node").agg(F.max(other).spelling.alias("parent"))
+    return find_roots(materialize(best))
+
+
+def without_typos(accounts: DataFrame) -> DataFrame:
+    """Replace misspelled names and addresses by what was probably meant."""
+    # A leading digit keeps the spellings of each trait to themselves.
+    tagged = {name: F.concat(F.lit(str(tag)), name) for tag, name in enumerate(SPELLED_TRAITS)}
+    spellings = accounts.select(F.explode(F.array(*tagged.values())).alias("spelling"))
+    counts = spellings.where(F.length("spelling") > MIN_TYPO_LENGTH).groupBy("spelling").count()
+    corrections = _corrections(materialize(counts)).select("node", "root")
+    for name, spelling in tagged.items():
+        corrected = lookup_join(accounts.withColumn("node", spelling), corrections, "node")
+        meant = F.coalesce(F.substr("root", F.lit(2)), name)
+        accounts = corrected.withColumn(name, meant).drop("node", "root")
+    return accounts
+
 
+def _is_chosen(trait: str) -> Column:
+    return F.getbit("traits", F.lit(TRAITS.index(trait))) == 1
 
-def _shared_values(accounts: DataFrame, trait_sets: Sequence[int]) -> DataFrame:
+
+def _shared_values(accounts: DataFrame, trait_sets: Iterable[int]) -> DataFrame:
     """One row per account and set of `traits` that it has in full, with their `shared` values."""
-    chosen = {name: F.getbit("traits", F.lit(bit)) == 1 for bit, name in enumerate(TRAITS)}
     rows = accounts.withColumn("traits", F.explode(F.lit(list(trait_sets))))
     for name in TRAITS:
-        rows = rows.where(~chosen[name] | F.isnotnull(name))
-    values = [F.when(chosen[name], F.col(name)).alias(name) for name in TRAITS]
+        rows = rows.where(~_is_chosen(name) | F.isnotnull(name))
+    values = [F.when(_is_chosen(name), F.col(name)).alias(name) for name in TRAITS]
     return rows.withColumn("shared", F.struct(*values))
 
 
-def count_agreements(accounts: DataFrame) -> dict[int, float]:
-    """For each set of traits, the number of pairs of accounts that agree on at least those.
+def count_agreements(profiles: DataFrame) -> dict[int, float]:
+    """For each set of traits, how many pairs of distinct profiles agree on at least those.
 
-    Accounts that are alike in every trait stand for two at most, so that thousands of copies of a
-    test or guest account do not teach the model what a typical duplicate looks like.
+    A profile with several accounts, its `count`, adds pairs of its own. The commoner it is, the
+    less each of them says about a typical duplicate: it is likelier a test or guest account.
     """
-    profiles = accounts.groupBy(*TRAITS).agg(F.least(F.count("*"), F.lit(2)).alias("size"))
     return dict(
         _shared_values(profiles, _SETS)
         .groupBy("traits", F.xxhash64("shared"))
-        .agg(F.sum("size").alias("size"))
+        .agg(F.count("*").alias("size"), F.sum(F.log2("count")).alias("own_pairs"))
         .groupBy("traits")
-        .agg(F.sum(F.col("size") / 2 * (F.col("size") - 1)))
+        .agg(F.sum(F.col("size") / 2 * (F.col("size") - 1) + F.col("own_pairs")))
         .collect()
     )
 
 
-def match_probabilities(agreements: Mapping[int, float], iterations: int = 200) -> np.ndarray:
-    """For each set of traits, the probability that a pair agreeing on just those is one person.
+def expected_pairs(agreements: Mapping[int, float], iterations: int = 200) -> np.ndarray:
+    """For each set of traits, how many pairs of one person and of relatives agree on just those.
 
     This is expectation maximisation over three kinds of pairs: one person, relatives and strangers.
     Relatives share a name, a place and maybe a phone, and would otherwise pass for one person.
@@ -117,17 +151,34 @@ def match_probabilities(agreements: Mapping[int, float], iterations: int = 200)
         rates = (((kinds * pairs) @ agrees + 2 * prior_rates) / (sizes + 2))[:, None, :]
         expected = possible * (sizes + 1) * np.where(agrees, rates, 1 - rates).prod(axis=2)
         kinds = expected / expected.sum(axis=0)
-    return kinds[0]
+    return expected[:2]
+
 
+def matching_rules(agreements: Mapping[int, float], threshold: float) -> dict[int, float]:
+    """The sets of traits that can make a match, each with the greatest `chance` at which it does.
+
+    The chance is that of two strangers agreeing on the values in question. Beyond the rule's, too
+    many do for a match to have the probability `threshold`.
+    """
+    matches, relatives = expected_pairs(agreements)
+    limits = (matches * (1 / threshold - 1) - relatives) / max(agreements.get(0, 0), 1)
+    return {traits: limit for traits, limit in enumerate(limits.tolist()) if limit > 0}
 
-def matching_rules(probabilities: np.ndarray, threshold: float) -> list[int]:
-    """The smallest sets of traits on which agreement makes a match, whatever the others say."""
-    convincing = [
-        traits
-        for traits in _SETS
-        if all(probabilities[more] >= threshold for more in _SETS if more & traits == traits)
-    ]
-    return [a for a in convincing if not any(b != a and a & b == b for b in convincing)]
+
+def _convincing_values(
+    accounts: DataFrame, profiles: DataFrame, rules: Mapping[int, float]
+) -> DataFrame:
+    """The rows of `_shared_values` whose values are rare enough for their rule."""
+    total = max(profiles.count(), 1)
+    for name in TRAITS:
+        others = F.greatest(F.count("*") - 1, F.lit(1)) / total
+        values = profiles.groupBy(name).agg(others.alias(f"{name}_chance"), F.sum("count"))
+        repeated = values.where(F.col("sum(count)") > 1).drop("sum(count)")
+        accounts = lookup_join(accounts, repeated, name)
+    chance = prod(F.when(_is_chosen(n), F.col(f"{n}_chance")).otherwise(1) for n in TRAITS)
+    limits = F.lit([rules.get(traits, 0.0) for traits in _SETS])
+    convincing = (chance <= limits[F.col("traits")]) | (F.col("traits") == _SETS[-1])
+    return _shared_values(accounts, {*rules, _SETS[-1]}).where(convincing)
 
 
 def duplicate_user_matching(
@@ -136,24 +187,19 @@ def duplicate_user_matching(
     """Give every web account a `person_id`, the lowest id among the accounts of the same person.
 
     Counting the rows with `is_primary` counts each person once. `output` receives the learned
-    rules: the traits that must agree, and how likely a match then is at least.
+    rules: the traits that must agree, and how rare their values must be.
     """
     users, addresses = (read_table(spark, data_dir, name) for name in ("web_users", "addresses"))
-    accounts = materialize(without_fillers(materialize(account_traits(users, addresses))))
-    probabilities = match_probabilities(count_agreements(accounts))
-    rules = matching_rules(probabilities, threshold) or [_SETS[-1]]
-    learned = [
-        F.struct(
-            F.lit(_members(rule)).alias("traits"),
-            F.lit(float(probabilities[rule])).alias("probability"),
-        )
-        for rule in rules
-    ]
+    accounts = materialize(without_typos(materialize(account_traits(users, addresses))))
+    profiles = materialize(accounts.groupBy(*TRAITS).count())
+    rules = matching_rules(count_agreements(profiles), threshold)
+    learned = [(_members(traits), limit) for traits, limit in rules.items()]
     write_parquet(
-        spark.range(1, numPartitions=1).select(F.inline(F.array(*learned))),
+        spark.createDataFrame(learned, "traits array<string>, max_chance double").coalesce(1),
         output_folder(spark, output, "duplicate_user_matching"),
     )
-    duplicates = connected_components(_shared_values(accounts, rules), "id", "shared")
+    shared = materialize(_convincing_values(accounts, profiles, rules).select("id", "shared"))
+    duplicates = connected_components(shared, "id", "shared")
     people = accounts.join(duplicates, "id", "left").select(
         "id",
         F.coalesce("component", "id").alias("person_id"),

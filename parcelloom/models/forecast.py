@@ -6,34 +6,35 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.periods import month_of, shift_months
+from parcelloom.functions.periods import calendar_months, month_of, shift_months
 from parcelloom.functions.places import department, is_masked
 from parcelloom.plans.events import read_deliveries
 from parcelloom.settings import HOME_COUNTRY
 from parcelloom.workspace import materialize
 
 _YEAR = 12
+# A month this old counts half as much for the trend as the last one.
+_HALF_LIFE_MONTHS = 12
+_SWEEPS = 50
 
 
 def project_totals(history: list[int], months: int) -> list[float]:
     """Continue a monthly series as a straight trend times a factor per calendar month.
 
-    The series starts with its first month of business. The factors need two full years.
+    The whole series counts, from its first month of business. Trend and factors are fitted in turn.
+    Each factor starts from the evidence of one ordinary parcel, so it is 1 for an unseen month.
     """
     volumes = np.trim_zeros(np.array(history, dtype=float), "f")
-    if len(volumes) < 2:
-        return [float(volumes.sum())] * months
-    time = np.arange(len(volumes) + months)
-    past = time[: len(volumes)]
-    if len(volumes) < 2 * _YEAR:
-        trend = np.polyval(np.polyfit(past, volumes, 1), time)
-        return np.maximum(trend[len(volumes) :], 0).tolist()
-    # Comparing each month with the same one a year before keeps the season out of the slope.
-    slope = (volumes[_YEAR:] - volumes[:-_YEAR]).mean() / _YEAR
-    trend = np.maximum(volumes.mean() + slope * (time - past.mean()), 0)
-    observed, expected = (np.bincount(past % _YEAR, series) for series in (volumes, trend[past]))
-    season = np.divide(observed, expected, out=np.ones(_YEAR), where=expected > 0)
-    return (trend * season[time % _YEAR])[len(volumes) :].tolist()
+    time = np.arange(-len(volumes), months)
+    past, line = time < 0, np.column_stack([np.ones(len(time)), time + 1])
+    calendar, season = time[past] % _YEAR, np.ones(_YEAR)
+    for _ in range(_SWEEPS):
+        weights = np.sqrt(season[calendar] * 2 ** (time[past] / _HALF_LIFE_MONTHS))
+        fit = np.linalg.lstsq(line[past] * weights[:, None], volumes / season[calendar] * weights)
+        trend = np.maximum(line @ fit[0], 0)
+        observed, expected = (np.bincount(calendar, own, _YEAR) for own in (volumes, trend[past]))
+        season = (observed + 1) / (expected + 1)
+    return (trend * season[time % _YEAR])[~past].tolist()
 
 
 def department_volume_forecast(
@@ -42,16 +43,14 @@ def department_volume_forecast(
     *,
     first_month: date = date(2024, 5, 1),
     months: int = 6,
-    history_months: int = 24,
     country: str = HOME_COUNTRY,
 ) -> DataFrame:
     """Forecast each department's delivered parcels, beside what happened and the year before.
 
-    A single department is too noisy to show its trend and season. So these are learned from the
+    A single department is too noisy to show its trend and season. So these are learned from all
     national totals before `first_month`, and shared out by each department's part in those totals.
     """
     first_month = first_month.replace(day=1)
-    history = [shift_months(first_month, n) for n in range(-history_months, 0)]
     month, parcels = F.col("month"), F.col("parcels")
     volumes = materialize(
         read_deliveries(spark, data_dir, "numero_colis", "event_date")
@@ -62,18 +61,20 @@ def department_volume_forecast(
         )
         .agg(F.count_distinct("numero_colis").alias("parcels"))
     )
-    national = dict(volumes.where(month.isin(history)).groupBy("month").sum("parcels").collect())
-    totals = project_totals([national.get(past, 0) for past in history], months)
+    age = calendar_months(month, F.lit(first_month))
+    national = dict(volumes.where(month < first_month).groupBy(age).sum("parcels").collect())
+    history = [national.get(age, 0) for age in range(max(national, default=0), 0, -1)]
+    totals = project_totals(history, months)
 
-    def volume_in(*chosen: date) -> Column:
-        return F.sum(F.when(month.isin(*chosen), parcels).otherwise(0))
+    def volume_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, parcels).otherwise(0))
 
-    share = volume_in(*history) / max(sum(national.values()), 1)
+    share = volume_where(month < first_month) / max(sum(national.values()), 1)
     outlook = [
         F.struct(
             F.lit(shift_months(first_month, n)).alias("month"),
-            volume_in(shift_months(first_month, n)).alias("actual"),
-            volume_in(shift_months(first_month, n - _YEAR)).alias("last_year"),
+            volume_where(month == shift_months(first_month, n)).alias("actual"),
+            volume_where(month == shift_months(first_month, n - _YEAR)).alias("last_year"),
             (share * total).alias("forecast"),
         )
         for n, total in enumerate(totals)

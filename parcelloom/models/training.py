@@ -1,5 +1,6 @@
 """Fitting, keeping and reusing MLlib models."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,11 +21,13 @@ def fit_or_load(
 ) -> PipelineModel | None:
     """The model saved at `load_from`, or else one that is fitted now and saved.
 
-    Returns None if there is nothing to learn from.
+    Warns and returns None if there is nothing to learn from.
     """
     if load_from:
         return PipelineModel.load(load_from)
     if training.isEmpty():
+        message = "nothing to learn from: no model is saved, and all rows get a default"
+        warnings.warn(message, stacklevel=3)
         return None
     folder = StoragePath(training.sparkSession, save_to)
     if (folder.is_file() or folder.glob("*")) and not (folder / "metadata").exists():

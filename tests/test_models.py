@@ -13,10 +13,13 @@ from parcelloom.models.forecast import department_volume_forecast, project_total
 from parcelloom.models.lockers import locker_propensity
 from parcelloom.models.personas import customer_personas
 from parcelloom.models.recommendations import point_recommendations
+from parcelloom.models.spending import sender_value_forecast
 from parcelloom.models.transit import transit_time_model
 from parcelloom.plans.events import AVAILABLE, DELIVERED, PICKED_UP
 from tests.support import assert_same_rows, delivery, rows_of, sql_rows
 
+pytestmark = pytest.mark.filterwarnings("ignore:nothing to learn from")
+
 # The SQL for what each job returns before its last column, which is the learned one.
 FACTS = {
     churn_scores: "churn_outcomes",
@@ -24,6 +27,7 @@ FACTS = {
     transit_time_model: "transit_outcomes",
     customer_personas: "persona_traits",
     department_volume_forecast: "department_volumes",
+    sender_value_forecast: "sender_spending",
 }
 
 
@@ -52,12 +56,19 @@ def test_exact_columns_and_a_finite_prediction_for_awkward_rows(spark, awkward_d
     assert np.isfinite(learned).all() and (learned >= 0).all()
 
 
+def test_a_job_warns_that_it_saved_no_model(spark, empty_dir):
+    with pytest.warns(UserWarning, match="no model is saved"):
+        transit_time_model(spark, empty_dir)
+
+
 @pytest.mark.parametrize("job", [*FACTS, point_recommendations, duplicate_user_matching])
 def test_nothing_to_learn_from(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
 
-@pytest.mark.parametrize("job", [churn_scores, locker_propensity, transit_time_model])
+@pytest.mark.parametrize(
+    "job", [churn_scores, locker_propensity, transit_time_model, sender_value_forecast]
+)
 def test_a_saved_model_scores_alike(spark, awkward_dir, tmp_path, job):
     scores = job(spark, awkward_dir, output=str(tmp_path))
     assert rows_of(job(spark, awkward_dir, model=str(tmp_path))) == rows_of(scores)
@@ -113,7 +124,41 @@ def test_projection_follows_trend_and_season():
     series = [(100 + 5 * month) * (2 if month % 12 == 1 else 1) for month in range(30)]
     assert project_totals(series[:24], 6) == pytest.approx(series[24:], rel=0.05)
     assert project_totals([0, 0, 30, 20, 10], 3) == pytest.approx([0, 0, 0], abs=1e-9)
-    assert project_totals([0, 4], 2) == [4, 4]
+    assert project_totals([0, 4], 2) == pytest.approx([4, 4], rel=1e-12)
+    assert project_totals([], 2) == [0, 0]
+
+
+@pytest.mark.parametrize("months", [14, 23, 60])
+def test_the_season_is_learned_from_any_length_of_history(months):
+    series = [(500 + 4 * month) * (2 if month % 12 == 1 else 1) for month in range(-months, 6)]
+    assert project_totals([0, *series[:months]], 6) == pytest.approx(series[months:], rel=0.02)
+
+
+def test_the_forecast_learns_from_rows_of_any_age(spark, data):
+    places = {"75001": datetime(2020, 1, 5), "13001": datetime(2024, 4, 5)}
+    events = [delivery(recipient_postal_code=code, event_date=at) for code, at in places.items()]
+    outlook = department_volume_forecast(spark, data(parcel_events=events))
+    totals = dict(outlook.groupBy("department").sum("forecast").collect())
+    assert totals["75"] == pytest.approx(totals["13"]) and totals["13"] > 0
+
+
+def test_spending_is_foreseen_better_than_by_repeating_last_year(spark, large_dir):
+    senders = sender_value_forecast(spark, large_dir)
+    previous, actual, predicted = columns(senders, *senders.columns[1:])
+    assert np.abs(predicted - actual).sum() < 0.9 * np.abs(previous - actual).sum()
+    assert predicted.sum() == pytest.approx(actual.sum(), rel=0.2)
+
+
+def test_later_labels_and_invoices_do_not_affect_expected_spending(
+    spark, awkward_tables, awkward_dir, data
+):
+    early = {
+        table: [row for row in awkward_tables[table] if str(row[column]) < "2023-11-01"]
+        for table, column in (("shipments", "date_creation"), ("billing", "date_facture"))
+    }
+    folders = awkward_dir, data(web_users=awkward_tables["web_users"], **early)
+    whole, cut = (sender_value_forecast(spark, folder).drop("actual_cents") for folder in folders)
+    assert rows_of(cut) == rows_of(whole) != []
 
 
 @pytest.mark.parametrize(
@@ -225,6 +270,12 @@ def test_second_accounts_are_found_but_not_relatives_or_namesakes(spark, data):
         )
         for person in people[:60]
     ]
+    seconds += [
+        person
+        | {"id": 1000 + person["id"], "first_name": "x" + person["first_name"][1:]}
+        | {"email": person["email"].replace("@mail", "@meil")}
+        for person in people[200:230]
+    ]
     relatives = [
         person | {"id": 2000 + person["id"], "first_name": word(), "email": None, "phone": None}
         for person in people[100:110]
@@ -234,9 +285,10 @@ def test_second_accounts_are_found_but_not_relatives_or_namesakes(spark, data):
 
     rows = duplicate_user_matching(spark, folder).collect()
     merged = {row.id: row.person_id for row in rows if not row.is_primary}
-    assert len(rows) == 670
+    assert len(rows) == 700
     assert all(account == person + 1000 for account, person in merged.items())
-    assert len(merged) >= 58
+    assert len(merged.keys() & range(1000, 1060)) >= 58
+    assert len(merged.keys() & range(1200, 1230)) >= 24
     assert sum(row.account_count for row in rows if row.is_primary) == len(rows)
 
 
