@@ -13,9 +13,11 @@ from parcelloom.sources.tables import read_table
 
 # Values of `event_type`.
 PICKED_UP = "ParcelPickedUp"
+IN_TRANSIT = "InTransit"
 AVAILABLE = "ParcelAvailable"
 DELIVERED = "ParcelDelivered"
 RETURNED = "ParcelReturned"
+CANCELLED = "ParcelCancelled"
 
 # Values of `delivery_mode`: staffed point, locker and home.
 STAFFED_MODE = "PUDO"
