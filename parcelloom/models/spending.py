@@ -61,7 +61,7 @@ def sender_snapshots(days: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
             year_total("cents", -_YEAR).alias("previous_cents"),
             year_total("cents", 0).alias("actual_cents"),
         )
-        .where(F.col("active_days") > 0)
+        .dropna(subset=["tenure_days"])
     )
 
 
