@@ -7,18 +7,16 @@ into one score, smoothed between related paths and compared with the page's best
 """
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelloom.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, TagPath, parse_blocks
+from parcelloom.llm.html_blocks import HEADINGS, TEXT_TAGS, Block, Element, Page, parse_page
 from parcelloom.llm.workers import map_texts
 
-Scores = dict[TagPath, float]
-
 _PUNCTUATION = ".,;:!?。，、！？"
 
 # Tags, and words in classes, ids and roles, by which authors mark what surrounds an article.
@@ -34,12 +32,52 @@ _SURROUNDING_WORDS = frozenset(
 _DESCRIBING_WORDS = frozenset("has no with without tag category".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# The share of its surroundings' score that a path takes on, if it continues them or stands apart.
-_CONTINUING, _APART = 0.95, 0.25
+# Classes on these only style them, so they make no paths of their own.
+_PLAIN_TAGS = HEADINGS | {"p", "li"}
+
+# The share of its container's score that a path takes on: if it continues the text, if it is a box
+# within the text, and if it is a box after it.
+_CONTINUING, _ENCLOSED, _TRAILING = 0.95, 0.45, 0.25
+# The factors by which a path's place on the page lowers its score.
 _OUTSIDE_ARTICLE = 0.2
-_BEFORE_HEADLINE = 0.5
+_BEFORE_HEADLINE = 0.3
+_PER_STEP_OUT = 0.5
 # This much text between the headline and a path halves the path's score.
-_HALVING_CHARACTERS = 500
+_HALVING_CHARACTERS = 300
+
+
+@dataclass(eq=False)
+class TagPath:
+    """All elements of a page that are reached from the root by the same tags and names."""
+
+    parent: "TagPath | None"
+    tag: str
+    names: tuple[str, ...]
+    regions: frozenset[str]  # which of `article` and `main` it passes through
+    blocks: list[Block] = field(default_factory=list)
+    score: float = 0.0
+
+    def fused_ratios(self) -> float:
+        """The geometric mean of its length and its punctuation, per block and per container."""
+        length = sum(map(_own_length, self.blocks))
+        marks = sum(map("".join(block.text for block in self.blocks).count, _PUNCTUATION))
+        blocks, containers = len(self.blocks), len({block.element.parent for block in self.blocks})
+        per_block = length / blocks * (marks / blocks + 1)
+        return (per_block * length / containers * (marks / containers + 1)) ** 0.25
+
+    def is_link_list(self) -> bool:
+        linked = sum(block.linked for block in self.blocks)
+        return self.tag not in HEADINGS and linked > 2 * sum(map(_own_length, self.blocks))
+
+
+def _own_length(block: Block) -> int:
+    return len(block.text) - block.linked
+
+
+def _lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
 
 
 @lru_cache(maxsize=4096)
@@ -53,109 +91,139 @@ def _marks(tag: str, names: tuple[str, ...]) -> frozenset[str]:
     return frozenset(marks)
 
 
-def _within(paths: list[TagPath], *tags: str) -> set[TagPath]:
-    inside = set()
-    for path in paths:
-        if path.tag in tags or path.parent in inside:
-            inside.add(path)
-    return inside
+def _unmarked_blocks(page: Page) -> list[Block]:
+    """The blocks that lie in no element which is marked as surroundings.
 
-
-def _own_length(path: TagPath) -> int:
-    return sum(len(block.text) - block.linked for block in path.blocks)
-
-
-def _candidates(paths: list[TagPath]) -> list[TagPath]:
-    """The paths that pass through no element which is marked as surroundings.
-
-    A mark is void on a wrapper that holds the headline and most of the text, and an article's own
+    A mark is void on a wrapper that holds a top heading and most of the text, and an article's own
     header does not hide its headings.
     """
-    lengths = {path: _own_length(path) for path in paths}
-    headed = set()
-    for path in reversed(paths[1:]):
-        lengths[path.parent] += lengths[path]
-        if path.tag in ("h1", "main") or path in headed:
-            headed.add(path.parent)
-    in_article, marks = _within(paths, "article"), {None: frozenset()}
-    for path in paths:
-        wrapper = path in headed and path.tag != "header" and 2 * lengths[path] > lengths[paths[0]]
-        own = frozenset() if wrapper else _marks(path.tag, path.names)
-        if own == {"header"} and path in in_article:
-            own = frozenset({"article header"})
-        marks[path] = marks[path.parent] | own
+    lengths, headed = dict.fromkeys(page.elements, 0), set()
+    for block in page.blocks:
+        lengths[block.element] += _own_length(block)
+    for element in reversed(page.elements[1:]):
+        lengths[element.parent] += lengths[element]
+        if element.tag in ("h1", "main") or element in headed:
+            headed.add(element.parent)
+    total, in_article, marks = lengths[page.elements[0]], set(), {None: frozenset()}
+    for element in page.elements:
+        own = _marks(element.tag, element.names)
+        if element.tag == "article" or element.parent in in_article:
+            in_article.add(element)
+        if own == {"header"}:
+            own = frozenset({"article header"}) if element in in_article else own
+        elif element in headed and 2 * lengths[element] > total:
+            own = frozenset()
+        marks[element] = marks[element.parent] | own
     return [
-        path
-        for path in paths
-        if not marks[path] or (path.tag in HEADINGS and marks[path] == {"article header"})
+        block
+        for block in page.blocks
+        if marks[block.element] <= ({"article header"} if block.element.tag in HEADINGS else set())
     ]
 
 
-def _fused(path: TagPath) -> float:
-    """The geometric mean of a path's length and punctuation, each in all and per block."""
-    length, blocks = _own_length(path), len(path.blocks)
-    if not length:
-        return 0.0
-    marks = sum(map("".join(block.text for block in path.blocks).count, _PUNCTUATION))
-    return (length * (length / blocks) * (marks + 1) * (marks / blocks + 1)) ** 0.25
+def _headline(blocks: list[Block], title: str) -> Block | None:
+    """The longest heading that the page's title repeats, or else the longest top heading."""
+    headings = [block for block in blocks if block.element.tag in HEADINGS]
+    likely = [block for block in headings if block.element.tag == "h1" or block.text in title]
+    return max(likely, key=lambda block: (block.text in title, len(block.text)), default=None)
 
 
-def _placed(paths: list[TagPath], blocks: list[Block]) -> Scores:
-    """Fused scores, lowered for paths outside the declared article or far from its headline."""
-    used = {block.path for block in blocks}
-    declared = (used & _within(paths, "article")) or (used & _within(paths, "main")) or used
-    headline = next((b for b in blocks if b.path.tag == "h1" and b.path in declared), None)
-    scores, distance = {}, None
-    for block in blocks:
-        if block.path not in scores:
+def _tag_paths(page: Page, headline: Block | None) -> dict[Element, TagPath]:
+    """The path of each element.
+
+    Outside an article, a nameless box that holds the headline is told apart from its nameless
+    neighbours, which are the other parts of the page.
+    """
+    headed = set(_lineage(headline and headline.element))
+    paths, by_step = {}, {}
+    for element in page.elements:
+        parent, tag = paths.get(element.parent), element.tag
+        names = () if tag in _PLAIN_TAGS else element.names
+        regions = frozenset({tag} & {"article", "main"}).union(parent.regions if parent else ())
+        box = tag in ("div", "td") and not names and "article" not in regions
+        if (step := (parent, tag, names, box and element in headed)) not in by_step:
+            by_step[step] = TagPath(parent, tag, names, regions)
+        paths[element] = by_step[step]
+    return paths
+
+
+def _steps_out(page: Page, blocks: list[Block], headline: Block | None) -> dict[Element, int]:
+    """How many boxes one must leave to reach each element from the headline's first sentence."""
+    if headline is None:
+        return dict.fromkeys(page.elements, 0)
+    following = blocks[blocks.index(headline) + 1 :]
+    opening = next((block for block in following if block.text[-1] in _PUNCTUATION), headline)
+    around = set(_lineage(opening.element))
+    boxes = (element for element in _lineage(headline.element) if element in around)
+    steps = {element: step for step, element in enumerate(boxes)}
+    for element in page.elements[1:]:
+        steps.setdefault(element, steps[element.parent])
+    return steps
+
+
+def _fuse(page: Page, placed: list[tuple[Block, TagPath]], headline: Block | None) -> None:
+    """Score each path by its ratios, less if it is far from the headline or outside its article."""
+    headline_regions = [path.regions for block, path in placed if block is headline]
+    regions = max(headline_regions or (path.regions for _, path in placed), key=len)
+    steps, distance = _steps_out(page, [block for block, _ in placed], headline), None
+    for block, path in placed:
+        if block is path.blocks[0]:
+            path.score = path.fused_ratios() * (1 if path.regions >= regions else _OUTSIDE_ARTICLE)
+            path.score *= _PER_STEP_OUT ** min(steps[block.element], 2)
             if distance is None:
-                nearness = _BEFORE_HEADLINE
+                path.score *= _BEFORE_HEADLINE
             else:
-                nearness = 1 / (1 + distance / _HALVING_CHARACTERS)
-            place = 1 if block.path in declared else _OUTSIDE_ARTICLE
-            scores[block.path] = _fused(block.path) * nearness * place
+                path.score /= 1 + distance / _HALVING_CHARACTERS
         if distance is not None:
-            distance += len(block.text) - block.linked
+            distance += _own_length(block)
         elif block is headline:
             distance = 0
-    return scores
 
 
-def _smoothed(paths: list[TagPath], blocks: list[Block], scores: Scores) -> Scores:
+def _smooth(paths: list[TagPath], in_order: list[TagPath]) -> None:
     """Let the short parts of an article, such as headings and lists, share its paragraphs' score.
 
     Each path lends its score to the container of its blocks, or to the whole article element, from
     where it flows down to the other paths. A heading also scores as much as what follows it.
+    `paths` has parents first, and `in_order` has the path of each block.
     """
-    in_article = _within(paths, "article")
-    lent = defaultdict(float, scores)
+    best = max(in_order, key=lambda path: path.score)
+    trailing = set(in_order[len(in_order) - in_order[::-1].index(best) :])
     for path in reversed(paths[1:]):
-        if path.tag in TEXT_TAGS - {"td"} or path.parent in in_article:
-            lent[path.parent] = max(lent[path.parent], lent[path])
-    flowing = {None: 0.0}
-    for path in paths:
-        continues = path.tag in TEXT_TAGS or (not path.names and path in in_article)
-        lift = max(flowing[path.parent] - lent[path], 0)
-        flowing[path] = lent[path] + lift * (_CONTINUING if continues else _APART)
-    for following, block in pairwise(reversed(blocks)):
-        if block.path.tag in HEADINGS:
-            flowing[block.path] = max(flowing[block.path], flowing[following.path])
-    return flowing
-
-
-def _is_link_list(path: TagPath) -> bool:
-    linked = sum(block.linked for block in path.blocks)
-    return path.tag not in HEADINGS and linked > 2 * _own_length(path)
+        if (path.tag in TEXT_TAGS and path.tag != "td") or "article" in path.parent.regions:
+            path.parent.score = max(path.parent.score, path.score)
+        if path in trailing:
+            trailing.add(path.parent)
+    for path in paths[1:]:
+        if path.tag in TEXT_TAGS or ("article" in path.regions and not path.names):
+            share = _CONTINUING
+        else:
+            share = _TRAILING if path in trailing else _ENCLOSED
+        path.score += share * max(path.parent.score - path.score, 0)
+    for at, path in reversed(list(enumerate(in_order))):
+        if path.tag in HEADINGS:
+            # A byline and a date may stand between a top heading and its text.
+            headed = in_order[at : at + (4 if path.tag == "h1" else 2)]
+            path.score = max(other.score for other in headed)
 
 
 def main_text(html: str, threshold: float = 0.55) -> str:
     """The blocks whose path scores at least `threshold` times the best one, joined by spaces."""
-    paths, blocks = parse_blocks(html)
-    open_paths = {path for path in _candidates(paths) if not _is_link_list(path)}
-    blocks = [block for block in blocks if block.path in open_paths]
-    scores = _smoothed(paths, blocks, _placed(paths, blocks))
-    needed = threshold * max(scores.values())
-    return " ".join(block.text for block in blocks if scores[block.path] >= needed > 0)
+    page = parse_page(html)
+    blocks = _unmarked_blocks(page)
+    headline = _headline(blocks, page.title)
+    path_of = _tag_paths(page, headline)
+    paths = list(dict.fromkeys(path_of.values()))
+    for block in blocks:
+        path_of[block.element].blocks.append(block)
+    menus = set(filter(TagPath.is_link_list, paths))
+    placed = [(block, path) for block in blocks if (path := path_of[block.element]) not in menus]
+    if not placed:
+        return ""
+    _fuse(page, placed, headline)
+    _smooth(paths, [path for _, path in placed])
+    needed = threshold * max(path.score for path in paths)
+    return " ".join(block.text for block, path in placed if path.score >= needed > 0)
 
 
 def extract_main_text(

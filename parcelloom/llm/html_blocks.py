@@ -1,10 +1,10 @@
-"""A page as a list of text blocks, each under the path of tags that leads to it from the root."""
+"""A page as a list of text blocks, each in its place in the tree of block elements."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that shape running text, and elements that lay out a page. Both end a block.
@@ -35,88 +35,96 @@ _ENDS_IMPLICITLY = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_NUMBERS = re.compile(r"[-_]?\d+$")
+# No character has such a number, and Python refuses to convert it.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(eq=False)
-class TagPath:
-    """All elements of a page that are reached by the same tags with the same names."""
+class Element:
+    """A block element. Inline ones make no element, so a link stays with its paragraph."""
 
-    parent: "TagPath | None"
+    parent: "Element | None"
     tag: str
-    names: tuple[str, ...]  # classes, id and role
-    blocks: list["Block"] = field(default_factory=list)
+    names: tuple[str, ...] = ()  # classes, id and role
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     """A run of text that no block element interrupts."""
 
-    path: TagPath
+    element: Element
     text: str
     linked: int  # characters inside links
 
 
-@lru_cache(maxsize=4096)
-def _names(classes: str, element_id: str, role: str) -> tuple[str, ...]:
-    return tuple(sorted(f"{classes} {_NUMBERS.sub('', element_id)} {role}".split()))
+@dataclass
+class Page:
+    """The elements, parents first, and the blocks, both in page order."""
+
+    elements: list[Element]
+    blocks: list[Block] = field(default_factory=list)
+    title: str = ""
+
+
+class _OpenTag(NamedTuple):
+    tag: str
+    element: Element  # the block element that it is or lies in
+    unseen: bool
 
 
-class _BlockParser(HTMLParser):
+class _PageParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.root = TagPath(None, "body", ())
-        self.paths: dict[tuple, TagPath] = {}
-        self.blocks: list[Block] = []
-        # Each open element's tag, the path in force inside it, and whether its text is unseen.
-        self._open: list[tuple[str, TagPath, bool]] = [("", self.root, False)]
+        self.page = Page([Element(None, "body")])
+        self._open = [_OpenTag("body", self.page.elements[0], False)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._in_link = False
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = Block(self._open[-1][1], text, min(self._linked, len(text)))
-            self.blocks.append(block)
-            block.path.blocks.append(block)
+            block = Block(self._open[-1].element, text, min(self._linked, len(text)))
+            self.page.blocks.append(block)
         self._pieces, self._linked = [], 0
 
+    def _in_inline_tag(self) -> bool:
+        return self._open[-1].element is self._open[-2].element
+
     def _leave(self) -> str:
-        if self._open[-1][1] is not self._open[-2][1]:
-            self.end_block()
-        tag = self._open.pop()[0]
+        if not self._in_inline_tag():
+            self._end_block()
+        tag = self._open.pop().tag
         self._depths[tag] -= 1
         return tag
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID_TAGS:
-            return self.handle_data(" " if tag in ("br", "hr") else "")
-        if tag in ("html", "head", "body"):
+        if tag in ("br", "hr"):
+            self.handle_data(" ")
+        if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
-        given = {name: value or "" for name, value in attributes}
         is_block = tag in TEXT_TAGS or tag in _LAYOUT_TAGS
-        if is_block and not any(self._depths[name] for name in ("template", "noscript", "button")):
-            self.end_block()
-            while _ENDS_IMPLICITLY.get(tag, {"p"}) & {self._open[-1][0], self._open[-1][1].tag}:
+        if is_block and self._open[-1].tag not in _UNSEEN_TAGS:
+            self._end_block()
+            ended = _ENDS_IMPLICITLY.get(tag, {"p"})
+            while self._open[-1].tag in ended or self._open[-1].element.tag in ended:
                 self._leave()
-        _, path, unseen = self._open[-1]
+        given = {name: value or "" for name, value in attributes}
+        _, element, unseen = self._open[-1]
         if is_block and not unseen:
-            step = (path, tag, _names(*(given.get(name, "") for name in ("class", "id", "role"))))
-            path = self.paths.get(step) or self.paths.setdefault(step, TagPath(*step))
+            names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
+            self.page.elements.append(element := Element(element, tag, tuple(names.split())))
         hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-        self._open.append((tag, path, unseen or tag in _UNSEEN_TAGS or bool(hidden)))
+        self._open.append(_OpenTag(tag, element, unseen or tag in _UNSEEN_TAGS or bool(hidden)))
         self._depths[tag] += 1
         if tag == "a":
             self._in_link = "href" in given
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in TEXT_TAGS or tag in _LAYOUT_TAGS or tag in _UNSEEN_TAGS:
-            while self._depths[tag] and self._leave() != tag:
-                pass
-        elif self._depths[tag]:
+        if self._depths[tag]:
             # An inline end tag closes nothing beyond its block.
-            while self._open[-1][1] is self._open[-2][1] and self._leave() != tag:
+            closes_blocks = tag in TEXT_TAGS or tag in _LAYOUT_TAGS or tag in _UNSEEN_TAGS
+            while (closes_blocks or self._in_inline_tag()) and self._leave() != tag:
                 pass
         if tag == "a":
             self._in_link = False
@@ -124,7 +132,9 @@ class _BlockParser(HTMLParser):
             self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+        if self._open[-1].tag == "title":
+            self.page.title += data
+        elif not self._open[-1].unseen:
             self._pieces.append(data)
             self._linked += len(data) if self._in_link and self._depths["a"] else 0
 
@@ -132,16 +142,17 @@ class _BlockParser(HTMLParser):
         """Treat `<![...>` as a comment, as browsers do; the base class fails on unknown ones."""
         return self.parse_bogus_comment(start, report)
 
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+
 
-def parse_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """The paths of a page, parents first, and its blocks in page order.
+def parse_page(html: str) -> Page:
+    """Read any text as a page: missing end tags are implied and stray ones ignored.
 
-    Only block elements make paths, so bold words and links stay with their paragraph. Character
-    references are decoded and white space is collapsed. Missing end tags are implied and stray ones
-    ignored, so any text can be parsed.
+    In the blocks, character references are decoded and white space is collapsed.
     """
-    parser = _BlockParser()
-    parser.feed(html)
+    parser = _PageParser()
+    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
-    parser.end_block()
-    return [parser.root, *parser.paths.values()], parser.blocks
+    return parser.page

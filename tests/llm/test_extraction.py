@@ -1,7 +1,9 @@
 """Main text of pages with known articles. All pages are made up."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -46,6 +48,12 @@ LAYOUTS = {
     "divisions as paragraphs": f"""
         <div class="k1">{BLURB}</div>
         <div class="k2">{TITLE}{paragraphs(*STORY, tag="div")}</div>""",
+    "nameless divisions": f"""
+        <div><p>{BLURB}</p></div><div>{TITLE}{BODY}</div><div>{paragraphs(*REMARKS)}</div>""",
+    "a lead of its own and the site's name on top": f"""
+        <title>The title - Site</title><div class="k1"><h1>Site</h1>{paragraphs(*[BLURB] * 3)}</div>
+        <div class="k2"><h2>The title</h2><div class="k3">{STORY[0]}</div>{paragraphs(*STORY[1:])}
+        </div><div class="k4">{paragraphs(*REMARKS, tag="article")}</div>""",
     "layout table": f"""
         <table><tr><td class="a">{MENU}{BLURB}<td class="b">{TITLE}{"<br><br>".join(STORY)}
         <tr><td class="c">{BLURB}</table>""",
@@ -63,6 +71,36 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout]) == " ".join(["The title", *STORY])
 
 
+def random_page(seed):
+    """A page whose names say nothing and whose surroundings are prose too, and its article."""
+    chance = random.Random(seed)
+
+    def text(most):
+        return sentences(chance.random(), chance.randint(1, most))
+
+    def box(*parts):
+        return f'<div class="c{chance.randrange(10**6)}">{"".join(parts)}</div>'
+
+    story = [text(5) for _ in range(chance.choice((1, 2, 4, 12)))]
+    body = [paragraphs(part, tag=chance.choice(["p"] * 6 + ["blockquote"])) for part in story]
+    body.insert(chance.randint(0, len(body)), chance.choice(["", box(text(1)), box(MENU)]))
+    article = chance.choice([box(TITLE, *body), box(box(TITLE), box(*body))])
+    remark = '<div class="r"><div class="w">{}</div><p>{}</p></div>'
+    remarks = box(*[remark.format(prose(n, 2), text(4)) for n in range(chance.randrange(9))])
+    columns = [box(article, remarks), box("<h3>More</h3>", MENU, paragraphs(text(2), text(2)))]
+    chance.shuffle(columns)
+    page = box(MENU) + box(paragraphs(text(2))) + box(*columns) + box(paragraphs(text(2)))
+    return page, " ".join(["The title", *story])
+
+
+def test_word_accuracy_on_pages_without_any_hint():
+    scores = []
+    for page, article in map(random_page, range(300)):
+        found, wanted = Counter(main_text(page).split()), Counter(article.split())
+        scores.append(2 * (found & wanted).total() / (found.total() + wanted.total()))
+    assert sum(scores) / len(scores) > 0.95
+
+
 def test_short_parts_of_an_article_are_kept():
     parts = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>Said</p></blockquote><p>End"
     page = f"<div class=a>{BLURB}</div><div class=b>{BODY}<table><tr><td>x<td>y</table>{parts}"
@@ -86,6 +124,7 @@ def test_paths_that_tie_are_both_taken():
 
 def test_deep_and_unbalanced_markup():
     assert main_text("<div><b>" * 30_000 + "Deep." + "</i></b>" * 30_000) == "Deep."
+    assert main_text(f"<p title='&#{'9' * 5000};'>&#{'9' * 5000};<![odd[") != ""
 
 
 @given(st.lists(st.sampled_from([*"<>/&;![]-?\"'= x", "<p>", "</p>", "<td>", "</b>", "<b>", "&#"])))
