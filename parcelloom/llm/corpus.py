@@ -39,10 +39,11 @@ def uniform_draw(*columns: Column | str) -> Column:
 
 
 def bounded_sample(df: DataFrame, rows: int, total: int) -> DataFrame:
-    """At most `rows` of the `total` rows of `df`, the same ones however `df` is partitioned."""
+    """At most `rows` distinct ones of the `total` rows of `df`, whatever its partitioning."""
     draw = uniform_draw(*df.columns)
     # Thinning first keeps the final selection small however many partitions feed it.
-    return df.where(draw < (2 * rows + 100) / max(total, 1)).orderBy(draw).limit(rows)
+    thinned = df.where(draw < (2 * rows + 100) / max(total, 1))
+    return thinned.distinct().orderBy(draw).limit(rows)
 
 
 def labelled_sample(

@@ -47,8 +47,9 @@ def test_each_stage_acts_on_its_own_cases_alone(spark, folder):
     ]
 
 
-def test_a_run_packs_exactly_the_documents_that_remain(spark, folder):
-    plan = corpus_pipeline.run(spark, folder)
+def test_a_run_packs_exactly_the_documents_that_remain(spark, folder, tmp_path):
+    plan = corpus_pipeline.run(spark, folder, output=str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == dict(corpus_pipeline.STAGES).keys()
     placed = plan.groupBy("doc_id", "doc_tokens").agg(F.sum("n_tokens")).collect()
     assert {row.doc_id for row in placed} == {*CLEAN, *SECRETS, None}
     assert all(total == size for _, size, total in placed)
