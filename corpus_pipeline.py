@@ -6,6 +6,8 @@ return the columns that they were given, whatever those are called, and no stage
 table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelloom.llm.corpus import read_corpus
@@ -16,6 +18,8 @@ from parcelloom.llm.secret_scan import redact_secrets
 from parcelloom.llm.simhash import drop_near_duplicates
 from parcelloom.llm.tokens import token_count
 from parcelloom.llm.toxicity import drop_toxic
+from parcelloom.session import build_session
+from parcelloom.sources.sinks import write_parquet
 from parcelloom.workspace import materialize
 
 
@@ -56,9 +60,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each result to the shared folder as Parquet."""
+def run(spark: SparkSession, sf_dir: str, *, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read by the next.
+
+    The results are kept in subfolders of `output`, named after their stages. Without it they lie in
+    the shared folder until the application ends.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = stage(spark, docs, sf_dir)
+        docs = write_parquet(result, f"{output}/{name}") if output else materialize(result)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into sequences.")
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        run(spark, arguments.data_dir, output=arguments.output)
+
+
+if __name__ == "__main__":
+    main()
