@@ -38,12 +38,14 @@ def share_of_total(
 
 
 def _category_sets(df: DataFrame, key: str, category: str, known: Sequence[str]) -> DataFrame:
-    """Each key's known categories as the bits of `seen`, and whether it has `several` of any kind.
+    """Each key's categories as the bits of `seen`: one per known value, and one for the rest.
 
-    Fixed-width values keep this a hash aggregation; a minimum or a set of strings would sort.
+    `several` tells whether any two of its values differ. Fixed-width values keep this a hash
+    aggregation; a minimum or a set of strings would sort.
     """
     value = F.col(category)
-    bit = F.coalesce(*[F.when(value == name, 1 << i) for i, name in enumerate(known)])
+    bits = [F.when(value == name, 1 << i) for i, name in enumerate(known)]
+    bit = F.coalesce(*bits, F.when(value.isNotNull(), 1 << len(known)))
     digest = F.when(value.isNotNull(), F.xxhash64(value))
     return df.groupBy(key).agg(
         F.bit_or(bit).alias("seen"), (F.min(digest) != F.max(digest)).alias("several")
@@ -86,13 +88,17 @@ def dominant_category(
     return df.groupBy(key).agg(winner.alias(category))
 
 
-def category_mix(df: DataFrame, key: str, category: str, known: Sequence[str]) -> DataFrame:
+def category_mix(
+    df: DataFrame, key: str, category: str, known: Sequence[str], *, all_known: bool = False
+) -> DataFrame:
     """One row per key with its only category, or `Mixed` if it has several.
 
-    A key whose only category is outside `known`, or that has none, gets `Other`.
+    A key whose only category is outside `known`, or that has none, gets `Other`. `all_known`
+    promises that no other value occurs, so that `dominant_category` can share the same shuffle.
     """
     known = sorted(known)
-    label = F.coalesce(F.when(F.col("several"), MIXED), _first_seen(known), F.lit(OTHER))
+    several = F.bit_count("seen") > 1 if all_known else F.col("several")
+    label = F.coalesce(F.when(several, MIXED), _first_seen(known), F.lit(OTHER))
     return _category_sets(df, key, category, known).select(key, label.alias(category))
 
 

@@ -61,7 +61,7 @@ def _dominant_mode_counts(rows: DataFrame) -> DataFrame:
 
 
 def _mode_usage_counts(rows: DataFrame, key: str) -> DataFrame:
-    entities = category_mix(rows, key, "delivery_mode", POINT_MODES)
+    entities = category_mix(rows, key, "delivery_mode", POINT_MODES, all_known=True)
     return entities.groupBy(F.col("delivery_mode").alias("mode_usage")).count()
 
 
