@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelloom.functions.periods import day_of, later_by
+from parcelloom.functions.periods import later_by
 from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.ordered import day_block
 from parcelloom.operators.records import stack
@@ -14,7 +14,7 @@ from parcelloom.settings import DEFAULT_RUN_DATE
 from parcelloom.sources.feeds import DELIVERY_FIELDS, parse_announcements, pickup_scans
 from parcelloom.sources.sinks import write_parquet
 from parcelloom.sources.storage import StoragePath
-from parcelloom.streaming.monthly_log import MonthlyLog, months_spanned
+from parcelloom.streaming.monthly_log import MonthlyLog
 from parcelloom.streaming.runner import StreamRun
 from parcelloom.workspace import materialize
 
@@ -125,8 +125,8 @@ def stream_pickup_matching(
         .toDF("message_id", "id_expedition", "time", "is_scan")
     )
     log = MonthlyLog(spark, f"{run.folder}/messages", both.schema, "time")
-    is_scan, day = F.col("is_scan"), day_of("time")
-    earliest = F.when(is_scan, day - within_days).otherwise(day)
+    is_scan, reach = F.col("is_scan"), timedelta(days=within_days)
+    earliest = F.when(is_scan, later_by("time", -reach)).otherwise(F.col("time"))
 
     def pairs(announcements: DataFrame, pickups: DataFrame) -> DataFrame:
         return match_pickups(announcements.where(~is_scan), pickups.where(is_scan), within_days)
@@ -134,12 +134,13 @@ def stream_pickup_matching(
     def apply(arrivals: DataFrame, batch: str) -> None:
         new = materialize(arrivals)
         log.add(new, batch)
-        old = log.read(months_spanned(new, earliest, earliest + within_days), except_batch=batch)
+        old = log.around(new, earliest, later_by(earliest, reach), batch)
         found = stack(pairs(new, stack(new, old)), pairs(old, new))
         write_parquet(found, f"{run.folder}/pairs/batch={batch}")
 
     run.for_each_batch(both, "pairs", apply)
     run.run()
-    layout = pairs(*[log.read([], except_batch="")] * 2)
+    nothing = spark.createDataFrame([], both.schema)
+    layout = pairs(nothing, nothing)
     written = StoragePath(spark, run.folder).glob("pairs")
     return spark.read.schema(layout.schema).parquet(*written).select(*layout.columns)

@@ -14,7 +14,7 @@ from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.ordered import sessionize
 from parcelloom.operators.records import stack
 from parcelloom.sources.stored_table import StoredTable
-from parcelloom.streaming.monthly_log import MonthlyLog, months_spanned
+from parcelloom.streaming.monthly_log import MonthlyLog
 from parcelloom.streaming.runner import StreamRun
 from parcelloom.workspace import materialize
 
@@ -57,7 +57,7 @@ def update_sessions(
     reopened = materialize(spans.union(reachable.select(_USER, "first_label_at", "last_label_at")))
     horizons = reopened.groupBy(_USER).agg(F.min("since"), F.max("until")).toDF(*spans.columns)
     since, until = F.col("since"), F.col("until")
-    earlier = log.read(months_spanned(reopened, since, until), except_batch=batch)
+    earlier = log.around(reopened, since, until, batch)
     reached = lookup_join(earlier, horizons, _USER, "inner")
     reached = reached.where(F.col(_TIME).between(since, until))
     starts = reopened.select(_USER, since.alias("first_label_at"))

@@ -1,6 +1,7 @@
 """The history of a stream, for jobs that must match rows however late they come."""
 
-from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,6 @@ from parcelloom.functions.periods import month_of
 from parcelloom.sources.storage import StoragePath
 
 
-def months_spanned(df: DataFrame, start: Column, end: Column) -> set[str]:
-    """The first days of all months that some row's period touches. The calendar bounds them."""
-    months = F.explode(F.sequence(month_of(start), month_of(end), F.expr("INTERVAL 1 MONTH")))
-    days = df.select(months.alias("day")).distinct().select(F.col("day").cast("string"))
-    return {day for (day,) in days.collect()}
-
-
 class MonthlyLog:
     """Rows in one Parquet folder per month of their `time` and per batch.
 
@@ -34,13 +28,20 @@ class MonthlyLog:
         writer = dated.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self._root), "overwrite", partitionBy=["month", "batch"])
 
-    def read(self, months: Iterable[str], except_batch: str) -> DataFrame:
-        """The rows of these months that came with other batches than the one named."""
-        folders = [
-            folder
-            for month in months
-            for folder in self._root.glob(f"month={month}/batch=*")
-            if not folder.endswith(f"={except_batch}")
-        ]
+    def around(self, periods: DataFrame, start: Column, end: Column, batch: str) -> DataFrame:
+        """The rows of other batches than `batch` that lie in one of the periods, and some between.
+
+        The periods are summed up per month that they touch, so the calendar bounds their number.
+        """
+        months = F.explode(F.sequence(month_of(start), month_of(end), F.expr("INTERVAL 1 MONTH")))
+        by_month = periods.withColumn("month", months).groupBy(F.col("month").cast("string"))
+        spans = by_month.agg(F.min(start).cast("string"), F.max(end).cast("string"))
+        folders, within = [], [F.lit(False)]
+        for month, *ends in spans.collect():
+            written = self._root.glob(f"month={month}/batch=*")
+            if others := [folder for folder in written if not folder.endswith(f"={batch}")]:
+                folders += others
+                bounds = [F.lit(time).cast("timestamp_ntz") for time in ends]
+                within.append(F.col(self._time).between(*bounds))
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders)
+        return reader.parquet(*folders).where(reduce(or_, within))

@@ -1,7 +1,6 @@
 """Streams that are stopped, restarted and fed out of order."""
 
 from datetime import datetime, timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +12,6 @@ from parcelloom.streaming import event_log as events
 from parcelloom.streaming import feeds
 from parcelloom.streaming.label_sessions import stream_label_sessions
 from parcelloom.streaming.optins import stream_optin_suppression
-from parcelloom.workspace import shared_root
 from tests.support import assert_matches_definition, delivery, feed, rows_of, write_rows
 
 STREAMS = [
@@ -162,18 +160,19 @@ def test_a_rerun_takes_in_the_new_rows_of_a_rewritten_file_repeats_included(spar
 
 
 @pytest.mark.parametrize("job", [stream_label_sessions, feeds.stream_pickup_matching])
-def test_a_batch_reads_only_months_in_reach_and_leaves_no_scratch(spark, landing, event_log, job):
+def test_a_batch_reads_only_rows_in_reach_and_leaves_no_scratch(spark, landing, event_log, job):
     def run_after(count, time):
         scan = {"code": "PEC", "date": str(time), "expedition": {"idExpedition": 1}}
         label = {"id_utilisateur": 1, "date_creation": time}
         landing.receive(shipments=[label] * count, tracking_events=feed(*[scan] * count))
-        job(spark, landing.data_dir, **landing.options)
+        unlocked = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+        own_folder = {"spark.checkpoint.dir": f"{landing.folder}/shared"}
+        with temporary_settings(spark, unlocked), temporary_settings(spark, own_folder):
+            job(spark, landing.data_dir, **landing.options)
 
-    scratch = Path(shared_root(spark).removeprefix("file:"))
-    before = set(scratch.glob("*/scratch-*"))
     run_after(5000, NOON)
     with event_log:
-        run_after(1, NOON - timedelta(days=90))
-        run_after(1, NOON + timedelta(days=90))
-    assert 2 <= event_log.rows_read < 500
-    assert set(scratch.glob("*/scratch-*")) == before
+        for days in (-90, 20, 90):
+            run_after(1, NOON + timedelta(days=days))
+    assert 3 <= event_log.rows_read < 500
+    assert list((landing.folder / "shared/parcelloom").iterdir()) == []
