@@ -17,10 +17,12 @@ from parcelloom.plans.marketing.mailing import OPTIN_FILE_PREFIX, latest_contact
 from parcelloom.sources.consent_files import (
     OPTIN,
     OPTOUT,
+    STANDARD_LINE,
     read_lines,
     read_records,
-    split_by_header,
+    split_lines,
     with_key_and_day,
+    with_standard_lines,
 )
 from parcelloom.sources.sinks import write_dated_csv
 from parcelloom.sources.storage import StoragePath
@@ -56,10 +58,10 @@ def consent_files_load(
     listed = []
     for layout, path in ((OPTIN, optin_path), (OPTOUT, optout_path)):
         lines = read_lines(spark, path or f"{data_dir}/{layout.name}")
-        stored = _store_lines(lines, StoragePath(spark, table_path(folder, layout.table)))
-        labelled = split_by_header(stored, layout).withColumns(
-            {"list_name": F.lit(layout.name), "email_key": email_key(layout.address)}
-        )
+        table = StoragePath(spark, table_path(folder, layout.table))
+        stored = split_lines(_store_lines(with_standard_lines(lines, layout), table), layout)
+        key = F.when(F.isnotnull(STANDARD_LINE), email_key(layout.address))
+        labelled = stored.withColumns({"list_name": F.lit(layout.name), "email_key": key})
         listed.append(labelled.select("list_name", *lines.columns, "email_key"))
     return stack(*listed)
 

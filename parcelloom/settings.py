@@ -2,7 +2,7 @@
 
 from datetime import date
 
-# Closing date of the reporting period. Jobs never read the clock, so a run can be repeated.
+# Closing date of the reporting period. Reports do not read the clock, so they can be repeated.
 DEFAULT_RUN_DATE = date(2024, 10, 31)
 
 HOME_COUNTRY = "FR"

@@ -15,6 +15,8 @@ from parcelloom.workspace import materialize, scratch_folder
 
 # Either list may head its address column by either name.
 ADDRESS_HEADERS = ("email", "email_optout")
+# In a loaded table of lines, this column has each record with its fields in the list's own order.
+STANDARD_LINE = "standard_line"
 
 
 @dataclass(frozen=True)
@@ -86,16 +88,21 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & (F.col("line") != "")
 
 
+def _standard_line(lines: DataFrame) -> Column:
+    return F.coalesce(STANDARD_LINE, "line") if STANDARD_LINE in lines.columns else F.col("line")
+
+
 def split_lines(lines: DataFrame, layout: ConsentList) -> DataFrame:
     """Add the list's fields to every raw line, by the same rules as `read_csv`."""
-    fields = F.from_csv("line", _text_schema(layout.fields), _csv_options(layout.separator))
+    options = _csv_options(layout.separator)
+    fields = F.from_csv(_standard_line(lines), _text_schema(layout.fields), options)
     values = {field: F.col("_fields")[field] for field in layout.fields}
     return compute_once(lines.withColumn("_fields", fields), values).drop("_fields")
 
 
 def parse_records(lines: DataFrame, layout: ConsentList) -> DataFrame:
     """The records among raw lines, each with its `file_name` and `line_no`."""
-    return split_lines(lines.where(is_record()), layout).drop("line")
+    return split_lines(lines.where(is_record()), layout).drop("line", STANDARD_LINE)
 
 
 def with_key_and_day(records: DataFrame, layout: ConsentList) -> DataFrame:
@@ -163,6 +170,17 @@ def split_by_header(lines: DataFrame, layout: ConsentList) -> DataFrame:
     )
 
 
+def with_standard_lines(lines: DataFrame, layout: ConsentList) -> DataFrame:
+    """Add `STANDARD_LINE`, by which readers of the lines need not know each file's header."""
+    quoted = [
+        F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        for field in layout.fields
+    ]
+    record = F.array_join(F.array(*quoted), layout.separator, "")
+    known = F.when(is_record() & F.col("has_address"), record)
+    return split_by_header(lines, layout).select(*lines.columns, known.alias(STANDARD_LINE))
+
+
 def read_records(
     spark: SparkSession, data_dir: str, layout: ConsentList, path: str | None = None
 ) -> DataFrame:
@@ -188,7 +206,7 @@ def read_keyed_records(
 
 def restore_files(lines: DataFrame, layout: ConsentList) -> str:
     """Write raw lines to a new scratch folder as headered files, one per task, and return it."""
-    line = F.col("line")
+    line = _standard_line(lines)
     # A CSV reader skips a record made of blanks alone unless it is quoted.
     line = F.when(line.rlike(r"\A[\x00- ]+\z"), F.format_string('"%s"', line)).otherwise(line)
     # The lower 33 bits of this id number the rows within a task.

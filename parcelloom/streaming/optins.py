@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelloom.operators.joins import suppress
-from parcelloom.sources.consent_files import OPTIN, OPTOUT, parse_records, read_keyed_records
+from parcelloom.sources.consent_files import (
+    OPTIN,
+    OPTOUT,
+    STANDARD_LINE,
+    parse_records,
+    read_keyed_records,
+)
+from parcelloom.sources.tables import read_table
 from parcelloom.streaming.runner import StreamRun
 from parcelloom.workspace import materialize
 
@@ -24,7 +31,8 @@ def stream_optin_suppression(
     run = StreamRun(spark, data_dir, "stream_optin_suppression", output, follow, batches)
     optouts = read_keyed_records(spark, data_dir, OPTOUT, optout_path)
     blocked = materialize(optouts.select("email_key").distinct())
-    records = parse_records(run.read(OPTIN.table, ["file_name", "line_no", "line"]), OPTIN)
+    loaded = {STANDARD_LINE} & set(read_table(spark, data_dir, OPTIN.table).columns)
+    records = parse_records(run.read(OPTIN.table, ["file_name", "line_no", "line", *loaded]), OPTIN)
     passed = suppress(records, blocked, OPTIN.address, "email_key", nulls="ignore")
     read_mailing = run.append(passed, "mailing")
     run.run()

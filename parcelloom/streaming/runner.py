@@ -38,12 +38,12 @@ class StreamRun:
         self._writers: list[DataStreamWriter] = []
 
     def read(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """The given columns of an input table as a stream, by their declared types.
+        """The given columns of an input table as a stream, by their declared types or as text.
 
         A stream advances through a folder file by file, so a table that is a folder is read where
         it lies. The new rows of a single file or a catalog table are first cut into such files.
         """
-        schema = ", ".join(f"{column} {TABLES[table][column]}" for column in columns)
+        schema = ", ".join(f"{column} {TABLES[table].get(column, 'string')}" for column in columns)
         reader, source = self.spark.readStream.schema(schema), table_path(self._data_dir, table)
         copy = StoragePath(self.spark, f"{self.folder}/replay/{table}")
         in_catalog = self._data_dir.startswith(CATALOG_PREFIX)

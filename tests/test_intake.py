@@ -57,11 +57,13 @@ def test_a_later_load_adds_new_files_and_replaces_changed_ones(spark, receive, t
     ]
 
 
-def test_batch_jobs_and_streams_run_on_the_loaded_tables(spark, receive, tmp_path):
+def test_batch_jobs_and_streams_run_on_loaded_files_of_any_column_order(spark, receive, tmp_path):
     tables = str(tmp_path / "tables")
-    intake.consent_files_load(spark, str(tmp_path / "landing"), output=tables)
+    receive("optin/turned.csv", "email,contact_id", "b@x.fr,5")
+    landing = receive("optout/turned.csv", "motif;email", '"said ""no""; twice";c@x.fr')
+    intake.consent_files_load(spark, landing, output=tables)
     jobs = (campaign_mailing_list, clean_optin_list, stream_optin_suppression)
-    assert [job(spark, tables).count() for job in jobs] == [2, 3, 3]
+    assert [job(spark, tables).count() for job in jobs] == [1, 2, 2]
 
 
 def test_a_campaign_remembers_the_opt_outs_of_earlier_runs(spark, receive, tmp_path):
