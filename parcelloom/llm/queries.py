@@ -56,15 +56,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(
-    spark: SparkSession, data_dir: str, *, share: float = 0.85, target_rows: int = 50_000
+    spark: SparkSession, data_dir: str, *, share: float | None = None, target_rows: int = 50_000
 ) -> DataFrame:
     """Each document's importance weight, and whether a draw of `share` of the corpus selects it.
 
     The target model is fitted to at most `target_rows` documents that are labelled as good, and the
-    raw model to all documents.
+    raw model to all documents. The share defaults to that of good ones among the labelled.
     """
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
     target = labelled_sample(docs, labels, "quality", target_rows, classes=[1])
+    if share is None:
+        good = (F.col("quality").cast("int") == 1).cast("int")
+        share = labels.agg(F.coalesce(F.avg(good), F.lit(1))).first()[0]
     return importance_resample(docs, fit_log_ratios(target, docs), share=share)
 
 
