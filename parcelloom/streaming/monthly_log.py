@@ -7,24 +7,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelloom.functions.periods import month_of
+from parcelloom.functions import ColumnOrName
+from parcelloom.functions.periods import epoch_seconds, month_of
 from parcelloom.sources.storage import StoragePath
 
 
+def _second(time: ColumnOrName) -> Column:
+    """The time as an integer, since Spark pushes no filter on a zone-less time into Parquet."""
+    return epoch_seconds(time).cast("bigint")
+
+
 class MonthlyLog:
     """Rows in one Parquet folder per month of their `time` and per batch.
 
-    Unlike a stream's state it lies on shared storage, and a batch lists and reads only the months
-    that its own rows can reach.
+    Unlike a stream's state it lies on shared storage. A batch lists only the months that its own
+    rows can reach, and within those it skips the files of other times.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, time: str):
         self._spark, self._root = spark, StoragePath(spark, folder)
-        self._schema, self._time = schema, time
+        self._schema, self._time = StructType([*schema]).add("second", "long"), time
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Store a batch's rows. Doing so again replaces them."""
-        dated = rows.withColumns({"month": month_of(self._time), "batch": F.lit(batch)})
+        dated = rows.withColumns(
+            {"second": _second(self._time), "month": month_of(self._time), "batch": F.lit(batch)}
+        )
         writer = dated.hint("rebalance", "month").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(str(self._root), "overwrite", partitionBy=["month", "batch"])
 
@@ -35,13 +43,11 @@ class MonthlyLog:
         """
         months = F.explode(F.sequence(month_of(start), month_of(end), F.expr("INTERVAL 1 MONTH")))
         by_month = periods.withColumn("month", months).groupBy(F.col("month").cast("string"))
-        spans = by_month.agg(F.min(start).cast("string"), F.max(end).cast("string"))
         folders, within = [], [F.lit(False)]
-        for month, *ends in spans.collect():
+        for month, *ends in by_month.agg(F.min(_second(start)), F.max(_second(end))).collect():
             written = self._root.glob(f"month={month}/batch=*")
             if others := [folder for folder in written if not folder.endswith(f"={batch}")]:
                 folders += others
-                bounds = [F.lit(time).cast("timestamp_ntz") for time in ends]
-                within.append(F.col(self._time).between(*bounds))
+                within.append(F.col("second").between(*ends))
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*folders).where(reduce(or_, within))
+        return reader.parquet(*folders).where(reduce(or_, within)).drop("second")

@@ -56,7 +56,8 @@ class StreamRun:
         if not self._follow:
             files = self.spark.read.schema(schema).parquet(source).inputFiles()
             reader = reader.option("maxFilesPerTrigger", max(len(files) // self._batches, 1))
-        return reader.parquet(source).select(*columns)
+        # By default Spark ignores a file that arrives with a date over a week before the newest.
+        return reader.option("maxFileAge", "36500d").parquet(source).select(*columns)
 
     def _copy_new_rows(self, rows: DataFrame, copy: StoragePath) -> None:
         """Add what `copy` lacks of `rows`, repeats included. This also completes a stopped copy."""

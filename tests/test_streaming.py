@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and fed out of order."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -145,6 +146,8 @@ def test_a_rerun_takes_in_a_new_file_however_many_there_were(spark, landing, fil
     def count_after(*parcels):
         for parcel in parcels:
             landing.receive(parcel_events=[delivery(numero_colis=parcel)])
+        for back_filled in landing.folder.glob(f"tables/*/{files + 1}.parquet"):
+            os.utime(back_filled, (NOON.timestamp(), NOON.timestamp()))
         output = landing.options["output"]
         return events.stream_daily_deliveries(spark, landing.data_dir, output=output).first()[-1]
 
