@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
-from parcelloom.operators.joins import with_group_totals
+from parcelloom.operators.joins import lookup_join
+from parcelloom.operators.ordered import running_values
 from parcelloom.plans.customers.base import with_clean_delivery
 from parcelloom.plans.events import AVAILABLE, DELIVERED, PICKED_UP, is_event
 from parcelloom.sources.consent_files import OPTOUT, keyed_records, read_records
@@ -67,8 +68,8 @@ def merge_arrivals(
         columns = dict.fromkeys([key, *summary, identity or key])
         rows = prepare(unread).select(*columns, F.year("loaded_at").alias("year"))
         rows = materialize(rows, partition_by="year")
-        if identity:
-            rows = table.without_receipt(rows, "rows", identity)
+        if identity and table.last_batch:
+            rows = materialize(table.without_receipt(rows, "rows", identity), partition_by="year")
         years = sorted(year for (year,) in rows.select("year").distinct().collect())
         if not years and (table.last_batch is None or not unread.isEmpty()):
             years = [0]  # an empty batch, to create the table or to record the files
@@ -142,26 +143,39 @@ def _combine_optouts(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_receipts(records: DataFrame) -> DataFrame:
-    """Add a `receipt` that stands for a record's day and the whole content of its file."""
-    line = F.xxhash64(F.to_json(F.struct(*OPTOUT.fields))).cast("decimal(38,0)")
-    content = F.xxhash64(F.count("*"), F.sum(line)).alias("content")
-    return with_group_totals(records, "file_name", content).withColumn(
-        "receipt", F.xxhash64("content", "day")
+def _with_versions(records: DataFrame, receipts: DataFrame | None) -> DataFrame:
+    """Add the first `version` of its file that held each record: a known one, or else the present.
+
+    A version is the sum of its records' hashes. If a file was merged before and has grown since,
+    the running sum passes through the earlier version where that ended.
+    """
+    line = F.xxhash64(F.to_json(F.struct(*OPTOUT.fields))).cast("decimal(28,0)")
+    block = F.shiftright("line_no", 16)
+    rows = materialize(
+        running_values(records, ["file_name"], ["line_no"], block, {"version": line}, overall=True)
     )
+    ends = rows.where("version = version_overall")
+    if receipts is not None:
+        ends = ends.unionByName(rows.join(receipts, "version", "left_semi"))
+    # A file has at most one version per run, which bounds this set.
+    versions = F.collect_set(F.struct("line_no", "version")).alias("versions")
+    holding = F.filter("versions", lambda end: end.line_no >= F.col("line_no"))
+    with_all = lookup_join(rows, ends.groupBy("file_name").agg(versions), "file_name")
+    return with_all.withColumn("version", F.array_min(holding).version)
 
 
 def merge_optouts(register: StoredTable, records: DataFrame, split_on: date | None = None) -> None:
     """Merge opt-out records, with their `file_name`, into a register keyed by `email_key`.
 
-    A file is known by its content alone: the same records change nothing under any name, and other
-    records under a known name are a new file. With `split_on`, the records dated earlier go first,
-    as a batch of their own.
+    A file is known by its content alone: the same records change nothing under any name, a file
+    that goes on from a known one adds only the rest, and any other is new whatever its name. With
+    `split_on`, the records dated earlier go first, as a batch of their own.
     """
     with scratch_scope():
         rows = materialize(
-            _with_receipts(keyed_records(records, OPTOUT)).select(
-                "receipt",
+            _with_versions(keyed_records(records, OPTOUT), register.receipts("files")).select(
+                "version",
+                F.xxhash64("version", "day").alias("receipt"),
                 "email_key",
                 F.col("day").alias("first_optout"),
                 F.col("day").alias("last_optout"),
@@ -173,8 +187,9 @@ def merge_optouts(register: StoredTable, records: DataFrame, split_on: date | No
         is_early = is_true(F.col("first_optout") < F.lit(split_on))
         for part in (new.where(is_early), new.where(~is_early)) if split_on else (new,):
             if register.last_batch is None or not part.isEmpty():
-                receipts = {"files": part.select("receipt").distinct()}
-                register.merge(part.drop("receipt"), uuid.uuid4().hex, _combine_optouts, receipts)
+                receipts = {"files": part.select("version", "receipt").distinct()}
+                requests = part.drop("version", "receipt")
+                register.merge(requests, uuid.uuid4().hex, _combine_optouts, receipts)
 
 
 def optout_register_merge(
@@ -188,7 +203,7 @@ def optout_register_merge(
     """Build a lasting suppression register, which forgets no address when the files are replaced.
 
     The requests dated before `split_on` are merged first, then all the others. A file that was
-    merged before changes nothing. One that differs in any record is new, and all of it counts.
+    merged before changes nothing. Of one that has grown, only the new records count.
     """
     folder = output_folder(spark, output, "optout_register_merge")
     register = StoredTable(spark, folder, ["email_key"])

@@ -84,6 +84,9 @@ def test_the_register_knows_files_by_their_content(spark, tmp_path):
     ]
     assert register_after("list.csv", *april) == expected
     assert register_after("sent again.csv", *april) == expected
+    expected[1] = ("B@X", None, None, 2, [])
+    for _ in range(2):
+        assert register_after("list.csv", *april, ";b@x") == expected
     with pytest.raises(PySparkException, match="odd.csv has no address column"):
         register_after("odd.csv", "adresse", "c@x")
 
