@@ -295,7 +295,10 @@ def register_warc(spark: SparkSession) -> None:
     """Offer the format `warc` in this session, and turn on the pushdown that its reader needs."""
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcSource)
+    # A writer looks its format up in the thread's active session, whichever session its rows have.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
+    if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists("warc"):
+        spark.dataSource.register(WarcSource)
 
 
 def read_warc(

@@ -1,6 +1,7 @@
 """Web archives: round trips, other writers' files, planning and pushdown. All pages are made up."""
 
 import gzip
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -78,8 +79,10 @@ def test_odd_pages_come_back_whole_and_copies_are_stored_once(spark, tmp_path):
     assert stored.count(b"WARC-Date: 2024-05-06T00:00:00Z") == 5
 
 
-def test_an_empty_table(spark, tmp_path):
-    assert page_archive(spark, write_corpus(tmp_path)).collect() == []
+def test_an_empty_table_from_another_thread(spark, tmp_path):
+    with ThreadPoolExecutor() as threads:
+        report = threads.submit(page_archive, spark, write_corpus(tmp_path)).result()
+    assert report.collect() == []
 
 
 @pytest.mark.parametrize("packing", ["plain", "by record", "whole"])
