@@ -34,6 +34,8 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Classes on these only style them, so they make no paths of their own.
 _PLAIN_TAGS = HEADINGS | {"p", "li"}
+# On these an id names a part of the page. On others it is just an anchor.
+_BOX_TAGS = ("div", "td")
 
 # The share of its container's score that a path takes on: if it continues the text, if it is a box
 # within the text, and if it is a box after it.
@@ -44,6 +46,8 @@ _BEFORE_HEADLINE = 0.3
 _PER_STEP_OUT = 0.5
 # This much text between the headline and a path halves the path's score.
 _HALVING_CHARACTERS = 300
+# The part of a title in which the headline is looked for.
+_TITLE_CHARACTERS = 1000
 
 
 @dataclass(eq=False)
@@ -65,6 +69,10 @@ class TagPath:
         per_block = length / blocks * (marks / blocks + 1)
         return (per_block * length / containers * (marks / containers + 1)) ** 0.25
 
+    def is_chapter(self) -> bool:
+        """Whether its elements just divide the text that they lie in."""
+        return not self.names and (self.tag == "section" or "article" in self.parent.regions)
+
     def is_link_list(self) -> bool:
         linked = sum(block.linked for block in self.blocks)
         return self.tag not in HEADINGS and linked > 2 * sum(map(_own_length, self.blocks))
@@ -106,7 +114,9 @@ def _unmarked_blocks(page: Page) -> list[Block]:
             headed.add(element.parent)
     total, in_article, marks = lengths[page.elements[0]], set(), {None: frozenset()}
     for element in page.elements:
-        own = _marks(element.tag, element.names)
+        # An id of many words is made from a heading, and may mention anything.
+        label = element.id if element.id.count("-") < 2 else ""
+        own = _marks(element.tag, (*element.kinds, label))
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
         if own == {"header"}:
@@ -138,9 +148,11 @@ def _tag_paths(page: Page, headline: Block | None) -> dict[Element, TagPath]:
     paths, by_step = {}, {}
     for element in page.elements:
         parent, tag = paths.get(element.parent), element.tag
-        names = () if tag in _PLAIN_TAGS else element.names
+        names = () if tag in _PLAIN_TAGS else element.kinds
+        if tag in _BOX_TAGS and element.id and not names:
+            names = (element.id,)
         regions = frozenset({tag} & {"article", "main"}).union(parent.regions if parent else ())
-        box = tag in ("div", "td") and not names and "article" not in regions
+        box = tag in _BOX_TAGS and not names and "article" not in regions
         if (step := (parent, tag, names, box and element in headed)) not in by_step:
             by_step[step] = TagPath(parent, tag, names, regions)
         paths[element] = by_step[step]
@@ -190,12 +202,12 @@ def _smooth(paths: list[TagPath], in_order: list[TagPath]) -> None:
     best = max(in_order, key=lambda path: path.score)
     trailing = set(in_order[len(in_order) - in_order[::-1].index(best) :])
     for path in reversed(paths[1:]):
-        if (path.tag in TEXT_TAGS and path.tag != "td") or "article" in path.parent.regions:
+        if path.tag in TEXT_TAGS - {"td"} or path.is_chapter() or "article" in path.parent.regions:
             path.parent.score = max(path.parent.score, path.score)
         if path in trailing:
             trailing.add(path.parent)
     for path in paths[1:]:
-        if path.tag in TEXT_TAGS or ("article" in path.regions and not path.names):
+        if path.tag in TEXT_TAGS or path.is_chapter():
             share = _CONTINUING
         else:
             share = _TRAILING if path in trailing else _ENCLOSED
@@ -211,7 +223,7 @@ def main_text(html: str, threshold: float = 0.55) -> str:
     """The blocks whose path scores at least `threshold` times the best one, joined by spaces."""
     page = parse_page(html)
     blocks = _unmarked_blocks(page)
-    headline = _headline(blocks, page.title)
+    headline = _headline(blocks, page.title[:_TITLE_CHARACTERS])
     path_of = _tag_paths(page, headline)
     paths = list(dict.fromkeys(path_of.values()))
     for block in blocks:

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,6 +34,21 @@ _ENDS_IMPLICITLY = {
     "tr": {"p", "td", "th", "tr"},
 }
 
+# As in a browser, a tag, value or comment that is never closed runs to the end of the page. Nothing
+# is then read twice, whereas Python's own parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<(?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*+)
+        (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+      | <!--(?:-?>|.*?(?:--!?>|\Z))
+      | <[!?/][^>]*+>?""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Inside these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")
+}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to convert it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -45,7 +60,8 @@ class Element:
 
     parent: "Element | None"
     tag: str
-    names: tuple[str, ...] = ()  # classes, id and role
+    kinds: tuple[str, ...] = ()  # classes and role
+    id: str = ""
 
 
 @dataclass(eq=False)
@@ -72,9 +88,8 @@ class _OpenTag(NamedTuple):
     unseen: bool
 
 
-class _PageParser(HTMLParser):
+class _PageBuilder:
     def __init__(self):
-        super().__init__()
         self.page = Page([Element(None, "body")])
         self._open = [_OpenTag("body", self.page.elements[0], False)]
         self._depths: Counter[str] = Counter()
@@ -82,7 +97,7 @@ class _PageParser(HTMLParser):
         self._linked = 0
         self._in_link = False
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             block = Block(self._open[-1].element, text, min(self._linked, len(text)))
             self.page.blocks.append(block)
@@ -93,34 +108,36 @@ class _PageParser(HTMLParser):
 
     def _leave(self) -> str:
         if not self._in_inline_tag():
-            self._end_block()
+            self.end_block()
         tag = self._open.pop().tag
         self._depths[tag] -= 1
         return tag
 
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def open_tag(self, tag: str, attributes: str) -> None:
+        if self._open[-1].tag == "title":
+            self._leave()
         if tag in ("br", "hr"):
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID_TAGS or tag in ("html", "head", "body"):
             return
         is_block = tag in TEXT_TAGS or tag in _LAYOUT_TAGS
         if is_block and self._open[-1].tag not in _UNSEEN_TAGS:
-            self._end_block()
+            self.end_block()
             ended = _ENDS_IMPLICITLY.get(tag, {"p"})
             while self._open[-1].tag in ended or self._open[-1].element.tag in ended:
                 self._leave()
-        given = {name: value or "" for name, value in attributes}
+        given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         _, element, unseen = self._open[-1]
         if is_block and not unseen:
-            names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-            self.page.elements.append(element := Element(element, tag, tuple(names.split())))
+            kinds = (*given.get("class", "").split(), *given.get("role", "").split())
+            self.page.elements.append(element := Element(element, tag, kinds, given.get("id", "")))
         hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
         self._open.append(_OpenTag(tag, element, unseen or tag in _UNSEEN_TAGS or bool(hidden)))
         self._depths[tag] += 1
         if tag == "a":
             self._in_link = "href" in given
 
-    def handle_endtag(self, tag: str) -> None:
+    def close_tag(self, tag: str) -> None:
         if self._depths[tag]:
             # An inline end tag closes nothing beyond its block.
             closes_blocks = tag in TEXT_TAGS or tag in _LAYOUT_TAGS or tag in _UNSEEN_TAGS
@@ -129,30 +146,36 @@ class _PageParser(HTMLParser):
         if tag == "a":
             self._in_link = False
         elif tag in ("p", "br"):
-            self.handle_data(" ")
+            self.add_text(" ")
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
+        if "&" in data:
+            data = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
         if self._open[-1].tag == "title":
-            self.page.title += data
+            self.page.title = self.page.title or " ".join(data.split())
         elif not self._open[-1].unseen:
             self._pieces.append(data)
             self._linked += len(data) if self._in_link and self._depths["a"] else 0
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Treat `<![...>` as a comment, as browsers do; the base class fails on unknown ones."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
-
 
 def parse_page(html: str) -> Page:
     """Read any text as a page: missing end tags are implied and stray ones ignored.
 
     In the blocks, character references are decoded and white space is collapsed.
     """
-    parser = _PageParser()
-    parser.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
-    return parser.page
+    builder, at = _PageBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        if at < markup.start():
+            builder.add_text(html[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["closing"]:
+            builder.close_tag(tag)
+        elif tag:
+            builder.open_tag(tag, markup["attributes"])
+            if _SELF_CLOSING.search(markup["attributes"]):
+                builder.close_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    builder.add_text(html[at:])
+    builder.end_block()
+    return builder.page

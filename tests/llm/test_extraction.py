@@ -54,6 +54,9 @@ LAYOUTS = {
         <title>The title - Site</title><div class="k1"><h1>Site</h1>{paragraphs(*[BLURB] * 3)}</div>
         <div class="k2"><h2>The title</h2><div class="k3">{STORY[0]}</div>{paragraphs(*STORY[1:])}
         </div><div class="k4">{paragraphs(*REMARKS, tag="article")}</div>""",
+    "sections with anchors": f"""
+        <div id="k1"><section id="a">{TITLE}<p>{STORY[0]}<section id="b"><p>{STORY[1]}</section>
+        </section><section id="c">{paragraphs(*STORY[2:])}</section></div><div id="k2">{BLURB}""",
     "layout table": f"""
         <table><tr><td class="a">{MENU}{BLURB}<td class="b">{TITLE}{"<br><br>".join(STORY)}
         <tr><td class="c">{BLURB}</table>""",
@@ -127,6 +130,16 @@ def test_deep_and_unbalanced_markup():
     assert main_text(f"<p title='&#{'9' * 5000};'>&#{'9' * 5000};<![odd[") != ""
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--", "<![", "<script>", "<a b=' "])
+def test_markup_that_is_never_closed_takes_linear_time(unclosed):
+    assert main_text("<p>Before. " + unclosed * 300_000) == "Before."
+
+
+def test_attribute_values_and_self_closing_tags_hide_no_text():
+    page = """<TITLE>Open<P title='a>b' lang="<p hidden>">One <svg/>two <a href=/x/>3</a> < 4."""
+    assert main_text(page) == "One two 3 < 4."
+
+
 @given(st.lists(st.sampled_from([*"<>/&;![]-?\"'= x", "<p>", "</p>", "<td>", "</b>", "<b>", "&#"])))
 def test_any_markup_can_be_read(parts):
     text = main_text("".join(parts))
