@@ -5,6 +5,7 @@ The files are those at `optin_path` and `optout_path`, by default the subfolders
 """
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,22 @@ from parcelloom.sources.consent_files import (
     with_key_and_day,
     with_standard_lines,
 )
-from parcelloom.sources.sinks import write_dated_csv
+from parcelloom.sources.sinks import write_dated_csv, write_parquet
 from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import table_path
 from parcelloom.workspace import materialize, output_folder
 
 
-def _store_lines(lines: DataFrame, table: StoragePath) -> DataFrame:
-    """Replace the stored lines of the files in `lines`, and return those of all files."""
+def _store_lines(lines: DataFrame, emptied: list[str], table: StoragePath) -> DataFrame:
+    """Replace the stored lines of the files in `lines` or `emptied`, and return those of all."""
     if table.is_file() or table.glob("*.parquet"):
         raise FileExistsError(f"{table} holds something other than an earlier load")
     writer = lines.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(str(table), "overwrite", partitionBy="file_name")
+    for partition in table.glob("file_name=*") if emptied else ():
+        if unquote(partition.rpartition("/file_name=")[2]) in emptied:
+            write_parquet(lines.drop("file_name").limit(0), partition)
     return lines.sparkSession.read.schema(lines.schema).parquet(str(table))
 
 
@@ -52,17 +56,18 @@ def consent_files_load(
 
     The tables are `optin_lines.parquet` and `optout_lines.parquet` in `output`, which can then be
     the data folder of every consent job. They have a partition per file, so a later run adds new
-    files, replaces the lines of those it finds again, and keeps those that are gone or empty.
+    files, replaces the lines of those it finds again, and keeps those that are gone.
     """
     folder = output_folder(spark, output, "consent_files_load")
     listed = []
     for layout, path in ((OPTIN, optin_path), (OPTOUT, optout_path)):
-        lines = read_lines(spark, path or f"{data_dir}/{layout.name}")
+        files = StoragePath(spark, path or f"{data_dir}/{layout.name}")
+        lines = with_standard_lines(read_lines(spark, str(files)), layout)
         table = StoragePath(spark, table_path(folder, layout.table))
-        stored = split_lines(_store_lines(with_standard_lines(lines, layout), table), layout)
+        stored = split_lines(_store_lines(lines, files.empty_files(), table), layout)
         key = F.when(F.isnotnull(STANDARD_LINE), email_key(layout.address))
         labelled = stored.withColumns({"list_name": F.lit(layout.name), "email_key": key})
-        listed.append(labelled.select("list_name", *lines.columns, "email_key"))
+        listed.append(labelled.select("list_name", "file_name", "line_no", "line", "email_key"))
     return stack(*listed)
 
 

@@ -42,6 +42,11 @@ class StoragePath:
         matches = self._fs.globStatus(self._hadoop_path(f"{self._uri}/{pattern}"))
         return sorted(status.getPath().toString() for status in matches or ())
 
+    def empty_files(self) -> list[str]:
+        """The names of this folder's files that have no bytes, which Spark's readers pass over."""
+        entries = self._fs.listStatus(self._path)
+        return [one.getPath().getName() for one in entries if one.isFile() and not one.getLen()]
+
     def touch(self) -> None:
         """Create an empty file, failing if it is already there."""
         self._fs.create(self._path, False).close()

@@ -42,10 +42,12 @@ def test_lines_keep_their_numbers_when_many_tasks_share_a_file(spark, receive):
 
 def test_a_later_load_adds_new_files_and_replaces_changed_ones(spark, receive, tmp_path):
     tables = str(tmp_path / "tables")
+    receive("optout/100% emptied.csv", "email", "x@x")
     landing = receive("optout/list.csv", "email", "z@x", "y@x")
     intake.consent_files_load(spark, landing, output=tables)
     receive("optout/list.csv", '"a;b";email_optout;email', '"1;2";" c@x.fr";d@x;more', "", "short")
     receive("optout/new.csv", "mail", "e@x")
+    receive("optout/100% emptied.csv")
     stored = intake.consent_files_load(spark, landing, output=tables)
     assert rows_of(stored.where("list_name = 'optout'").drop("list_name", "line")) == [
         ("list.csv", 1, None),
