@@ -29,13 +29,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, for a local session that has not chosen a number itself."""
+    name = "spark.sql.shuffle.partitions"
+    unset = is_local(spark) and spark.conf.get(name, None) is None
+    return {name: str(spark.sparkContext.defaultParallelism)} if unset else {}
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with `settings`, then fill in the recommended ones that are still unset."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    recommended = dict(RECOMMENDED_SETTINGS)
-    if is_local(spark):
-        recommended["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    recommended = RECOMMENDED_SETTINGS | local_defaults(spark)
     configured = spark.sparkContext.getConf()
     for name, value in recommended.items():
         if not configured.contains(name):

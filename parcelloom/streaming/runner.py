@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from parcelloom.session import local_defaults, temporary_settings
 from parcelloom.sources.storage import StoragePath
 from parcelloom.sources.stored_table import StoredTable
 from parcelloom.sources.tables import CATALOG_PREFIX, TABLES, read_table, table_path
@@ -117,7 +118,8 @@ class StreamRun:
         """Run all outputs side by side to their end. If one fails, the others are stopped."""
         queries = []
         try:
-            queries.extend(writer.start() for writer in self._writers)
+            with temporary_settings(self.spark, local_defaults(self.spark)):
+                queries.extend(writer.start() for writer in self._writers)
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
