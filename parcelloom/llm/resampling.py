@@ -53,7 +53,7 @@ def fit_log_ratios(
     raw: DataFrame,
     *,
     text: str = "text",
-    buckets: int = 1 << 18,
+    buckets: int = 1 << 16,
     smoothing: float = 1.0,
 ) -> np.ndarray:
     """Per bucket, the log of its probability in all `target` texts over that in all `raw` ones.
