@@ -65,6 +65,8 @@ def quality_sample(
     """
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
     target = labelled_sample(docs, labels, "quality", target_rows, classes=[1])
+    # Each task sends a whole tally, so the bounded sample is not left in many tiny partitions.
+    target = target.coalesce(spark.sparkContext.defaultParallelism)
     if share is None:
         good = (F.col("quality").cast("int") == 1).cast("int")
         share = labels.agg(F.coalesce(F.avg(good), F.lit(1))).first()[0]
