@@ -29,7 +29,9 @@ _SURROUNDING_WORDS = frozenset(
     "comment comments reply replies".split()
 )
 # Words that make a name describe a state or a topic, as in `has-sidebar` or `tag-social`.
-_DESCRIBING_WORDS = frozenset("has no with without tag category".split())
+_DESCRIBING_WORDS = frozenset("has no with without open closed enabled tag category".split())
+# Marks that frameworks and themes also put on a box around the whole page.
+_WRAPPER_MARKS = frozenset({"form", "sidebar", "side"})
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Classes on these only style them, so they make no paths of their own.
@@ -102,27 +104,34 @@ def _marks(tag: str, names: tuple[str, ...]) -> frozenset[str]:
 def _unmarked_blocks(page: Page) -> list[Block]:
     """The blocks that lie in no element which is marked as surroundings.
 
-    A mark is void on a wrapper that holds a top heading and most of the text, and an article's own
-    header does not hide its headings.
+    A mark is void on a wrapper that holds a top heading and most of the text. For a form or a
+    sidebar either is enough, if it also holds every landmark: all articles and all of the page's
+    highest headings. An article's own header does not hide its headings.
     """
     lengths, headed = dict.fromkeys(page.elements, 0), set()
     for block in page.blocks:
         lengths[block.element] += _own_length(block)
+    highest = min(HEADINGS.intersection(element.tag for element in page.elements), default="h1")
+    landmarks = dict.fromkeys(page.elements, 0)
     for element in reversed(page.elements[1:]):
         lengths[element.parent] += lengths[element]
+        landmarks[element.parent] += landmarks[element] + (element.tag in (highest, "article"))
         if element.tag in ("h1", "main") or element in headed:
             headed.add(element.parent)
-    total, in_article, marks = lengths[page.elements[0]], set(), {None: frozenset()}
+    root, in_article, marks = page.elements[0], set(), {None: frozenset()}
     for element in page.elements:
         # An id of many words is made from a heading, and may mention anything.
         label = element.id if element.id.count("-") < 2 else ""
         own = _marks(element.tag, (*element.kinds, label))
         if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
+        wrapper_signs = (element in headed, 2 * lengths[element] > lengths[root])
         if own == {"header"}:
             own = frozenset({"article header"}) if element in in_article else own
-        elif element in headed and 2 * lengths[element] > total:
+        elif all(wrapper_signs):
             own = frozenset()
+        elif any(wrapper_signs) and landmarks[element] == landmarks[root] > 0:
+            own -= _WRAPPER_MARKS
         marks[element] = marks[element.parent] | own
     return [
         block

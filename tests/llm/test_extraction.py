@@ -61,6 +61,17 @@ LAYOUTS = {
         <table><tr><td class="a">{MENU}{BLURB}<td class="b">{TITLE}{"<br><br>".join(STORY)}
         <tr><td class="c">{BLURB}</table>""",
     "a form around the page": f"<form>{MENU}<div>{TITLE}{BODY}</div></form><div id=x>{BLURB}</div>",
+    "a form around a page without a top heading": f"""
+        <form><div id="menu">{MENU}</div><div class="post"><h2>The title</h2>{BODY}</div></form>""",
+    "a wrapper named after its sidebar": f"""
+        <div class="layout sidebar-right"><article>{TITLE}{BODY}</article><aside>{BLURB}</aside>
+        </div><div id="comments"><h3>Comments</h3>{paragraphs(*REMARKS)}</div>""",
+    "a sidebar that outweighs the article": f"""
+        <div class="post"><h2>The title</h2>{BODY}</div>
+        <div class="sidebar"><h2>More</h2>{paragraphs(*REMARKS)}</div>""",
+    "a state in the article's class": f"""
+        <article class="post comments-open">{TITLE}{BODY}</article>
+        <div id="comments">{paragraphs(*REMARKS)}</div>""",
     "no end tags": f"<nav>{MENU}</nav><div>{TITLE}<p><b>{'<p><i>'.join(STORY)}",
     "unseen text": f"""
         <title>{BLURB}</title><style>p {{}}</style><div>{TITLE}<script>a = "<p>{BLURB}</p>"</script>
