@@ -1,6 +1,7 @@
 """A paragraph classifier for licence families, and the template comparison that confirms it."""
 
 import random
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,6 +22,9 @@ ORDINARY = "ordinary"
 
 _EXAMPLES_PER_CLASS = 250
 
+# A full stop before a digit, as in "v. 2.0", ends no sentence.
+_SENTENCE_GAP = re.compile(r"(?<=[.!?。])\s++(?!\d)")
+
 # A sparse matrix of zeros and ones, as the rows and columns of its ones in ascending order.
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -54,7 +58,9 @@ class TemplateMatcher:
         present = np.zeros((len(vocabulary), len(templates)), bool)
         rows, columns = vocabulary.features([template.text for template in templates])
         present[columns, rows] = True
-        users = sum(present[:, self.families == name].any(axis=1) for name in set(self.families))
+        used = {name: present[:, self.families == name].any(axis=1) for name in set(self.families)}
+        users = sum(used.values())
+        self._distinctive = {name: own & (2 * users <= len(used)) for name, own in used.items()}
         self._weights = present / np.maximum(users, 1)[:, None] ** 0.5
         self._totals = self._weights.sum(axis=0)
 
@@ -66,6 +72,10 @@ class TemplateMatcher:
         best = (merit if family is None else np.where(self.families == family, merit, -1)).argmax()
         return self.templates[best], round(shares[best].item(), 6)
 
+    def without(self, ngrams: np.ndarray, family: str) -> np.ndarray:
+        """The n-grams that `family` does not explain. Wording that most families share stays."""
+        return ngrams[~self._distinctive[family][ngrams]]
+
 
 def _product(rows: np.ndarray, columns: np.ndarray, dense: np.ndarray, height: int) -> np.ndarray:
     """For each row of `dense`, its product with the sparse matrix."""
@@ -151,7 +161,7 @@ class LicenseModel:
     It learns from variations of the templates and from `prose`, a bounded list of paragraphs from
     the corpus; those of them that contain a template are left out. A fifth of the examples is held
     out to calibrate the probabilities. A family is reported only if it has `min_probability` and
-    the paragraph contains `min_similarity` of one of its templates.
+    one sentence of the paragraph contains `min_similarity` of one of its templates.
     """
 
     def __init__(
@@ -176,21 +186,48 @@ class LicenseModel:
         self.regression.fit(self.vocabulary.features(texts[cut:]), labels[cut:])
         self.regression.calibrate(self.vocabulary.features(texts[:cut]), labels[:cut])
 
+    def _likely_statements(self, texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray, float]]:
+        """The number, n-grams and probability of each text that probably states some licence."""
+        rows, columns = features = self.vocabulary.features(texts)
+        any_license = 1 - _softmax(self.regression.logits(features, len(texts)))[0]
+        for row in np.unique(rows[any_license[rows] >= self.min_probability]):
+            yield row, columns[slice(*np.searchsorted(rows, [row, row + 1]))], any_license.item(row)
+
+    def _confirmed(self, ngrams: np.ndarray) -> Iterator[tuple]:
+        """The families of one sentence. Each is predicted from what those before leave unexplained.
+
+        Since a sentence may name several, a family's probability is that against ordinary text and
+        unknown licences, and not against other families.
+        """
+        rest, untried = ngrams, list(range(2, len(self.classes)))
+        while untried:
+            logits = self.regression.logits((np.zeros_like(rest), rest), 1)[:, 0]
+            best = untried.pop(logits[untried].argmax())
+            family, probability = self.classes[best], _softmax(logits[[best, 0, 1]]).item(0)
+            template, similarity = self.matcher.closest(ngrams, family)
+            if probability < self.min_probability or similarity < self.min_similarity:
+                return
+            yield family, template.license, round(probability, 6), similarity
+            rest = self.matcher.without(rest, family)
+
+    def _licenses(self, paragraph: str) -> list[tuple]:
+        known, unknown = {}, []
+        sentences = list(dict.fromkeys(_SENTENCE_GAP.split(paragraph)))
+        for _, ngrams, probability in self._likely_statements(sentences):
+            for finding in self._confirmed(ngrams):
+                known.setdefault(finding[:2], finding)
+            if (similarity := self.matcher.closest(ngrams, UNKNOWN)[1]) >= self.min_similarity:
+                unknown.append((UNKNOWN, None, round(probability, 6), similarity))
+        return list(known.values()) or unknown[:1]
+
     def classify(self, paragraphs: Sequence[str]) -> Iterator[tuple[int, tuple]]:
-        """The number, family, licence, probability and similarity of each licence paragraph.
+        """The paragraph's number, and family, licence, probability and similarity, of each find.
 
-        A paragraph without a confirmed family is `unknown` if it is probably a licence statement
-        and worded like one. Its probability is then that of being a licence statement at all.
+        A paragraph that the classifier picks is confirmed sentence by sentence, so it may state
+        several licences, and words scattered over it state none. One without a confirmed family is
+        `unknown` if a sentence is probably a licence statement and worded like one. Its probability
+        is then that of being a licence statement at all.
         """
-        rows, columns = features = self.vocabulary.features(paragraphs)
-        probabilities = _softmax(self.regression.logits(features, len(paragraphs)))
-        any_license = 1 - probabilities[0]
-        for row in np.unique(rows[any_license[rows] >= self.min_probability]):
-            best = probabilities[2:, row].argmax() + 2
-            ngrams = columns[slice(*np.searchsorted(rows, [row, row + 1]))]
-            guesses = {self.classes[best]: probabilities[best, row], UNKNOWN: any_license[row]}
-            for family, probability in guesses.items():
-                template, similarity = self.matcher.closest(ngrams, family)
-                if probability >= self.min_probability and similarity >= self.min_similarity:
-                    yield row, (family, template.license, round(probability.item(), 6), similarity)
-                    break
+        for row, _, _ in self._likely_statements(paragraphs):
+            for finding in self._licenses(paragraphs[row]):
+                yield row, finding

@@ -65,11 +65,11 @@ def train_license_model(
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, *, text: str = "text") -> DataFrame:
-    """Add `licenses`: one entry for each paragraph of the whole text that states a licence.
+    """Add `licenses`: one entry for each licence that a paragraph of the whole text states.
 
     An entry has the paragraph's `start` and exclusive `end` in code points, and the `family`,
-    `license`, `probability` and template `similarity` of `LicenseModel.classify`. A paragraph gets
-    one family; of equally likely ones, the first by name. A null or empty text has no entries.
+    `license`, `probability` and template `similarity` of `LicenseModel.classify`. Entries come in the
+    order of their sentences, then likeliest first, ties by family. A null or empty text has none.
     Every row comes back once, repeated ones included.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -79,9 +79,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, text: str = "text") -
         spans = [(row, *span) for row, one in enumerate(texts) for span in paragraph_spans(one)]
         found = [[] for _ in texts]
         paragraphs = [texts[row][start:end] for row, start, end in spans]
-        for number, verdict in shared.value.classify(paragraphs):
+        for number, finding in shared.value.classify(paragraphs):
             row, start, end = spans[number]
-            found[row].append((start, end, *verdict))
+            found[row].append((start, end, *finding))
         return pa.array(found, pa.list_(pa.struct({n: types[1] for n, types in _FINDINGS.items()})))
 
     fields = ", ".join(f"{name}:{types[0]}" for name, types in _FINDINGS.items())

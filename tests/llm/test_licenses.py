@@ -40,7 +40,10 @@ def model():
 
 
 def verdicts(model, paragraphs):
-    return {paragraphs[number]: verdict[:2] for number, verdict in model.classify(paragraphs)}
+    """The family and licence of each paragraph that states one. None may state more."""
+    found = [(paragraphs[number], finding[:2]) for number, finding in model.classify(paragraphs)]
+    assert found == list(dict(found).items())
+    return dict(found)
 
 
 def test_new_wordings_unknown_licences_and_lookalikes(model):
@@ -54,6 +57,27 @@ def test_every_template_is_recognised_inside_other_text(model):
     assert [found.get(text, [None])[0] for text in paragraphs] == [t.family for t in TEMPLATES]
 
 
+@pytest.mark.parametrize(
+    "paragraph, licenses",
+    [
+        ("All rights reserved. Licensed under the Apache 2.0 License.", "Apache-2.0 Proprietary"),
+        ("SPDX-License-Identifier: MIT\nSPDX-License-Identifier: GPL-3.0", "GPL-3.0 MIT"),
+        ("Licensed under the Apache License, Version 2.0 or the MIT License.", "Apache-2.0 MIT"),
+        ("Released under the MIT License. Icons are licensed under CC BY 4.0.", "CC-BY-4.0 MIT"),
+        ("Licensed under GPLv2. The tools are licensed under GPLv3.", "GPL-2.0 GPL-3.0"),
+        ("Released under the ISC License. Yes, it is licensed under the ISC License!", "ISC"),
+    ],
+)
+def test_every_licence_of_a_paragraph_is_found_once(model, paragraph, licenses):
+    assert sorted(finding[1] for _, finding in model.classify([paragraph])) == licenses.split()
+
+
+def test_words_scattered_over_a_paragraph_confirm_no_family(model):
+    sentences = ["The general public came", "A gnu ran", "He is licensed under a public license"]
+    found = model.classify([f". {prose(0, 300)}. ".join(sentences)])
+    assert {finding[0] for _, finding in found} <= {"unknown"}
+
+
 def test_a_prediction_needs_its_template_and_templates_can_be_added():
     own = Template("House", "House-1", "Shared within the guild hall by leave of the wardens.")
     paragraphs = [own.text, "Shared within the guild hall."]
