@@ -12,6 +12,7 @@ SEPARATOR = b"\xff"
 MAX_PATTERNS = 63
 MAX_STATES = 100_000
 
+_WINDOW_BYTES = 1 << 21
 _LANE_BYTES = 128
 _FEW_LANES = 8
 
@@ -26,20 +27,23 @@ class Automaton:
     start: int
     dead: int  # the state from which nothing matches any more, or -1
 
-    def scan(self, data: np.ndarray) -> np.ndarray:
-        """The state after each byte of `data`, which must end with `SEPARATOR`.
+    def scan(self, data: np.ndarray, entry: int | None = None) -> np.ndarray:
+        """The state after each byte of `data`, going on from the state `entry` if that is given.
 
         The bytes are cut into lanes that all advance at once from the start state. A lane that was
         really entered in another state is then corrected until it rejoins its first run, which as a
         rule takes a byte or two.
         """
-        symbols = self.classes.take(np.pad(data, (0, -len(data) % _LANE_BYTES)))
+        # All runs rejoin at a separator, so one at the end stops every correction.
+        filling = (0, _LANE_BYTES - len(data) % _LANE_BYTES)
+        symbols = self.classes.take(np.pad(data, filling, constant_values=SEPARATOR[0]))
         steps = np.ascontiguousarray(symbols.reshape(-1, _LANE_BYTES).T)
         states = np.empty(steps.shape, np.int32)
         state, width = np.full(steps.shape[1], self.start, np.int32), self.table.shape[1]
+        state[0] = self.start if entry is None else entry
         for step, symbol in enumerate(steps):
             state = states[step] = self.table.take(state * width + symbol)
-        states = states.T.ravel()[: len(data)]
+        states = states.T.ravel()
         doubtful = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
         while len(doubtful) > _FEW_LANES:
             actual = self.table[states[doubtful - 1], symbols[doubtful]]
@@ -50,7 +54,23 @@ class Automaton:
             while (actual := self.table[states[at - 1], symbols[at]]) != states[at]:
                 states[at] = actual
                 at += 1
-        return states
+        return states[: len(data)]
+
+    def match_ends(
+        self, data: np.ndarray, window: int = _WINDOW_BYTES
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The exclusive offsets at which matches end in one or more bytes, and their `accepts`.
+
+        States are held for one `window` at a time, however long the data is.
+        """
+        state, ends, accepted = self.start, [], []
+        for at in range(0, len(data), window):
+            states = self.scan(data[at : at + window], state)
+            hits = np.flatnonzero((self.accepts != 0).take(states))
+            ends.append(at + hits + 1)
+            accepted.append(self.accepts[states[hits]])
+            state = states[-1]
+        return np.concatenate(ends), np.concatenate(accepted)
 
     def step(self, state: int, byte: int) -> int:
         return self.table.item(state, self.classes.item(byte))

@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,13 @@ class _Locator:
                 yield end - next(n for n in lengths if len(match) - n in contexts), end
 
 
+def _code_points(text: np.ndarray, offsets: set[int]) -> dict[int, int]:
+    """The number of characters before each of the byte `offsets` of a UTF-8 text."""
+    marks = sorted(offsets | {0})
+    between = (int(np.count_nonzero(text[a:b] & 0xC0 != 0x80)) for a, b in pairwise(marks))
+    return dict(zip(marks, accumulate(between, initial=0)))
+
+
 class SecretScanner:
     """The compiled form of a set of rules. Its size is bounded by the automata's state limit."""
 
@@ -116,26 +124,31 @@ class SecretScanner:
         self.locators = [_Locator(rule) for rule in rules]
         self.automaton = compile_automaton([rule.pattern for rule in rules], anywhere=True)
 
-    def _locate(self, text: np.ndarray, accepted: np.ndarray) -> list[tuple[str, int, int]]:
-        characters = np.concatenate([[0], np.cumsum(text & 0xC0 != 0x80)])
-        spans = []
-        for bit, (rule, locator) in enumerate(zip(self.rules, self.locators)):
-            ends = np.flatnonzero(accepted & 1 << bit) + 1
-            for span in locator.spans(memoryview(text), ends.tolist()):
-                start, end = map(characters.item, span)
-                if end - start >= rule.min_length:
-                    spans.append((rule.kind, start, end))
+    def _locate(
+        self, text: np.ndarray, ends: np.ndarray, accepted: np.ndarray
+    ) -> list[tuple[str, int, int]]:
+        in_bytes = [
+            (rule, span)
+            for bit, (rule, locator) in enumerate(zip(self.rules, self.locators))
+            for span in locator.spans(memoryview(text), ends[accepted & 1 << bit != 0].tolist())
+        ]
+        place = _code_points(text, {offset for _, span in in_bytes for offset in span})
+        spans = [
+            (rule.kind, place[start], place[end])
+            for rule, (start, end) in in_bytes
+            if place[end] - place[start] >= rule.min_length
+        ]
         return sorted(spans, key=lambda span: span[1])
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """The kind, start and end of the secrets of each text."""
         data, offsets = utf8_bytes(texts, SEPARATOR)
-        states = self.automaton.scan(data)
-        hits = np.flatnonzero((self.automaton.accepts != 0).take(states))
+        ends, accepted = self.automaton.match_ends(data)
+        bounds = np.searchsorted(ends, offsets)
         found = [[] for _ in range(len(texts))]
-        for row in np.flatnonzero(np.diff(np.searchsorted(hits, offsets))):
-            part = slice(offsets[row], offsets[row + 1])
-            found[row] = self._locate(data[part], self.automaton.accepts[states[part]])
+        for row in np.flatnonzero(np.diff(bounds)):
+            text, own = data[offsets[row] : offsets[row + 1]], slice(bounds[row], bounds[row + 1])
+            found[row] = self._locate(text, ends[own] - offsets[row], accepted[own])
         return found
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -99,6 +100,24 @@ def test_a_scan_is_right_even_if_its_lanes_never_rejoin():
     assert automaton.scan(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
+@pytest.mark.parametrize("window", [1, 127, 128, 1000])
+def test_matches_reach_across_windows(window):
+    automaton = compile_automaton(["x(aaa)*b", "ab"], anywhere=True)
+    data = np.frombuffer(b"x" + b"a" * 300 + b"b xab xb", np.uint8)
+    ends, accepted = automaton.match_ends(data, window)
+    assert (ends.tolist(), accepted.tolist()) == ([302, 306, 309], [0b11, 0b10, 0b01])
+
+
+def test_a_very_long_text_needs_little_more_memory_than_itself(scanner):
+    size = 32_000_000
+    texts = pa.array(["é  " * (size // 4) + "token=" + "Z" * 12])
+    tracemalloc.start()
+    found = scanner.scan(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[("assign", 24_000_006, 24_000_018)]] and peak < 3 * size
+
+
 @pytest.mark.parametrize("pattern", [r"^a", r"a\b", r"(a)\1", r"a(?=b)", r"a+?", r"a*"])
 def test_unsuitable_rules_are_refused(pattern):
     with pytest.raises(ValueError):
