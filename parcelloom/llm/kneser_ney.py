@@ -2,10 +2,10 @@
 
 Spark counts the word pairs of each class. Most words are as likely in one class as in the other,
 or too rare to tell, and counts of their own would add nothing but noise to a comparison. So only
-telling words and stems are symbols of the models. A word adds its counts to the most telling of its
-forms, which lets rare and unseen words share those of their stem, and all remaining words have one
-common symbol. Discounts and continuation counts are still taken per word, so each model is a word
-model's counts summed over symbols.
+telling words and stems, and the words of telling pairs, are symbols of the models. A word adds its
+counts to the most telling of its forms, which lets rare and unseen words share those of their stem,
+and all remaining words have one common symbol. Discounts and continuation counts are still taken
+per word, so each model is a word model's counts summed over symbols.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelloom.llm.arrays import positions_in
+from parcelloom.llm.arrays import mix, positions_in
 from parcelloom.llm.words import Words, split_words
 from parcelloom.llm.workers import map_texts
 from parcelloom.workspace import materialize
@@ -84,6 +84,10 @@ def _word_pairs(texts: pa.Array) -> pa.Array:
     return words.per_text(pa.StructArray.from_arrays(pairs, ["previous", "word"]))
 
 
+def _counts() -> list[Column]:
+    return [F.count_if(F.col("label") == at).alias(name) for at, name in enumerate(CLASSES)]
+
+
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in CLASSES]
 
@@ -102,18 +106,22 @@ def _excess(own: str, other: str, odds: float) -> Column:
     return F.when(F.col(own) > odds * F.col(other), 2 * (terms[0] + terms[1])).otherwise(0)
 
 
-def _vocabulary(words: DataFrame, min_ratio: float, max_symbols: int) -> np.ndarray:
-    """The words and stems clearly over `min_ratio` times as common in one class, best first.
+def _evidence(counts: DataFrame, min_ratio: float) -> Column:
+    """How clearly a row is over `min_ratio` times as common in one class of `counts`."""
+    negative, positive = (total or 1 for total in counts.agg(*_sums()).first())
+    return F.greatest(
+        _excess("positive", "negative", min_ratio * positive / negative),
+        _excess("negative", "positive", min_ratio * negative / positive),
+    )
+
+
+def _vocabulary(words: DataFrame, evidence: Column, max_symbols: int) -> np.ndarray:
+    """The words and stems with significant `evidence`, best first.
 
     The counts are of distinct preceding words, which copies of a document do not raise. If the
     examples are too few to show that of any word, all words count as telling.
     """
-    negative, positive = (total or 1 for total in words.agg(*_sums()).first())
     forms = F.array("word", *[F.col("word").bitwiseAND(mask) for mask in _STEM_MASKS])
-    evidence = F.greatest(
-        _excess("positive", "negative", min_ratio * positive / negative),
-        _excess("negative", "positive", min_ratio * negative / positive),
-    )
     best = (
         words.withColumn("key", F.explode(F.array_distinct(forms)))
         .groupBy("key")
@@ -128,6 +136,52 @@ def _vocabulary(words: DataFrame, min_ratio: float, max_symbols: int) -> np.ndar
     return np.concatenate([[_START_KEY], keys[chosen]])
 
 
+def _telling(counts: DataFrame, evidence: Column, limit: int, *keys: str) -> np.ndarray:
+    """One row for each of the columns `keys`, of at most `limit` significant counts, best first."""
+    ranked = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), *keys).limit(limit)
+    return np.array([column.to_numpy() for column in ranked.select(*keys).toArrow().columns])
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return mix(first.view(np.uint64)) + second.view(np.uint64)
+
+
+def _continuations(examples: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """How many distinct words precede each `pair`, a column number of `pairs`, in each class."""
+    wanted = _pair_keys(*pairs)
+
+    def occurrences(texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        keys = _word_keys(words)
+        previous = _previous(keys, words, _START_KEY)
+        numbers = positions_in(_pair_keys(previous, keys), wanted)
+        found = np.flatnonzero(numbers >= 0)
+        fields = [numbers[found], _previous(previous, words, _START_KEY)[found]]
+        each = pa.StructArray.from_arrays(fields, ["pair", "before"])
+        return pa.ListArray.from_arrays(np.searchsorted(found, words.bounds), each)
+
+    listed = map_texts(occurrences, "array<struct<pair:bigint, before:bigint>>", "text")
+    rows = examples.select("label", listed.alias("found")).select("label", F.inline("found"))
+    return rows.groupBy("pair", "before").agg(*_counts()).groupBy("pair").agg(*_kinds())
+
+
+def _with_phrase_words(
+    vocabulary: np.ndarray, proposed: np.ndarray, examples: DataFrame, evidence: Column
+) -> np.ndarray:
+    """Add the words that tell nothing alone but make up a telling pair, best pair first.
+
+    Pairs are `proposed` by their plain counts, which copies of a document inflate. So each is then
+    judged like a word, by the distinct words that precede it.
+    """
+    unknown = [_symbols(keys, vocabulary) == len(vocabulary) for keys in proposed]
+    pairs = proposed.compress(unknown[0] & unknown[1], axis=1)
+    if not pairs.size:
+        return vocabulary
+    (chosen,) = _telling(_continuations(examples, pairs), evidence, pairs.shape[1], "pair")
+    keys = pairs.T[chosen].ravel()
+    return np.concatenate([vocabulary, keys[np.sort(np.unique(keys, return_index=True)[1])]])
+
+
 def _by_class(table: pa.Table, suffix: str = "") -> np.ndarray:
     return np.array([table[name + suffix].to_numpy() for name in CLASSES], float)
 
@@ -165,10 +219,13 @@ def fit_class_models(
         examples.select("label", listed.alias("pairs"))
         .select("label", F.inline("pairs"))
         .groupBy("previous", "word")
-        .agg(*[F.count_if(F.col("label") == at).alias(name) for at, name in enumerate(CLASSES)])
+        .agg(*_counts())
     )
     words = materialize(pairs.groupBy("word").agg(*_kinds()))
-    vocabulary = _vocabulary(words, min_ratio, max_symbols)
+    evidence = _evidence(words, min_ratio)
+    proposed = _telling(pairs, _evidence(pairs, min_ratio), max_bigrams, "previous", "word")
+    vocabulary = _vocabulary(words, evidence, max_symbols)
+    vocabulary = _with_phrase_words(vocabulary, proposed, examples, evidence)[: max_symbols + 1]
     size = len(vocabulary) + 1
 
     @F.arrow_udf("bigint")

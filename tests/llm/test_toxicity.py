@@ -83,6 +83,22 @@ def test_unseen_texts_and_unseen_forms_of_insults(spark, model):
     assert [text for _, text in rows_of(drop_toxic(docs, model))] == clean
 
 
+def test_an_insult_made_of_everyday_words(spark):
+    def text(n):
+        """Both classes use the same made-up words equally often; only the toxic one joins them."""
+        if n % 4 == 0:
+            return insulting(prose(n), ("wet sock",))
+        words = prose(n).split()
+        for place, word in zip(range(n % 9, 80, 12), ["sock", "wet"] * 3):
+            words.insert(place, word)
+        return " ".join(words)
+
+    known = documents(spark, [(n, text(n)) for n in range(400)])
+    trained = train_toxicity(known, labels(spark, [(n, int(n % 4 == 0)) for n in range(400)]))
+    kept = drop_toxic(documents(spark, [(n, text(n)) for n in range(400, 500)]), trained)
+    assert [key for key, _ in rows_of(kept)] == [n for n in range(400, 500) if n % 4]
+
+
 def test_odd_rows(spark, model):
     mild = insulting(prose("mild"))
     texts = [None, "", "?!", mild, mild, f"{mild} " * 3000, prose(0, 200_000)]
