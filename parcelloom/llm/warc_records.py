@@ -1,6 +1,7 @@
 """The bytes of WARC files (ISO 28500), plain or with each record gzipped on its own."""
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -16,6 +17,16 @@ _TWO_NUMBERS = struct.Struct("<II")
 _PEEK_BYTES = 1024
 _CHUNK_BYTES = 1 << 16
 _MAX_LINE_BYTES = 1 << 24
+# A hostile server can send a few kilobytes that inflate to gigabytes.
+MAX_INFLATED_BYTES = 1 << 26
+
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
+_TRAILERS = re.compile(rb"(?:[\w-]++:[^\n]*+\n)*+\s*+")
+
+# The zlib window settings to try for each content coding. Many servers send deflate unwrapped.
+_WRAPPED, _UNWRAPPED = zlib.MAX_WBITS | 32, -zlib.MAX_WBITS
+_CODINGS = {"gzip": (_WRAPPED,), "x-gzip": (_WRAPPED,), "deflate": (_WRAPPED, _UNWRAPPED)}
 
 _ESCAPED_CONTROLS = {code: f"%{code:02X}" for code in (*range(32), 127)}
 
@@ -70,13 +81,16 @@ class Record:
 
     def block(self) -> bytes:
         """Read the block. This works once, and only before the next record is asked for."""
-        return self._read(self.unread)
+        # Reading in parts keeps a damaged length from claiming memory for bytes that are not there.
+        parts = []
+        while self.unread:
+            parts.append(self._read(min(self.unread, _CHUNK_BYTES)))
+        return b"".join(parts)
 
     def skip(self) -> None:
-        if self.unread and self._stream.seekable():
-            # The last byte is read, to notice a file that ends early.
-            self._stream.seek(self.unread - 1, io.SEEK_CUR)
-            self.unread = 1
+        if self._stream.seekable():
+            self._stream.seek(self.unread, io.SEEK_CUR)
+            self.unread = 0
         while self.unread:
             self._read(min(self.unread, _CHUNK_BYTES))
 
@@ -110,56 +124,72 @@ def _has_more(stream: io.BufferedReader) -> bool:
     return bool(following)
 
 
-def _member_records(file: io.BufferedReader, offset: int, lead: bytes) -> Iterator[Record]:
-    inflated = io.BufferedReader(_Member(file), _PEEK_BYTES)
+def _member_records(file: io.BufferedReader, lead: bytes, end: int) -> Iterator[Record]:
+    offset, inflated = file.tell(), io.BufferedReader(_Member(file), _PEEK_BYTES)
     sized = len(lead) == 24 and lead[3] & 4 and lead[12:16] == _SIZED_MEMBER[12:]
     while _has_more(inflated):
         yield (record := Record(inflated, offset))
         if sized and record.unread:
-            file.seek(offset + max(_TWO_NUMBERS.unpack(lead[16:])[0], len(lead)) - 1)
-            if not file.read(1):
+            following = offset + max(_TWO_NUMBERS.unpack(lead[16:])[0], len(lead))
+            if following > end:
                 raise WarcError("the last gzip member is cut off")
+            file.seek(following)
             return
         # Reading a member to its end also verifies its checksum.
         record.skip()
 
 
 def read_records(file: io.BufferedReader, start: int, end: int) -> Iterator[Record]:
-    """The records that begin from byte `start`, where one must begin, up to byte `end`."""
+    """The records from byte `start`, where one must begin, to byte `end`, where one must end."""
     file.seek(start)
     while (offset := file.tell()) < end:
         lead = file.read(24)
         line_ends = len(lead) - len(lead.lstrip(b"\r\n"))
         file.seek(offset + line_ends)
         if lead.startswith(_GZIP_MAGIC):
-            yield from _member_records(file, offset, lead)
+            yield from _member_records(file, lead, end)
         elif not line_ends:
-            yield (record := Record(file, offset))
+            record = Record(file, offset)
+            if file.tell() + record.unread > end:
+                raise WarcError(f"the record at byte {offset} is cut off")
+            yield record
             record.skip()
 
 
-def _join_chunks(body: bytes) -> bytes:
-    stream, chunks = io.BytesIO(body), []
-    while size := int(stream.readline().partition(b";")[0], 16):
-        chunks.append(stream.read(min(size, len(body))))
-        stream.readline()
-    return b"".join(chunks)
+def _unchunked(body: bytes) -> bytes:
+    chunks, at = [], 0
+    while head := _CHUNK_HEAD.match(body, at):
+        if not (size := int(head[1], 16)):
+            return b"".join(chunks) if _TRAILERS.fullmatch(body, head.end()) else body
+        if not (end := _CHUNK_END.match(body, min(head.end() + size, len(body)))):
+            break
+        chunks.append(body[head.end() : end.start()])
+        at = end.end()
+    return body
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    for window in _CODINGS.get(coding, ()):
+        with suppress(zlib.error):
+            inflater = zlib.decompressobj(window)
+            plain = inflater.decompress(body, MAX_INFLATED_BYTES)
+            if inflater.eof and not inflater.unused_data.strip():
+                return plain
+    return body
 
 
 def split_http(block: bytes) -> tuple[str, bytes]:
     """The head of an HTTP message and its body, freed of chunking and gzip or deflate coding.
 
     Crawlers often store a decoded body under the original head, so a body that does not fit its
-    declared coding is returned as it is.
+    declared coding from start to end is returned as it is. So is one that would inflate to more
+    than `MAX_INFLATED_BYTES`. No body is ever cut.
     """
     stream = io.BytesIO(block)
     stream.readline()
     fields = read_fields(stream)
     head, body = block[: stream.tell()].rstrip(b"\r\n"), stream.read()
-    with suppress(ValueError):
-        if "chunked" in fields.get("transfer-encoding", "").lower():
-            body = _join_chunks(body)
-    with suppress(zlib.error):
-        if fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-            body = zlib.decompress(body, zlib.MAX_WBITS | 32)
-    return head.decode(errors="replace"), body
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    coding = fields.get("content-encoding", "").lower()
+    return head.decode(errors="replace"), _inflated(body, coding)

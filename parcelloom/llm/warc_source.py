@@ -4,6 +4,10 @@ A row is a record. `file` and `offset` say where it lies, `headers` has all its
 `http_head` and `payload` are its block. Every other column is one header: those of `_HEADERS`, or
 else `WARC-` and the column's name, so that `ip_address` is `WARC-IP-Address`.
 
+A damaged archive fails the read, unless the schema has the text column `damage`. Then the records
+before the fault come back, and one row with only `file` and `damage` stands for the rest of the
+range that the task was reading.
+
 Headers are parsed first. Filters on them are pushed into the reader, which steps over the block of
 a rejected record, and over all blocks if the schema has no column for them.
 """
@@ -83,7 +87,7 @@ def _holds(condition: source.Filter, row: dict) -> bool | None:
     """A pushed filter's verdict on a row; None where SQL's would be null."""
     if isinstance(condition, source.Not):
         return None if (verdict := _holds(condition.child, row)) is None else not verdict
-    value = row[condition.attribute[0]]
+    value = row.get(condition.attribute[0])
     match condition:
         case source.IsNull():
             return value is None
@@ -127,7 +131,7 @@ class WarcReader(source.DataSourceReader):
         self.header_columns = {
             column.name: (_header_name(column.name).lower(), column.dataType == LongType())
             for column in schema
-            if column.name not in ("file", "offset", "headers", *_BLOCK_COLUMNS)
+            if column.name not in ("file", "offset", "headers", "damage", *_BLOCK_COLUMNS)
         }
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
@@ -178,14 +182,17 @@ class WarcReader(source.DataSourceReader):
         with io.BufferedReader(system.open_input_file(part.path), 1 << 20) as file:
             yield from read_records(file, start, end)
 
-    def _rows(self, system: FileSystem, part: _Range) -> Iterator[dict]:
+    def _wanted(self, row: dict) -> bool:
+        return all(_holds(condition, row) for condition in self.filters)
+
+    def _intact_rows(self, system: FileSystem, part: _Range) -> Iterator[dict]:
         wants_block = any(name in self.schema.names for name in _BLOCK_COLUMNS)
         for record in self._records(system, part):
             row = {"file": part.path, "offset": record.offset, "headers": record.headers}
             for column, (header, numeric) in self.header_columns.items():
                 value = record.headers.get(header)
                 row[column] = int(value) if numeric and value is not None else value
-            if not all(_holds(condition, row) for condition in self.filters):
+            if not self._wanted(row):
                 continue
             is_http = record.headers.get("content-type", "").startswith("application/http")
             if wants_block and is_http:
@@ -194,18 +201,24 @@ class WarcReader(source.DataSourceReader):
                 row["payload"] = record.block()
             yield row
 
+    def _rows(self, system: FileSystem, part: _Range) -> Iterator[dict]:
+        try:
+            yield from self._intact_rows(system, part)
+        except (ValueError, zlib.error) as error:
+            if "damage" not in self.schema.names:
+                raise WarcError(f"{part.path}: {error}") from error
+            if self._wanted(report := {"file": part.path, "damage": str(error)}):
+                yield report
+
     def read(self, partition: _Partition) -> Iterator[pa.RecordBatch]:
         system, schema = _file_system(self.uri)[0], to_arrow_schema(self.schema)
         batch, size = [], 0
         for part in partition.ranges:
-            try:
-                for row in self._rows(system, part):
-                    batch.append(row)
-                    if (size := size + _ROW_BYTES + len(row.get("payload", b""))) >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(batch, schema)
-                        batch, size = [], 0
-            except (ValueError, zlib.error) as error:
-                raise WarcError(f"{part.path}: {error}") from error
+            for row in self._rows(system, part):
+                batch.append(row)
+                if (size := size + _ROW_BYTES + len(row.get("payload", b""))) >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(batch, schema)
+                    batch, size = [], 0
         if batch:
             yield pa.RecordBatch.from_pylist(batch, schema)
 
@@ -307,8 +320,8 @@ def read_warc(
     """The records that meet `where`, from an archive or all `.warc` and `.warc.gz` below a folder.
 
     The parts of `where` that compare a header column with a constant are pushed into the reader.
-    An absent header is null. A damaged file fails the read with its name, and a folder without
-    archives gives no rows.
+    An absent header is null. A damaged file fails the read with its name, or is reported in the
+    column `damage` if `schema` has it. A folder without archives gives no rows.
     """
     register_warc(spark)
     planning = {

@@ -1,6 +1,7 @@
 """Web archives: round trips, other writers' files, planning and pushdown. All pages are made up."""
 
 import gzip
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from parcelloom.definitions import sql_definition
 from parcelloom.llm.archive import archive_pages, read_pages
 from parcelloom.llm.queries import page_archive
-from parcelloom.llm.warc_records import WarcError, encode_record
+from parcelloom.llm.warc_records import MAX_INFLATED_BYTES, WarcError, encode_record, split_http
 from parcelloom.llm.warc_source import SCHEMA, WarcReader, WarcWriter, read_warc, write_warc
 from tests.llm.corpus import prose, query, with_clashing_columns, write_corpus
 from tests.support import assert_same_rows, executed_plan, rows_of
@@ -154,6 +155,46 @@ def test_damaged_files_fail_by_name(reader, tmp_path, content, schema):
         read_all(reader(schema))
 
 
+def test_damage_can_be_reported_beside_the_intact_records(spark, tmp_path):
+    # The second record is deliberately corrupted: it claims far more bytes than any machine has.
+    endless = b"WARC/1.1\r\nContent-Length: %d\r\n\r\nshort" % 10**18
+    (tmp_path / "bad.warc").write_bytes(foreign_record("resource", b"before") + endless)
+    (tmp_path / "good.warc").write_bytes(foreign_record("resource", b"elsewhere"))
+
+    def read(where):
+        schema = "file string, payload binary, damage string"
+        records = read_warc(spark, str(tmp_path), schema, where)
+        return [(row.file.rpartition("/")[2], *row[1:]) for row in records.collect()]
+
+    offset = len(foreign_record("resource", b"before"))
+    report = ("bad.warc", None, f"the record at byte {offset} is cut off")
+    assert read("damage IS NOT NULL") == [report]
+    assert [payload for _, payload, _ in read("damage IS NULL")] == [b"before", b"elsewhere"]
+
+
+@pytest.mark.parametrize(
+    "header, body, decoded",
+    [
+        (b"Transfer-Encoding: chunked", b"2\r\nab\r\n1\nc\n0\r\nExpires: never\r\n\r\n", b"abc"),
+        (b"Transfer-Encoding: chunked", b"0\nis the first line of a decoded body", None),
+        (b"Transfer-Encoding: chunked", b"1\nor two\n0\n", None),
+        (b"Transfer-Encoding: chunked", b"f" * 40 + b"\nis a checksum", None),
+        (b"Content-Encoding: deflate", zlib.compress(b"wrapped"), b"wrapped"),
+        (b"Content-Encoding: deflate", zlib.compress(b"bare", wbits=-15), b"bare"),
+        (b"Content-Encoding: deflate", b"stored as decoded", None),
+        (b"Content-Encoding: gzip", gzip.compress(b"cut off", mtime=0)[:-4], None),
+        (b"Content-Encoding: gzip", gzip.compress(b"twice", mtime=0) * 2, None),
+    ],
+)
+def test_a_body_is_decoded_whole_or_left_as_it_is(header, body, decoded):
+    assert split_http(b"HTTP/1.1 200\r\n%b\r\n\r\n%b" % (header, body))[1] == (decoded or body)
+
+
+def test_a_compression_bomb_stays_compressed():
+    bomb = gzip.compress(bytes(MAX_INFLATED_BYTES + 1), 1)
+    assert split_http(b"HTTP/1.1 200\r\nContent-Encoding: gzip\r\n\r\n" + bomb)[1] == bomb
+
+
 def test_files_of_a_failed_attempt_are_not_read(reader, tmp_path):
     WarcWriter({"path": str(tmp_path)}).write([pa.RecordBatch.from_pylist(numbered(3))])
     write_directly(tmp_path, numbered(3))
