@@ -163,6 +163,11 @@ def delivery(**values) -> dict:
     return defaults | values
 
 
+def table_rows(columns: str, *rows: tuple) -> list[dict]:
+    """Rows from tuples of the `columns`, whose names are separated by spaces."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def feed(*documents: dict) -> list[dict]:
     """Rows of a JSON feed, numbered in the given order."""
     return [
