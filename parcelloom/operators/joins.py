@@ -1,6 +1,9 @@
 """Joins of a table that may have hot keys to a table that has few rows per key."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from os.path import commonprefix
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,8 @@ from parcelloom.functions.measures import ever
 SALTS_SETTING = "spark.parcelloom.join.salts"
 DEFAULT_SALTS = 32
 
+_KEY_RANGES = 16
+
 
 def _splits_skew_at_run_time(df: DataFrame) -> bool:
     conf = df.sparkSession.conf
@@ -61,13 +66,29 @@ def lookup_join(
     return facts.join(lookup, matches, how).drop("_salt", "_copy", *hidden.values())
 
 
-def within_range_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose `key`, a text or number, lies within the least and greatest wanted one.
+def _key_slot(key: str, low: str | float, high: str | float) -> Column:
+    """Which of `_KEY_RANGES` equal parts of the span from `low` to `high` holds the key."""
+    place = F.col(key)
+    if isinstance(low, str):
+        # Texts are placed by the first character in which they can differ.
+        shared = len(commonprefix([low, high]))
+        place = F.ascii(F.substring(key, shared + 1, 1))
+        low, high = (ord(bound[shared : shared + 1] or "\0") for bound in (low, high))
+    return F.width_bucket(place, F.lit(low), F.lit(high), _KEY_RANGES)
+
+
+def within_ranges_of(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose `key`, a text or number, lies in a few ranges around the wanted ones.
 
-    As constants, these bounds reach the scan, which skips the files and pages that lie outside.
+    As constants, the bounds reach the scan, which skips the files and pages that lie outside. A
+    late row with an old key gets a range of its own, so the keys in between are skipped too.
     """
-    low, high = wanted.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    bounds = (F.min(key), F.max(key))
+    ranges = [(low, high)] = wanted.agg(*bounds).collect()
+    if low != high:
+        ranges = wanted.groupBy(_key_slot(key, low, high)).agg(*bounds).collect()
+    tests = [F.col(key).between(F.lit(first), F.lit(last)) for *_, first, last in ranges]
+    return stored.where(reduce(operator.or_, tests))
 
 
 def with_group_totals(df: DataFrame, key: str, *totals: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.measures import is_true
-from parcelloom.operators.joins import lookup_join, within_range_of
+from parcelloom.operators.joins import lookup_join, within_ranges_of
 from parcelloom.operators.records import latest_per_key
 from parcelloom.sources.storage import StoragePath
 from parcelloom.workspace import materialize, scratch_scope
@@ -87,7 +87,7 @@ class StoredTable:
         """The current rows, or just those that match `only`, which holds some key columns."""
         rows = self._history(self._live_versions())
         if only is not None:
-            rows = within_range_of(rows, only, only.columns[0])
+            rows = within_ranges_of(rows, only, only.columns[0])
             rows = lookup_join(rows, only, only.columns, "left_semi")
         if "_version" not in rows.columns:
             return rows
@@ -151,7 +151,7 @@ class StoredTable:
         """The `rows` whose `key`, which is not null, is not among the `receipts`."""
         if (known := self.receipts(kind)) is None:
             return rows
-        return lookup_join(rows, within_range_of(known, rows, key), key, "left_anti")
+        return lookup_join(rows, within_ranges_of(known, rows, key), key, "left_anti")
 
     def superseded_folders(self) -> list[str]:
         """Folders whose Parquet files are no longer read, for the storage's retention rules.

@@ -57,18 +57,32 @@ def test_a_random_split_gives_the_rows_of_one_run(spark, awkward_tables, tmp_pat
         assert_matches_definition(job, spark, str(folder), output=str(tmp_path / "output"))
 
 
-def test_a_later_run_reads_neither_old_files_nor_distant_keys(spark, tmp_path, event_log):
-    def run_after(name, parcels):
+@pytest.fixture
+def run_after(spark, tmp_path):
+    """Merges the parcel states after a file with these parcels has arrived."""
+
+    def run(name, parcels):
         events = [delivery(numero_colis=parcel) for parcel in parcels]
         write_rows(tmp_path / f"parcel_events.parquet/{name}.parquet", "parcel_events", events)
         return merges.parcel_state_merge(spark, str(tmp_path), output=str(tmp_path / "output"))
 
+    return run
+
+
+def test_a_later_run_reads_neither_old_files_nor_distant_keys(run_after, event_log):
     run_after("old", range(20_000))
     with event_log:
         states = run_after("new", range(20_000, 20_010))
     assert 10 <= event_log.rows_read < 1000 and states.count() == 20_010
 
 
+def test_one_old_key_does_not_make_a_run_read_all_later_ones(run_after, event_log):
+    run_after("old", range(100, 20_000))
+    with event_log:
+        states = run_after("new", [1, *range(20_000, 20_010)])
+    assert 11 <= event_log.rows_read < 1000 and states.count() == 19_911
+
+
 def test_the_register_knows_files_by_their_content(spark, tmp_path):
     def register_after(name, *lines):
         (tmp_path / "in").mkdir(exist_ok=True)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from parcelloom.operators.joins import attach_flags, lookup_join, suppress
+from parcelloom.operators.joins import attach_flags, lookup_join, suppress, within_ranges_of
 from parcelloom.session import temporary_settings
 from tests.support import rows_of
 
@@ -55,6 +55,24 @@ def test_keys_of_different_widths_still_match(spark):
     assert rows_of(lookup_join(facts, lookup, {"key": "id"})) == [(1, "found")]
 
 
+@pytest.mark.parametrize(
+    "dtype, wanted, between",
+    [
+        ("long", [-(2**63), 7, 9, 2**63 - 1], [-(2**62), 2**62]),
+        ("long", [2**62, 2**62 + 1], [0]),
+        ("string", ["FR", "FRa1", "FRz"], ["FR5", "FRm"]),
+        ("string", ["", "😀"], ["é"]),
+        ("string", [], ["a"]),
+    ],
+)
+def test_key_ranges_hold_the_wanted_keys_and_skip_the_gaps(spark, dtype, wanted, between):
+    def keys(values):
+        return spark.createDataFrame([(value,) for value in values], f"key {dtype}")
+
+    found = within_ranges_of(keys([*wanted, *between]), keys([*wanted, None]), "key")
+    assert [key for (key,) in rows_of(found)] == wanted
+
+
 @pytest.mark.parametrize(
     "blocked, nulls, expected",
     [
