@@ -68,7 +68,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, text: str = "text") -
     """Add `licenses`: one entry for each licence that a paragraph of the whole text states.
 
     An entry has the paragraph's `start` and exclusive `end` in code points, and the `family`,
-    `license`, `probability` and template `similarity` of `LicenseModel.classify`. Entries come in the
+    `license`, `probability` and template `similarity` of `LicenseModel.classify`. Entries come in
     order of their sentences, then likeliest first, ties by family. A null or empty text has none.
     Every row comes back once, repeated ones included.
     """
