@@ -6,10 +6,11 @@ into one score, smoothed between related paths and compared with the page's best
 "Web News Extraction via Path Ratios", 2013). Each page is judged alone, so nothing is shuffled.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -63,13 +64,16 @@ class TagPath:
     blocks: list[Block] = field(default_factory=list)
     score: float = 0.0
 
-    def fused_ratios(self) -> float:
+    @cached_property
+    def ratios(self) -> tuple[float, float]:
         """The geometric mean of its length and its punctuation, per block and per container."""
         length = sum(map(_own_length, self.blocks))
         marks = sum(map("".join(block.text for block in self.blocks).count, _PUNCTUATION))
         blocks, containers = len(self.blocks), len({block.element.parent for block in self.blocks})
-        per_block = length / blocks * (marks / blocks + 1)
-        return (per_block * length / containers * (marks / containers + 1)) ** 0.25
+        return tuple(math.sqrt(length / n * (marks / n + 1)) for n in (blocks, containers))
+
+    def fused_ratios(self) -> float:
+        return math.sqrt(math.prod(self.ratios))
 
     def is_chapter(self) -> bool:
         """Whether its elements just divide the text that they lie in."""
@@ -201,15 +205,42 @@ def _fuse(page: Page, placed: list[tuple[Block, TagPath]], headline: Block | Non
             distance = 0
 
 
-def _smooth(paths: list[TagPath], in_order: list[TagPath]) -> None:
+def _article_parts(
+    page: Page, placed: list[tuple[Block, TagPath]], headline: Block | None
+) -> list[TagPath]:
+    """The paths from the headline to the end of its article element, without nested articles."""
+    around = _lineage(headline and headline.element)
+    if not (article := next((element for element in around if element.tag == "article"), None)):
+        return []
+    own = {article}
+    for element in page.elements:
+        if element.parent in own and element.tag != "article":
+            own.add(element)
+    following = set(page.blocks[page.blocks.index(headline) :])
+    return [path for block, path in placed if block.element in own and block in following]
+
+
+def _join_parts(parts: list[TagPath]) -> None:
+    """Let the parts of an article score by their likeness to the best one, wherever they stand.
+
+    No score falls, and none rises above that best, so no part pushes another out.
+    """
+    best = max(parts, key=lambda path: path.score, default=None)
+    if best and best.score:
+        for path in set(parts):
+            likeness = max(ratio / wanted for ratio, wanted in zip(path.ratios, best.ratios))
+            path.score = max(path.score, best.score * min(likeness, 1))
+
+
+def _smooth(paths: list[TagPath], in_order: list[TagPath], parts: list[TagPath]) -> None:
     """Let the short parts of an article, such as headings and lists, share its paragraphs' score.
 
     Each path lends its score to the container of its blocks, or to the whole article element, from
     where it flows down to the other paths. A heading also scores as much as what follows it.
-    `paths` has parents first, and `in_order` has the path of each block.
+    `paths` has parents first, `in_order` has the path of each block, and `parts` never trail.
     """
-    best = max(in_order, key=lambda path: path.score)
-    trailing = set(in_order[len(in_order) - in_order[::-1].index(best) :])
+    best = max(reversed(in_order), key=lambda path: path.score)
+    trailing = set(in_order[len(in_order) - in_order[::-1].index(best) :]).difference(parts)
     for path in reversed(paths[1:]):
         if path.tag in TEXT_TAGS - {"td"} or path.is_chapter() or "article" in path.parent.regions:
             path.parent.score = max(path.parent.score, path.score)
@@ -242,7 +273,9 @@ def main_text(html: str, threshold: float = 0.55) -> str:
     if not placed:
         return ""
     _fuse(page, placed, headline)
-    _smooth(paths, [path for _, path in placed])
+    parts = _article_parts(page, placed, headline)
+    _join_parts(parts)
+    _smooth(paths, [path for _, path in placed], parts)
     needed = threshold * max(path.score for path in paths)
     return " ".join(block.text for block, path in placed if path.score >= needed > 0)
 

@@ -121,6 +121,27 @@ def test_short_parts_of_an_article_are_kept():
     assert main_text(page) == " ".join([*STORY, "x y Part one two Said End"])
 
 
+@pytest.mark.parametrize("first, second", [(2, 2), (40, 40), (40, 1), (1, 200)])
+@pytest.mark.parametrize("opening", [f"{TITLE}<div class=part1>", f"<div class=part1>{TITLE}"])
+def test_an_article_that_goes_on_in_other_boxes_is_kept_whole(opening, first, second):
+    story = [sentences(n) for n in range(first + second)] + [sentences("end", 1)]
+    page = f"""
+        <article>{opening}{paragraphs(*story[:first])}</div>
+        <div class=part2>{paragraphs(*story[first:-1])}</div><div class=part3><p>{story[-1]}</div>
+        </article><div class=k2><p>{BLURB}</p></div>"""
+    assert main_text(page) == " ".join(["The title", *story])
+
+
+def test_nested_and_neighbouring_articles_are_not_joined_as_parts():
+    story = [sentences(n) for n in range(80)]
+    page = f"""
+        <article>{TITLE}<div class=part1>{paragraphs(*story[:40])}</div>
+        <div class=part2>{paragraphs(*story[40:])}</div>
+        <div class=k1>{paragraphs(*REMARKS, tag="article")}</div></article>
+        <article class=k2>{paragraphs(*REMARKS)}</article>"""
+    assert main_text(page) == " ".join(["The title", *story])
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p>\n Caf&eacute; &amp;amp;\t&#x1F600;&nbsp;un<b>bro</b>ken, <a href=x>a&lt;b</a><br>c "
     assert main_text(page) == "Café &amp; 😀 unbroken, a<b c"
