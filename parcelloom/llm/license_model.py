@@ -211,22 +211,23 @@ class LicenseModel:
             rest = self.matcher.without(rest, family)
 
     def _licenses(self, paragraph: str) -> list[tuple]:
-        known, unknown = {}, []
+        findings = {}
         sentences = list(dict.fromkeys(_SENTENCE_GAP.split(paragraph)))
-        for _, ngrams, probability in self._likely_statements(sentences):
-            for finding in self._confirmed(ngrams):
-                known.setdefault(finding[:2], finding)
-            if (similarity := self.matcher.closest(ngrams, UNKNOWN)[1]) >= self.min_similarity:
-                unknown.append((UNKNOWN, None, round(probability, 6), similarity))
-        return list(known.values()) or unknown[:1]
+        for sentence, ngrams, probability in self._likely_statements(sentences):
+            if confirmed := list(self._confirmed(ngrams)):
+                for finding in confirmed:
+                    findings.setdefault(finding[:2], finding)
+            elif (similarity := self.matcher.closest(ngrams, UNKNOWN)[1]) >= self.min_similarity:
+                findings[UNKNOWN, sentence] = UNKNOWN, None, round(probability, 6), similarity
+        return list(findings.values())
 
     def classify(self, paragraphs: Sequence[str]) -> Iterator[tuple[int, tuple]]:
         """The paragraph's number, and family, licence, probability and similarity, of each find.
 
         A paragraph that the classifier picks is confirmed sentence by sentence, so it may state
-        several licences, and words scattered over it state none. One without a confirmed family is
-        `unknown` if a sentence is probably a licence statement and worded like one. Its probability
-        is then that of being a licence statement at all.
+        several licences, and words scattered over it state none. Each distinct sentence without a
+        confirmed family is an `unknown` find if it is probably a licence statement and worded like
+        one. Its probability is then that of being a licence statement at all.
         """
         for row, _, _ in self._likely_statements(paragraphs):
             for finding in self._licenses(paragraphs[row]):

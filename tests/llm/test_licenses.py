@@ -72,6 +72,20 @@ def test_every_licence_of_a_paragraph_is_found_once(model, paragraph, licenses):
     assert sorted(finding[1] for _, finding in model.classify([paragraph])) == licenses.split()
 
 
+def test_every_unknown_licence_is_found_beside_the_known_ones(model):
+    # Both licence names are made up for the test.
+    acme = "Released under the Acme Public License."
+    frobnitz = "Licensed under the Frobnitz Shared Source License, Version 2.0."
+    expected = {
+        f"All rights reserved. {acme}": ["Proprietary", "unknown"],
+        f"{acme} {frobnitz}": ["unknown", "unknown"],
+        f"{acme} Released under the MIT License. {frobnitz}": ["unknown", "MIT", "unknown"],
+        f"{acme} {acme}": ["unknown"],
+    }
+    found = {text: [finding[0] for _, finding in model.classify([text])] for text in expected}
+    assert found == expected
+
+
 def test_words_scattered_over_a_paragraph_confirm_no_family(model):
     sentences = ["The general public came", "A gnu ran", "He is licensed under a public license"]
     found = model.classify([f". {prose(0, 300)}. ".join(sentences)])
