@@ -95,7 +95,9 @@ def _variant_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     same_variant = F.expr("mask = other_mask AND (fingerprint & mask) = (other & other_mask)")
     near = F.expr("bit_count(fingerprint ^ other)") <= max_distance
     once = F.expr("NOT whole OR fingerprint > other")
-    return ones.join(zeros, same_variant & near & once).select("fingerprint", "other")
+    # Spark sizes a side by the fingerprints, not by their dozens of variants, and so would
+    # broadcast far more than its threshold allows.
+    return ones.join(zeros.hint("merge"), same_variant & near & once).select("fingerprint", "other")
 
 
 def _probed_links(crowd: DataFrame, fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -199,4 +201,5 @@ def drop_near_duplicates(
         .withColumn(copy, F.row_number().over(Window.partitionBy(identity).orderBy(content)))
         .where(F.col(copy) == 1)
     )
-    return firsts.join(kept.select(identity), identity, "left_semi").drop(identity, copy)
+    identities = kept.select(identity).hint("merge")
+    return firsts.join(identities, identity, "left_semi").drop(identity, copy)

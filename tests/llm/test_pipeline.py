@@ -55,6 +55,15 @@ def test_a_run_packs_exactly_the_documents_that_remain(spark, folder, tmp_path):
     assert all(total == size for _, size, total in placed)
 
 
+def test_dropping_near_copies_broadcasts_nothing_per_document(spark, tmp_path, event_log):
+    folder = write_corpus(tmp_path, documents=[(n, prose(n % 300)) for n in range(400)])
+    docs = read_corpus(spark, folder, "documents")
+    with event_log:
+        kept = rows_of(corpus_pipeline.remove_near_duplicates(spark, docs, folder))
+    assert kept == rows_of(docs.where("doc_id < 300"))
+    assert event_log.largest_broadcast < 300
+
+
 def test_an_empty_corpus(spark, tmp_path):
     with pytest.warns(UserWarning, match="scores 0"):
         assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []

@@ -142,6 +142,21 @@ class EventLog:
         counts = re.findall(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)', self.text)
         return sum(map(int, counts))
 
+    @property
+    def largest_broadcast(self) -> int:
+        """The rows of the largest table that a join broadcast."""
+        events = [json.loads(line) for line in self.text.split("\n") if line]
+        values = dict(update for event in events for update in event.get("accumUpdates", []))
+        nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+        largest = 0
+        while nodes:
+            node = nodes.pop()
+            nodes += node["children"]
+            if node["nodeName"] == "BroadcastExchange":
+                metrics = {metric["name"]: metric["accumulatorId"] for metric in node["metrics"]}
+                largest = max(largest, values.get(metrics["number of output rows"], 0))
+        return largest
+
 
 def delivery(**values) -> dict:
     """A row of the event log for a French delivery to a staffed point in June 2024."""
