@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from parcelloom.llm.corpus import unused_name
 from parcelloom.llm.workers import map_texts
 from parcelloom.operators.graphs import connected_components
-from parcelloom.operators.joins import lookup_join, with_group_totals
+from parcelloom.operators.joins import lookup_join
 from parcelloom.workspace import materialize
 
 BITS = 64
@@ -169,8 +169,10 @@ def near_duplicate_groups(
         docs.select(F.col(key).alias("member"), simhash(text, shingle_words).alias("fingerprint"))
     )
     groups = materialize(_groups(rows, max_distance))
-    named = with_group_totals(groups, "group", F.min("member").alias("component_id"))
-    return lookup_join(rows, named.select("fingerprint", "component_id"), "fingerprint").toDF(
+    # Both lookups have about a row per document, which is too much to pass through the driver.
+    smallest = groups.groupBy("group").agg(F.min("member").alias("component_id"))
+    named = lookup_join(groups, smallest.hint("merge"), "group").drop("member", "group")
+    return lookup_join(rows, named.hint("merge"), "fingerprint").toDF(
         key, "fingerprint", "component_id"
     )
 

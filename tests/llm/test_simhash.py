@@ -9,7 +9,7 @@ from xxhash import xxh64_intdigest
 
 from parcelloom.llm.queries import near_duplicates
 from parcelloom.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links, simhash
-from tests.llm.corpus import documents, prose, query, with_clashing_columns
+from tests.llm.corpus import documents, prose, query, with_clashing_columns, write_corpus
 from tests.support import executed_plan, rows_of
 
 UNSIGNED = 2**64 - 1
@@ -79,6 +79,14 @@ def test_links_come_from_an_equality_join(spark):
         near_links(prints, 4)
 
 
+def test_grouping_broadcasts_nothing_per_document(spark, tmp_path, event_log):
+    rows = [(n, prose(n % 300)) for n in range(400)]
+    with event_log:
+        groups = rows_of(near_duplicates(spark, write_corpus(tmp_path, documents=rows)))
+    assert groups == plain_groups(rows)
+    assert event_log.largest_broadcast < 300
+
+
 def test_a_chain_of_small_edits_is_one_group(spark):
     words = prose("chain", 3000).split()
     rows = [(100 - step, " ".join(words[3 * step : 2700 + 3 * step])) for step in range(60)]
