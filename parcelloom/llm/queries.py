@@ -1,5 +1,7 @@
 """The corpus jobs: each applies one operator, as it is run in production, to a whole table."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from parcelloom.llm.licenses import scan_licenses, train_license_model
 from parcelloom.llm.packing import DEFAULT_LENGTHS, pack_documents, sequence_costs
 from parcelloom.llm.resampling import fit_log_ratios, importance_resample
 from parcelloom.llm.search import quantize, top_k_search
-from parcelloom.llm.secret_scan import BASE_RULES, find_secrets
+from parcelloom.llm.secret_scan import BASE_RULES, DEFAULT_RULES, find_secrets
 from parcelloom.llm.simhash import near_duplicate_groups
 from parcelloom.llm.tokens import token_count
 from parcelloom.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
@@ -40,14 +42,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, without repeating them.
 
     `spans` lists all finds as `kind:start:end`. The counts and `base_sha256`, the digest of that
-    list, cover the base rules alone, so they stay comparable when rules are added.
+    list, cover the base rules alone, so they stay comparable when rules are added. A base rule's
+    span is its whole match, so that of an assignment begins at the keyword.
     """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     base = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_corpus(spark, data_dir, "documents").select("doc_id", "text")).select(
+    rules = [replace(rule, with_context=rule.kind in base) for rule in DEFAULT_RULES]
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return find_secrets(docs, rules=rules).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base],
         F.sha2(_span_list(of_kinds(*base)), 256).alias("base_sha256"),

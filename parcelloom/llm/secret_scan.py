@@ -27,7 +27,8 @@ class Rule:
     """A `secret` pattern between a `context` pattern and a literal `ending`, reported without them.
 
     Matches of one rule are leftmost, longest and do not overlap. One whose secret has fewer than
-    `min_length` characters is dropped, and the search goes on after it.
+    `min_length` characters is dropped, and the search goes on after it. `with_context` makes the
+    span begin at the context, which still does not count towards `min_length`.
     """
 
     kind: str
@@ -35,6 +36,7 @@ class Rule:
     context: str = ""
     min_length: int = 1
     ending: str = ""
+    with_context: bool = False
 
     @property
     def pattern(self) -> str:
@@ -97,7 +99,8 @@ class _Locator:
                     break
         return starts[::-1]
 
-    def spans(self, text: memoryview, ends: list[int]) -> Iterator[tuple[int, int]]:
+    def spans(self, text: memoryview, ends: list[int]) -> Iterator[tuple[int, int, int]]:
+        """Where each match begins, and where its secret begins and ends."""
         reached = 0
         for start in self._starts(text, ends):
             if start >= reached:
@@ -106,7 +109,7 @@ class _Locator:
                 match = text[start:end]
                 contexts = set(self.context.match_lengths(match))
                 lengths = self.secret.match_lengths(match[::-1])
-                yield end - next(n for n in lengths if len(match) - n in contexts), end
+                yield start, end - next(n for n in lengths if len(match) - n in contexts), end
 
 
 def _code_points(text: np.ndarray, offsets: set[int]) -> dict[int, int]:
@@ -134,8 +137,8 @@ class SecretScanner:
         ]
         place = _code_points(text, {offset for _, span in in_bytes for offset in span})
         spans = [
-            (rule.kind, place[start], place[end])
-            for rule, (start, end) in in_bytes
+            (rule.kind, place[context if rule.with_context else start], place[end])
+            for rule, (context, start, end) in in_bytes
             if place[end] - place[start] >= rule.min_length
         ]
         return sorted(spans, key=lambda span: span[1])

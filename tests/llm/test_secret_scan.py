@@ -44,9 +44,9 @@ patterns = st.recursive(
 )
 
 
-def plain_spans(text):
+def plain_spans(text, group=1):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, length) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length
@@ -55,7 +55,7 @@ def plain_spans(text):
 
 
 def plain_report(key, text):
-    spans = plain_spans(text)
+    spans = plain_spans(text, group=0)
     listed = ",".join(":".join(map(str, span)) for span in spans)
     counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
     return key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -164,7 +164,19 @@ def test_the_job_on_null_empty_long_and_repeated_rows(spark, tmp_path):
     rows = [(1, None), (2, ""), (3, tie), (3, tie), (4, "é " * 10**6 + tie), (5, "f" * 200_000)]
     result = document_secrets(spark, write_corpus(tmp_path, documents=rows))
     assert rows_of(result) == [plain_report(*row) for row in rows]
-    assert result.where("doc_id = 3").first().spans == "assign:12:32,hex:12:32"
+    assert result.where("doc_id = 3").first().spans == "assign:3:32,hex:12:32"
+
+
+def test_the_job_reports_whole_assignments_but_measures_their_values(spark, tmp_path):
+    texts = ['é API_KEY": "AKIA' + "Q" * 14 + '"', "password = " + "Z" * 11, "db://ann:made-up@db"]
+    result = document_secrets(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    both = "assign:2:31,access:13:31"
+    digest, none = (hashlib.sha256(listed.encode()).hexdigest() for listed in (both, ""))
+    assert rows_of(result) == [
+        (0, 1, 1, 0, digest, both),
+        (1, 0, 0, 0, none, ""),
+        (2, 0, 0, 0, none, "url_password:9:16"),
+    ]
 
 
 def test_redaction_changes_nothing_else_and_leaves_nothing_to_find(spark):
