@@ -102,7 +102,8 @@ class BlockMaxIndex:
             cell = owners(np.diff(starts, append=len(cells)))
 
             # The pivot is the first entry at which the cursors' maxima add up to the threshold.
-            maxima = self._block_maxima[blocks]
+            # None needs to count for more than that, which keeps the running sum precise.
+            maxima = np.minimum(self._block_maxima[blocks], 2 * abs(threshold))
             reach = np.cumsum(maxima)
             enough = reach - (reach - maxima)[starts][cell] >= threshold
             pivots = np.minimum.reduceat(np.where(enough, entries, entries.max()), starts)

@@ -1,13 +1,14 @@
 """Finding the documents that contain test items, by retrieval and then verification.
 
-Test items are indexed by the same overlapping runs of words that verification counts, so every
-item that leaks is retrieved. Each retrieved item is then compared with the document word by word.
-Leaks are scored with BM25: items are cut into spans, and every passage of the document is a query.
+Test items are cut into spans and indexed with BM25, whose terms are the overlapping runs of words
+that verification counts. Every passage of every document is a query, answered by block-max WAND.
 Passages are twice as long as a span and overlap by half, so a quoted span lies whole in one of
-them. The corpus is never shuffled: the indexes travel to it, in shards of a checked size.
+them. Each retrieved item is then compared with the document word by word. The corpus is never
+shuffled: the index travels to it, in shards of a checked size.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,13 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelloom.llm.arrays import distinct_pairs, owners, positions_in, ranges, run_starts
-from parcelloom.llm.bm25 import BlockMaxIndex, Matches, bm25_weights
+from parcelloom.llm.arrays import distinct_pairs, mix, owners, positions_in, ranges
+from parcelloom.llm.bm25 import BlockMaxIndex, bm25_weights
 from parcelloom.llm.words import Words, shingle_hashes, split_words
 from parcelloom.llm.workers import map_texts
 from parcelloom.operators.records import stack
 from parcelloom.workspace import materialize
 
+# Keeps rounding from losing a passage that scores exactly its item's threshold.
+_MARGIN = 1e-6
+
 
 @dataclass(frozen=True)
 class Benchmark:
@@ -37,9 +41,10 @@ class Benchmark:
     least `min_words` in all. Shorter items must overlap whole. It also leaks if `excerpt_words`
     overlap, however long it is.
 
-    A leak's score is the best share that a passage reaches of the BM25 score that one of the item's
-    spans, of at most `span_words`, gives itself. The search for it starts at `min_score` and goes
-    lower until every leak has one, so `min_score` changes the work and never the result.
+    Only retrieved items are tested so. An item's score is the best share that a passage reaches of
+    the BM25 score that one of the item's spans, the runs that begin at up to `span_words` words,
+    gives itself. The item is retrieved at `min_score`, or at a lower score if a leak of it can
+    score that low. So `min_score` changes the work and never the result.
 
     `shard_words` bounds the index that a task holds. A larger benchmark takes one pass over the
     corpus per shard, with the same result.
@@ -58,85 +63,96 @@ class Benchmark:
     shard_words: int = 1_000_000
 
 
-class _RunIndex:
-    """For each run of `size` words, the items that have it, once for each place where they do."""
+def _item_runs(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all items' runs of `size` words, and their bounds. A shorter item is a run."""
+    lengths = np.diff(bounds)
+    sizes = np.minimum(lengths, size)
+    counts = np.minimum(lengths - sizes + 1, lengths)
+    starts, sizes = ranges(bounds[:-1], counts), np.repeat(sizes, counts)
+    runs = np.empty(len(starts), np.uint64)
+    for own in np.unique(sizes).tolist():
+        runs[sizes == own] = shingle_hashes(words, own)[starts[sizes == own]]
+    return runs, np.append(0, np.cumsum(counts))
 
-    def __init__(self, size: int, hashes: np.ndarray, items: np.ndarray):
-        order = np.argsort(hashes)
-        self.size, self.items = size, items[order]
-        self.hashes, self.starts, self.counts = np.unique(
-            hashes[order], return_index=True, return_counts=True
-        )
 
-    def retrieve(self, words: Words, needed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each text with the items of which its runs could cover the `needed` number of words."""
-        runs = positions_in(shingle_hashes(words.hashes, self.size), self.hashes)
-        known = np.flatnonzero(runs >= 0)
-        known = known[words.texts[known] == words.texts[known + self.size - 1]]
-        texts, runs = distinct_pairs(words.texts[known], runs[known], len(self.hashes))
-        starts = run_starts(texts)
-        for text, own in zip(texts[starts], np.split(runs, starts[1:])):
-            holders = self.items[ranges(self.starts[own], self.counts[own])]
-            items, shared = np.unique(holders, return_counts=True)
-            yield text, items[shared * self.size >= needed[items]]
+def _nth_smallest(values: np.ndarray, n: float) -> float:
+    """The smallest value for `n` below 2, and the largest if there are fewer than `n`."""
+    return np.sort(values)[: max(int(n), 1)][-1]
 
 
 class _Shard:
-    """The indexes and the words of some test items."""
+    """The index and the words of some test items."""
 
     def __init__(self, items: pa.Table, weights: pa.Table, benchmark: Benchmark):
-        self.min_score, self.stride = benchmark.min_score, benchmark.span_words
+        self.stride = benchmark.span_words
         self.min_overlap, self.min_words = benchmark.min_overlap, benchmark.min_words
         self.shingle_words, self.excerpt_words = benchmark.shingle_words, benchmark.excerpt_words
         self.keys, self.key_type = items["key"].to_pylist(), items["key"].type
         self.question_words = items["question_words"].to_numpy()
         words = items["words"].combine_chunks()
         self.words, self.bounds = words.values.to_numpy().view(np.uint64), words.offsets.to_numpy()
-        lengths = np.diff(self.bounds)
-        self.fewest_words = np.minimum(lengths, min(self.min_words, self.excerpt_words))
-        self.run_indexes, sizes = [], np.minimum(lengths, self.shingle_words)
-        for size in np.unique(sizes).tolist():
-            runs = np.where(sizes == size, lengths - size + 1, 0)
-            hashes = shingle_hashes(self.words, size)[ranges(self.bounds[:-1], runs)]
-            self.run_indexes.append(_RunIndex(size, hashes, owners(runs)))
+        self.run_sizes = np.unique(np.minimum(np.diff(self.bounds), self.shingle_words)).tolist()
         spans = items["spans"].to_numpy()
-        self.span_items = owners(spans)
+        self.span_items, first_spans = owners(spans), np.cumsum(spans) - spans
         item = positions_in(weights["item"].to_numpy(), items["item"].to_numpy())
-        self.index = BlockMaxIndex(
-            weights["term"].to_numpy().view(np.uint64),
-            (np.cumsum(spans) - spans)[item] + weights["span"].to_numpy(),
-            weights["weight"].to_numpy(),
+        terms, weight = weights["term"].to_numpy().view(np.uint64), weights["weight"].to_numpy()
+        entries = first_spans[item] + weights["span"].to_numpy()
+
+        runs, run_bounds = _item_runs(self.words, self.bounds, self.shingle_words)
+        counts = np.diff(run_bounds)
+        holder = owners(counts)
+        run_entries = first_spans[holder] + ranges(0, counts) * spans[holder] // counts[holder]
+        postings = positions_in(
+            mix(runs).view(np.int64) ^ run_entries, mix(terms).view(np.int64) ^ entries
+        )
+        run_weights = np.split(weight[postings], run_bounds[1:-1])
+        least_scores = np.array([self._least_score(*own) for own in enumerate(run_weights)])
+        # In units of each item's own threshold, one search serves all items.
+        self.thresholds = np.minimum(least_scores, max(benchmark.min_score, _MARGIN))
+        self.index = BlockMaxIndex(terms, entries, weight / self.thresholds[item])
+
+    def _least_score(self, item: int, run_weights: np.ndarray) -> float:
+        """A score that every leak of the item reaches, however its runs are scattered.
+
+        All lighter runs together cover too few words to leak, so a leak has a run of at least this
+        weight, and the passage with that run scores no less.
+        """
+        size = self.bounds[item + 1] - self.bounds[item] - len(run_weights) + 1
+        padded = np.pad(run_weights, size - 1, constant_values=np.inf)
+        lightest = np.lib.stride_tricks.sliding_window_view(padded, size).min(axis=1)
+        parts = filter(len, np.split(lightest, [self.question_words[item]]))
+        one_part = min(_nth_smallest(part, self.min_overlap * len(part)) for part in parts)
+        return min(
+            max(one_part, _nth_smallest(lightest, self.min_words)),
+            _nth_smallest(lightest, self.excerpt_words),
         )
 
-    def _search(self, words: Words, texts: np.ndarray, threshold: float) -> Iterator[Matches]:
-        """The text, item and score of each passage of `texts` and span that reach `threshold`."""
-        places = ranges(words.bounds[texts], words.counts[texts])
-        terms = positions_in(words.hashes[places], self.index.terms)
-        known = places[terms >= 0]
-        terms, texts = terms[terms >= 0], words.texts[known]
-        counts = -(-words.counts // self.stride)
+    def _known_runs(self, words: Words, size: int) -> np.ndarray:
+        """Two rows: the first word and the term of each run of `size` that the index has."""
+        terms = positions_in(shingle_hashes(words.hashes, size), self.index.terms)
+        known = np.flatnonzero(terms >= 0)
+        known = known[words.texts[known] == words.texts[known + size - 1]]
+        return np.stack([known, terms[known]])
+
+    def _retrieve(self, words: Words) -> dict[int, dict[int, float]]:
+        """By text, the items that one of its passages retrieves, with their best score."""
+        known, terms = np.hstack([self._known_runs(words, size) for size in self.run_sizes])
+        texts, counts = words.texts[known], -(-words.counts // self.stride)
         step = (known - words.bounds[texts]) // self.stride
         passages = (np.cumsum(counts) - counts)[texts] + step
         both_passages = np.concatenate([passages, passages - (step > 0)])
         queries = distinct_pairs(both_passages, np.tile(terms, 2), len(self.index.terms))
-        passage_texts = owners(counts)
-        for passage, span, scores in self.index.search(*queries, threshold):
-            yield passage_texts[passage], self.span_items[span], scores
-
-    def _scores(self, words: Words, texts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """The best score of each distinct pair of a text and an item, which share some word."""
-        pairs, best = texts * len(self.keys) + items, np.zeros(len(texts))
-        threshold = self.min_score
-        while not best.all():
-            for text, item, scores in self._search(words, np.unique(texts[best == 0]), threshold):
-                pair = positions_in(text * len(self.keys) + item, pairs)
-                np.maximum.at(best, pair[pair >= 0], scores[pair >= 0])
-            threshold /= 2
+        passage_texts, best = owners(counts), defaultdict(dict)
+        for passage, span, multiples in self.index.search(*queries, 1 - _MARGIN):
+            items = self.span_items[span]
+            scores = multiples * self.thresholds[items]
+            for text, item, score in zip(passage_texts[passage], items, scores):
+                best[text][item] = max(score, best[text].get(item, 0))
         return best
 
-    def _verify(self, text: np.ndarray, retrieved: np.ndarray) -> Iterator[tuple]:
+    def _verify(self, text: np.ndarray, retrieved: dict[int, float]) -> Iterator[tuple]:
         shingles_by_size = {}
-        for item in retrieved:
+        for item, score in retrieved.items():
             words = self.words[self.bounds[item] : self.bounds[item + 1]]
             size = min(self.shingle_words, len(words))
             if size > len(text):
@@ -150,20 +166,14 @@ class _Shard:
             overlaps = [part.mean() if len(part) else 0.0 for part in parts]
             needed = self.min_words if max(overlaps) >= self.min_overlap else self.excerpt_words
             if covered.sum() >= min(needed, len(words)):
-                yield item, overlaps
+                yield self.keys[item], round(score, 6), *overlaps
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
-        overlaps = {}
-        for index in self.run_indexes:
-            for text, retrieved in index.retrieve(words, self.fewest_words):
-                hashes = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-                for item, shares in self._verify(hashes, retrieved):
-                    overlaps[text, item] = shares
-        scores = self._scores(words, *np.array(list(overlaps), np.int64).reshape(-1, 2).T)
         found = [[] for _ in range(len(texts))]
-        for (text, item), score in zip(overlaps, scores):
-            found[text].append((self.keys[item], round(score, 6), *overlaps[text, item]))
+        for text, retrieved in self._retrieve(words).items():
+            hashes = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            found[text] = list(self._verify(hashes, retrieved))
         measures = dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
         return pa.array(found, pa.list_(pa.struct({"item_id": self.key_type, **measures})))
 
@@ -176,8 +186,17 @@ def _word_hashes(text: str) -> Column:
     return map_texts(hashes, "array<bigint>", text)
 
 
+def _run_hashes(words: str, size: int) -> Column:
+    def hashes(items: pa.Array) -> pa.Array:
+        flat = items.values.to_numpy().view(np.uint64)
+        runs, bounds = _item_runs(flat, items.offsets.to_numpy(), size)
+        return pa.ListArray.from_arrays(bounds, runs.view(np.int64))
+
+    return F.arrow_udf(hashes, "array<bigint>")(words)
+
+
 def _split_items(benchmark: Benchmark) -> DataFrame:
-    """Each distinct `item` with its `key`, `words` and numbers of `question_words` and `spans`."""
+    """Each distinct `item`: its `key`, `words` and numbers of `question_words`, `runs`, `spans`."""
     answer = _word_hashes(benchmark.answer) if benchmark.answer else F.array()
     question_share = 1 if benchmark.answer else 0.75
     return (
@@ -191,7 +210,8 @@ def _split_items(benchmark: Benchmark) -> DataFrame:
         .where("size(words) > 0")
         .distinct()
         .withColumn("item", F.xxhash64("key", "words", "question_words"))
-        .withColumn("spans", F.ceil(F.size("words") / benchmark.span_words))
+        .withColumn("runs", F.greatest(F.size("words") - benchmark.shingle_words + 1, F.lit(1)))
+        .withColumn("spans", F.ceil(F.col("runs") / benchmark.span_words))
     )
 
 
@@ -215,14 +235,16 @@ def _leak_columns(benchmark: Benchmark, text: str) -> Iterator[Column]:
     )
     items = materialize(_split_items(benchmark))
     size = F.size("words")
-    total, longest, spans = items.agg(F.sum(size), F.max(size), F.sum("spans")).first()
+    totals = items.agg(F.sum(size), F.max(size), F.sum("runs"), F.sum("spans"))
+    total, longest, runs, spans = totals.first()
     if not total:
         yield F.array().cast(leak_type)
         return
-    words = items.select("item", "spans", size.alias("size"), F.posexplode("words")).selectExpr(
-        "item", "pos * spans DIV size AS span", "col AS term"
+    hashes = F.posexplode(_run_hashes("words", benchmark.shingle_words))
+    terms = items.select("item", "spans", "runs", hashes).selectExpr(
+        "item", "pos * spans DIV runs AS span", "col AS term"
     )
-    weights = materialize(bm25_weights(words, ["item", "span"], spans, total / spans))
+    weights = materialize(bm25_weights(terms, ["item", "span"], spans, runs / spans))
     shards = _shard_count(items, total, max(benchmark.shard_words, longest))
     for number in range(shards):
         inside = F.pmod("item", F.lit(shards)) == number
