@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -151,8 +152,9 @@ class _Shard:
         return best
 
     def _verify(self, text: np.ndarray, retrieved: dict[int, float]) -> Iterator[tuple]:
+        """The retrieved items that the text leaks, from the best score down."""
         shingles_by_size = {}
-        for item, score in retrieved.items():
+        for item, score in sorted(retrieved.items(), key=lambda scored: -scored[1]):
             words = self.words[self.bounds[item] : self.bounds[item + 1]]
             size = min(self.shingle_words, len(words))
             if size > len(text):
@@ -168,12 +170,12 @@ class _Shard:
             if covered.sum() >= min(needed, len(words)):
                 yield self.keys[item], round(score, 6), *overlaps
 
-    def leaks(self, texts: pa.Array) -> pa.Array:
+    def leaks(self, texts: pa.Array, best_only: bool = False) -> pa.Array:
         words = split_words(texts)
         found = [[] for _ in range(len(texts))]
         for text, retrieved in self._retrieve(words).items():
             hashes = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            found[text] = list(self._verify(hashes, retrieved))
+            found[text] = list(islice(self._verify(hashes, retrieved), 1 if best_only else None))
         measures = dict.fromkeys(("score", "question_overlap", "answer_overlap"), pa.float64())
         return pa.array(found, pa.list_(pa.struct({"item_id": self.key_type, **measures})))
 
@@ -226,8 +228,8 @@ def _shard_count(items: DataFrame, total: int, limit: int) -> int:
     return shards
 
 
-def _leak_columns(benchmark: Benchmark, text: str) -> Iterator[Column]:
-    """For each shard of the benchmark, the array of its items that the text leaks."""
+def _leak_columns(benchmark: Benchmark, text: str, best_only: bool = False) -> Iterator[Column]:
+    """For each shard of the benchmark, the array of its items that the text leaks, or the best."""
     key_type = benchmark.items.select(benchmark.key).dtypes[0][1]
     leak_type = (
         f"array<struct<item_id:{key_type}, score:double, "
@@ -251,7 +253,9 @@ def _leak_columns(benchmark: Benchmark, text: str) -> Iterator[Column]:
         if len(own := items.where(inside).toArrow()):
             shard = _Shard(own.sort_by("item"), weights.where(inside).toArrow(), benchmark)
             shared = items.sparkSession.sparkContext.broadcast(shard)
-            yield map_texts(lambda texts, shared=shared: shared.value.leaks(texts), leak_type, text)
+            yield map_texts(
+                lambda texts, shared=shared: shared.value.leaks(texts, best_only), leak_type, text
+            )
 
 
 def find_leaks(
@@ -277,8 +281,11 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: Benchmark, *, text: str = "text") -> DataFrame:
-    """The rows, unchanged, for which `find_leaks` finds nothing."""
-    for number, leaks in enumerate(_leak_columns(benchmark, text)):
+    """The rows, unchanged, for which `find_leaks` finds nothing.
+
+    One leak settles a row, so its retrieved items are verified in order of score until one leaks.
+    """
+    for number, leaks in enumerate(_leak_columns(benchmark, text, best_only=True)):
         # Storing the rows between passes keeps a task from holding several shards at once.
         docs = (materialize(docs) if number else docs).where(F.size(leaks) == 0)
     return docs

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from parcelloom.llm import decontamination
 from parcelloom.llm.__main__ import corpus_parser
+from parcelloom.llm.bm25 import BlockMaxIndex
 from parcelloom.llm.corpus import read_corpus
 from parcelloom.workspace import materialize
 from tests.llm.corpus import CLASHING, insulting, prose, with_clashing_columns, write_corpus
@@ -64,6 +66,19 @@ def test_dropping_near_copies_broadcasts_nothing_per_document(spark, tmp_path, e
     assert event_log.largest_broadcast < 300
 
 
+def test_retrieval_scores_decide_which_documents_are_dropped(spark, tmp_path, monkeypatch):
+    rows = [(1, CLEAN[1]), *LEAKS.items()]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, ITEM)])
+    docs = read_corpus(spark, folder, "documents").select("doc_id", "text")
+    assert rows_of(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)) == rows[:1]
+
+    def scoring_low(terms, entries, weights):
+        return BlockMaxIndex(terms, entries, weights / 1000)
+
+    monkeypatch.setattr(decontamination, "BlockMaxIndex", scoring_low)
+    assert rows_of(corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)) == rows
+
+
 def test_an_empty_corpus(spark, tmp_path):
     with pytest.warns(UserWarning, match="scores 0"):
         assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []
