tracking_paths: shuffle ordinary shipments' scans once

Symptom: tracking_paths shuffled 66 MB for 21 MB of input.
Evidence: Every scan crossed three shuffles: to drop copies (17 MB), to order each day (19 MB) and to collect each shipment (29 MB). The first two matter only for shipments with very many scans.
Fix: Parse into a narrow scratch table and count it, so that only shipments in lots of over 10,000 scans are thinned out day by day. All others go to their shipment's task in one shuffle of plain rows.
Effect: at 1 GB of input CPU 383 -> 320 s, shuffle 0.72 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.31 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 101 -> 34 MB; at 6 GB of input CPU 1315 -> 917 s, shuffle 4.40 -> 0.99 GB, spill 0.00 -> 0.13 GB, read 0.85 -> 1.89 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 403 -> 34 MB; with hot keys, at 1 GB of input CPU 370 -> 360 s, shuffle 0.72 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.31 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 101 -> 34 MB.

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import seconds_between
+from parcelloom.operators.joins import lookup_join
 from parcelloom.operators.ordered import day_block, exact_quantiles
-from parcelloom.operators.records import top_per_group
+from parcelloom.operators.records import stack, top_per_group
 from parcelloom.operators.shares import with_percentage
 from parcelloom.sources.feeds import parse_announcements, parse_scans, pickup_scans, read_feed
 from parcelloom.workspace import materialize
 
+# The most scans of one shipment that are collected without being thinned out: about a megabyte.
+_COLLECTED_SCANS = 10_000
+
 
 def pickup_delay_by_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each retailer's shipments wait between first announcement and first pickup.
@@ -45,21 +49,43 @@ def _without_repeats(items: Column) -> Column:
     return F.filter(items, lambda item, index: ~item.eqNullSafe(F.get(items, index - 1)))
 
 
+def _thinned(scans: DataFrame) -> DataFrame:
+    """The distinct scans that begin or end a shipment's day, or change its code."""
+    day = Window.partitionBy("id_expedition", day_block("scanned_at")).orderBy("scanned_at", "code")
+    changes_code = ~F.col("code").eqNullSafe(F.lag("code").over(day))
+    ends_day = F.lead("scanned_at").over(day).isNull()
+    return scans.distinct().withColumn("kept", changes_code | ends_day).where("kept").drop("kept")
+
+
+def _with_busy_shipments_thinned(scans: DataFrame) -> DataFrame:
+    """`scans`, a stored table, thinned out for the shipments that have too many to collect.
+
+    Scans are counted per lot of shipments, which is far cheaper than per shipment. A lot holds half
+    the limit on average, and one that exceeds the limit is thinned out as a whole.
+    """
+    lots = 2 * scans.count() // _COLLECTED_SCANS + 1
+    scans = scans.withColumn("lot", F.pmod(F.xxhash64("id_expedition"), lots))
+    sizes = scans.groupBy("lot").count()
+    busy_lots = materialize(sizes.where(F.col("count") > _COLLECTED_SCANS).select("lot"))
+    usual = lookup_join(scans, busy_lots, "lot", "left_anti").drop("lot")
+    busy = lookup_join(scans, busy_lots, "lot", "left_semi").drop("lot")
+    return stack(usual, _thinned(busy))
+
+
 def shipment_paths(scans: DataFrame) -> DataFrame:
     """Each shipment's `path` of scan codes without immediate repeats, and its length in `seconds`.
 
-    Repeats are dropped day by day before anything is collected, so a shipment holds no more codes
-    in memory than its path has, plus one per day, however often it was scanned.
+    The usable `scans` are shuffled once, by shipment. Only those of very busy shipments first lose
+    their repeats day by day, so that no task has to hold them all.
     """
-    day = Window.partitionBy("id_expedition", day_block("scanned_at"))
-    changes_code = ~F.col("code").eqNullSafe(F.lag("code").over(day.orderBy("scanned_at", "code")))
+    scans = materialize(scans.select("id_expedition", "scanned_at", "code"))
     steps = (
-        scans.select("id_expedition", "scanned_at", "code")
-        .distinct()
-        .withColumn("step", F.when(changes_code, F.struct("scanned_at", "code")))
+        _with_busy_shipments_thinned(scans)
+        # Plain rows take less room in a shuffle than partly collected lists.
+        .repartition("id_expedition")
         .groupBy("id_expedition")
         .agg(
-            F.sort_array(F.collect_list("step"))["code"].alias("codes"),
+            F.sort_array(F.collect_list(F.struct("scanned_at", "code")))["code"].alias("codes"),
             seconds_between(F.min("scanned_at"), F.max("scanned_at")).alias("seconds"),
         )
     )

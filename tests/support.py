@@ -142,6 +142,16 @@ class EventLog:
         counts = re.findall(r'"Input Metrics":{"Bytes Read":\d+,"Records Read":(\d+)', self.text)
         return sum(map(int, counts))
 
+    @property
+    def rows_shuffled(self) -> int:
+        """The rows that all tasks together wrote to shuffles."""
+        return sum(map(int, re.findall(r'"Shuffle Records Written":(\d+)', self.text)))
+
+    @property
+    def largest_shuffle_read(self) -> int:
+        """The most rows that one task read from shuffles."""
+        return max(map(int, re.findall(r'"Total Records Read":(\d+)', self.text)))
+
     @property
     def largest_broadcast(self) -> int:
         """The rows of the largest table that a join broadcast."""

@@ -11,6 +11,7 @@ from parcelloom.plans.marketing.mailing import optin_source_yield
 from parcelloom.plans.marketing.survival import optin_survival
 from parcelloom.plans.quality.audits import billing_reconciliation
 from parcelloom.plans.quality.feed_profiles import announcement_corrections
+from parcelloom.session import temporary_settings
 from parcelloom.sources.consent_files import OPTIN, OPTOUT
 from tests.support import assert_same_rows, delivery, feed, file_lines, rows_of
 
@@ -95,6 +96,44 @@ def test_paths_drop_immediate_repeats_even_across_days(spark, data):
     ]
 
 
+def scan(shipment, code, hours):
+    """A document of the scan feed, made up for the tests."""
+    time = JUNE + timedelta(hours=hours)
+    return {"code": code, "date": str(time), "expedition": {"idExpedition": shipment}}
+
+
+def test_paths_shuffle_each_scan_once(spark, data, event_log):
+    way = (("PEC", 0), ("TRI", 24), ("LIV", 48))
+    documents = [scan(shipment, *step) for shipment in range(5000) for step in way]
+    with event_log:
+        paths = rows_of(tracking_paths(spark, data(tracking_events=feed(*documents))))
+    assert paths == [("PEC>TRI>LIV", 5000, 100.0, 48.0)]
+    assert event_log.rows_shuffled < 1.1 * len(documents)
+
+
+def test_no_task_gets_all_the_scans_of_a_stuck_or_endlessly_resent_shipment(spark, data, event_log):
+    stuck = [scan(1, "TRI", hours) for hours in range(12_001)] + [scan(1, "ANO", 30)]
+    resent = [scan(2, "PEC", 0)] * 12_000
+    folder = data(tracking_events=feed(*stuck, *resent, scan(3, "PEC", 0), scan(3, "PEC", 6)))
+    separate_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, separate_tasks), event_log:
+        paths = rows_of(tracking_paths(spark, folder))
+    assert paths == [("PEC", 2, 66.67, 3.0), ("TRI>ANO>TRI", 1, 33.33, 12_000.0)]
+    assert event_log.largest_shuffle_read < 6000
+
+
+def test_paths_order_ties_by_code_and_ignore_copies_and_unusable_scans(spark, data):
+    usable = [scan(1, "TRI", 0), scan(1, "PEC", 0), scan(1, "PEC", 2), scan(2, "", 0)]
+    # Broken messages, made up for the test.
+    unusable = [scan(None, "LIV", 3), scan(1, None, 3), scan(1, "LIV", 3) | {"date": None}, None]
+    messages = feed(*usable, *unusable) * 2 + [{"message_id": 9, "doc": None}]
+    assert rows_of(tracking_paths(spark, data(tracking_events=messages))) == [
+        ("", 1, 50.0, 0.0),
+        ("PEC>TRI>PEC", 1, 50.0, 2.0),
+    ]
+    assert rows_of(tracking_paths(spark, data())) == []
+
+
 def test_billing_tells_copies_from_further_lines(spark, data):
     lines = [(2, 100), (2, 100), (3, 100), (3, -30), (9, 7)]
     folder = data(
