@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelloom.functions.periods import later_by
@@ -74,14 +74,35 @@ def stream_first_pickups(
     return pickups.read()
 
 
-def match_pickups(announced: DataFrame, pickups: DataFrame, within_days: int) -> DataFrame:
+def _period(within_days: int) -> Column:
+    return F.floor(day_block("time") / within_days)
+
+
+def _period_edges(messages: DataFrame, within_days: int) -> DataFrame:
+    """Each feed's first and last `time` per period. They reach all that the times between do."""
+    by_period = messages.groupBy("is_scan", _period(within_days))
+    edges = by_period.agg(F.array(F.min("time"), F.max("time")).alias("times"))
+    return edges.select("is_scan", F.explode("times").alias("time"))
+
+
+def _periods_of(messages: DataFrame, within_days: int) -> tuple[set[int], set[int]]:
+    """The periods that announcements reach, and those with scans. The calendar bounds both."""
+    rows = messages.select(_period(within_days), "is_scan").distinct().collect()
+    awaited = {period + step for period, is_scan in rows if not is_scan for step in (0, 1)}
+    return awaited, {period for period, is_scan in rows if is_scan}
+
+
+def match_pickups(
+    announced: DataFrame, pickups: DataFrame, within_days: int, periods: set[int] | None = None
+) -> DataFrame:
     """Pair each announcement with its shipment's pickup scans of the following days.
 
     Both have `message_id`, `id_expedition` and `time`. The join key includes a period of that many
     days, so an id that recurs over the years meets only scans near in time, and the join splits an
-    id that is hot within one period.
+    id that is hot within one period. Given the `periods` that both sides have, rows of other
+    periods are dropped before the shuffle.
     """
-    period = F.floor(day_block("time") / within_days)
+    period = _period(within_days)
     announced = announced.select(
         F.col("message_id").alias("announcement_id"),
         "id_expedition",
@@ -94,6 +115,9 @@ def match_pickups(announced: DataFrame, pickups: DataFrame, within_days: int) ->
         F.col("time").alias("picked_up_at"),
         period.alias("period"),
     )
+    if periods is not None:
+        can_pair = F.col("period").isin(sorted(periods))
+        announced, pickups = announced.where(can_pair), pickups.where(can_pair)
     deadline = later_by("dateannonce", timedelta(days=within_days))
     return (
         lookup_join(announced, pickups, ["id_expedition", "period"], "inner")
@@ -128,19 +152,26 @@ def stream_pickup_matching(
     is_scan, reach = F.col("is_scan"), timedelta(days=within_days)
     earliest = F.when(is_scan, later_by("time", -reach)).otherwise(F.col("time"))
 
-    def pairs(announcements: DataFrame, pickups: DataFrame) -> DataFrame:
-        return match_pickups(announcements.where(~is_scan), pickups.where(is_scan), within_days)
+    def pairs(announcements: DataFrame, pickups: DataFrame, periods: set[int]) -> DataFrame:
+        announcements, pickups = announcements.where(~is_scan), pickups.where(is_scan)
+        return match_pickups(announcements, pickups, within_days, periods)
 
     def apply(arrivals: DataFrame, batch: str) -> None:
         new = materialize(arrivals)
         log.add(new, batch)
-        old = log.around(new, earliest, later_by(earliest, reach), batch)
-        found = stack(pairs(new, stack(new, old)), pairs(old, new))
+        edges = materialize(_period_edges(new, within_days))
+        old = log.around(edges, earliest, later_by(earliest, reach), batch)
+        new_awaited, new_scanned = _periods_of(edges, within_days)
+        old_awaited, old_scanned = _periods_of(old, within_days)
+        found = stack(
+            pairs(new, stack(new, old), new_awaited & (new_scanned | old_scanned)),
+            pairs(old, new, old_awaited & new_scanned),
+        )
         write_parquet(found, f"{run.folder}/pairs/batch={batch}")
 
     run.for_each_batch(both, "pairs", apply)
     run.run()
     nothing = spark.createDataFrame([], both.schema)
-    layout = pairs(nothing, nothing)
+    layout = pairs(nothing, nothing, set())
     written = StoragePath(spark, run.folder).glob("pairs")
     return spark.read.schema(layout.schema).parquet(*written).select(*layout.columns)

@@ -57,6 +57,18 @@ def landing(tmp_path):
     return Landing(tmp_path)
 
 
+def pickup(message_id, shipment, time, site=None):
+    """A row of the scan feed, made up for the tests."""
+    scan = {"code": "PEC", "date": str(time), "expedition": {"idExpedition": shipment}}
+    return feed(scan | {"site": site})[0] | {"message_id": message_id}
+
+
+def announcement(message_id, shipment, time):
+    """A row of the announcement feed, made up for the tests."""
+    document = {"idExpedition": shipment, "dateAnnonce": str(time)}
+    return feed(document)[0] | {"message_id": message_id}
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_restart_loses_and_doubles_nothing(spark, awkward_tables, landing, job):
     flowing = {name: rows for name, rows in awkward_tables.items() if name not in FIXED_TABLES}
@@ -179,3 +191,44 @@ def test_a_batch_reads_only_rows_in_reach_and_leaves_no_scratch(spark, landing,
             run_after(1, NOON + timedelta(days=days))
     assert 3 <= event_log.rows_read < 500
     assert list((landing.folder / "shared/parcelloom").iterdir()) == []
+
+
+def test_matching_does_not_shuffle_rows_that_cannot_pair_in_time(spark, landing, event_log):
+    def pairs_after(**tables):
+        landing.receive(**tables)
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            return rows_of(feeds.stream_pickup_matching(spark, landing.data_dir, **landing.options))
+
+    def feeds_out_of_step(numbers, *timely):
+        lagging = [pickup(n, n, NOON - timedelta(days=90)) for n in numbers]
+        announced = [announcement(n, n, NOON) for n in numbers]
+        return {"announcements": announced, "tracking_events": [*lagging, *timely]}
+
+    later = NOON + timedelta(days=90)
+    first = feeds_out_of_step(range(2000))
+    first["announcements"].append(announcement(9000, 7, later))
+    assert pairs_after(**first) == []
+    with event_log:
+        pairs = pairs_after(**feeds_out_of_step(range(2000, 2100), pickup(9001, 7, later)))
+    assert pairs == [(9000, 9001, "7", later, later)]
+    # The batch's 201 rows are shuffled once on their way into the log.
+    assert event_log.rows_shuffled < 300
+
+
+def test_matching_keeps_the_window_edges_and_repeats_whichever_side_is_first(spark, landing):
+    tick, reach = timedelta(microseconds=1), timedelta(days=14)
+    starts = {shipment: NOON + timedelta(days=43 * shipment) for shipment in range(14)}
+    announced = [announcement(shipment, shipment, time) for shipment, time in starts.items()]
+    scans = [
+        pickup(10 * shipment + n, shipment, time + delay)
+        for shipment, time in starts.items()
+        for n, delay in enumerate([-tick, timedelta(0), reach, reach + tick])
+    ]
+    # Broken messages, made up for the test.
+    junk = [{"message_id": 900}, announcement(901, None, NOON), pickup(902, None, NOON)]
+    landing.receive(announcements=announced[:7] + junk, tracking_events=scans[28:] + junk)
+    assert feeds.stream_pickup_matching(spark, landing.data_dir, **landing.options).isEmpty()
+    landing.receive(announcements=announced[7:] * 2, tracking_events=scans[:28] * 2)
+    pairs = feeds.stream_pickup_matching(spark, landing.data_dir, **landing.options)
+    expected = [(shipment, 10 * shipment + n) for shipment in starts for n in (1, 1, 2, 2)]
+    assert rows_of(pairs.select("announcement_id", "scan_id")) == expected
