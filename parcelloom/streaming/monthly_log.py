@@ -17,6 +17,17 @@ def _second(time: ColumnOrName) -> Column:
     return epoch_seconds(time).cast("bigint")
 
 
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, with those that overlap made one, so that a row is tested less often."""
+    merged = []
+    for first, last in sorted(ranges):
+        if merged and first <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], last))
+        else:
+            merged.append((first, last))
+    return merged
+
+
 class MonthlyLog:
     """Rows in one Parquet folder per month of their `time` and per batch.
 
@@ -43,11 +54,12 @@ class MonthlyLog:
         """
         months = F.explode(F.sequence(month_of(start), month_of(end), F.expr("INTERVAL 1 MONTH")))
         by_month = periods.withColumn("month", months).groupBy(F.col("month").cast("string"))
-        folders, within = [], [F.lit(False)]
+        folders, ranges = [], []
         for month, *ends in by_month.agg(F.min(_second(start)), F.max(_second(end))).collect():
             written = self._root.glob(f"month={month}/batch=*")
             if others := [folder for folder in written if not folder.endswith(f"={batch}")]:
                 folders += others
-                within.append(F.col("second").between(*ends))
+                ranges.append(tuple(ends))
+        within = [F.lit(False), *(F.col("second").between(*ends) for ends in _merged(ranges))]
         reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*folders).where(reduce(or_, within)).drop("second")

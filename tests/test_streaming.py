@@ -1,6 +1,7 @@
 """Streams that are stopped, restarted and fed out of order."""
 
 import os
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from parcelloom.sources.tables import TABLES
 from parcelloom.streaming import event_log as events
 from parcelloom.streaming import feeds
 from parcelloom.streaming.label_sessions import stream_label_sessions
+from parcelloom.streaming.monthly_log import MonthlyLog
 from parcelloom.streaming.optins import stream_optin_suppression
 from tests.support import assert_matches_definition, delivery, feed, rows_of, write_rows
 
@@ -232,3 +234,18 @@ def test_matching_keeps_the_window_edges_and_repeats_whichever_side_is_first(spa
     pairs = feeds.stream_pickup_matching(spark, landing.data_dir, **landing.options)
     expected = [(shipment, 10 * shipment + n) for shipment in starts for n in (1, 1, 2, 2)]
     assert rows_of(pairs.select("announcement_id", "scan_id")) == expected
+
+
+def test_the_log_tests_overlapping_periods_as_one_range(spark, tmp_path, event_log):
+    def at(*days):
+        return tuple(NOON + timedelta(days=day) for day in days)
+
+    rows = spark.createDataFrame([at(day) for day in (0, 40, 70, 75, 100)], "time timestamp_ntz")
+    log = MonthlyLog(spark, str(tmp_path), rows.schema, "time")
+    log.add(rows, "earlier")
+    spans = [at(0, 45), at(35, 70), at(95, 100)]
+    periods = spark.createDataFrame(spans, "since timestamp_ntz, until timestamp_ntz")
+    with event_log:
+        found = rows_of(log.around(periods, periods.since, periods.until, "later"))
+    assert found == [at(0), at(40), at(70), at(100)]
+    assert len(set(re.findall(r"GreaterThanOrEqual\(second,(\d+)\)", event_log.text))) == 2
